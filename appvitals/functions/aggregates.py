@@ -1,5 +1,10 @@
 """Shorthands for aggregates that many plans repeat."""
 
+import math
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +40,17 @@ def histogram_quantile(value: str, reached: str, size: str, p: float) -> Column:
     below = min_if(F.col(reached) > F.floor(position), value)
     above = min_if(F.col(reached) > F.ceil(position), value)
     return below + (above - below) * F.max(position - F.floor(position))
+
+
+def cross_products(values: Sequence[ColumnOrName]) -> list[Column]:
+    """The summed product of every two values: the upper triangle of their Gram matrix, row by row."""
+    pairs = combinations_with_replacement(map(as_column, values), 2)
+    return [F.coalesce(F.sum(left * right), F.lit(0.0)) for left, right in pairs]
+
+
+def symmetric_matrix(products: Sequence[float]) -> np.ndarray:
+    """The full matrix for the results of :func:`cross_products`."""
+    size = math.isqrt(2 * len(products))
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = products
+    return upper + np.triu(upper, 1).T

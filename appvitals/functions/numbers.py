@@ -1,6 +1,7 @@
 """Ratios, rounding and relative changes."""
 
 import math
+from collections.abc import Iterable
 from typing import Literal
 
 from pyspark.sql import Column
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from appvitals.functions.columns import ColumnOrName, as_column
 
+# Standard errors on either side of an estimate for a 95% interval.
+Z_95 = 1.96
+
 
 def ratio(
     numerator: ColumnOrName, denominator: ColumnOrName, on_zero: Literal["null", "ieee"] = "null"
@@ -44,3 +48,8 @@ def abs_deviation(value: ColumnOrName, previous: ColumnOrName) -> Column:
 def finite(value: ColumnOrName) -> Column:
     """The value, or null in place of an infinity or NaN."""
     return F.when(F.abs(value) < math.inf, as_column(value))
+
+
+def weighted_sum(values: Iterable[ColumnOrName], weights: Iterable[float]) -> Column:
+    """The sum of the values, each times its weight."""
+    return sum(as_column(value) * float(weight) for value, weight in zip(values, weights, strict=True))

@@ -15,7 +15,7 @@ from appvitals.clock import run_clock
 from appvitals.functions.times import time_literal
 from appvitals.operators.periods import distinct_dates
 from appvitals.schemas import EVENT_DATE, EXPORT_LINES, FEED_EVENT, LOADED_AT, MESSAGE_EVENT
-from appvitals.sinks.table import Table
+from appvitals.sinks.table import Table, not_yet_in
 from appvitals.sources.exports import OK, parse_feed_export, parse_message_export
 from appvitals.sources.tables import read_table
 from appvitals.workspace import materialized
@@ -57,9 +57,8 @@ def _load(lines: DataFrame, event: StructType, log: str, quarantine: str, as_of:
     accepted = parsed.where(F.col("status") == OK).withColumns(
         {"loaded_at": time_literal(as_of), "event_date": F.to_date("time")}
     )
-    same_dates = F.col("event_date").isin(distinct_dates(accepted))
-    log_table.append(log_table.missing(accepted, _LINE_KEY, within=same_dates))
-    quarantine_table.append(quarantine_table.missing(parsed.where(F.col("status") != OK), _LINE_KEY))
+    log_table.append(not_yet_in(log_table.read_dates(distinct_dates(accepted)), accepted, _LINE_KEY))
+    quarantine_table.append(not_yet_in(quarantine_table.read(), parsed.where(F.col("status") != OK), _LINE_KEY))
 
     stored = log_table.read().withColumn("status", F.lit(OK))
     return stored.unionByName(quarantine_table.read(), allowMissingColumns=True).select("line_id", "status", *event.names)

@@ -44,11 +44,12 @@ def running_totals(
     band_width: float,
     totals: Mapping[str, Running],
     include_current: bool = True,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add the named totals over each key's rows up to the current one, in order of ``position``.
 
-    Positions are numbers and distinct within a key; aggregate ties beforehand, which also folds copies.
-    Rows with a null key or position are left out.
+    Positions are numbers. Ties must be broken by ``then_by`` or aggregated beforehand, which also folds
+    copies of a row. Rows with a null key or position are left out.
     """
     band = F.floor(position / band_width)
     present = band.isNotNull()
@@ -70,7 +71,7 @@ def running_totals(
     )
 
     last_row = Window.currentRow if include_current else -1
-    in_band = Window.partitionBy(*keys, "band").orderBy(position).rowsBetween(Window.unboundedPreceding, last_row)
+    in_band = Window.partitionBy(*keys, "band").orderBy(position, *then_by).rowsBetween(Window.unboundedPreceding, last_row)
     return banded.join(carried, [*keys, "band"], "left").select(
         *rows.columns,
         *(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from appvitals.clock import DAY, QUARTER_HOUR, bucket_start
 from appvitals.functions.aggregates import histogram_quantile, sum_if, sums
 from appvitals.functions.events import activity_counts, feed_counts, is_message, is_view, is_view_or_like
-from appvitals.functions.numbers import ratio
+from appvitals.functions.numbers import Z_95, ratio
 from appvitals.functions.times import shift_time, start_of_day, time_bucket, time_literal
 from appvitals.operators.periods import filter_times
 from appvitals.operators.segments import SEGMENT, stack_segments
@@ -20,7 +20,6 @@ from appvitals.operators.series import period_over_period
 from appvitals.schemas import DIMENSIONS
 
 QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
-Z_95 = 1.96
 
 
 def intraday_pace(feed_events: DataFrame, as_of: datetime) -> DataFrame:

@@ -16,6 +16,8 @@ from appvitals.functions.numbers import ratio, round_metric
 from appvitals.functions.times import format_time, micros, micros_between, shift_time, time_bucket, time_literal
 from appvitals.operators.periods import filter_closed_buckets, filter_times
 
+COUNTS = ("users", "views", "likes", "messages")
+
 
 def feed_metrics() -> dict[str, Column]:
     """The six feed metrics in terms of the counts ``users``, ``views`` and ``likes``."""

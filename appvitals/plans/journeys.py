@@ -68,13 +68,11 @@ def like_attribution(feed: DataFrame) -> DataFrame:
         .distinct()
     )
     like = F.col("is_like")
-    # Two positions per microsecond put a view before a like of the same moment.
-    position = epoch_micros("time") * 2 + like.cast("long")
     views_so_far = {
         "view_time": running_max(F.when(~like, F.col("time"))),
         "prior_views": running_sum((~like).cast("long")),
     }
-    scanned = running_totals(moments, ["user_id", "post_id"], position, 2 * micros(HOUR), views_so_far)
+    scanned = running_totals(moments, ["user_id", "post_id"], epoch_micros("time"), micros(HOUR), views_so_far, then_by=["is_like"])
     return scanned.where(like).select(
         "user_id",
         "post_id",

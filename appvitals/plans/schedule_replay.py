@@ -16,10 +16,9 @@ from appvitals.functions.times import micros, micros_between, shift_time, start_
 from appvitals.operators import detector
 from appvitals.operators.detector import BAND_WIDTH, BASELINE_POINTS
 from appvitals.operators.periods import filter_times
-from appvitals.plans.intraday import metric_points
+from appvitals.plans.intraday import COUNTS, metric_points
 
 _BUCKET = ("service", "t_15m")
-_COUNTS = ("users", "views", "likes", "messages")
 
 
 def anomaly_schedule_replay(
@@ -57,7 +56,7 @@ def _arrivals(activity: DataFrame, last_run: datetime) -> DataFrame:
     return (
         events.unionByName(users, allowMissingColumns=True)
         .groupBy(*_BUCKET, "waited")
-        .agg(*sums(*_COUNTS))
+        .agg(*sums(*COUNTS))
         .withColumn("first_run", F.col("t_15m") + F.col("waited") * F.lit(QUARTER_HOUR))
         .where(F.col("first_run") <= _last_run_in_reach(last_run))
     )
@@ -76,7 +75,7 @@ def _counts_per_run(arrivals: DataFrame, last_run: datetime, depth: int) -> Data
         F.min("first_run").over(revisions).alias("appeared_at"),
         F.lead("first_run").over(revisions).alias("revised_at"),
         F.dense_rank().over(Window.partitionBy("service").orderBy("t_15m")).alias("position"),
-        *(F.sum(name).over(revisions).alias(name) for name in _COUNTS),
+        *(F.sum(name).over(revisions).alias(name) for name in COUNTS),
     )
     successors = Window.partitionBy("service").orderBy("position").rangeBetween(1, depth)
     enough = F.max("position").over(successors) == F.col("position") + depth

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from appvitals.graph import communities, components, influence
 from appvitals.plans import contacts
 from appvitals.queries.dataset import Dataset
 
@@ -19,3 +20,18 @@ def contact_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many messages are answered within 24 hours, and how fast."""
     return contacts.message_reply_times(Dataset(spark, data_dir).messages())
+
+
+def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of users who are connected through messages, over any number of links."""
+    return components.contact_components(Dataset(spark, data_dir).messages())
+
+
+def contact_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's PageRank in the contact graph, beside their plain degrees."""
+    return influence.contact_influence(Dataset(spark, data_dir).messages())
+
+
+def contact_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closely knit circles among the messenger's users."""
+    return communities.contact_communities(Dataset(spark, data_dir).messages())

@@ -99,6 +99,32 @@ CHART_POINTS = StructType(
     ]
 )
 
+APP_DAU = StructType([EVENT_DATE, *(StructField(name, LongType()) for name in ("dau_total", "dau_ios", "dau_drd"))])
+
+NEW_USERS = StructType(
+    [EVENT_DATE, *(StructField(name, LongType()) for name in ("new_users", "new_users_ads", "new_users_org"))]
+)
+
+ALERTS = StructType(
+    [
+        StructField("metric", StringType()),
+        StructField("t_15m", TimestampNTZType()),
+        *(StructField(name, DoubleType()) for name in ("value", "previous_value", "deviation", "lower", "upper")),
+        StructField("service", StringType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
+TRENDING_POSTS = StructType(
+    [
+        StructField("window_end", TimestampNTZType()),
+        StructField("place", IntegerType()),
+        StructField("post_id", LongType()),
+        StructField("views", LongType()),
+        StructField("batch_id", LongType()),
+    ]
+)
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with an unrelated type."""

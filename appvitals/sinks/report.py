@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from appvitals.schemas import REPORT
-from appvitals.sinks.table import Table
+from appvitals.sinks.table import Table, not_yet_in
 
 
 def create_report_table(spark: SparkSession, location: str) -> Table:
@@ -30,4 +30,4 @@ def write_report(rows: DataFrame, location: str, mode: Literal["replace", "appen
 def copy_report(rows: DataFrame, location: str) -> None:
     """Take over another report's dates, repeated rows included, except those that are stored already."""
     table = create_report_table(rows.sparkSession, location)
-    table.replace_partitions(table.missing(rows, ["event_date"]))
+    table.replace_partitions(not_yet_in(table.read(), rows, ["event_date"]))

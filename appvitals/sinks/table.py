@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from appvitals.schemas import conform
 from appvitals.session import session_settings
-from appvitals.storage import catalog_name, make_folder
+from appvitals.storage import catalog_name, list_folder, make_folder
 
 
 def refuse_nulls(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -24,6 +25,11 @@ def refuse_nulls(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def not_yet_in(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not stored yet. Appending only these makes a load safe to repeat."""
+    return rows.join(stored, list(key), "left_anti")
+
+
 @dataclass(frozen=True)
 class Table:
     """Where a table is, what it holds and how it is laid out.
@@ -59,6 +65,15 @@ class Table:
         rows = self.spark.table(name) if name else self.spark.read.schema(self.schema).parquet(self.location)
         return rows.select(*self.schema.names)
 
+    def read_dates(self, dates: Sequence[date]) -> DataFrame:
+        """The rows of some dates of a table stored by date, without even listing the files of the others."""
+        if catalog_name(self.location):
+            return self.read().where(F.col("event_date").isin(list(dates)))
+        wanted = {f"event_date={day}" for day in dates}
+        folders = [f"{self.location}/{name}" for name in list_folder(self.spark, self.location) if name in wanted]
+        rows = self.spark.read.schema(self.schema).option("basePath", self.location).parquet(*folders)
+        return rows.select(*self.schema.names)
+
     def append(self, rows: DataFrame) -> None:
         """Add the rows to what is stored."""
         self._write(rows, "append")
@@ -67,11 +82,6 @@ class Table:
         """Replace every partition that occurs in ``rows`` and leave the others untouched."""
         self._write(rows, "overwrite")
 
-    def missing(self, rows: DataFrame, key: Sequence[str], within: Column | None = None) -> DataFrame:
-        """The rows whose key is not stored yet. ``within`` narrows the partitions to look in."""
-        stored = self.read() if within is None else self.read().where(within)
-        return rows.join(stored, list(key), "left_anti").select(*rows.columns)
-
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows = refuse_nulls(conform(rows, self.schema, f"the rows for {self.location}"), self.schema)
         if self.small_partitions:

@@ -7,9 +7,18 @@ so date filters skip whole partitions; for any other it is derived from ``time``
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from appvitals.schemas import EVENT_DATE, FEED_EVENT, LOADED_AT, MESSAGE_EVENT, MISSPELT_RECEIVER, conform
+from pyspark.sql.types import LongType, StructField, StructType
+
+from appvitals.schemas import (
+    EVENT_DATE,
+    FEED_EVENT,
+    FEED_LOG,
+    LOADED_AT,
+    MESSAGE_EVENT,
+    MESSAGE_LOG,
+    MISSPELT_RECEIVER,
+    conform,
+)
 from appvitals.sources.tables import read_location
 
 
@@ -23,6 +32,17 @@ def scan_messages(spark: SparkSession, location: str) -> DataFrame:
     return as_messages(read_location(spark, location))
 
 
+def stream_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed log as a stream of the Parquet files that arrive in a folder."""
+    return as_feed(spark.readStream.schema(FEED_LOG).parquet(folder))
+
+
+def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The message log as a stream of the Parquet files that arrive in a folder."""
+    either_spelling = StructType([*MESSAGE_LOG, StructField(MISSPELT_RECEIVER, LongType())])
+    return as_messages(spark.readStream.schema(either_spelling).parquet(folder))
+
+
 def as_feed(rows: DataFrame) -> DataFrame:
     """Check rows from any batch or streaming source against the feed schema."""
     return _as_log(rows, FEED_EVENT, "the feed log")

@@ -6,7 +6,7 @@ They are kept under ``spark.checkpoint.dir``, the folder that all machines of a
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from appvitals.storage import make_temporary_folder
 
@@ -47,3 +47,9 @@ def materialized(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "table")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialized_with(rows: DataFrame, *totals: Column) -> tuple[DataFrame, tuple]:
+    """:func:`materialized`, along with the values of some aggregates over the whole stored table."""
+    table = materialized(rows)
+    return table, tuple(table.agg(*totals).first())
