@@ -7,7 +7,6 @@ so a circle never spans two components.
 """
 
 import math
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,25 +21,27 @@ from appvitals.workspace import materialized, materialized_with
 _RESTING = 5
 
 
-def contact_communities(messages: DataFrame, min_gain: float = 0.01) -> DataFrame:
-    """Each linked user's circle and number of links. Passes end when modularity gains less than ``min_gain``."""
-    if min_gain <= 0:
-        raise ValueError("min_gain must be positive")
+def contact_communities(messages: DataFrame, min_gain: float = 0.02, max_passes: int = 20) -> DataFrame:
+    """Each linked user's circle and number of links.
+
+    Passes end when one has raised modularity by less than ``min_gain`` and the users who sat it out have
+    no more than that to gain either.
+    """
     links, (link_ends,) = materialized_with(undirected_links(messages), F.count("*"))
     hubs = hot_keys(links, "node", link_ends)
     contacts = materialized(_contacts(links, hubs))
-
     members = materialized(_follow_leaders(contacts, link_ends))
-    best, best_modularity = members, -math.inf
-    for seed in count() if link_ends else ():
-        large_circles = hot_keys(members, "label", link_ends)
-        moved, (fit,) = materialized_with(_move(contacts, members, link_ends, hubs, large_circles, seed), F.sum("fit"))
-        gain = fit / link_ends - best_modularity
+
+    best, best_modularity, forgone_before = members, -math.inf, 0.0
+    for seed in range(max_passes if link_ends else 0):
+        moves = _move(contacts, members, link_ends, hubs, hot_keys(members, "label", link_ends), seed)
+        moved, (modularity, forgone) = materialized_with(moves, F.sum("fit") / link_ends, F.sum("forgone") / link_ends)
+        gain = modularity - best_modularity
         if gain > 0:
-            best, best_modularity = members, fit / link_ends
-        if gain < min_gain:
+            best, best_modularity = members, modularity
+        if max(gain, forgone_before) < min_gain:
             break
-        members = moved.drop("fit")
+        members, forgone_before = moved.drop("fit", "forgone"), forgone
     return name_groups(best, "community", link_ends)
 
 
@@ -62,7 +63,11 @@ def _follow_leaders(contacts: DataFrame, link_ends: int) -> DataFrame:
 def _move(
     contacts: DataFrame, members: DataFrame, link_ends: int, hubs: list, large_circles: list, seed: int
 ) -> DataFrame:
-    """The labels after one pass. The ``fit`` of all users adds up to the modularity before it, in link ends."""
+    """The labels after one pass.
+
+    Counted in link ends, ``fit`` adds up to the modularity before the pass and ``forgone`` to what the
+    resting users could have added.
+    """
     volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
     offers = spread_join(members, volumes, "label", large_circles, spread_by="node").select(
         F.col("node").alias("neighbour"), "label", "volume"
@@ -81,5 +86,7 @@ def _move(
     favourite = F.max(F.struct(gain, "label"))["label"]
     rests = F.pmod(F.xxhash64(F.lit(seed), "node"), _RESTING) == 0
     return options.groupBy("node", "degree").agg(
-        F.when(rests, max_if(own, "label")).otherwise(favourite).alias("label"), max_if(own, fit).alias("fit")
+        F.when(rests, max_if(own, "label")).otherwise(favourite).alias("label"),
+        max_if(own, fit).alias("fit"),
+        F.when(rests, 2 * (F.max(gain) - max_if(own, gain))).otherwise(0).alias("forgone"),
     )

@@ -1,11 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In every step each node merges into the member of its neighbourhood with the smallest hash. That removes
-a constant share of the nodes whatever the graph's shape, so even a long chain is gone after a
-logarithmic number of steps, and each step works on a smaller graph than the one before.
+In every step each node names its favourite, the neighbour with the smallest hash, and merges into that
+one or into the favourite's favourite, whichever hashes lower. This removes a constant share of the nodes
+whatever the graph's shape: a star goes in one step, a long chain in a logarithmic number of them, and
+each step works on a smaller graph than the one before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.graph.groups import name_groups
@@ -21,7 +22,7 @@ def contact_components(messages: DataFrame) -> DataFrame:
     steps = []
     while link_count:
         hubs = hot_keys(links, "node", link_count)
-        parents = materialized(_choose_parents(links, seed=len(steps)))
+        parents = materialized(_choose_parents(links, hubs, seed=len(steps)))
         links, (link_count,) = materialized_with(_contract(links, parents, hubs), F.count("*"))
         steps.append((parents, hubs))
 
@@ -34,14 +35,18 @@ def contact_components(messages: DataFrame) -> DataFrame:
     return name_groups(materialized(labels.withColumnRenamed("parent", "node")), "component", largest)
 
 
-def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
-    own, other = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
-    smaller = F.when(other < own, F.col("neighbour")).otherwise(F.col("node"))
-    return links.groupBy("node").agg(F.min_by(smaller, F.least(own, other)).alias("parent"))
+def _choose_parents(links: DataFrame, hubs: list, seed: int) -> DataFrame:
+    def priority(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name)
+
+    favourites = links.groupBy("node").agg(F.min_by("neighbour", priority("neighbour")).alias("favourite"))
+    onward = favourites.select(F.col("node").alias("favourite"), F.col("favourite").alias("second"))
+    parent = F.when(priority("second") < priority("favourite"), F.col("second")).otherwise(F.col("favourite"))
+    return spread_join(favourites, onward, "favourite", hubs, spread_by="node").select("node", parent.alias("parent"))
 
 
 def _contract(links: DataFrame, parents: DataFrame, hubs: list) -> DataFrame:
-    """The links between the parents. Each pass replaces one end and turns the link round."""
+    """The links between the parents. Each pass replaces one end and reverses the link."""
     links = links.where(F.col("node") < F.col("neighbour"))
     for _ in range(2):
         links = spread_join(links, parents, "node", hubs, spread_by="neighbour").select(

@@ -10,11 +10,15 @@ from appvitals.operators.periods import filter_dates
 from appvitals.operators.segments import SEGMENT
 from appvitals.plans.estimates import audience_sketches
 from appvitals.schemas import REPORT, REPORT_KEY
+from appvitals.session import session_settings
 from appvitals.sinks.table import Table
 from appvitals.sources.logs import scan_feed, scan_messages
 
 SKETCHES = StructType([*(REPORT[name] for name in REPORT_KEY), StructField("sketch", BinaryType(), nullable=False)])
 
+# By default a task that meets more than 128 groups sorts all of its rows. These many sketches take 64 MB at most.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 def store_audience_sketches(
     spark: SparkSession, *, feed: str, messages: str, sketches: str, last_date: date, first_date: date | None = None
@@ -25,5 +29,6 @@ def store_audience_sketches(
     """
     events = user_events(union_activity(scan_feed(spark, feed), scan_messages(spark, messages)))
     table = Table(spark, sketches, SKETCHES, partition_by=["event_date"], sort_by=SEGMENT, small_partitions=True)
-    table.create().replace_partitions(audience_sketches(filter_dates(events, first_date, last_date)))
+    with session_settings(spark, _SKETCHES_IN_MEMORY):
+        table.create().replace_partitions(audience_sketches(filter_dates(events, first_date, last_date)))
     return table.read()

@@ -17,36 +17,32 @@ from appvitals.workspace import materialized, materialized_with
 _PRIOR_SHOWINGS = 20
 
 
-def like_prediction(feed: DataFrame, cutoff: date) -> DataFrame:
+def like_prediction(feed: DataFrame, cutoff: date, training_weeks: int = 3) -> DataFrame:
     """For each post that a user first viewed in the week from ``cutoff``, the chance that they like it.
 
     The inputs are the like rates that the user and the post had when the week began. How much each
-    counts is learned from the week before, with the rates and the likes known then. ``liked`` is what
-    really happened and is never an input.
+    counts is learned from the weeks before, each with the rates known at its own start. ``liked`` is
+    what really happened and is never an input.
     """
-    weeks = {"past": cutoff - WEEK, "next": cutoff}
+    week_starts = [cutoff - back * WEEK for back in range(training_weeks, -1, -1)]
     shown_on = F.to_date("view_time")
-    in_weeks = (shown_on >= weeks["past"]) & (shown_on < cutoff + WEEK)
+    in_weeks = (shown_on >= week_starts[0]) & (shown_on < cutoff + WEEK)
     showings, (shown, liked, recent_count) = materialized_with(_showings(feed), *_record(cutoff), F.count_if(in_weeks))
     overall = (liked + 1) / (shown + 2)
 
-    recent = showings.where(in_weeks)
-    rated = recent
-    for key, other in (("user_id", "post_id"), ("post_id", "user_id")):
-        rates = showings.where(shown_on < cutoff).groupBy(key).agg(
-            *(_log_odds_lift(*_record(start), overall).alias(f"{key}_{week}") for week, start in weeks.items())
-        )
-        rated = spread_join(rated, rates, key, hot_keys(recent, key, recent_count), spread_by=other, how="left")
+    week = F.floor(F.date_diff(shown_on, F.lit(week_starts[0])) / 7)
+    weekly_lifts = F.array(*(_log_odds_lift(*_record(start), overall) for start in week_starts))
+    rated = recent = showings.where(in_weeks)
+    for lift, key, other in (("user_lift", "user_id", "post_id"), ("post_lift", "post_id", "user_id")):
+        lifts = showings.where(shown_on < cutoff).groupBy(key).agg(weekly_lifts.alias(lift))
+        rated = spread_join(rated, lifts, key, hot_keys(recent, key, recent_count), spread_by=other, how="left")
+        rated = rated.withColumn(lift, F.coalesce(F.col(lift)[week], F.lit(0.0)))
     rated = materialized(rated)
 
-    is_past = shown_on < cutoff
-    lifts = [
-        F.coalesce(F.when(is_past, F.col(f"{key}_past")).otherwise(F.col(f"{key}_next")), F.lit(0.0))
-        for key in ("user_id", "post_id")
-    ]
-    examples = rated.where(is_past).withColumn("liked", F.coalesce(F.col("liked_on") < cutoff, F.lit(False)))
-    probability = fit_probability(examples, lifts, "liked")
-    return rated.where(~is_past).select(
+    liked_in_time = F.coalesce(F.col("liked_on") < cutoff, F.lit(False))
+    examples = rated.where(shown_on < cutoff).withColumn("liked", liked_in_time)
+    probability = fit_probability(examples, [F.col("user_lift"), F.col("post_lift")], "liked")
+    return rated.where(shown_on >= cutoff).select(
         "user_id", "post_id", "view_time", F.isnotnull("liked_on").alias("liked"), probability.alias("like_probability")
     )
 

@@ -4,6 +4,8 @@ The rolling detector looks at one metric at a time. This model also notices metr
 their range but do not fit each other, such as normal views without the likes that usually follow.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from appvitals.workspace import materialized_with
 UNUSUAL_SCORE = 6.0
 # The ratios nearly follow from the counts. This much independent noise keeps the covariance invertible.
 _NOISE_FLOOR = 0.05
+# Deviations are clipped to this size for learning, so that an anomaly does not make itself look normal.
+_CLIP = 3.0
 
 
 def learned_anomaly_scores(activity: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
@@ -29,7 +33,8 @@ def learned_anomaly_scores(activity: DataFrame, threshold: float = UNUSUAL_SCORE
     wide = _deviations(activity).groupBy("t_15m").agg(
         *(sum_if(F.col("metric") == name, "deviation").alias(name) for name in metrics)
     )
-    deviations, (size, *products) = materialized_with(wide, F.count("*"), *cross_products(metrics))
+    clipped = [F.least(F.greatest(name, F.lit(-_CLIP)), F.lit(_CLIP)) for name in metrics]
+    deviations, (size, *products) = materialized_with(wide, F.count("*"), *cross_products(clipped))
     covariance = symmetric_matrix(products) / max(size, 1) + _NOISE_FLOOR * np.eye(len(metrics))
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
 
@@ -62,11 +67,14 @@ def _deviations(activity: DataFrame) -> DataFrame:
     same_hour = Window.partitionBy("metric", F.hour("t_15m"))
     same_week = Window.partitionBy("metric", F.trunc(F.to_date("t_15m"), "week"))
     rest = F.col("rest")
+    # Mean absolute deviations, half of the hour and half of the whole series, barely move with an outlier.
+    typical = (F.avg(F.abs(rest)).over(same_hour) + F.avg(F.abs(rest)).over(Window.partitionBy("metric"))) / 2
+    spread = typical * math.sqrt(math.pi / 2)
     return (
         metric_points(counts)
         .repartition("metric")
         .withColumn("rest", F.log1p("value"))
         .withColumn("rest", rest - F.avg(rest).over(same_hour))
         .withColumn("rest", rest - F.avg(rest).over(same_week))
-        .withColumn("deviation", F.coalesce(ratio(rest, F.stddev_pop(rest).over(same_hour)), F.lit(0.0)))
+        .withColumn("deviation", F.coalesce(ratio(rest, spread), F.lit(0.0)))
     )

@@ -72,7 +72,8 @@ def _taste_groups(likes: DataFrame, tastes: int) -> DataFrame:
     factors = learner.fit(ratings).userFactors
     vectors = factors.select("id", array_to_vector("features").alias("factors"))
     directions = materialized(Normalizer(inputCol="factors", outputCol="features").transform(vectors).drop("factors"))
-    groups = KMeans(k=tastes, maxIter=10, predictionCol="taste", seed=_SEED).fit(directions).transform(directions)
+    clustering = KMeans(k=tastes, maxIter=10, solver="row", predictionCol="taste", seed=_SEED)
+    groups = clustering.fit(directions).transform(directions)
 
     users = likes.groupBy("user_id").agg(F.count("*").alias("liked")).withColumn("id", F.hash("user_id"))
     return users.join(groups, "id").select("user_id", "taste", "liked")
@@ -87,8 +88,9 @@ def _rankings(group_likes: DataFrame, tastes: int) -> DataFrame:
         .select("post_id", "total", F.posexplode("by_taste").alias("taste", "inside"))
         .select("post_id", "taste", F.log((1 - _OUTSIDE_WEIGHT) * F.col("inside") + _OUTSIDE_WEIGHT * F.col("total")).alias("score"))
     )
+    banded = materialized(scores).withColumn("band", F.floor(F.col("score") / _SCORE_BAND))
     rank = {"rank": running_sum(F.lit(1))}
-    return running_totals(materialized(scores), ["taste"], -F.col("score"), _SCORE_BAND, rank, then_by=["post_id"])
+    return running_totals(banded, ["taste"], "band", ["score", "post_id"], rank, descending=True)
 
 
 def _wanted_ranks(users: DataFrame, size: int) -> DataFrame:

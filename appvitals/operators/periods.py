@@ -13,8 +13,8 @@ from appvitals.functions.times import time_literal
 def filter_times(log: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
     """Log rows from ``start``, if given, until before ``end``.
 
-    Both columns are bounded: ``event_date`` prunes the partitions of a log stored by date, and ``time``
-    reaches the Parquet statistics of any log.
+    ``event_date`` is bounded as well as ``time``, which prunes the partitions of a log stored by date.
+    Large logs should be stored that way: Parquet statistics cannot skip rows by a zoneless time.
     """
     last_day = (end - timedelta(microseconds=1)).date()
     inside = (F.col("time") < time_literal(end)) & (F.col("event_date") <= last_day)
@@ -65,7 +65,7 @@ def latest_day(log: DataFrame, as_of: datetime, days: int) -> date | None:
 
     That is nearly always yesterday, which a single row proves; the other days are scanned only if not.
     """
-    if not filter_yesterday(log, as_of).isEmpty():
+    if filter_yesterday(log, as_of).limit(1).count():
         return as_of.date() - DAY
     return filter_trailing_days(log, as_of, days).agg(F.max("event_date")).first()[0]
 

@@ -1,11 +1,13 @@
 """Running totals for keys that are too large for one task.
 
-A plain window sends all rows of a key to one task. Here a key's rows are cut into bands of their
-position. Each band is scanned on its own, and only one summary row per band meets the rest of the key.
+A plain window sends all rows of a key to one task. Here a key's rows are cut into bands along their
+order. Each band is scanned on its own, and only one summary row per band meets the rest of the key.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,42 +42,36 @@ def running_min(value: ColumnOrName) -> Running:
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    position: Column,
-    band_width: float,
+    band: str,
+    order: Sequence[str],
     totals: Mapping[str, Running],
+    descending: bool = False,
     include_current: bool = True,
-    then_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the named totals over each key's rows up to the current one, in order of ``position``.
+    """Add the named totals over each key's rows up to the current one.
 
-    Positions are numbers. Ties must be broken by ``then_by`` or aggregated beforehand, which also folds
-    copies of a row. Rows with a null key or position are left out.
+    ``band`` is a coarse form of the first ``order`` column, such as the hour of a time. The order must
+    have no ties; aggregating them beforehand also folds copies of a row. Rows with a null key or band
+    are left out.
     """
-    band = F.floor(position / band_width)
-    present = band.isNotNull()
-    for key in keys:
-        present &= F.isnotnull(key)
-    banded = rows.where(present).repartition(*keys, band).withColumn("band", band)
-
-    earlier_bands = Window.partitionBy(*keys).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    carried_names = [f"carried_{name}" for name in totals]
-    carried = (
-        banded.groupBy(*keys, "band")
+    direction = F.desc if descending else F.asc
+    piece = [*keys, band]
+    banded = rows.where(reduce(operator.and_, map(F.isnotnull, piece))).repartition(*piece)
+
+    earlier_bands = Window.partitionBy(*keys).orderBy(direction(band)).rowsBetween(Window.unboundedPreceding, -1)
+    carried = {f"carried_{name}": total.aggregate(name).over(earlier_bands) for name, total in totals.items()}
+    carries = (
+        banded.groupBy(*piece)
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-        .select(
-            *keys,
-            "band",
-            *(total.aggregate(name).over(earlier_bands).alias(f"carried_{name}") for name, total in totals.items()),
-        )
-        .dropna(how="all", subset=carried_names)
+        .select(*piece, *(value.alias(name) for name, value in carried.items()))
+        .dropna(how="all", subset=list(carried))
     )
 
     last_row = Window.currentRow if include_current else -1
-    in_band = Window.partitionBy(*keys, "band").orderBy(position, *then_by).rowsBetween(Window.unboundedPreceding, last_row)
-    return banded.join(carried, [*keys, "band"], "left").select(
-        *rows.columns,
-        *(
-            total.combine(F.col(f"carried_{name}"), total.aggregate(total.value).over(in_band)).alias(name)
-            for name, total in totals.items()
-        ),
-    )
+    in_band = Window.partitionBy(*piece).orderBy(*map(direction, order))
+    so_far = in_band.rowsBetween(Window.unboundedPreceding, last_row)
+    results = [
+        total.combine(F.col(f"carried_{name}"), total.aggregate(total.value).over(so_far)).alias(name)
+        for name, total in totals.items()
+    ]
+    return banded.join(carries, piece, "left").select(*rows.columns, *results)

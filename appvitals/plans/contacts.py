@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from appvitals.clock import DAY, HOUR
 from appvitals.functions.aggregates import histogram_quantile, min_if, sum_if, sums
 from appvitals.functions.numbers import ratio
-from appvitals.functions.times import epoch_micros, micros, seconds_between
+from appvitals.functions.times import seconds_between, time_bucket
 from appvitals.operators.activity import user_events
 from appvitals.operators.running import running_min, running_sum, running_totals
 
@@ -61,7 +61,8 @@ def message_reply_times(messages: DataFrame, within: timedelta = DAY) -> DataFra
     days = waits.groupBy("event_date").agg(
         *sums("messages"), sum_if(F.isnotnull("wait"), "messages").alias("answered")
     )
-    ranked = running_totals(waits, ["event_date"], F.col("wait"), _WAIT_BAND_SECONDS, {"reached": running_sum("messages")})
+    banded = waits.withColumn("band", F.floor(F.col("wait") / _WAIT_BAND_SECONDS))
+    ranked = running_totals(banded, ["event_date"], "band", ["wait"], {"reached": running_sum("messages")})
     return (
         days.join(ranked.drop("messages"), "event_date", "left")
         .groupBy("event_date", "messages", "answered")
@@ -75,10 +76,8 @@ def message_reply_times(messages: DataFrame, within: timedelta = DAY) -> DataFra
 def _reply_waits(messages: DataFrame, within: timedelta) -> DataFrame:
     """The number of ``messages`` per date and ``wait`` in seconds, which is null without an answer."""
     next_times = {f"next_{way}": running_min(F.when(F.col(way) > 0, F.col("time"))) for way in ("up", "down")}
-    newest_first = -epoch_micros("time")
-    moments = running_totals(
-        _exchanges(messages, "time"), _PAIR, newest_first, micros(HOUR), next_times, include_current=False
-    )
+    exchanges = _exchanges(messages, "time").withColumn("hour", time_bucket("time", HOUR))
+    moments = running_totals(exchanges, _PAIR, "hour", ["time"], next_times, descending=True, include_current=False)
     both_ways = F.stack(F.lit(2), "up", "next_down", "down", "next_up")
     wait = seconds_between("time", "reply_time")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from appvitals.clock import HOUR, WEEK
 from appvitals.functions.aggregates import max_if, min_if
 from appvitals.functions.events import activity_counts, is_like, is_message, is_view, is_view_or_like
-from appvitals.functions.times import epoch_micros, micros, seconds_between, shift_time
+from appvitals.functions.times import seconds_between, shift_time, time_bucket
 from appvitals.operators.activity import user_events
 from appvitals.operators.running import running_max, running_sum, running_totals
 from appvitals.operators.sessions import SESSION_GAP, sessionize
@@ -66,13 +66,14 @@ def like_attribution(feed: DataFrame) -> DataFrame:
         .where(is_view_or_like())
         .select("user_id", "post_id", "time", is_like().alias("is_like"))
         .distinct()
+        .withColumn("hour", time_bucket("time", HOUR))
     )
     like = F.col("is_like")
     views_so_far = {
         "view_time": running_max(F.when(~like, F.col("time"))),
         "prior_views": running_sum((~like).cast("long")),
     }
-    scanned = running_totals(moments, ["user_id", "post_id"], epoch_micros("time"), micros(HOUR), views_so_far, then_by=["is_like"])
+    scanned = running_totals(moments, ["user_id", "post_id"], "hour", ["time", "is_like"], views_so_far)
     return scanned.where(like).select(
         "user_id",
         "post_id",

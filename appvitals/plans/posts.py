@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from appvitals.clock import DAY, HOUR
-from appvitals.functions.aggregates import min_if, sum_if, sums
+from appvitals.functions.aggregates import max_if, min_if, sums
 from appvitals.functions.events import feed_counts, is_view, is_view_or_like
 from appvitals.functions.numbers import ratio
 from appvitals.functions.times import shift_time, time_bucket
@@ -25,39 +25,52 @@ def top_posts_daily(feed: DataFrame, size: int = 10) -> DataFrame:
 def post_lifecycle(feed: DataFrame) -> DataFrame:
     """Each viewed post's reach and CTR, its views on the first day, and when half of all views were in.
 
-    A post's hourly counts say how many views precede each hour. The exact times are then ranked within
-    their hour, so a post that everyone reads is never sorted in one task.
+    Hourly counts narrow both questions down to one hour each. Only the views of those hours are ordered
+    by their exact time, so a post that everyone reads is never sorted as a whole.
     """
     views = user_events(feed, "post_id").where(is_view()).withColumn("hour", time_bucket("time", HOUR))
-    post = Window.partitionBy("post_id")
-    hours = (
-        views.groupBy("post_id", "hour")
-        .agg(F.count("*").alias("views"), F.min("time").alias("first_view"))
-        .select(
-            "post_id",
-            "hour",
-            (F.sum("views").over(post.orderBy("hour")) - F.col("views")).alias("views_before"),
-            F.sum("views").over(post).alias("all_views"),
-            F.min("first_view").over(post).alias("first_view"),
-        )
-    )
+    hours = _deciding_hours(views)
     in_hour = Window.partitionBy("post_id", "hour").orderBy("time")
+    time, reached = F.col("time"), F.col("reached")
     pace = (
-        views.groupBy("post_id", "hour", "time")
+        views.join(hours, ["post_id", "hour"])
+        .groupBy(*hours.columns, time)
         .count()
-        .join(hours, ["post_id", "hour"])
         .withColumn("reached", F.col("views_before") + F.sum("count").over(in_hour))
-        .groupBy("post_id")
+        .groupBy("post_id", "first_view", "last_view")
         .agg(
-            F.min("time").alias("first_view"),
-            F.max("time").alias("last_view"),
-            min_if(2 * F.col("reached") >= F.col("all_views"), "time").alias("half_time"),
-            sum_if(F.col("time") < shift_time("first_view", DAY), "count").alias("first_day_views"),
+            min_if(reached >= F.col("half"), time).alias("half_time"),
+            max_if(time < shift_time("first_view", DAY), reached).alias("first_day_views"),
         )
     )
     return _post_totals(feed, "post_id").withColumn("ctr", ratio("likes", "views")).join(pace, "post_id")
 
 
+def _deciding_hours(views: DataFrame) -> DataFrame:
+    """For each post the hour in which half of its views is reached, and the last busy one of its first day."""
+    post = Window.partitionBy("post_id")
+    by_hour = post.orderBy("hour")
+    hours = (
+        views.groupBy("post_id", "hour")
+        .agg(F.count("*").alias("views"), F.min("time").alias("earliest"), F.max("time").alias("latest"))
+        .withColumns(
+            {
+                "views_before": F.sum("views").over(by_hour) - F.col("views"),
+                "next_view": F.lead("earliest").over(by_hour),
+                "half": F.ceil(F.sum("views").over(post) / 2),
+                "first_view": F.min("earliest").over(post),
+                "last_view": F.max("latest").over(post),
+            }
+        )
+    )
+    day_end = shift_time("first_view", DAY)
+    reaches_half = (F.col("half") - F.col("views_before")).between(1, F.col("views"))
+    ends_first_day = (F.col("earliest") < day_end) & (F.coalesce("next_view", day_end) >= day_end)
+    return hours.where(reaches_half | ends_first_day).select(
+        "post_id", "hour", "views_before", "half", "first_view", "last_view"
+    )
+
+
 def _post_totals(feed: DataFrame, *keys: str) -> DataFrame:
     """Views, likes and distinct viewers per key, where there is a view."""
     per_user = user_events(feed, "post_id").where(is_view_or_like()).groupBy(*keys, "user_id").agg(*feed_counts())

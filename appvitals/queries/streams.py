@@ -62,4 +62,4 @@ def _replayed(job: Callable[..., DataFrame], data: Dataset, inputs: Sequence[str
     work = scratch_folder(data.spark, "stream")
     readers = {"feed": data.feed, "messages": data.messages}
     placed = partial(job, **{name: f"{work}/{name}" for name in outputs})
-    return replay(data.spark, placed, {name: readers[name]() for name in inputs}, work)
+    return replay(data.spark, placed, {name: readers[name]() for name in inputs})

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from appvitals.schemas import conform
 from appvitals.session import session_settings
@@ -63,7 +63,7 @@ class Table:
         """The rows stored at this moment."""
         name = catalog_name(self.location)
         rows = self.spark.table(name) if name else self.spark.read.schema(self.schema).parquet(self.location)
-        return rows.select(*self.schema.names)
+        return rows.select(*map(self._restored, self.schema))
 
     def read_dates(self, dates: Sequence[date]) -> DataFrame:
         """The rows of some dates of a table stored by date, without even listing the files of the others."""
@@ -72,7 +72,7 @@ class Table:
         wanted = {f"event_date={day}" for day in dates}
         folders = [f"{self.location}/{name}" for name in list_folder(self.spark, self.location) if name in wanted]
         rows = self.spark.read.schema(self.schema).option("basePath", self.location).parquet(*folders)
-        return rows.select(*self.schema.names)
+        return rows.select(*map(self._restored, self.schema))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows to what is stored."""
@@ -82,6 +82,12 @@ class Table:
         """Replace every partition that occurs in ``rows`` and leave the others untouched."""
         self._write(rows, "overwrite")
 
+    def _restored(self, field: StructField) -> Column | str:
+        """Folder names cannot tell empty text from null; in a not-null column it was empty text."""
+        if field.name in self.partition_by and isinstance(field.dataType, StringType) and not field.nullable:
+            return F.coalesce(field.name, F.lit("")).alias(field.name)
+        return field.name
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows = refuse_nulls(conform(rows, self.schema, f"the rows for {self.location}"), self.schema)
         if self.small_partitions:

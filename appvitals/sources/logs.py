@@ -33,14 +33,14 @@ def scan_messages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed log as a stream of the Parquet files that arrive in a folder."""
-    return as_feed(spark.readStream.schema(FEED_LOG).parquet(folder))
+    """The feed log as a stream of the Parquet files that arrive anywhere under a folder."""
+    return as_feed(spark.readStream.schema(FEED_LOG).parquet(folder, recursiveFileLookup=True))
 
 
 def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The message log as a stream of the Parquet files that arrive in a folder."""
+    """The message log as a stream of the Parquet files that arrive anywhere under a folder."""
     either_spelling = StructType([*MESSAGE_LOG, StructField(MISSPELT_RECEIVER, LongType())])
-    return as_messages(spark.readStream.schema(either_spelling).parquet(folder))
+    return as_messages(spark.readStream.schema(either_spelling).parquet(folder, recursiveFileLookup=True))
 
 
 def as_feed(rows: DataFrame) -> DataFrame:

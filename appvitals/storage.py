@@ -29,6 +29,14 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(path)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new, unused path on the same file system."""
+    file_system, old = _resolve(spark, source)
+    _, new = _resolve(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

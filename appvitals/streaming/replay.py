@@ -1,37 +1,50 @@
-"""Feeding stored logs to a streaming job as they once arrived, to build up its state or to rehearse it."""
+"""Feeding stored logs to a streaming job as they once arrived, to rehearse it on real traffic."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from datetime import datetime
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appvitals.operators.periods import filter_arrivals
+from appvitals.functions.times import time_literal
 from appvitals.session import session_settings
+from appvitals.storage import list_folder, make_folder, move_folder
+from appvitals.workspace import scratch_folder
 
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def replay(
-    spark: SparkSession, job: Callable[..., DataFrame], logs: Mapping[str, DataFrame], folder: str, loads: int = 3
+    spark: SparkSession, job: Callable[..., DataFrame], logs: Mapping[str, DataFrame], loads: int = 3
 ) -> DataFrame:
     """Deliver the logs in ``loads`` parts of similar size in order of arrival, and return the job's result.
 
-    Each log gets an inbox under ``folder``, which is passed to the job under the log's key. The job is
-    started anew from its checkpoint after every delivery.
+    Each log gets a scratch inbox, which is passed to the job under the log's key. The job is started anew
+    from its checkpoint after every delivery.
     """
     if loads < 1:
         raise ValueError("a replay needs at least one load")
-    arrivals = reduce(DataFrame.union, (log.select("loaded_at") for log in logs.values()))
-    starts = arrivals.agg(F.percentile_approx("loaded_at", [load / loads for load in range(loads)], 100)).first()[0]
-    boundaries = sorted(set(starts or []))[1:]
-
+    folder = scratch_folder(spark, "replay")
+    boundaries = _load_boundaries(logs.values(), loads)
+    load_number = sum(((F.col("loaded_at") >= time_literal(start)).cast("int") for start in boundaries), F.lit(0))
+    waiting = {name: f"{folder}/waiting-{name}" for name in logs}
     inboxes = {name: f"{folder}/inbox-{name}" for name in logs}
-    for start, end in pairwise([None, *boundaries, None]):
-        for name, log in logs.items():
-            filter_arrivals(log, start, end).drop("event_date").write.mode("append").parquet(inboxes[name])
+    for name, log in logs.items():
+        log.drop("event_date").withColumn("load", load_number).write.partitionBy("load").parquet(waiting[name])
+        make_folder(spark, inboxes[name])
+
+    for load in range(len(boundaries) + 1):
+        for name in logs:
+            if f"load={load}" in list_folder(spark, waiting[name]):
+                move_folder(spark, f"{waiting[name]}/load={load}", f"{inboxes[name]}/{load}")
         # What a load closes is emitted with the next one; only the last needs an extra batch for that.
-        with session_settings(spark, {_IDLE_BATCHES: str(end is None).lower()}):
+        with session_settings(spark, {_IDLE_BATCHES: str(load == len(boundaries)).lower()}):
             result = job(spark, **inboxes, checkpoint=f"{folder}/checkpoint")
     return result
+
+
+def _load_boundaries(logs: Iterable[DataFrame], loads: int) -> list[datetime]:
+    arrivals = reduce(DataFrame.union, (log.select("loaded_at") for log in logs))
+    starts = arrivals.agg(F.percentile_approx("loaded_at", [load / loads for load in range(loads)], 100)).first()[0]
+    return sorted(set(starts or []))[1:]
