@@ -125,4 +125,6 @@ def _option(parameter: inspect.Parameter) -> dict:
     option = {"type": parse, "metavar": value_name, "nargs": "*" if container is Sequence else None}
     if parameter.default is parameter.empty:
         return {**option, "required": True}
-    return {**option, "default": parameter.default, "help": None if parameter.default is None else "default: %(default)s"}
+    if parameter.default is None:
+        return option
+    return {**option, "default": parameter.default, "help": "default: %(default)s"}

@@ -6,12 +6,13 @@ therefore never straddle midnight, and any past run can be repeated. All times a
 
 from datetime import UTC, date, datetime, time, timedelta
 
+MICROSECOND = timedelta(microseconds=1)
 QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 def run_clock(as_of: datetime | None = None) -> datetime:
@@ -27,4 +28,4 @@ def midnight(day: date) -> datetime:
 
 def bucket_start(moment: datetime, width: timedelta = QUARTER_HOUR) -> datetime:
     """The start of the clock-aligned bucket that holds ``moment``."""
-    return moment - (moment - _EPOCH) % width
+    return moment - (moment - EPOCH) % width

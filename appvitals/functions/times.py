@@ -10,18 +10,13 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from appvitals.clock import QUARTER_HOUR
+from appvitals.clock import EPOCH, MICROSECOND, QUARTER_HOUR
 from appvitals.functions.columns import ColumnOrName, as_column
 
-MICROS_PER_SECOND = 1_000_000
-
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
-
 
 def micros(duration: timedelta) -> int:
     """The length of a duration in microseconds."""
-    return duration // timedelta(microseconds=1)
+    return duration // MICROSECOND
 
 
 def interval_text(duration: timedelta) -> str:
@@ -39,19 +34,19 @@ def shift_time(time: ColumnOrName, amount: timedelta) -> Column:
     return as_column(time) + F.lit(amount)
 
 
-def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The exact number of microseconds from ``start`` to ``end``."""
-    return F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))
+def steps_between(start: ColumnOrName, end: ColumnOrName, step: timedelta) -> Column:
+    """The number of whole steps from ``start`` to ``end``."""
+    return F.call_function("div", as_column(end) - as_column(start), F.lit(step))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from ``start`` to ``end``, with their fraction."""
-    return micros_between(start, end) / MICROS_PER_SECOND
+    return steps_between(start, end, MICROSECOND) / 1e6
 
 
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01."""
-    return micros_between(F.expr(_EPOCH), time)
+    return steps_between(time_literal(EPOCH), time, MICROSECOND)
 
 
 def to_instant(time: ColumnOrName) -> Column:
@@ -61,7 +56,7 @@ def to_instant(time: ColumnOrName) -> Column:
 
 def from_instant(instant: ColumnOrName) -> Column:
     """The UTC wall-clock time of a zoned ``timestamp``."""
-    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr(_MICROSECOND)
+    return time_literal(EPOCH) + F.unix_micros(instant) * F.lit(MICROSECOND)
 
 
 def start_of_day(day: ColumnOrName) -> Column:
@@ -74,6 +69,12 @@ def time_bucket(time: ColumnOrName, width: timedelta = QUARTER_HOUR) -> Column:
     return F.window(time, interval_text(width))["start"]
 
 
+def next_boundary(time: ColumnOrName, width: timedelta = QUARTER_HOUR) -> Column:
+    """The first bucket boundary at or after the time. Rows without a time drop out."""
+    just_after = F.window(time, interval_text(width), startTime=interval_text(MICROSECOND))["end"]
+    return shift_time(just_after, -MICROSECOND)
+
+
 def format_time(time: ColumnOrName, style: Literal["date", "clock", "minute"]) -> Column:
     """A time as ``2024-03-31`` (date), ``10:45`` (clock) or ``2024-03-31 10:45`` (minute)."""
     if style == "date":

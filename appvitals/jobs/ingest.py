@@ -60,5 +60,5 @@ def _load(lines: DataFrame, event: StructType, log: str, quarantine: str, as_of:
     log_table.append(not_yet_in(log_table.read_dates(distinct_dates(accepted)), accepted, _LINE_KEY))
     quarantine_table.append(not_yet_in(quarantine_table.read(), parsed.where(F.col("status") != OK), _LINE_KEY))
 
-    stored = log_table.read().withColumn("status", F.lit(OK))
-    return stored.unionByName(quarantine_table.read(), allowMissingColumns=True).select("line_id", "status", *event.names)
+    stored = log_table.read().unionByName(quarantine_table.read(), allowMissingColumns=True)
+    return stored.fillna({"status": OK}).select("line_id", "status", *event.names)

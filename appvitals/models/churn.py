@@ -35,7 +35,8 @@ def churn_prediction(activity: DataFrame, cutoff: date, training_weeks: int = 4)
 
 def _snapshots(activity: DataFrame, cutoffs: list[date]) -> DataFrame:
     """Each recently active user's habits before, and absence after, each cut-off."""
-    events = filter_dates(user_events(activity), min(cutoffs) - MEMORY_DAYS * DAY, max(cutoffs) + (HORIZON_DAYS - 1) * DAY)
+    first, last = min(cutoffs) - MEMORY_DAYS * DAY, max(cutoffs) + (HORIZON_DAYS - 1) * DAY
+    events = filter_dates(user_events(activity), first, last)
     user_days = events.groupBy("user_id", "event_date").agg(
         F.count("*").alias("events"), F.count_if(is_message()).alias("messages")
     )

@@ -39,9 +39,8 @@ def learned_anomaly_scores(activity: DataFrame, threshold: float = UNUSUAL_SCORE
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
 
     score = F.sqrt(sum(F.pow(weighted_sum(metrics, row), 2) for row in whitening))
-    furthest = F.greatest(
-        *(F.struct(F.abs(name).alias("size"), F.lit(name).alias("metric"), F.col(name).alias("value")) for name in metrics)
-    )
+    sized = [F.struct(F.abs(name), F.lit(name), name) for name in metrics]
+    furthest = F.greatest(*(entry.cast("struct<size: double, metric: string, value: double>") for entry in sized))
     return deviations.select("t_15m", score.alias("score"), furthest.alias("furthest")).select(
         "t_15m",
         "score",

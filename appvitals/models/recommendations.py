@@ -25,7 +25,7 @@ from appvitals.operators.activity import user_events
 from appvitals.operators.periods import filter_history
 from appvitals.operators.ranking import top_per_group
 from appvitals.operators.running import running_sum, running_totals
-from appvitals.operators.skew import hot_keys, spread_join
+from appvitals.operators.skew import hot_keys, lane_of, spread_join
 from appvitals.workspace import materialized, materialized_with
 
 _SEED = 7
@@ -46,12 +46,14 @@ def post_recommendations(
     rows = user_events(filter_history(feed, midnight(cutoff)), "post_id").where(is_like())
     age = seconds_between(F.min("time"), time_literal(midnight(cutoff))) / half_life.total_seconds()
     weight = F.pow(0.5, F.least(age, F.lit(_OLDEST_HALF_LIVES)))
-    likes, (like_count,) = materialized_with(rows.groupBy("user_id", "post_id").agg(weight.alias("weight")), F.count("*"))
+    weighted = rows.groupBy("user_id", "post_id").agg(weight.alias("weight"))
+    likes, (like_count,) = materialized_with(weighted, F.count("*"))
     if not like_count:
         return likes.select("user_id", F.lit(1).alias("place"), "post_id", F.col("weight").alias("score"))
 
-    users = materialized(_taste_groups(likes, tastes))
-    group_likes = spread_join(likes, users, "user_id", hot_keys(likes, "user_id", like_count), spread_by="post_id")
+    hot_users, hot_posts = (hot_keys(likes, key, like_count) for key in ("user_id", "post_id"))
+    users = materialized(_taste_groups(likes, tastes, hot_users, hot_posts))
+    group_likes = spread_join(likes, users, "user_id", hot_users, spread_by="post_id")
     slot = F.col("rank") * tastes + F.col("taste")
     rankings = _rankings(group_likes, tastes).select(slot.alias("slot"), "post_id", "score")
     wanted = _wanted_ranks(users, size).select("user_id", slot.alias("slot"))
@@ -61,32 +63,39 @@ def post_recommendations(
     return top_per_group(unseen, ["user_id"], ["slot"], size).select("user_id", "place", "post_id", "score")
 
 
-def _taste_groups(likes: DataFrame, tastes: int) -> DataFrame:
+def _taste_groups(likes: DataFrame, tastes: int, hot_users: list, hot_posts: list) -> DataFrame:
     """Each user's ``taste`` group and number of ``liked`` posts.
 
-    ALS takes 32-bit ids, so ids are hashed for it. Two users who collide merely share a group.
+    ALS takes 32-bit ids, so ids are hashed for it; two users who collide merely share a group. It also
+    solves each id in one task, so a hot user or post enters as many parts.
     """
+    ratings = likes.select(
+        "user_id",
+        F.hash("user_id", lane_of("user_id", hot_users, spread_by="post_id")).alias("user"),
+        F.hash("post_id", lane_of("post_id", hot_posts, spread_by="user_id")).alias("item"),
+        F.lit(1.0).alias("rating"),
+    )
     blocks = likes.sparkSession.sparkContext.defaultParallelism
     learner = ALS(rank=tastes, maxIter=5, implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, seed=_SEED)
-    ratings = likes.select(F.hash("user_id").alias("user"), F.hash("post_id").alias("item"), F.lit(1.0).alias("rating"))
     factors = learner.fit(ratings).userFactors
     vectors = factors.select("id", array_to_vector("features").alias("factors"))
     directions = materialized(Normalizer(inputCol="factors", outputCol="features").transform(vectors).drop("factors"))
     clustering = KMeans(k=tastes, maxIter=10, solver="row", predictionCol="taste", seed=_SEED)
     groups = clustering.fit(directions).transform(directions)
 
-    users = likes.groupBy("user_id").agg(F.count("*").alias("liked")).withColumn("id", F.hash("user_id"))
+    users = ratings.groupBy("user_id").agg(F.count("*").alias("liked"), F.min("user").alias("id"))
     return users.join(groups, "id").select("user_id", "taste", "liked")
 
 
 def _rankings(group_likes: DataFrame, tastes: int) -> DataFrame:
     """Every post's ``score`` and ``rank`` for each taste group."""
     inside = F.array(*(sum_if(F.col("taste") == taste, "weight") for taste in range(tastes)))
+    score = F.log((1 - _OUTSIDE_WEIGHT) * F.col("inside") + _OUTSIDE_WEIGHT * F.col("total"))
     scores = (
         group_likes.groupBy("post_id")
         .agg(F.sum("weight").alias("total"), inside.alias("by_taste"))
         .select("post_id", "total", F.posexplode("by_taste").alias("taste", "inside"))
-        .select("post_id", "taste", F.log((1 - _OUTSIDE_WEIGHT) * F.col("inside") + _OUTSIDE_WEIGHT * F.col("total")).alias("score"))
+        .select("post_id", "taste", score.alias("score"))
     )
     banded = materialized(scores).withColumn("band", F.floor(F.col("score") / _SCORE_BAND))
     rank = {"rank": running_sum(F.lit(1))}

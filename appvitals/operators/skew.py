@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with fewer rows than this is no burden for one task.
@@ -30,7 +30,15 @@ def spread_join(
     """
     if not hot:
         return rows.join(lookup, key, how)
-    lanes = F.when(F.col(key).isin(list(hot)), _LANES).otherwise(1)
-    dealt = rows.withColumn("lane", F.pmod(F.hash(spread_by), lanes))
-    repeated = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt = rows.withColumn("lane", lane_of(key, hot, spread_by))
+    repeated = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), _lane_count(key, hot) - 1)))
     return dealt.join(repeated, [key, "lane"], how).drop("lane")
+
+
+def lane_of(key: str, hot: Sequence, spread_by: str) -> Column:
+    """A row's salt: 0 unless its key is hot."""
+    return F.pmod(F.hash(spread_by), _lane_count(key, hot))
+
+
+def _lane_count(key: str, hot: Sequence) -> Column:
+    return F.when(F.col(key).isin(list(hot)), _LANES).otherwise(1)

@@ -29,9 +29,9 @@ def contact_edges(messages: DataFrame) -> DataFrame:
     both_ways = F.stack(F.lit(2), "low", "high", "up", "first_up", "high", "low", "down", "first_down")
     mutual = (F.least("up", "down") > 0) | (F.col("low") == F.col("high"))
     return (
-        days.select("event_date", mutual.alias("is_mutual"), both_ways.alias("sender_id", "receiver_id", "messages", "since"))
+        days.select("*", both_ways.alias("sender_id", "receiver_id", "messages", "since"))
         .where(F.col("messages") > 0)
-        .withColumn("is_new", F.col("event_date") == F.col("since"))
+        .withColumns({"is_new": F.col("event_date") == F.col("since"), "is_mutual": mutual})
         .select("event_date", "sender_id", "receiver_id", "messages", "is_new", "is_mutual")
     )
 

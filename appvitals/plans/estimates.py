@@ -47,9 +47,8 @@ def audience_sketches(events: DataFrame, dimensions: Sequence[str] = DIMENSIONS)
 def rolling_audience_estimates(sketches: DataFrame) -> DataFrame:
     """Daily, seven-day and thirty-day users of each segment from its daily sketches alone."""
     segment = Window.partitionBy(*SEGMENT).orderBy(F.unix_date("event_date"))
-    merged = sketches.withColumns(
-        {name: F.hll_union_agg("sketch").over(segment.rangeBetween(1 - days, 0)) for name, days in ROLLING_WINDOWS.items()}
-    )
+    frames = {name: segment.rangeBetween(1 - days, 0) for name, days in ROLLING_WINDOWS.items()}
+    merged = sketches.withColumns({name: F.hll_union_agg("sketch").over(frame) for name, frame in frames.items()})
     return merged.select("event_date", *SEGMENT, *(distinct_estimate(name).alias(name) for name in ROLLING_WINDOWS))
 
 
@@ -84,12 +83,13 @@ def approx_heavy_hitters(feed: DataFrame, messages: DataFrame, share: float = 0.
         ids.where(F.isnotnull("id"))
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("role", "merge_group")
-        .agg(F.count("*").alias("total_rows"), F.call_function("approx_top_k_accumulate", "id", tracked).alias("sketch"))
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.call_function("approx_top_k_accumulate", "id", tracked).alias("sketch"),
+        )
         .groupBy("role")
         .agg(*sums("total_rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"))
     )
     most_frequent = F.call_function("approx_top_k_estimate", "sketch", tracked)
-    return (
-        sketches.select("role", F.inline(most_frequent).alias("item_id", "row_estimate"), "total_rows")
-        .where(F.col("row_estimate") >= F.col("total_rows") * threshold)
-    )
+    items = sketches.select("role", F.inline(most_frequent).alias("item_id", "row_estimate"), "total_rows")
+    return items.where(F.col("row_estimate") >= F.col("total_rows") * threshold)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from appvitals.clock import QUARTER_HOUR, bucket_start
 from appvitals.functions.events import FEED, MESSAGE, activity_counts, feed_counts, has_user
 from appvitals.functions.numbers import ratio, round_metric
-from appvitals.functions.times import format_time, micros, micros_between, shift_time, time_bucket, time_literal
+from appvitals.functions.times import format_time, shift_time, steps_between, time_bucket, time_literal
 from appvitals.operators.periods import filter_closed_buckets, filter_times
 
 COUNTS = ("users", "views", "likes", "messages")
@@ -86,7 +86,7 @@ def outage_gaps(activity: DataFrame, as_of: datetime) -> DataFrame:
         "service",
         "gap_start",
         "gap_end",
-        F.round(micros_between("gap_start", "gap_end") / micros(QUARTER_HOUR)).cast("long").alias("quarter_hours"),
+        steps_between("gap_start", "gap_end", QUARTER_HOUR).alias("quarter_hours"),
         F.col("count").alias("rows_before"),
         (F.col("gap_end") == time_literal(now)).alias("ongoing"),
     )

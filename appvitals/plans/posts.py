@@ -10,6 +10,10 @@ from appvitals.functions.numbers import ratio
 from appvitals.functions.times import shift_time, time_bucket
 from appvitals.operators.activity import user_events
 from appvitals.operators.ranking import top_per_group
+from appvitals.workspace import materialized_with
+
+# Up to this many (post, hour) keys, about 50 MB, are broadcast to drop the other views before any shuffle.
+_BROADCAST_HOURS = 1_000_000
 
 
 def top_posts_daily(feed: DataFrame, size: int = 10) -> DataFrame:
@@ -29,13 +33,16 @@ def post_lifecycle(feed: DataFrame) -> DataFrame:
     by their exact time, so a post that everyone reads is never sorted as a whole.
     """
     views = user_events(feed, "post_id").where(is_view()).withColumn("hour", time_bucket("time", HOUR))
-    hours = _deciding_hours(views)
+    hours, (hour_count,) = materialized_with(_deciding_hours(views), F.count("*"))
+    if hour_count <= _BROADCAST_HOURS:
+        views = views.join(F.broadcast(hours), ["post_id", "hour"], "left_semi")
+
     in_hour = Window.partitionBy("post_id", "hour").orderBy("time")
     time, reached = F.col("time"), F.col("reached")
     pace = (
-        views.join(hours, ["post_id", "hour"])
-        .groupBy(*hours.columns, time)
+        views.groupBy("post_id", "hour", time)
         .count()
+        .join(hours, ["post_id", "hour"])
         .withColumn("reached", F.col("views_before") + F.sum("count").over(in_hour))
         .groupBy("post_id", "first_view", "last_view")
         .agg(

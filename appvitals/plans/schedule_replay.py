@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from appvitals.clock import QUARTER_HOUR, bucket_start
 from appvitals.functions.aggregates import sums
 from appvitals.functions.events import activity_counts, has_user
-from appvitals.functions.times import micros, micros_between, shift_time, start_of_day, time_bucket, time_literal
+from appvitals.functions.times import next_boundary, shift_time, start_of_day, time_bucket, time_literal
 from appvitals.operators import detector
 from appvitals.operators.detector import BAND_WIDTH, BASELINE_POINTS
 from appvitals.operators.periods import filter_times
@@ -41,23 +41,22 @@ def _last_run_in_reach(last_run: datetime) -> Column:
 
 def _arrivals(activity: DataFrame, last_run: datetime) -> DataFrame:
     """What the check at ``first_run`` adds to a quarter hour's counts. A user is added by their first row."""
-    checks_waited = F.greatest(F.ceil(micros_between("t_15m", "loaded_at") / micros(QUARTER_HOUR)), F.lit(1))
     rows = (
         filter_times(activity, None, last_run)
         .withColumn("t_15m", time_bucket("time"))
-        .withColumn("waited", checks_waited)
+        .withColumn("arrived_by", next_boundary("loaded_at"))
     )
-    events = rows.groupBy(*_BUCKET, "waited").agg(*activity_counts(has_user()))
+    events = rows.groupBy(*_BUCKET, "arrived_by").agg(*activity_counts(has_user()))
     users = (
         rows.where(has_user())
         .groupBy(*_BUCKET, "user_id")
-        .agg(F.min("waited").alias("waited"), F.lit(1).alias("users"))
+        .agg(F.min("arrived_by").alias("arrived_by"), F.lit(1).alias("users"))
     )
+    closed_and_arrived = F.greatest(shift_time("t_15m", QUARTER_HOUR), "arrived_by")
     return (
         events.unionByName(users, allowMissingColumns=True)
-        .groupBy(*_BUCKET, "waited")
+        .groupBy(*_BUCKET, closed_and_arrived.alias("first_run"))
         .agg(*sums(*COUNTS))
-        .withColumn("first_run", F.col("t_15m") + F.col("waited") * F.lit(QUARTER_HOUR))
         .where(F.col("first_run") <= _last_run_in_reach(last_run))
     )
 

@@ -15,8 +15,8 @@ from appvitals.workspace import scratch_folder
 
 def feed_digest(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Yesterday's feed metrics and the text that the morning job sends about them."""
-    data, work = Dataset(spark, data_dir), scratch_folder(spark, "feed-digest")
-    return run_feed_digest(spark, feed=data.feed_location, outbox=f"{work}/outbox", charts=f"{work}/charts", as_of=as_of)
+    feed, work = Dataset(spark, data_dir).feed_location, scratch_folder(spark, "feed-digest")
+    return run_feed_digest(spark, feed=feed, outbox=f"{work}/outbox", charts=f"{work}/charts", as_of=as_of)
 
 
 def app_digest(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:

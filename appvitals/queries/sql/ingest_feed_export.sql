@@ -10,10 +10,14 @@ checked AS (
         WHEN time IS NULL OR starts_with(time, '0000') OR length(time) <> 19
             OR strftime(try_strptime(time, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') IS DISTINCT FROM time
             THEN 'bad_time'
-        WHEN (user_id IS NOT NULL AND NOT (regexp_full_match(user_id, '-?[0-9]+') AND TRY_CAST(user_id AS BIGINT) IS NOT NULL))
-            OR (post_id IS NOT NULL AND NOT (regexp_full_match(post_id, '-?[0-9]+') AND TRY_CAST(post_id AS BIGINT) IS NOT NULL))
-            OR (gender IS NOT NULL AND NOT (regexp_full_match(gender, '-?[0-9]+') AND TRY_CAST(gender AS INT) IS NOT NULL))
-            OR (age IS NOT NULL AND NOT (regexp_full_match(age, '-?[0-9]+') AND TRY_CAST(age AS INT) IS NOT NULL))
+        WHEN NOT regexp_full_match(user_id, '-?[0-9]+')
+            OR (user_id IS NOT NULL AND TRY_CAST(user_id AS BIGINT) IS NULL)
+            OR NOT regexp_full_match(post_id, '-?[0-9]+')
+            OR (post_id IS NOT NULL AND TRY_CAST(post_id AS BIGINT) IS NULL)
+            OR NOT regexp_full_match(gender, '-?[0-9]+')
+            OR (gender IS NOT NULL AND TRY_CAST(gender AS INT) IS NULL)
+            OR NOT regexp_full_match(age, '-?[0-9]+')
+            OR (age IS NOT NULL AND TRY_CAST(age AS INT) IS NULL)
             THEN 'bad_number'
         ELSE 'ok'
     END AS status

@@ -44,7 +44,9 @@ def feed_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_feed_log(spark, feed=feed, compacted=scratch_folder(spark, "compacted")).drop("event_date")
 
 
-def first_seen_upsert(spark: SparkSession, data_dir: str, boundaries: Sequence[datetime] = LOAD_BOUNDARIES) -> DataFrame:
+def first_seen_upsert(
+    spark: SparkSession, data_dir: str, boundaries: Sequence[datetime] = LOAD_BOUNDARIES
+) -> DataFrame:
     """Each user's first date per source, after the logs were merged in load by load."""
     return _merge_loads(upsert_first_seen, Dataset(spark, data_dir), boundaries)
 

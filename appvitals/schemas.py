@@ -99,6 +99,27 @@ CHART_POINTS = StructType(
     ]
 )
 
+FIRST_SEEN = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("source", StringType()),
+        StructField("first_date", DateType()),
+        StructField("inserted_in", IntegerType()),
+        StructField("updated_in", IntegerType()),
+    ]
+)
+
+USER_PROFILES = StructType(
+    [
+        StructField("user_id", LongType()),
+        *_ATTRIBUTES,
+        StructField("first_time", TimestampNTZType()),
+        StructField("last_time", TimestampNTZType()),
+        StructField("feed_rows", LongType()),
+        StructField("messages_sent", LongType()),
+    ]
+)
+
 APP_DAU = StructType([EVENT_DATE, *(StructField(name, LongType()) for name in ("dau_total", "dau_ios", "dau_drd"))])
 
 NEW_USERS = StructType(

@@ -98,8 +98,9 @@ def stream_anomaly_alerts(
 
         this_batch = (F.col("service") == service) & (F.col("batch_id") == batch_id)
         verdicts = anomaly_backtest(metric_points(recent.read(), ["batch_id", "t_15m"]), band_width, baseline_points)
+        raised = verdicts.where(this_batch & F.col("is_alert")).join(watched, "metric", "left_semi")
         with one_writer:
-            table.replace_partitions(verdicts.where(this_batch & F.col("is_alert")).join(watched, "metric", "left_semi"))
+            table.replace_partitions(raised)
             write_outbox(alert_notices(word_alerts(table.read().where(this_batch), watched)), outbox, channel, ALERT)
 
     writers = {

@@ -32,8 +32,8 @@ def drop_copies(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pass each combination of the columns and ``event_time`` on once, as soon as it arrives.
 
     Streaming deduplication combines nothing before its shuffle, so a storm of redeliveries would meet in
-    one task. A first stage, salted by input partition, lets at most one copy per lane through.
+    one task. A first stage deals the rows into lanes and lets at most one copy per lane through.
     """
     key = ["event_time", *columns]
-    salted = stream.select(*key, (F.spark_partition_id() % _COPY_LANES).alias("lane"))
+    salted = stream.select(*key, F.floor(F.rand(seed=0) * _COPY_LANES).alias("lane"))
     return salted.dropDuplicates().drop("lane").dropDuplicates()

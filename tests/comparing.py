@@ -40,7 +40,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(f"{name} differs: found {found}, expected {wanted}")
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), f"{name} differs in its nulls"
-        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+        found, wanted = actual[name].to_numpy(), expected[name].to_numpy()
+        np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, err_msg=name)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -17,7 +17,8 @@ from appvitals.sources.tables import CHARTS, WATCHED_METRICS
 
 _TIME = pa.timestamp("us")
 _ACTOR = [("time", _TIME), ("user_id", pa.int64())]
-_REST = [("gender", pa.int32()), ("age", pa.int32()), ("os", pa.string()), ("source", pa.string()), ("loaded_at", _TIME)]
+_ATTRIBUTES = [("gender", pa.int32()), ("age", pa.int32()), ("os", pa.string()), ("source", pa.string())]
+_REST = [*_ATTRIBUTES, ("loaded_at", _TIME)]
 _MEASURES = ["views", "likes", "messages_received", "messages_sent", "users_received", "users_sent"]
 _EXPORT = pa.schema([("line_id", pa.int64()), ("file_name", pa.string()), ("raw_line", pa.string())])
 
@@ -125,7 +126,9 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     """Logs full of nulls, copies, ties, extreme ids, odd text and times on or just beside every boundary."""
     chance = random.Random(seed)
     feed, messages = awkward_logs(chance)
-    panels = [(chart, number, metric) for chart in CHARTS for number, panel in enumerate(CHARTS[chart], 1) for metric in panel]
+    panels = [("app", 9, "dau_total"), ("app", 9, "dau"), ("feed_week", 5, "event_date"), ("other", 1, "DAU_IOS")]
+    for chart, layout in CHARTS.items():
+        panels += [(chart, number, metric) for number, panel in enumerate(layout, 1) for metric in panel]
     report = [
         (day, "os", chance.choice(["iOS", "iOS ", ""]), *chance.choices([0, 1, 2**31 - 1], k=6))
         for day in (date(2023, 12, 31), date(2024, 3, 22), date(2024, 3, 31), date(2024, 4, 1))
@@ -148,7 +151,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
         feed_export=export_rows(_awkward_feed_lines(chance)),
         message_export=export_rows(_awkward_message_lines(chance)),
         metric_registry=[*list(WATCHED_METRICS.items())[1:], ("no_such_metric", "Nothing")],
-        chart_panels=[*panels, ("app", 9, "dau_total"), ("app", 9, "dau"), ("feed_week", 5, "event_date"), ("x", 1, "DAU_IOS")],
+        chart_panels=panels,
         report_history=report + report[:5],
         outbox_history=outbox,
     )
@@ -168,7 +171,7 @@ def awkward_logs(chance: random.Random, size: int = 2400) -> tuple[list[tuple],
             microseconds=chance.choice([0, 0, 0, 0, 1, -1, 500_000, 1_000_000]),
         )
         loaded_at = time + timedelta(seconds=chance.choice(delays))
-        time = chance.choices([time, None, at("1970-01-01"), at("1969-12-31 23:50"), at("2031-07-09")], [300, 6, 1, 1, 1])[0]
+        time = at(chance.choices([time, None, "1970-01-01", "1969-12-31 23:50", "2031-07-09"], [300, 6, 1, 1, 1])[0])
         user = 7 if chance.random() < 0.25 else chance.choice(known)
         attributes = (
             chance.choice([0, 1, 1, 1, -1, None]),
@@ -219,7 +222,8 @@ def _awkward_feed_lines(chance: random.Random) -> list[str | None]:
 def _awkward_message_lines(chance: random.Random) -> list[str | None]:
     good = {"time": "2024-03-31 02:30:00", "user_id": 1, "reciever_id": "2", "os": "iОS \U0001f331", "source": 'a "b"'}
     whole = json.dumps(good)
-    lines = [None, "", " ", "{}", "[]", "null", "5", '"text"', f"[{whole}]", f" {whole} ", whole[:-1], whole.replace('"', "'")]
+    lines = [None, "", " ", "{}", "[]", "null", "5", '"text"', f"[{whole}]", f" {whole} "]
+    lines += [whole[:-1], whole.replace('"', "'")]
     for _ in range(300):
         members = dict(good)
         for name in chance.sample(["time", "user_id", "receiver_id", "reciever_id", "age", "Age", "extra"], 2):

@@ -39,10 +39,10 @@ def test_options_are_parsed_by_their_types(tmp_path):
     assert upsert.boundaries == [datetime(2024, 1, 1), datetime(2024, 2, 1)]
 
 
-@pytest.mark.parametrize("command", [["run"], ["query"], ["run", "anomaly_check"], ["query", "ctr_confidence_interval"]])
+@pytest.mark.parametrize("command", ["run", "query", "run anomaly_check", "query ctr_confidence_interval"])
 def test_help_is_printed(command, capsys):
     with pytest.raises(SystemExit) as stop:
-        main([*command, "--help"])
+        main([*command.split(), "--help"])
     assert stop.value.code == 0
     assert "usage: appvitals" in capsys.readouterr().out
 

@@ -27,7 +27,8 @@ from tests.datasets import at, feed_frame, feed_row, message_frame, message_row
 
 OBSERVED_COLUMNS = {
     "churn_prediction": """
-        SELECT user_id, count(DISTINCT event_date) FILTER (event_date BETWEEN '2024-03-11' AND '2024-03-24') AS active_days,
+        SELECT user_id,
+            count(DISTINCT event_date) FILTER (event_date BETWEEN '2024-03-11' AND '2024-03-24') AS active_days,
             NOT bool_or(event_date BETWEEN '2024-03-25' AND '2024-03-31') AS churned
         FROM (${user_events}) GROUP BY 1 HAVING active_days > 0
     """,
@@ -173,8 +174,8 @@ def test_recommendations_follow_tastes(spark):
         for user in range(200)
         for post in chance.sample(range(20), 8)
     ]
-    suggestions = rows_of(post_recommendations(feed_frame(spark, likes), CUTOFF, size=3, tastes=2), "user_id", "post_id")
-    assert np.mean([post // 100 == user % 2 for user, post in suggestions]) > 0.95
+    suggestions = post_recommendations(feed_frame(spark, likes), CUTOFF, size=3, tastes=2).collect()
+    assert np.mean([row.post_id // 100 == row.user_id % 2 for row in suggestions]) > 0.95
 
 
 def test_a_quarter_hour_without_its_usual_likes_scores_highest(spark):
@@ -183,7 +184,8 @@ def test_a_quarter_hour_without_its_usual_likes_scores_highest(spark):
     for step in range(4 * 96):
         time, audience = at("2024-03-04") + step * timedelta(minutes=15), chance.randint(15, 25)
         feed += [feed_row(time, chance.randrange(audience)) for _ in range(2 * audience)]
-        feed += [feed_row(time, user, action="like") for user in range(audience) if time != broken and chance.random() < 0.7]
+        if time != broken:
+            feed += [feed_row(time, user, action="like") for user in range(audience) if chance.random() < 0.7]
         messages += [message_row(time, chance.randrange(audience)) for _ in range(audience)]
     scores = learned_anomaly_scores(union_activity(feed_frame(spark, feed), message_frame(spark, messages)))
 

@@ -143,7 +143,8 @@ def test_a_row_out_of_order_joins_two_sessions(inboxes):
     run = inboxes.job(stream_feed_sessions, "feed", "sessions")
     inboxes.deliver([feed_row(today("10:00")), feed_row(today("11:00"))])
     run()
-    inboxes.deliver([feed_row(today("10:30"), action="like", loaded_at=today("11:05")), feed_row(today("12:30"), user=2)])
+    bridge = feed_row(today("10:30"), action="like", loaded_at=today("11:05"))
+    inboxes.deliver([bridge, feed_row(today("12:30"), user=2)])
     assert run().isEmpty()
 
     inboxes.deliver([feed_row(today("12:30:01"), user=2)])
