@@ -1,12 +1,14 @@
 """What the logs hold, and what is wrong with it."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.clock import QUARTER_HOUR
 from appvitals.functions.aggregates import sum_if, sums
 from appvitals.functions.events import ADS, ANDROID, IOS, LIKE, ORGANIC, VIEW, is_message
-from appvitals.functions.times import shift_time
+from appvitals.functions.times import seconds_between, shift_time, time_literal
 from appvitals.schemas import ATTRIBUTES
 
 
@@ -35,6 +37,19 @@ def log_quality_audit(activity: DataFrame) -> DataFrame:
     )
 
 
+def time_extent(activity: DataFrame, as_of: datetime) -> DataFrame:
+    """How far each log reached at ``as_of``. A large ``idle_seconds`` means that its loading has stalled."""
+    now = time_literal(as_of)
+    arrived = activity.where(F.col("loaded_at") <= now)
+    extent = arrived.groupBy("service").agg(
+        F.count("*").alias("row_count"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+        F.max("loaded_at").alias("last_arrival"),
+    )
+    return extent.withColumn("idle_seconds", seconds_between("last_arrival", now))
+
+
 def compacted_log(log: DataFrame) -> DataFrame:
     """Each event of a log once, with its first arrival and the number of its ``copies``."""
     event = [name for name in log.columns if name != "loaded_at"]

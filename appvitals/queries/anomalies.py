@@ -44,6 +44,13 @@ def anomaly_bands(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
     return anomalies.anomaly_bands(anomalies.recent_series(data.feed(), data.messages(), as_of), registry)
 
 
+def latest_point(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """A status board: each metric's latest value, its band and its verdict, alerting or not."""
+    data = Dataset(spark, data_dir)
+    verdicts = anomalies.latest_verdicts(anomalies.recent_series(data.feed(), data.messages(), as_of))
+    return verdicts.select("metric", *anomalies.ALERT_COLUMNS, "is_alert")
+
+
 def anomaly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every quarter hour of the whole history, for all nine metrics."""
     verdicts = anomalies.anomaly_backtest(_whole_series(spark, data_dir))

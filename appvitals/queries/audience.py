@@ -4,12 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from appvitals.operators.activity import user_events
+from appvitals.operators import activity
 from appvitals.operators.periods import filter_history
 from appvitals.plans import audience, trends
 from appvitals.queries.dataset import RUN_TIME, Dataset
 
 
+def first_seen(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """Each user's first date per acquisition source: the rows behind the new-user counts."""
+    return activity.first_seen(Dataset(spark, data_dir).user_history(as_of))
+
+
 def segment_trend(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Daily users of every gender, age, OS and source segment, with their changes."""
     return trends.segment_trend(Dataset(spark, data_dir).user_history(as_of))
@@ -43,4 +48,4 @@ def service_overlap(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TI
 
 def local_period_kpis(spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin") -> DataFrame:
     """App metrics by day, week and month of a time zone."""
-    return audience.local_period_kpis(user_events(Dataset(spark, data_dir).activity()), zone)
+    return audience.local_period_kpis(activity.user_events(Dataset(spark, data_dir).activity()), zone)

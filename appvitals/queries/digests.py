@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from appvitals.jobs.digests import catch_up_feed_digests, run_app_digest, run_feed_digest
+from appvitals.operators.periods import filter_history
 from appvitals.plans import overview, trends
 from appvitals.queries.dataset import RUN_TIME, Dataset
 from appvitals.schemas import OUTBOX
@@ -64,6 +65,12 @@ def messenger_trend(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TI
     return trends.messenger_trend(Dataset(spark, data_dir).messages(), as_of)
 
 
+def period_over_period(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """All sixteen daily metrics with their three changes, in long form, for the whole history."""
+    data = Dataset(spark, data_dir)
+    return trends.metric_history(filter_history(data.feed(), as_of), filter_history(data.messages(), as_of))
+
+
 def app_week_overview(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """All daily metrics side by side for the last eight dates."""
     data = Dataset(spark, data_dir)

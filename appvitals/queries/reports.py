@@ -1,5 +1,6 @@
 """The dimension report and the user-day facts behind it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from appvitals.jobs.reports import backfill_dimension_report, repair_report, run
 from appvitals.operators.periods import filter_history
 from appvitals.plans import dimension_report, user_days
 from appvitals.queries.dataset import RUN_TIME, Dataset
-from appvitals.schemas import REPORT
+from appvitals.schemas import ATTRIBUTES, DIMENSIONS, REPORT
 from appvitals.sinks.report import copy_report
 from appvitals.sources.tables import read_table
 from appvitals.workspace import scratch_folder
@@ -30,6 +31,22 @@ def dimension_report_backfill(spark: SparkSession, data_dir: str, as_of: datetim
     )
 
 
+def dimension_slices(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, dimensions: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
+    """The report's measures for all complete days and any attributes, by default also the source."""
+    data = Dataset(spark, data_dir)
+    return dimension_report.dimension_report(
+        filter_history(data.feed(), as_of), filter_history(data.messages(), as_of), dimensions
+    )
+
+
+def report_reconciliation(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """For each date, whether ``report_history`` agrees with the logs, to see what needs a backfill or a repair."""
+    stored = read_table(spark, Dataset(spark, data_dir).location("report_history"), REPORT)
+    return dimension_report.reconciled_dates(stored, dimension_slices(spark, data_dir, as_of, DIMENSIONS))
+
+
 def report_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """``report_history`` with one row per key, and how many copies and versions each key had."""
     history = Dataset(spark, data_dir).location("report_history")

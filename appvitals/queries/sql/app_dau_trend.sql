@@ -1,9 +1,4 @@
-WITH daily AS (
-    SELECT event_date, count(DISTINCT user_id) AS dau_total,
-        count(DISTINCT user_id) FILTER (os = 'iOS') AS dau_ios,
-        count(DISTINCT user_id) FILTER (os = 'Android') AS dau_drd
-    FROM (${activity}) GROUP BY 1
-)
+WITH daily AS (${app_days})
 SELECT today.*,
     (today.dau_total - day_ago.dau_total) / nullif(day_ago.dau_total, 0) AS to_dau_total_day_ago,
     (today.dau_total - week_ago.dau_total) / nullif(week_ago.dau_total, 0) AS to_dau_total_week_ago,

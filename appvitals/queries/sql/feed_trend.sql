@@ -1,11 +1,4 @@
-WITH daily AS (
-    SELECT time::DATE AS event_date, count(DISTINCT user_id) AS dau_feed,
-        count(user_id) FILTER (action = 'like') AS likes_feed, count(user_id) FILTER (action = 'view') AS views_feed,
-        count(user_id) FILTER (action IN ('view', 'like')) AS events_feed,
-        likes_feed / nullif(views_feed, 0) AS ctr_feed, likes_feed / nullif(dau_feed, 0) AS lpu_feed,
-        count(DISTINCT post_id) AS posts_feed
-    FROM feed_actions GROUP BY 1
-)
+WITH daily AS (${feed_metric_days})
 SELECT today.*,
     (today.dau_feed - day_ago.dau_feed) / nullif(day_ago.dau_feed, 0) AS to_dau_feed_day_ago,
     (today.dau_feed - week_ago.dau_feed) / nullif(week_ago.dau_feed, 0) AS to_dau_feed_week_ago,

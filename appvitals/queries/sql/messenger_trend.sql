@@ -1,8 +1,4 @@
-WITH daily AS (
-    SELECT time::DATE AS event_date, count(DISTINCT user_id) AS dau_mssg, count(user_id) AS num_mssg,
-        num_mssg / nullif(dau_mssg, 0) AS mpu_mssg
-    FROM message_actions GROUP BY 1
-)
+WITH daily AS (${messenger_days})
 SELECT today.*,
     (today.dau_mssg - day_ago.dau_mssg) / nullif(day_ago.dau_mssg, 0) AS to_dau_mssg_day_ago,
     (today.dau_mssg - week_ago.dau_mssg) / nullif(week_ago.dau_mssg, 0) AS to_dau_mssg_week_ago,

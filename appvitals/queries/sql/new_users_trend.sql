@@ -1,6 +1,4 @@
-WITH daily AS (
-    ${stream_new_users}
-)
+WITH daily AS (${stream_new_users})
 SELECT today.*,
     (today.new_users - day_ago.new_users) / nullif(day_ago.new_users, 0) AS to_users_total_day_ago,
     (today.new_users - week_ago.new_users) / nullif(week_ago.new_users, 0) AS to_users_total_week_ago,

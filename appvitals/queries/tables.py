@@ -38,6 +38,11 @@ def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.log_quality_audit(Dataset(spark, data_dir).activity())
 
 
+def time_extent(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """The span of event times in each log, and how long before the run time its last row arrived."""
+    return quality.time_extent(Dataset(spark, data_dir).activity(), as_of)
+
+
 def feed_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed log as rewritten with each event once."""
     feed = Dataset(spark, data_dir).feed_location

@@ -136,6 +136,16 @@ ALERTS = StructType(
     ]
 )
 
+LIKE_MATCHES = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("post_id", LongType()),
+        StructField("view_time", TimestampNTZType()),
+        StructField("like_time", TimestampNTZType()),
+        EVENT_DATE,
+    ]
+)
+
 TRENDING_POSTS = StructType(
     [
         StructField("window_end", TimestampNTZType()),

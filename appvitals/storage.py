@@ -13,6 +13,12 @@ def catalog_name(location: str) -> str | None:
     return location.removeprefix(_CATALOG_PREFIX) if location.startswith(_CATALOG_PREFIX) else None
 
 
+def scheme_of(spark: SparkSession, location: str) -> str:
+    """The kind of file system that a path is on, such as ``file``, ``hdfs`` or ``s3a``."""
+    file_system, _ = _resolve(spark, location)
+    return file_system.getUri().getScheme()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, folder)

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appvitals.clock import HOUR, QUARTER_HOUR
-from appvitals.functions.events import feed_counts, is_like, is_view
-from appvitals.functions.times import from_instant, interval_text, micros
+from appvitals.functions.events import feed_counts, is_like, is_view, is_view_or_like
+from appvitals.functions.times import from_instant, interval_text, micros, shift_time
 from appvitals.operators.activity import user_events
+from appvitals.operators.periods import distinct_dates
 from appvitals.operators.ranking import top_per_group
 from appvitals.operators.sessions import SESSION_GAP
-from appvitals.schemas import TRENDING_POSTS
-from appvitals.sinks.table import Table
+from appvitals.schemas import LIKE_MATCHES, TRENDING_POSTS
+from appvitals.sinks.table import Table, not_yet_in
 from appvitals.sources.logs import stream_feed
-from appvitals.streaming.event_time import WATERMARK_STEP, drop_copies, is_timely, with_event_time
+from appvitals.streaming.event_time import WATERMARK_STEP, is_timely, with_event_time
 from appvitals.streaming.runner import append_to_folder, read_appended, run_streams
+from appvitals.workspace import checkpointed
 
 LIKE_WINDOW = timedelta(minutes=10)
 
@@ -90,24 +92,41 @@ def stream_like_matching(
 ) -> DataFrame:
     """Append each pair of a view and a like that follows it closely, whichever of the two arrives first.
 
-    The join key includes a time slot as wide as ``within``. A like thus meets only the views of its own
-    and the previous slot, however often a shared account opens the same post.
+    A pair is offered again whenever its user touches the post once more, so only unstored ones are added.
     """
-    timely = user_events(stream_feed(spark, feed), "post_id").where(is_timely(lateness))
-    slot = F.floor(F.unix_micros("event_time") / micros(within))
-
-    def moments(rows: DataFrame) -> DataFrame:
-        return drop_copies(with_event_time(rows, lateness + WATERMARK_STEP), ["user_id", "post_id"])
-
-    views = moments(timely.where(is_view())).withColumn("slot", slot).alias("views")
-    likes = moments(timely.where(is_like())).withColumn("slot", F.explode(F.array(slot - 1, slot))).alias("likes")
-    same = [F.col(f"views.{name}") == F.col(f"likes.{name}") for name in ("user_id", "post_id", "slot")]
-    viewed_at, liked_at = F.col("views.event_time"), F.col("likes.event_time")
-    pairs = views.join(likes, [*same, liked_at >= viewed_at, liked_at <= viewed_at + F.lit(within)]).select(
-        "views.user_id",
-        "views.post_id",
-        from_instant(viewed_at).alias("view_time"),
-        from_instant(liked_at).alias("like_time"),
+    table = Table(spark, matches, LIKE_MATCHES, partition_by=["event_date"]).create()
+    pair = ("user_id", "post_id", "view_time", "like_time")
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        offered = checkpointed(batch.withColumn("event_date", F.to_date("like_time")))
+        table.append(not_yet_in(table.read_dates(distinct_dates(offered)), offered, pair))
+
+    pairs = _view_like_pairs(stream_feed(spark, feed), within, lateness)
+    run_streams(spark, {"matches": pairs.writeStream.outputMode("update").foreachBatch(store)}, checkpoint, every)
+    return table.read().select(*pair)
+
+
+def _view_like_pairs(feed: DataFrame, within: timedelta, lateness: timedelta) -> DataFrame:
+    """An update stream of the pairs in every time slot that a batch adds to.
+
+    The state of a user, post and slot holds the distinct view times of that slot and the like times of it
+    and the next. Compared with a join of two streams, copies are folded before the shuffle, there is one
+    state row per slot, and a shared account's likes meet only its views of the last minutes.
+    """
+    events = user_events(feed, "post_id").where(is_view_or_like() & is_timely(lateness))
+    two_slots = F.window("event_time", interval_text(2 * within), interval_text(within))
+    in_first_slot = F.unix_micros("event_time") - F.unix_micros("window.start") < micros(within)
+    time = F.col("time")
+    return (
+        with_event_time(events, lateness)
+        .withColumn("window", two_slots)
+        .where(is_like() | in_first_slot)
+        .groupBy("window", "user_id", "post_id")
+        .agg(
+            F.collect_set(F.when(is_view(), time)).alias("view_times"),
+            F.collect_set(F.when(is_like(), time)).alias("like_times"),
+        )
+        .withColumn("like_time", F.explode("like_times"))
+        .select("user_id", "post_id", F.explode("view_times").alias("view_time"), "like_time")
+        .where(F.col("like_time").between(F.col("view_time"), shift_time("view_time", within)))
     )
-    run_streams(spark, {"matches": append_to_folder(pairs, matches)}, checkpoint, every)
-    return read_appended(pairs, matches)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from appvitals.session import session_settings
+from appvitals.storage import scheme_of
 
 # State lives on disk and is checkpointed as changes, so it may outgrow the executors' memory. Sessions are
 # merged before the shuffle, which keeps a very busy account out of a single task.
@@ -19,6 +20,13 @@ _DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a mounted file system the default manager starts several shell commands for every file it commits.
+_ON_MOUNTED_FOLDERS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def run_streams(
     spark: SparkSession, writers: Mapping[str, DataStreamWriter], checkpoint: str, every: timedelta | None = None
@@ -29,6 +37,8 @@ def run_streams(
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     defaults = {**_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if scheme_of(spark, checkpoint) == "file":
+        defaults |= _ON_MOUNTED_FOLDERS
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     running = []
     try:

@@ -161,6 +161,7 @@ def awkward_logs(chance: random.Random, size: int = 2400) -> tuple[list[tuple],
     days = [at("2024-04-01") - timedelta(days=back) for back in (61, 38, 32, 31, 30, 20, 14, 8, 7, 6, 5, 4, 3, 2, 1, 0)]
     users = [7, 7, 7, 7, None, 0, -5, 2**63 - 1, -(2**63), *range(100, 140)]
     delays = [0] * 12 + [5, 60, 899, 900, 901, 3600, 3601, 86_400, 86_401, 200_000, -30]
+    pauses = [timedelta(minutes=minutes) for minutes in (0, 1, 10, 10, 30, 24 * 60, 7 * 24 * 60)]
     feed, messages = [], []
     for _ in range(size):
         day = int(len(days) * chance.random() ** 0.6)
@@ -187,6 +188,10 @@ def awkward_logs(chance: random.Random, size: int = 2400) -> tuple[list[tuple],
         log.append((*row, *attributes, loaded_at))
         if chance.random() < 0.1:
             log.append((*row, *attributes, loaded_at + timedelta(seconds=chance.choice([0, 600, 80_000]))))
+        if time and chance.random() < 0.4:
+            pause = chance.choice(pauses) + timedelta(microseconds=chance.choice([0, 0, 1, -1]))
+            answer = (user, row[2], "like") if log is feed else (row[2], user)
+            log.append((time + pause, *answer, *attributes, max(loaded_at, time) + pause))
     burst = [feed_row("2024-04-01 10:50", 100 + number % 30, 3) for number in range(300)]
     return feed + burst, messages
 
