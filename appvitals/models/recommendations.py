@@ -26,7 +26,7 @@ from appvitals.operators.periods import filter_history
 from appvitals.operators.ranking import top_per_group
 from appvitals.operators.running import running_sum, running_totals
 from appvitals.operators.skew import hot_keys, lane_of, spread_join
-from appvitals.workspace import materialized, materialized_with
+from appvitals.workspace import checkpointed, materialized, materialized_with
 
 _SEED = 7
 # A like from outside a taste group counts this much for the group's ranking.
@@ -79,7 +79,7 @@ def _taste_groups(likes: DataFrame, tastes: int, hot_users: list, hot_posts: lis
     learner = ALS(rank=tastes, maxIter=5, implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, seed=_SEED)
     factors = learner.fit(ratings).userFactors
     vectors = factors.select("id", array_to_vector("features").alias("factors"))
-    directions = materialized(Normalizer(inputCol="factors", outputCol="features").transform(vectors).drop("factors"))
+    directions = checkpointed(Normalizer(inputCol="factors", outputCol="features").transform(vectors).drop("factors"))
     clustering = KMeans(k=tastes, maxIter=10, solver="row", predictionCol="taste", seed=_SEED)
     groups = clustering.fit(directions).transform(directions)
 

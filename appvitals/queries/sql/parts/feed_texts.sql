@@ -4,6 +4,6 @@ SELECT *, concat_ws(chr(10),
     format('Active users: {:,}', dau),
     format('Views: {:,}', views),
     format('Likes: {:,}', likes),
-    'CTR: ' || coalesce(format('{:,.2f}%', ctr * 100), 'n/a')
+    'CTR: ' || coalesce(format('{:.2f}%', ctr * 100), 'n/a')
 ) AS text
 FROM (${feed_days})

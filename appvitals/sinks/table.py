@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from appvitals.schemas import conform
 from appvitals.session import session_settings
-from appvitals.storage import catalog_name, list_folder, make_folder
+from appvitals.storage import catalog_name, list_folder, make_folder, partition_folder
 
 
 def refuse_nulls(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -36,7 +36,7 @@ class Table:
 
     ``small_partitions`` marks a table of summaries, whose partitions stay small however large the logs
     grow; each is written as one file. The partitions of any other table are split by their size, so a
-    very busy date is written by many tasks. A table takes one writer at a time.
+    very busy date is written by many tasks.
     """
 
     spark: SparkSession
@@ -75,9 +75,21 @@ class Table:
         return rows.select(*map(self._restored, self.schema))
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows to what is stored."""
+        """Add the rows to what is stored. Two appends to one table must not overlap."""
         self._write(rows, "append")
 
+    def append_to_partition(self, rows: DataFrame, **values: str) -> None:
+        """Add the rows to the one partition with these text values.
+
+        In a folder, writers of different partitions share no working files this way and may overlap.
+        """
+        if catalog_name(self.location):
+            self.append(rows.withColumns({name: F.lit(value) for name, value in values.items()}))
+            return
+        folder = "/".join([self.location, *(partition_folder(name, values[name]) for name in self.partition_by)])
+        columns = StructType([field for field in self.schema if field.name not in values])
+        Table(self.spark, folder, columns, sort_by=self.sort_by).append(rows)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace every partition that occurs in ``rows`` and leave the others untouched."""
         self._write(rows, "overwrite")

@@ -3,9 +3,12 @@
 A location is a path on any file system that Hadoop can reach, or ``table:`` and a catalog name.
 """
 
+import re
+
 from pyspark.sql import SparkSession
 
 _CATALOG_PREFIX = "table:"
+_ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\\[\]^{]""")
 
 
 def catalog_name(location: str) -> str | None:
@@ -13,6 +16,12 @@ def catalog_name(location: str) -> str | None:
     return location.removeprefix(_CATALOG_PREFIX) if location.startswith(_CATALOG_PREFIX) else None
 
 
+def partition_folder(column: str, value: str) -> str:
+    """The name of the folder from which Spark reads this value of a partition column."""
+    escaped = _ESCAPED_IN_FOLDER_NAMES.sub(lambda match: f"%{ord(match[0]):02X}", value)
+    return f"{column}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
+
+
 def scheme_of(spark: SparkSession, location: str) -> str:
     """The kind of file system that a path is on, such as ``file``, ``hdfs`` or ``s3a``."""
     file_system, _ = _resolve(spark, location)

@@ -26,6 +26,7 @@ from appvitals.sources.logs import stream_feed, stream_messages
 from appvitals.sources.tables import read_metric_registry
 from appvitals.streaming.event_time import is_timely, with_event_time
 from appvitals.streaming.runner import append_to_folder, read_appended, run_streams
+from appvitals.workspace import checkpointed
 
 
 def closed_bucket_counts(log: DataFrame, service: str, lateness: timedelta = HOUR) -> DataFrame:
@@ -88,7 +89,7 @@ def stream_anomaly_alerts(
     """
     table = Table(spark, alerts, ALERTS, partition_by=["service", "batch_id"]).create()
     watched = read_metric_registry(spark, registry)
-    one_writer = Lock()
+    one_sender = Lock()
 
     def judge(service: str, closed: DataFrame, batch_id: int) -> None:
         closed = closed.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -96,12 +97,12 @@ def stream_anomaly_alerts(
         earlier = recent.read(before=batch_id).orderBy(F.desc("t_15m")).limit(points_needed(baseline_points))
         recent.write(batch_id, closed.unionByName(earlier))
 
-        this_batch = (F.col("service") == service) & (F.col("batch_id") == batch_id)
         verdicts = anomaly_backtest(metric_points(recent.read(), ["batch_id", "t_15m"]), band_width, baseline_points)
-        raised = verdicts.where(this_batch & F.col("is_alert")).join(watched, "metric", "left_semi")
-        with one_writer:
-            table.replace_partitions(raised)
-            write_outbox(alert_notices(word_alerts(table.read().where(this_batch), watched)), outbox, channel, ALERT)
+        raised = checkpointed(word_alerts(verdicts.where((F.col("batch_id") == batch_id) & F.col("is_alert")), watched))
+        if not raised.isEmpty():
+            table.replace_partitions(raised.withColumns({"service": F.lit(service), "batch_id": F.lit(batch_id)}))
+            with one_sender:
+                write_outbox(alert_notices(raised), outbox, channel, ALERT)
 
     writers = {
         service: counts.writeStream.foreachBatch(partial(judge, service))

@@ -69,7 +69,7 @@ def test_finite_hides_infinities_and_nan(spark):
         (0, "count", "0"),
         (12.3, "decimal", "12.30"),
         (0.1234, "number", "0.1234"),
-        (1200, "number", "1,200"),
+        (1200, "number", "1200"),
         (abs(1 - 40 / 11), "percent", "263.64%"),
         (0, "change", "+0.00%"),
         (-0.125, "change", "-12.50%"),
@@ -84,7 +84,7 @@ def test_number_styles(spark, value, style, text):
 def test_percentages_read_as_python_prints_them(spark):
     shares = spark.range(1, 4000).select((F.col("id") / 1600).alias("share"))
     for share, text in shares.withColumn("text", format_metric("share", "percent")).collect():
-        assert text == f"{share:,.2%}"
+        assert text == f"{share:.2%}"
 
 
 def test_templates_show_null_as_missing(spark):

@@ -167,6 +167,11 @@ def test_recommendations_on_odd_input(spark, request, dataset):
     check_suggestions(Dataset(spark, request.getfixturevalue(dataset)).feed())
 
 
+def test_recommendations_rest_on_the_past_alone(sample):
+    blind = post_recommendations(sample.feed().where(before_cutoff()).repartition(5), CUTOFF)
+    assert_same_rows(blind, post_recommendations(sample.feed(), CUTOFF))
+
+
 def test_recommendations_follow_tastes(spark):
     chance = random.Random(5)
     likes = [

@@ -1,5 +1,6 @@
 """Stored tables and the shared scratch folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -78,6 +79,15 @@ def test_the_outbox_takes_a_notice_once_per_channel(spark, location):
     ]
 
 
+def test_senders_to_different_channels_may_overlap(spark, tmp_path):
+    channels = ["team", "007", "", "a/b = 50%", "команда [1]", "x{y,z}*"]
+    notice = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-31' AS period_start, 'key' AS item_key, 'hello' AS text")
+    with ThreadPoolExecutor(len(channels)) as pool:
+        for _ in range(2):
+            list(pool.map(lambda channel: write_outbox(notice, str(tmp_path), channel, ALERT), channels))
+    assert rows_of(open_outbox(spark, str(tmp_path)).read(), "channel") == [(channel,) for channel in sorted(channels)]
+
+
 def test_a_failed_snapshot_is_invisible_and_a_finished_load_is_skipped(spark, tmp_path):
     one = spark.range(1, 2)
     table = SnapshotTable(spark, str(tmp_path), one.schema)
