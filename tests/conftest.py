@@ -6,6 +6,9 @@ import pytest
 from appvitals.session import build_session
 from tests.datasets import write_awkward_dataset, write_dataset, write_worked_example
 
+# Tiny jobs end before the optimising compiler pays off.
+_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={work}/derby.log",
+            "spark.driver.extraJavaOptions": f"{_SHORT_RUN_JVM} -Dderby.stream.error.file={work}/derby.log",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.sql.warehouse.dir": str(work / "warehouse"),

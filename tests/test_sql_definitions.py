@@ -1,5 +1,7 @@
 """Every exact query against its statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from appvitals.queries.catalog import all_queries
@@ -7,10 +9,27 @@ from appvitals.queries.definitions import defined_names, sql_definition
 from tests.comparing import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def folders(sample_dir, awkward_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, folders):
+    """The selected queries, run a few at a time in sessions of their own, since one alone leaves most cores idle."""
+
+    def run(name: str, dataset: str):
+        return all_queries()[name](spark.newSession(), folders[dataset]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
 @pytest.mark.parametrize("name", defined_names())
-def test_query_equals_its_definition(spark, request, name, dataset):
-    folder = request.getfixturevalue(dataset)
-    expected = run_sql(folder, sql_definition(name))
+def test_query_equals_its_definition(results, folders, name, dataset):
+    expected = run_sql(folders[dataset], sql_definition(name))
     assert expected.num_rows > 0
-    assert_same_rows(all_queries()[name](spark, folder), expected)
+    assert_same_rows(results[name, dataset].result(), expected)
