@@ -30,11 +30,11 @@ def contact_communities(messages: DataFrame, min_gain: float = 0.02, max_passes:
     links, (link_ends,) = materialized_with(undirected_links(messages), F.count("*"))
     hubs = hot_keys(links, "node", link_ends)
     contacts = materialized(_contacts(links, hubs))
-    members = materialized(_follow_leaders(contacts, link_ends))
+    members, (users,) = materialized_with(_follow_leaders(contacts, link_ends), F.count("*"))
 
     best, best_modularity, forgone_before = members, -math.inf, 0.0
     for seed in range(max_passes if link_ends else 0):
-        moves = _move(contacts, members, link_ends, hubs, hot_keys(members, "label", link_ends), seed)
+        moves = _move(contacts, members, link_ends, hubs, hot_keys(members, "label", users), seed)
         moved, (modularity, forgone) = materialized_with(moves, F.sum("fit") / link_ends, F.sum("forgone") / link_ends)
         gain = modularity - best_modularity
         if gain > 0:
@@ -42,7 +42,7 @@ def contact_communities(messages: DataFrame, min_gain: float = 0.02, max_passes:
         if max(gain, forgone_before) < min_gain:
             break
         members, forgone_before = moved.drop("fit", "forgone"), forgone
-    return name_groups(best, "community", link_ends)
+    return name_groups(best, "community", users)
 
 
 def _contacts(links: DataFrame, hubs: list) -> DataFrame:

@@ -1 +1 @@
-"""The product's metrics and analyses as lazy DataFrame plans: logs in, result out, nothing stored."""
+"""The product's metrics and analyses as DataFrame plans: logs in, result out, no table changed."""

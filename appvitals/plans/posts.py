@@ -17,12 +17,26 @@ _BROADCAST_HOURS = 1_000_000
 
 
 def top_posts_daily(feed: DataFrame, size: int = 10) -> DataFrame:
-    """Each date's most viewed posts, with likes, distinct viewers and share of the day's views."""
-    posts = _post_totals(feed, "event_date", "post_id")
+    """Each date's most viewed posts, with likes, distinct viewers and share of the day's views.
+
+    Posts are ranked on plain counts first. That list, ``size`` rows per date, is broadcast, so that only
+    the viewers of its posts are ever shuffled.
+    """
+    events = user_events(feed, "post_id").where(is_view_or_like())
+    posts = events.groupBy("event_date", "post_id").agg(*feed_counts())
     top = top_per_group(posts, ["event_date"], [F.desc("views"), F.desc("likes"), "post_id"], size)
-    all_views = user_events(feed, "post_id").where(is_view()).groupBy("event_date").count()
-    return top.join(all_views, "event_date").select(
-        "event_date", "place", "post_id", "views", "likes", "viewers", ratio("views", "count").alias("view_share")
+    listed = F.isnotnull("place")
+    return (
+        events.where(is_view())
+        .join(F.broadcast(top), ["event_date", "post_id"], "left")
+        .groupBy("event_date", "place", F.when(listed, F.col("post_id")).alias("post_id"))
+        .agg(
+            F.count("*").alias("views"),
+            F.max("likes").alias("likes"),
+            F.count_distinct(F.when(listed, F.col("user_id"))).alias("viewers"),
+        )
+        .withColumn("view_share", ratio("views", F.sum("views").over(Window.partitionBy("event_date"))))
+        .where(listed)
     )
 
 
@@ -50,7 +64,7 @@ def post_lifecycle(feed: DataFrame) -> DataFrame:
             max_if(time < shift_time("first_view", DAY), reached).alias("first_day_views"),
         )
     )
-    return _post_totals(feed, "post_id").withColumn("ctr", ratio("likes", "views")).join(pace, "post_id")
+    return _post_totals(feed).join(pace, "post_id")
 
 
 def _deciding_hours(views: DataFrame) -> DataFrame:
@@ -78,8 +92,8 @@ def _deciding_hours(views: DataFrame) -> DataFrame:
     )
 
 
-def _post_totals(feed: DataFrame, *keys: str) -> DataFrame:
-    """Views, likes and distinct viewers per key, where there is a view."""
-    per_user = user_events(feed, "post_id").where(is_view_or_like()).groupBy(*keys, "user_id").agg(*feed_counts())
-    viewed = F.col("views") > 0
-    return per_user.groupBy(*keys).agg(*sums("views", "likes"), F.count_if(viewed).alias("viewers")).where(viewed)
+def _post_totals(feed: DataFrame) -> DataFrame:
+    events = user_events(feed, "post_id").where(is_view_or_like())
+    per_user = events.groupBy("post_id", "user_id").agg(*feed_counts())
+    totals = per_user.groupBy("post_id").agg(*sums("views", "likes"), F.count_if(F.col("views") > 0).alias("viewers"))
+    return totals.withColumn("ctr", ratio("likes", "views"))

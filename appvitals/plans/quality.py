@@ -24,7 +24,7 @@ def log_quality_audit(activity: DataFrame) -> DataFrame:
     faults = {
         "no_time": F.isnull("time"),
         "no_user": F.isnull("user_id"),
-        "no_target": F.isnull(F.coalesce("post_id", "receiver_id")),
+        "no_target": F.isnull(_target()),
         "odd_action": ~is_message() & _is_none_of("action", VIEW, LIKE),
         "odd_os": _is_none_of("os", IOS, ANDROID),
         "odd_source": _is_none_of("source", ADS, ORGANIC),
@@ -58,14 +58,21 @@ def compacted_log(log: DataFrame) -> DataFrame:
 
 def activity_inventory(activity: DataFrame) -> DataFrame:
     """Rows, distinct ids and the time extent of each date and service."""
-    keys, ids = ["event_date", "service"], {"users": "user_id", "posts": "post_id", "receivers": "receiver_id"}
-    return activity.groupBy(*keys).agg(
+    targets = F.count_distinct(_target())
+    return activity.groupBy("event_date", "service").agg(
         F.count("*").alias("row_count"),
-        *(F.count_distinct(column).alias(name) for name, column in ids.items()),
+        F.count_distinct("user_id").alias("users"),
+        F.when(is_message(), 0).otherwise(targets).alias("posts"),
+        F.when(is_message(), targets).otherwise(0).alias("receivers"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
     )
 
 
+def _target() -> Column:
+    """The post of a feed row or the receiver of a message."""
+    return F.coalesce("post_id", "receiver_id")
+
+
 def _is_none_of(column: str, *codes: str) -> Column:
     return F.isnull(column) | ~F.col(column).isin(*codes)

@@ -17,11 +17,12 @@ def sql_definition(name: str) -> str:
     return expand_parts((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
 
 
-def expand_parts(statement: str) -> str:
-    """Replace each ``${name}`` by the shared part or the query of that name."""
+def sql_part(name: str) -> str:
+    """A statement that several queries share, or the exact counterpart of an estimate."""
+    return expand_parts((_FOLDER / "parts" / f"{name}.sql").read_text(encoding="utf-8"))
 
-    def included(match: re.Match) -> str:
-        part = _FOLDER / "parts" / f"{match[1]}.sql"
-        return expand_parts(part.read_text(encoding="utf-8")) if part.is_file() else sql_definition(match[1])
 
-    return _INCLUDE.sub(included, statement)
+def expand_parts(statement: str) -> str:
+    """Replace each ``${name}`` by the query or the part of that name."""
+    queries = defined_names()
+    return _INCLUDE.sub(lambda match: (sql_definition if match[1] in queries else sql_part)(match[1]), statement)

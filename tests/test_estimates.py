@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from appvitals.functions.times import time_literal
 from appvitals.plans import estimates as plans
 from appvitals.queries import estimates
-from appvitals.queries.definitions import expand_parts
+from appvitals.queries.definitions import sql_part
 from tests.comparing import rows_of, run_sql
 
 
@@ -18,8 +18,8 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def exact_rows(folder: str, statement: str) -> list[tuple]:
-    return sorted(tuple(row.values()) for row in run_sql(folder, expand_parts(statement)).to_pylist())
+def exact_rows(folder: str, part: str) -> list[tuple]:
+    return sorted(tuple(row.values()) for row in run_sql(folder, sql_part(part)).to_pylist())
 
 
 def assert_close_counts(found: list[tuple], exact: list[tuple], exact_columns: int) -> None:
@@ -36,12 +36,8 @@ def assert_close_quantiles(quantiles, values: np.ndarray) -> None:
 
 
 def test_post_reach(spark, folder):
-    exact = """
-        SELECT post_id, count(*) FILTER (action = 'view'),
-            count(DISTINCT user_id) FILTER (action = 'view'), count(DISTINCT user_id) FILTER (action = 'like')
-        FROM feed_actions WHERE user_id IS NOT NULL AND post_id IS NOT NULL AND action IN ('view', 'like') GROUP BY 1
-    """
-    assert_close_counts(rows_of(estimates.approx_post_reach(spark, folder)), exact_rows(folder, exact), 2)
+    exact = exact_rows(folder, "exact_post_reach")
+    assert_close_counts(rows_of(estimates.approx_post_reach(spark, folder)), exact, 2)
 
 
 def test_reach_of_a_large_audience_ignores_repeats_and_partitioning(spark):
@@ -55,26 +51,12 @@ def test_reach_of_a_large_audience_ignores_repeats_and_partitioning(spark):
 
 
 def test_rolling_audiences(spark, folder):
-    exact = """
-        WITH facts AS (${user_history}),
-        visits AS (SELECT DISTINCT event_date AS visit_date, dimension, dimension_value, user_id FROM (${segments}))
-        SELECT event_date, dimension, dimension_value, count(DISTINCT user_id) FILTER (visit_date = event_date),
-            count(DISTINCT user_id) FILTER (visit_date > event_date - 7), count(DISTINCT user_id)
-        FROM (SELECT DISTINCT visit_date AS event_date, dimension, dimension_value FROM visits)
-        JOIN visits USING (dimension, dimension_value)
-        WHERE visit_date BETWEEN event_date - 29 AND event_date GROUP BY 1, 2, 3
-    """
-    assert_close_counts(rows_of(estimates.approx_rolling_active_users(spark, folder)), exact_rows(folder, exact), 3)
+    exact = exact_rows(folder, "exact_rolling_audiences")
+    assert_close_counts(rows_of(estimates.approx_rolling_active_users(spark, folder)), exact, 3)
 
 
 def test_load_delay_quantiles(spark, folder):
-    exact = exact_rows(
-        folder,
-        """
-        SELECT service, loaded_at::DATE, count(*), list((epoch_us(loaded_at) - epoch_us(time)) / 1e6)
-        FROM (${activity}) WHERE time IS NOT NULL GROUP BY 1, 2
-        """,
-    )
+    exact = exact_rows(folder, "load_delays")
     found = rows_of(estimates.approx_load_delay_quantiles(spark, folder))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     for estimated, counted in zip(found, exact):
@@ -92,17 +74,7 @@ def test_delay_quantiles_of_more_rows_than_the_sketch_keeps(spark):
 
 
 def test_heavy_hitters(spark, folder):
-    exact = exact_rows(
-        folder,
-        """
-        SELECT role, id, count(*), (sum(count(*)) OVER (PARTITION BY role))::BIGINT FROM (
-            SELECT 'feed_user' AS role, user_id AS id FROM feed_actions
-            UNION ALL SELECT 'post', post_id FROM feed_actions
-            UNION ALL SELECT 'sender', user_id FROM message_actions
-            UNION ALL SELECT 'receiver', reciever_id FROM message_actions
-        ) WHERE id IS NOT NULL GROUP BY 1, 2
-        """,
-    )
+    exact = exact_rows(folder, "rows_per_id")
     counts = {(role, item): (count, total) for role, item, count, total in exact}
     found = rows_of(estimates.approx_heavy_hitters(spark, folder))
     assert {row[:2] for row in found} >= {key for key, (count, total) in counts.items() if count >= 0.005 * total}

@@ -17,42 +17,21 @@ from appvitals.models.likes import like_prediction
 from appvitals.models.outliers import learned_anomaly_scores
 from appvitals.models.recommendations import post_recommendations
 from appvitals.models.segments import user_segments
+from appvitals.operators import skew
 from appvitals.operators.activity import union_activity, user_events
 from appvitals.queries import models
 from appvitals.queries.dataset import Dataset
-from appvitals.queries.definitions import expand_parts
+from appvitals.queries.definitions import sql_part
 from appvitals.queries.models import CUTOFF
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.datasets import at, feed_frame, feed_row, message_frame, message_row
 
+# Each model, and the SQL part that states all of its columns but the learned one.
 OBSERVED_COLUMNS = {
-    "churn_prediction": """
-        SELECT user_id,
-            count(DISTINCT event_date) FILTER (event_date BETWEEN '2024-03-11' AND '2024-03-24') AS active_days,
-            NOT bool_or(event_date BETWEEN '2024-03-25' AND '2024-03-31') AS churned
-        FROM (${user_events}) GROUP BY 1 HAVING active_days > 0
-    """,
-    "like_prediction": """
-        SELECT user_id, post_id, min(time) FILTER (action = 'view') AS view_time,
-            count(*) FILTER (action = 'like') > 0 AS liked
-        FROM (${user_events}) WHERE post_id IS NOT NULL GROUP BY 1, 2
-        HAVING view_time::DATE BETWEEN '2024-03-25' AND '2024-03-31'
-    """,
-    "user_segments": """
-        SELECT user_id, count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'like') AS likes,
-            count(*) FILTER (service = 'message') AS messages, count(DISTINCT event_date) AS active_days
-        FROM (${user_events}) GROUP BY 1
-    """,
-    "traffic_forecast": """
-        SELECT metric, hour_start, count(user_id) AS actual
-        FROM (
-            SELECT unnest(['views', 'likes', 'messages']) AS metric, range AS hour_start
-            FROM range(TIMESTAMP '2024-03-25', TIMESTAMP '2024-04-01', INTERVAL 1 HOUR)
-        )
-        LEFT JOIN (${user_events})
-            ON date_trunc('hour', time) = hour_start AND if(service = 'message', service, action) || 's' = metric
-        GROUP BY 1, 2
-    """,
+    "churn_prediction": "observed_churn",
+    "like_prediction": "observed_likes",
+    "user_segments": "user_counts",
+    "traffic_forecast": "observed_traffic",
 }
 
 
@@ -76,7 +55,7 @@ def test_rows_are_exact_and_every_one_gets_an_estimate(spark, request, name, dat
     folder = request.getfixturevalue(dataset)
     result = getattr(models, name)(spark, folder).toArrow()
     *observed, estimate = result.schema.names
-    assert_same_rows(result.select(observed), run_sql(folder, expand_parts(OBSERVED_COLUMNS[name])))
+    assert_same_rows(result.select(observed), run_sql(folder, sql_part(OBSERVED_COLUMNS[name])))
     values = result[estimate].to_numpy()
     assert np.isfinite(values).all() and (values >= 0).all()
 
@@ -167,6 +146,14 @@ def test_recommendations_on_odd_input(spark, request, dataset):
     check_suggestions(Dataset(spark, request.getfixturevalue(dataset)).feed())
 
 
+def test_salting_hot_users_and_posts_keeps_the_models_right(spark, awkward_dir, monkeypatch):
+    feed = Dataset(spark, awkward_dir).feed()
+    unsalted = like_prediction(feed, CUTOFF)
+    monkeypatch.setattr(skew, "HOT_ROWS", 10)
+    assert_same_rows(like_prediction(feed, CUTOFF), unsalted)
+    check_suggestions(feed)
+
+
 def test_recommendations_rest_on_the_past_alone(sample):
     blind = post_recommendations(sample.feed().where(before_cutoff()).repartition(5), CUTOFF)
     assert_same_rows(blind, post_recommendations(sample.feed(), CUTOFF))

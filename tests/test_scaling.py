@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from appvitals.operators import skew
 from appvitals.operators.running import running_max, running_sum, running_totals
+from appvitals.plans import posts
 from appvitals.plans.trends import feed_kpis_week
 from appvitals.queries.catalog import all_queries
 from appvitals.queries.dataset import Dataset
@@ -68,6 +69,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(all_queries()["top_posts_daily"](spark, sample_dir)))
 
 
+def test_post_lifecycles_are_the_same_beyond_the_broadcast_limit(spark, awkward_dir, monkeypatch):
+    feed = Dataset(spark, awkward_dir).feed()
+    with_broadcast = posts.post_lifecycle(feed)
+    monkeypatch.setattr(posts, "_BROADCAST_HOURS", 0)
+    assert_same_rows(posts.post_lifecycle(feed), with_broadcast)
+
+
 def test_other_dates_of_a_log_stored_by_date_are_not_opened(spark, worked_dir, tmp_path):
     feed = Dataset(spark, worked_dir).feed()
     feed.write.partitionBy("event_date").parquet(str(tmp_path / "feed"))
