@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
 In every step each node names its favourite, the neighbour with the smallest hash, and merges into that
 one or into the favourite's favourite, whichever hashes lower. This removes a constant share of the nodes
@@ -23,16 +23,18 @@ def contact_components(messages: DataFrame) -> DataFrame:
     while link_count:
         hubs = hot_keys(links, "node", link_count)
         parents = materialized(_choose_parents(links, hubs, seed=len(steps)))
+        hot_parents = hot_keys(parents, "parent", link_count)
         links, (link_count,) = materialized_with(_contract(links, parents, hubs), F.count("*"))
-        steps.append((parents, hubs))
+        steps.append((parents, hot_parents))
 
     # Going backwards, each step's nodes inherit the label of their parent, starting from the smallest table.
-    labels = links.select(F.col("node").alias("parent"), F.col("node").alias("label"))
+    labels = links.select("node", F.col("node").alias("label"))
     users = participants(messages).withColumn("parent", F.col("node"))
-    for parents, hubs in [*reversed(steps), (users, [])]:
-        inherited = spread_join(parents, labels, "parent", hubs, spread_by="node", how="left")
-        labels = inherited.select(F.col("node").alias("parent"), F.coalesce("label", "parent").alias("label"))
-    return name_groups(materialized(labels.withColumnRenamed("parent", "node")), "component", largest)
+    for parents, hot_parents in [*reversed(steps), (users, [])]:
+        of_parents = labels.withColumnRenamed("node", "parent")
+        inherited = spread_join(parents, of_parents, "parent", hot_parents, spread_by="node", how="left")
+        labels = inherited.select("node", F.coalesce("label", "parent").alias("label"))
+    return name_groups(materialized(labels), "component", largest)
 
 
 def _choose_parents(links: DataFrame, hubs: list, seed: int) -> DataFrame:

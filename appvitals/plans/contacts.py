@@ -15,6 +15,7 @@ from appvitals.functions.numbers import ratio
 from appvitals.functions.times import seconds_between, time_bucket
 from appvitals.operators.activity import user_events
 from appvitals.operators.running import running_min, running_sum, running_totals
+from appvitals.workspace import checkpointed
 
 _PAIR = ("low", "high")
 _WAIT_BAND_SECONDS = 10
@@ -57,7 +58,7 @@ def contact_degrees(messages: DataFrame) -> DataFrame:
 def message_reply_times(messages: DataFrame, within: timedelta = DAY) -> DataFrame:
     """Per date, how many messages between two people get an answer in time, and the exact median wait."""
     between_two = user_events(messages, "receiver_id").where(F.col("user_id") != F.col("receiver_id"))
-    waits = _reply_waits(between_two, within)
+    waits = checkpointed(_reply_waits(between_two, within))
     days = waits.groupBy("event_date").agg(
         *sums("messages"), sum_if(F.isnotnull("wait"), "messages").alias("answered")
     )

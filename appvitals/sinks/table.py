@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from appvitals.schemas import conform
+from appvitals.schemas import SchemaError, conform
 from appvitals.session import session_settings
 from appvitals.storage import catalog_name, list_folder, make_folder, partition_folder
 
@@ -57,6 +57,7 @@ class Table:
             )
         else:
             make_folder(self.spark, self.location)
+            self._check_layout()
         return self
 
     def read(self) -> DataFrame:
@@ -92,8 +93,18 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace every partition that occurs in ``rows`` and leave the others untouched."""
+        if not self.partition_by:
+            raise ValueError("a table without partitions can only be appended to")
         self._write(rows, "overwrite")
 
+    def _check_layout(self) -> None:
+        """Spark ignores files that lie beside partition folders, so writing into such a folder would hide them."""
+        if self.partition_by:
+            expected = (f"{self.partition_by[0]}=", "_", ".")
+            strangers = [name for name in list_folder(self.spark, self.location) if not name.startswith(expected)]
+            if strangers:
+                raise SchemaError(f"{self.location} is not stored by {self.partition_by[0]}: it holds {strangers[0]}")
+
     def _restored(self, field: StructField) -> Column | str:
         """Folder names cannot tell empty text from null; in a not-null column it was empty text."""
         if field.name in self.partition_by and isinstance(field.dataType, StringType) and not field.nullable:

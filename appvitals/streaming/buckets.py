@@ -58,7 +58,10 @@ def stream_bucket_metrics(
     lateness: timedelta = HOUR,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Append the nine metrics of each quarter hour to a table when it closes."""
+    """Append the nine metrics of each quarter hour to a table when it closes.
+
+    Each log writes to its own folder under ``points``.
+    """
     streams = {
         service: metric_points(counts).select("metric", "t_15m", "value")
         for service, counts in _counts_by_service(spark, feed, messages, lateness).items()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from appvitals.schemas import REPORT
+from appvitals.schemas import REPORT, SchemaError
 from appvitals.session import session_settings
 from appvitals.sinks.outbox import ALERT, open_outbox, write_outbox
 from appvitals.sinks.report import create_report_table, write_report
@@ -57,6 +57,13 @@ def test_a_null_is_refused_and_the_stored_day_survives(spark, location):
     assert stored(spark, location) == [(MONDAY, "iOS", 1)]
 
 
+def test_a_folder_with_another_layout_is_not_written_to(spark, tmp_path):
+    rows = report_rows(spark, (MONDAY, "iOS", 1))
+    rows.write.mode("append").parquet(str(tmp_path))
+    with pytest.raises(SchemaError, match="not stored by event_date"):
+        write_report(rows, str(tmp_path))
+
+
 def test_a_day_is_one_file_in_key_order(spark, tmp_path):
     write_report(report_rows(spark, *((MONDAY, value, 1) for value in "dbeac")), str(tmp_path))
     (file,) = (tmp_path / "event_date=2024-01-01").glob("*.parquet")
@@ -102,6 +109,8 @@ def test_a_failed_snapshot_is_invisible_and_a_finished_load_is_skipped(spark, tm
     for load in (10, 10, 9):
         assert rows_of(table.merge(load, one, add_up)) == [(2,)]
     assert rows_of(table.read(before=10)) == [(1,)]
+    with pytest.raises(ValueError, match="load 11 must be merged"):
+        table.merge(12, one, add_up)
 
 
 def test_scratch_folders_are_new_and_under_the_shared_folder(spark):
