@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from appvitals.operators.activity import union_activity
+from appvitals.operators.skew import busy_dates, lane_of
 from appvitals.plans.quality import compacted_log
 from appvitals.schemas import EVENT_DATE, FEED_LOG, MESSAGE_LOG, conform
 from appvitals.sinks.table import Table
@@ -22,8 +23,9 @@ def build_activity_log(spark: SparkSession, *, feed: str, messages: str, activit
     """
     feed_log = conform(scan_feed(spark, feed), StructType([*FEED_LOG, EVENT_DATE]), feed)
     message_log = conform(scan_messages(spark, messages), StructType([*MESSAGE_LOG, EVENT_DATE]), messages)
-    table = Table(spark, activity, ACTIVITY, partition_by=["event_date"], sort_by=["service", "time"]).create()
-    table.replace_partitions(union_activity(feed_log, message_log))
+    rows = union_activity(feed_log, message_log)
+    table = _table_for(rows, activity, ACTIVITY, sort_by=["service", "time"])
+    table.replace_partitions(rows)
     return table.read()
 
 
@@ -31,6 +33,12 @@ def compact_feed_log(spark: SparkSession, *, feed: str, compacted: str) -> DataF
     """Write the feed log to a new place without redelivered events, and return it."""
     if compacted.rstrip("/") == feed.rstrip("/"):
         raise ValueError("the compacted log needs a location of its own")
-    table = Table(spark, compacted, COMPACTED_FEED, partition_by=["event_date"], sort_by=["time"]).create()
-    table.replace_partitions(compacted_log(scan_feed(spark, feed)))
+    log = scan_feed(spark, feed)
+    table = _table_for(log, compacted, COMPACTED_FEED, sort_by=["time"])
+    table.replace_partitions(compacted_log(log))
     return table.read()
+
+
+def _table_for(log: DataFrame, location: str, schema: StructType, sort_by: list[str]) -> Table:
+    salt = lane_of("event_date", busy_dates(log), spread_by="time")
+    return Table(log.sparkSession, location, schema, partition_by=["event_date"], sort_by=sort_by, salt=salt).create()

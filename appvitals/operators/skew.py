@@ -1,6 +1,7 @@
-"""Joins in which a few keys hold a large share of the rows."""
+"""Finding and salting the few keys that hold a large share of the rows."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list:
     return [row[key] for row in counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
 
+def busy_dates(log: DataFrame, share: float = 0.1) -> list[date]:
+    """The dates that each hold at least this share of a log, and enough rows for that to matter."""
+    counts = dict(log.groupBy("event_date").count().collect())
+    enough = max(HOT_ROWS, share * sum(counts.values()))
+    return [day for day, count in counts.items() if day is not None and count >= enough]
+
+
 def spread_join(
     rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, spread_by: str, how: str = "inner"
 ) -> DataFrame:

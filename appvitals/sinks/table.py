@@ -36,7 +36,8 @@ class Table:
 
     ``small_partitions`` marks a table of summaries, whose partitions stay small however large the logs
     grow; each is written as one file. The partitions of any other table are split by their size, so a
-    very busy date is written by many tasks.
+    very busy date is written by many tasks. A ``salt`` splits partitions that are known to be busy even
+    without adaptive execution, or below its size threshold.
     """
 
     spark: SparkSession
@@ -45,6 +46,7 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     small_partitions: bool = False
+    salt: Column | None = None
 
     def create(self) -> "Table":
         """Create the table, empty, unless it exists."""
@@ -115,6 +117,8 @@ class Table:
         rows = refuse_nulls(conform(rows, self.schema, f"the rows for {self.location}"), self.schema)
         if self.small_partitions:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        elif self.salt is not None:
+            rows = rows.withColumn("salt", self.salt).hint("rebalance", *self.partition_by, "salt").drop("salt")
         else:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:

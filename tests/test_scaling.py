@@ -2,13 +2,16 @@
 
 import random
 import re
+from collections import Counter
 from contextlib import redirect_stdout
+from datetime import timedelta
 from io import StringIO
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from appvitals.jobs.logs import compact_feed_log
 from appvitals.operators import skew
 from appvitals.operators.running import running_max, running_sum, running_totals
 from appvitals.plans import posts
@@ -18,7 +21,7 @@ from appvitals.queries.dataset import Dataset
 from appvitals.session import session_settings
 from appvitals.sources.logs import scan_feed
 from tests.comparing import assert_same_rows, rows_of
-from tests.datasets import WORKED_RUN_TIME
+from tests.datasets import WORKED_RUN_TIME, at, feed_row, write_dataset
 
 # Lazy queries, and how many table scans their plans may have.
 SCANS = {
@@ -85,6 +88,16 @@ def test_other_dates_of_a_log_stored_by_date_are_not_opened(spark, worked_dir, t
     assert_same_rows(feed_kpis_week(stored, WORKED_RUN_TIME), feed_kpis_week(feed, WORKED_RUN_TIME))
 
 
+def test_a_busy_date_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, tmp_path):
+    storm = [feed_row(at("2024-03-31") + timedelta(seconds=second)) for second in range(skew.HOT_ROWS)]
+    data = Dataset(spark, write_dataset(tmp_path / "data", feed_actions=[*storm, feed_row("2024-03-30")]))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = compact_feed_log(spark, feed=data.feed_location, compacted=str(tmp_path / "log"))
+    assert stored.count() == len(storm) + 1
+    files = Counter(file.parent.name for file in (tmp_path / "log").glob("*/*.parquet"))
+    assert files == {"event_date=2024-03-30": 1, "event_date=2024-03-31": 8}
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_spreads_a_hot_key_and_changes_no_result(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") > 10, F.col("id"))
