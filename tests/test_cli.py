@@ -2,10 +2,12 @@
 
 import json
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
-from appvitals.cli import build_parser, main
+from appvitals.cli import JOBS, build_parser, main
+from appvitals.queries.catalog import all_queries
 from appvitals.queries.dataset import Dataset
 from appvitals.sinks.report import create_report_table
 
@@ -51,3 +53,11 @@ def test_a_missing_location_is_reported(capsys):
     with pytest.raises(SystemExit):
         main(["run", "feed_digest", "--feed", "somewhere"])
     assert "--outbox" in capsys.readouterr().err
+
+
+def test_every_job_and_query_is_documented():
+    docs = Path(__file__).parent.parent / "docs"
+    jobs = [job.__name__.removeprefix("run_") for job in JOBS]
+    for page, names in (("operations.md", jobs), ("queries.md", all_queries())):
+        text = (docs / page).read_text(encoding="utf-8")
+        assert [name for name in names if f"`{name}`" not in text] == []
