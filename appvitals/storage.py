@@ -60,6 +60,16 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. An existing file is refused."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
