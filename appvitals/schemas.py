@@ -75,6 +75,8 @@ OUTBOX = StructType(
     ]
 )
 
+DELIVERY_LEDGER = StructType([*OUTBOX[:4], StructField("recorded_at", TimestampNTZType(), nullable=False)])
+
 METRIC_REGISTRY = StructType(
     [
         StructField("metric", StringType(), nullable=False),
@@ -143,6 +145,15 @@ LIKE_MATCHES = StructType(
         StructField("view_time", TimestampNTZType()),
         StructField("like_time", TimestampNTZType()),
         EVENT_DATE,
+        StructField("batch_id", LongType()),
+    ]
+)
+
+FEED_SESSIONS = StructType(
+    [
+        StructField("user_id", LongType()),
+        *(StructField(name, TimestampNTZType()) for name in ("start_time", "end_time")),
+        *(StructField(name, LongType()) for name in ("row_count", *FEED_MEASURES)),
     ]
 )
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from appvitals.schemas import SchemaError, conform
 from appvitals.session import session_settings
 from appvitals.storage import catalog_name, list_folder, make_folder, partition_folder
 
+# A catalog table takes its overwrite mode from the session. A thread that put the old mode back while another was
+# about to write would make that one replace the whole table, so such writes take turns.
+_DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+_overwrite_mode = Lock()
+
 
 def refuse_nulls(rows: DataFrame, schema: StructType) -> DataFrame:
     """Make the job fail on a null in a column that the schema declares not null.
@@ -126,7 +132,7 @@ class Table:
 
         name = catalog_name(self.location)
         if name:
-            with session_settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            with _overwrite_mode, session_settings(rows.sparkSession, _DYNAMIC_OVERWRITE):
                 rows.select(*self.spark.table(name).columns).write.mode(mode).insertInto(name)
             self.spark.catalog.refreshTable(name)
         else:

@@ -4,6 +4,7 @@ A location is a path on any file system that Hadoop can reach, or ``table:`` and
 """
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -35,13 +36,27 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         file_system.mkdirs(path)
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that is removed when the application ends. An existing folder is refused."""
-    file_system, path = _resolve(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+class OwnFolder:
+    """A folder under a fresh name. Only the run that made it holds this handle, and so only that run can remove it."""
+
+    def __init__(self, spark: SparkSession, prefix: str, temporary: bool = False):
+        self.location = f"{prefix}-{uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        if self._file_system.exists(self._path):
+            raise FileExistsError(self.location)
+        self._file_system.mkdirs(self._path)
+        if temporary:
+            self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written to it."""
+        self._file_system.delete(self._path, True)
+
+
+def set_modified(spark: SparkSession, location: str, epoch_millis: int) -> None:
+    """Set a file's modification time, which is what a stream orders arriving files by."""
+    file_system, path = _resolve(spark, location)
+    file_system.setTimes(path, epoch_millis, -1)
 
 
 def move_folder(spark: SparkSession, source: str, target: str) -> None:

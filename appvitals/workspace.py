@@ -3,14 +3,17 @@
 They are kept under ``spark.checkpoint.dir``, the folder that all machines of a cluster share.
 """
 
+import atexit
+import shutil
 import tempfile
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from appvitals.storage import make_temporary_folder
+from appvitals.storage import OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,15 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="appvitals-"))
+        context.setCheckpointDir(configured or _single_machine_folder())
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/appvitals-{label}-{uuid4().hex}"
-    make_temporary_folder(spark, folder)
-    return folder
+    return _scratch(spark, label).location
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -44,12 +45,30 @@ def materialized(rows: DataFrame) -> DataFrame:
     the table, not from estimates that multiply with every join.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _scratch(spark, "table")
+    rows.write.mode("append").parquet(folder.location)
+    table = spark.read.schema(rows.schema).parquet(folder.location)
+    _table_folders[table] = folder
+    return table
 
 
 def materialized_with(rows: DataFrame, *totals: Column) -> tuple[DataFrame, tuple]:
     """:func:`materialized`, along with the values of some aggregates over the whole stored table."""
     table = materialized(rows)
     return table, tuple(table.agg(*totals).first())
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of tables that :func:`materialized` returned and that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
+def _scratch(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/appvitals-{label}", temporary=True)
+
+
+def _single_machine_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="appvitals-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
