@@ -1,5 +1,7 @@
 """Distinct counts in bounded memory, as HyperLogLog sketches that can be stored and merged."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from appvitals.functions.columns import ColumnOrName
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%. Small sets are close to exact.
 _LOG_REGISTERS = 14
+# Registers kept as rows cost nothing until they are used, so there can be enough to keep small counts almost exact.
+_LOG_ROW_REGISTERS = 18
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
@@ -21,3 +25,22 @@ def distinct_estimate(sketch: ColumnOrName) -> Column:
     makes it read its registers alone, so that repeated rows and partitioning change nothing.
     """
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
+def register_and_rank(value: ColumnOrName) -> tuple[Column, Column]:
+    """The register that a value falls into, and its rank: one more than the trailing zeros of the rest of its hash."""
+    digest = F.xxhash64(value)
+    rest = F.shiftrightunsigned(digest, _LOG_ROW_REGISTERS)
+    return digest.bitwiseAND(2**_LOG_ROW_REGISTERS - 1), F.bit_count(rest.bitwiseXOR(rest - 1))
+
+
+def estimate_from_ranks(rank: str) -> Column:
+    """The aggregate that estimates distinct values from the highest rank of each used register.
+
+    Linear counting is the more exact estimator until only a hundredth of the registers is unused.
+    """
+    registers = 2.0**_LOG_ROW_REGISTERS
+    unused = registers - F.count(rank)
+    harmonic = registers**2 / (2 * math.log(2)) / (unused + F.sum(F.pow(0.5, rank)))
+    estimate = F.when(unused > registers / 100, registers * F.log(registers / unused)).otherwise(harmonic)
+    return F.round(estimate).cast("long")

@@ -1,6 +1,7 @@
 """Jobs that rewrite the logs into better-organised tables. A rerun replaces the dates it writes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from appvitals.operators.activity import union_activity
@@ -24,7 +25,9 @@ def build_activity_log(spark: SparkSession, *, feed: str, messages: str, activit
     feed_log = conform(scan_feed(spark, feed), StructType([*FEED_LOG, EVENT_DATE]), feed)
     message_log = conform(scan_messages(spark, messages), StructType([*MESSAGE_LOG, EVENT_DATE]), messages)
     rows = union_activity(feed_log, message_log)
-    table = _table_for(rows, activity, ACTIVITY, sort_by=["service", "time"])
+    # Only the split that it was read from tells a row from its copies.
+    spread_by = F.struct(*ACTIVITY.names, F.spark_partition_id())
+    table = _table_for(rows, activity, ACTIVITY, spread_by, sort_by=["service", "time"])
     table.replace_partitions(rows)
     return table.read()
 
@@ -34,11 +37,11 @@ def compact_feed_log(spark: SparkSession, *, feed: str, compacted: str) -> DataF
     if compacted.rstrip("/") == feed.rstrip("/"):
         raise ValueError("the compacted log needs a location of its own")
     log = scan_feed(spark, feed)
-    table = _table_for(log, compacted, COMPACTED_FEED, sort_by=["time"])
+    table = _table_for(log, compacted, COMPACTED_FEED, F.struct(*COMPACTED_FEED.names), sort_by=["time"])
     table.replace_partitions(compacted_log(log))
     return table.read()
 
 
-def _table_for(log: DataFrame, location: str, schema: StructType, sort_by: list[str]) -> Table:
-    salt = lane_of("event_date", busy_dates(log), spread_by="time")
+def _table_for(log: DataFrame, location: str, schema: StructType, spread_by: Column, sort_by: list[str]) -> Table:
+    salt = lane_of("event_date", busy_dates(log), spread_by)
     return Table(log.sparkSession, location, schema, partition_by=["event_date"], sort_by=sort_by, salt=salt).create()

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appvitals.functions.columns import ColumnOrName
+
 # A key with fewer rows than this is no burden for one task.
 HOT_ROWS = 20_000
 # Any key beyond the most frequent thousand holds less than a thousandth of the rows.
@@ -21,11 +23,11 @@ def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list:
     return [row[key] for row in counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
 
-def busy_dates(log: DataFrame, share: float = 0.1) -> list[date]:
-    """The dates that each hold at least this share of a log, and enough rows for that to matter."""
+def busy_dates(log: DataFrame, share: float = 0.1) -> list[date | None]:
+    """The dates, null included, that each hold at least this share of a log, and enough rows for that to matter."""
     counts = dict(log.groupBy("event_date").count().collect())
     enough = max(HOT_ROWS, share * sum(counts.values()))
-    return [day for day, count in counts.items() if day is not None and count >= enough]
+    return [day for day, count in counts.items() if count >= enough]
 
 
 def spread_join(
@@ -43,10 +45,11 @@ def spread_join(
     return dealt.join(repeated, [key, "lane"], how).drop("lane")
 
 
-def lane_of(key: str, hot: Sequence, spread_by: str) -> Column:
+def lane_of(key: str, hot: Sequence, spread_by: ColumnOrName) -> Column:
     """A row's salt: 0 unless its key is hot."""
     return F.pmod(F.hash(spread_by), _lane_count(key, hot))
 
 
 def _lane_count(key: str, hot: Sequence) -> Column:
-    return F.when(F.col(key).isin(list(hot)), _LANES).otherwise(1)
+    is_hot = F.col(key).isin(list(hot))
+    return F.when(is_hot | F.isnull(key) if None in hot else is_hot, _LANES).otherwise(1)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from appvitals.functions.aggregates import sums
+from appvitals.functions.aggregates import max_if, sums
 from appvitals.functions.events import has_user, is_like, is_view, is_view_or_like
-from appvitals.functions.sketches import distinct_estimate, distinct_sketch
+from appvitals.functions.sketches import distinct_estimate, distinct_sketch, estimate_from_ranks, register_and_rank
 from appvitals.functions.times import seconds_between
 from appvitals.operators.segments import SEGMENT, stack_segments
 from appvitals.plans.audience import ROLLING_WINDOWS
@@ -24,18 +24,24 @@ _MERGE_GROUPS = 256
 
 
 def approx_post_reach(feed: DataFrame) -> DataFrame:
-    """Each post's exact views and its estimated distinct viewers and likers."""
-    user = F.col("user_id")
-    posts = (
+    """Each post's exact views and its estimated distinct viewers and likers.
+
+    A task meets far too many posts to hold a sketch object for each, so the sketches' registers are plain rows,
+    which an ordinary hash aggregation combines and can spill.
+    """
+    register, rank = register_and_rank("user_id")
+    registers = (
         feed.where(has_user() & F.isnotnull("post_id") & is_view_or_like())
-        .groupBy("post_id")
+        .select("post_id", "action", register.alias("register"), rank.alias("rank"))
+        .groupBy("post_id", "register")
         .agg(
             F.count_if(is_view()).alias("views"),
-            distinct_sketch(F.when(is_view(), user)).alias("viewers"),
-            distinct_sketch(F.when(is_like(), user)).alias("likers"),
+            max_if(is_view(), "rank").alias("viewers"),
+            max_if(is_like(), "rank").alias("likers"),
         )
     )
-    return posts.withColumns({name: distinct_estimate(name) for name in ("viewers", "likers")})
+    estimates = [estimate_from_ranks(name).alias(name) for name in ("viewers", "likers")]
+    return registers.groupBy("post_id").agg(*sums("views"), *estimates)
 
 
 def audience_sketches(events: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:

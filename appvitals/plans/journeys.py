@@ -1,8 +1,9 @@
 """Sequences of one user's events: visits, the steps of a newcomer, and the view behind a like."""
 
 from datetime import timedelta
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from appvitals.clock import HOUR, WEEK
@@ -10,8 +11,10 @@ from appvitals.functions.aggregates import max_if, min_if
 from appvitals.functions.events import activity_counts, is_like, is_message, is_view, is_view_or_like
 from appvitals.functions.times import seconds_between, shift_time, time_bucket
 from appvitals.operators.activity import user_events
+from appvitals.operators.bloom import possibly_in
 from appvitals.operators.running import running_max, running_sum, running_totals
 from appvitals.operators.sessions import SESSION_GAP, sessionize
+from appvitals.workspace import materialized
 
 
 def user_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -22,40 +25,57 @@ def user_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
 def activation_funnel(activity: DataFrame, within: timedelta = WEEK) -> DataFrame:
     """How many of each date's first-time users view, then like, then send a message in time.
 
-    Likes and messages meet their user's row on user and date, without copies. A very busy account is
-    thereby spread over many tasks, and only the dates of its first week find a partner.
+    The first and last like and message of each user and date settle nearly everything. Single events are looked
+    at only on a date whose likes surround the first view, or whose messages surround the deadline.
     """
     events = user_events(activity)
-    time, deadline = F.col("time"), F.col("deadline")
-    users = events.groupBy("user_id").agg(
-        F.min("event_date").alias("cohort_date"),
-        shift_time(F.min(time), within).alias("deadline"),
-        min_if(is_view(), time).alias("first_view"),
+    time, first_view, deadline = F.col("time"), F.col("first_view"), F.col("deadline")
+    journey, user_day = ("user_id", "cohort_date", "first_view", "deadline"), ["user_id", "event_date"]
+    days = materialized(_first_days(events, within))
+    extremes = [(f"{end}_{step}", F.lit(step == "message")) for step in ("like", "message") for end in ("min", "max")]
+    outer_steps = days.select(*journey, F.stack(F.lit(4), *chain(*extremes)).alias("time", "is_message"))
+
+    undecided = days.where(
+        ((F.col("min_like") < first_view) & (first_view < F.col("max_like")))
+        | ((F.col("min_message") < deadline) & (deadline <= F.col("max_message")))
     )
-    user_days = users.withColumn("event_date", F.explode(F.sequence("cohort_date", F.to_date(deadline))))
-    steps = (
-        events.where(is_like() | is_message())
-        .select("user_id", "event_date", time, is_message().alias("is_message"))
-        .distinct()
+    inner_steps = (
+        possibly_in(events.where(is_like() | is_message()), undecided, user_day)
+        .select(*user_day, time, is_message().alias("is_message"))
+        .join(undecided, user_day)
+        .select(*outer_steps.columns)
     )
+
     in_time, message = time < deadline, F.col("is_message")
-    progress = (
-        user_days.join(steps, ["user_id", "event_date"], "left")
-        .groupBy("user_id", "cohort_date")
-        .agg(
-            F.bool_or(F.col("first_view") < deadline).alias("viewed"),
-            min_if(in_time & ~message & (time >= F.col("first_view")), time).alias("first_like"),
-            max_if(in_time & message, time).alias("last_message"),
-        )
+    progress = outer_steps.union(inner_steps).groupBy(*journey).agg(
+        min_if(in_time & ~message & (time >= first_view), time).alias("first_like"),
+        max_if(in_time & message, time).alias("last_message"),
     )
     return progress.groupBy("cohort_date").agg(
         F.count("*").alias("users"),
-        F.count_if("viewed").alias("viewed"),
+        F.count_if(first_view < deadline).alias("viewed"),
         F.count("first_like").alias("liked"),
         F.count_if(F.col("last_message") >= F.col("first_like")).alias("messaged"),
     )
 
 
+def _first_days(events: DataFrame, within: timedelta) -> DataFrame:
+    """One row per user and active date up to their deadline."""
+    steps, user = {"like": is_like(), "message": is_message()}, Window.partitionBy("user_id")
+    days = events.groupBy("user_id", "event_date").agg(
+        F.min("time").alias("min_time"),
+        min_if(is_view(), "time").alias("min_view"),
+        *(min_if(is_step, "time").alias(f"min_{step}") for step, is_step in steps.items()),
+        *(max_if(is_step, "time").alias(f"max_{step}") for step, is_step in steps.items()),
+    )
+    journeys = {
+        "cohort_date": F.min("event_date").over(user),
+        "first_view": F.min("min_view").over(user),
+        "deadline": shift_time(F.min("min_time").over(user), within),
+    }
+    return days.withColumns(journeys).where(F.col("min_time") < F.col("deadline"))
+
+
 def like_attribution(feed: DataFrame) -> DataFrame:
     """Each like with the same user's latest view of the post up to then, if there was one.
 

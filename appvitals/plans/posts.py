@@ -4,31 +4,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from appvitals.clock import DAY, HOUR
-from appvitals.functions.aggregates import max_if, min_if, sums
+from appvitals.functions.aggregates import max_if, min_if, sum_if
 from appvitals.functions.events import feed_counts, is_view, is_view_or_like
 from appvitals.functions.numbers import ratio
 from appvitals.functions.times import shift_time, time_bucket
 from appvitals.operators.activity import user_events
+from appvitals.operators.bloom import possibly_in
 from appvitals.operators.ranking import top_per_group
-from appvitals.workspace import materialized_with
+from appvitals.workspace import materialized, materialized_with
 
-# Up to this many (post, hour) keys, about 50 MB, are broadcast to drop the other views before any shuffle.
-_BROADCAST_HOURS = 1_000_000
+# Top lists of up to this many rows, about 50 MB, are broadcast.
+_BROADCAST_ROWS = 1_000_000
+_TOTALS = ("views", "likes", "viewers")
 
 
 def top_posts_daily(feed: DataFrame, size: int = 10) -> DataFrame:
     """Each date's most viewed posts, with likes, distinct viewers and share of the day's views.
 
-    Posts are ranked on plain counts first. That list, ``size`` rows per date, is broadcast, so that only
-    the viewers of its posts are ever shuffled.
+    Posts are ranked on plain counts first. That list, ``size`` rows per date, is broadcast unless it is
+    huge, so that only the viewers of its posts are ever shuffled.
     """
     events = user_events(feed, "post_id").where(is_view_or_like())
     posts = events.groupBy("event_date", "post_id").agg(*feed_counts())
-    top = top_per_group(posts, ["event_date"], [F.desc("views"), F.desc("likes"), "post_id"], size)
+    ranked = top_per_group(posts, ["event_date"], [F.desc("views"), F.desc("likes"), "post_id"], size)
+    top, (top_rows,) = materialized_with(ranked, F.count("*"))
     listed = F.isnotnull("place")
     return (
         events.where(is_view())
-        .join(F.broadcast(top), ["event_date", "post_id"], "left")
+        .join(F.broadcast(top) if top_rows <= _BROADCAST_ROWS else top, ["event_date", "post_id"], "left")
         .groupBy("event_date", "place", F.when(listed, F.col("post_id")).alias("post_id"))
         .agg(
             F.count("*").alias("views"),
@@ -46,54 +49,59 @@ def post_lifecycle(feed: DataFrame) -> DataFrame:
     Hourly counts narrow both questions down to one hour each. Only the views of those hours are ordered
     by their exact time, so a post that everyone reads is never sorted as a whole.
     """
-    views = user_events(feed, "post_id").where(is_view()).withColumn("hour", time_bucket("time", HOUR))
-    hours, (hour_count,) = materialized_with(_deciding_hours(views), F.count("*"))
-    if hour_count <= _BROADCAST_HOURS:
-        views = views.join(F.broadcast(hours), ["post_id", "hour"], "left_semi")
+    events = user_events(feed, "post_id").where(is_view_or_like()).withColumn("hour", time_bucket("time", HOUR))
+    hours = materialized(_deciding_hours(events))
 
     in_hour = Window.partitionBy("post_id", "hour").orderBy("time")
     time, reached = F.col("time"), F.col("reached")
-    pace = (
-        views.groupBy("post_id", "hour", time)
+    return (
+        possibly_in(events.where(is_view()), hours, ["post_id", "hour"])
+        .groupBy("post_id", "hour", time)
         .count()
         .join(hours, ["post_id", "hour"])
         .withColumn("reached", F.col("views_before") + F.sum("count").over(in_hour))
-        .groupBy("post_id", "first_view", "last_view")
+        .groupBy("post_id", *_TOTALS, ratio("likes", "views").alias("ctr"), "first_view", "last_view")
         .agg(
-            min_if(reached >= F.col("half"), time).alias("half_time"),
+            min_if(2 * reached >= F.col("views"), time).alias("half_time"),
             max_if(time < shift_time("first_view", DAY), reached).alias("first_day_views"),
         )
     )
-    return _post_totals(feed).join(pace, "post_id")
 
 
-def _deciding_hours(views: DataFrame) -> DataFrame:
-    """For each post the hour in which half of its views is reached, and the last busy one of its first day."""
+def _deciding_hours(events: DataFrame) -> DataFrame:
+    """Each post's totals, with the hour in which half of its views is reached and the last busy one of its first day.
+
+    One pass counts per user and per hour. The users' rows then fold into one row per post, the one without an hour.
+    """
+    keys, by_user = ("post_id", "user_id", "hour"), F.isnull("hour")
+    counted = events.groupingSets([["post_id", "user_id"], ["post_id", "hour"]], *keys).agg(
+        *feed_counts(), min_if(is_view(), "time").alias("earliest"), max_if(is_view(), "time").alias("latest")
+    )
     post = Window.partitionBy("post_id")
     by_hour = post.orderBy("hour")
     hours = (
-        views.groupBy("post_id", "hour")
-        .agg(F.count("*").alias("views"), F.min("time").alias("earliest"), F.max("time").alias("latest"))
+        counted.where(by_user | (F.col("views") > 0))
+        .groupBy("post_id", "hour")
+        .agg(
+            sum_if(~by_user, "views").alias("own_views"),
+            sum_if(by_user, "likes").alias("own_likes"),
+            F.count_if(by_user & (F.col("views") > 0)).alias("own_viewers"),
+            F.min("earliest").alias("earliest"),
+            F.max("latest").alias("latest"),
+        )
         .withColumns(
             {
-                "views_before": F.sum("views").over(by_hour) - F.col("views"),
+                **{name: F.sum(f"own_{name}").over(post) for name in _TOTALS},
+                "views_before": F.sum("own_views").over(by_hour) - F.col("own_views"),
                 "next_view": F.lead("earliest").over(by_hour),
-                "half": F.ceil(F.sum("views").over(post) / 2),
                 "first_view": F.min("earliest").over(post),
                 "last_view": F.max("latest").over(post),
             }
         )
     )
     day_end = shift_time("first_view", DAY)
-    reaches_half = (F.col("half") - F.col("views_before")).between(1, F.col("views"))
+    reaches_half = (F.ceil(F.col("views") / 2) - F.col("views_before")).between(1, F.col("own_views"))
     ends_first_day = (F.col("earliest") < day_end) & (F.coalesce("next_view", day_end) >= day_end)
     return hours.where(reaches_half | ends_first_day).select(
-        "post_id", "hour", "views_before", "half", "first_view", "last_view"
+        "post_id", "hour", "views_before", *_TOTALS, "first_view", "last_view"
     )
-
-
-def _post_totals(feed: DataFrame) -> DataFrame:
-    events = user_events(feed, "post_id").where(is_view_or_like())
-    per_user = events.groupBy("post_id", "user_id").agg(*feed_counts())
-    totals = per_user.groupBy("post_id").agg(*sums("views", "likes"), F.count_if(F.col("views") > 0).alias("viewers"))
-    return totals.withColumn("ctr", ratio("likes", "views"))

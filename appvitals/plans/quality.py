@@ -1,12 +1,12 @@
 """What the logs hold, and what is wrong with it."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from appvitals.clock import QUARTER_HOUR
-from appvitals.functions.aggregates import sum_if, sums
+from appvitals.clock import DAY, QUARTER_HOUR
+from appvitals.functions.aggregates import max_if, min_if, sum_if, sums
 from appvitals.functions.events import ADS, ANDROID, IOS, LIKE, ORGANIC, VIEW, is_message
 from appvitals.functions.times import seconds_between, shift_time, time_literal
 from appvitals.schemas import ATTRIBUTES
@@ -37,14 +37,19 @@ def log_quality_audit(activity: DataFrame) -> DataFrame:
     )
 
 
-def time_extent(activity: DataFrame, as_of: datetime) -> DataFrame:
-    """How far each log reached at ``as_of``. A large ``idle_seconds`` means that its loading has stalled."""
-    now = time_literal(as_of)
+def time_extent(activity: DataFrame, as_of: datetime, longest_delay: timedelta = 365 * DAY) -> DataFrame:
+    """How far each log reached at ``as_of``. A large ``idle_seconds`` means that its loading has stalled.
+
+    ``first_time`` and ``last_time`` leave out the ``wrong_clock_rows``, which claim to have happened after they
+    arrived or more than ``longest_delay`` before.
+    """
+    now, sound = time_literal(as_of), F.col("loaded_at").between(F.col("time"), shift_time("time", longest_delay))
     arrived = activity.where(F.col("loaded_at") <= now)
     extent = arrived.groupBy("service").agg(
         F.count("*").alias("row_count"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
+        F.count_if(~sound).alias("wrong_clock_rows"),
+        min_if(sound, "time").alias("first_time"),
+        max_if(sound, "time").alias("last_time"),
         F.max("loaded_at").alias("last_arrival"),
     )
     return extent.withColumn("idle_seconds", seconds_between("last_arrival", now))
