@@ -53,13 +53,6 @@ def filter_closed_buckets(log: DataFrame, as_of: datetime, width: timedelta = QU
     return filter_times(log, midnight(as_of) - DAY, bucket_start(as_of, width))
 
 
-def filter_arrivals(log: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
-    """Rows that reached the log from ``start`` until before ``end``; either bound may be open."""
-    if start is not None:
-        log = log.where(F.col("loaded_at") >= time_literal(start))
-    return log if end is None else log.where(F.col("loaded_at") < time_literal(end))
-
-
 def latest_day(log: DataFrame, as_of: datetime, days: int) -> date | None:
     """The newest of the last ``days`` complete days that has a row.
 

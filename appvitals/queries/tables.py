@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,7 @@ from appvitals.jobs.logs import build_activity_log, compact_feed_log
 from appvitals.jobs.users import upsert_first_seen, upsert_user_profiles
 from appvitals.plans import profiles, quality
 from appvitals.queries.dataset import RUN_TIME, Dataset
+from appvitals.sources.loads import split_into_loads
 from appvitals.workspace import scratch_folder
 
 # The arrival times at which one load ends and the next begins, unless a query is given others.
@@ -75,6 +75,7 @@ def _ingest(job: Callable[..., DataFrame], data: Dataset, table: str, as_of: dat
 
 def _merge_loads(job: Callable[..., DataFrame], data: Dataset, boundaries: Sequence[datetime]) -> DataFrame:
     table = scratch_folder(data.spark, "users")
-    for load, (start, end) in enumerate(pairwise([None, *boundaries, None]), start=1):
-        merged = job(data.spark, **data.log_locations, table=table, load=load, loaded_from=start, loaded_until=end)
+    loads = zip(split_into_loads(data.feed(), boundaries), split_into_loads(data.messages(), boundaries))
+    for load, (feed, messages) in enumerate(loads, start=1):
+        merged = job(data.spark, feed=feed, messages=messages, table=table, load=load)
     return merged

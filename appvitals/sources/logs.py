@@ -5,10 +5,16 @@ records arrival times, and ``event_date``. A source that is stored by ``event_da
 so date filters skip whole partitions; for any other it is derived from ``time``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from appvitals.clock import MICROSECOND
+from appvitals.functions.times import time_literal
 from appvitals.schemas import (
     EVENT_DATE,
     FEED_EVENT,
@@ -17,9 +23,22 @@ from appvitals.schemas import (
     MESSAGE_EVENT,
     MESSAGE_LOG,
     MISSPELT_RECEIVER,
+    SchemaError,
     conform,
 )
 from appvitals.sources.tables import read_location
+from appvitals.storage import catalog_name, list_folder
+
+# A stream works off a backlog in batches of about this many bytes, so that watermarks can free state on the way.
+BATCH_BYTES = 4 << 30
+
+# Spark reads a column that a file lacks as null. Streams have it read these values instead, to tell the two apart.
+_ABSENT = {
+    "bigint": "-9223372036854775783L",
+    "int": "-2147483629",
+    "string": "'(column absent from the file)'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1600-02-29 00:00:00.000017'",
+}
 
 
 def scan_feed(spark: SparkSession, location: str) -> DataFrame:
@@ -32,15 +51,40 @@ def scan_messages(spark: SparkSession, location: str) -> DataFrame:
     return as_messages(read_location(spark, location))
 
 
-def stream_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed log as a stream of the Parquet files that arrive anywhere under a folder."""
-    return as_feed(spark.readStream.schema(FEED_LOG).parquet(folder, recursiveFileLookup=True))
-
-
-def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The message log as a stream of the Parquet files that arrive anywhere under a folder."""
+def scan_arrivals(spark: SparkSession, location: str, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The unchecked rows that reached a log from ``start`` until before ``end``; either bound may be open.
+
+    With a bound, the log must be stored by ``load_date``, the date of ``loaded_at``. A row can be any number of days
+    late, so in any other layout finding one load would mean reading all of them.
+    """
+    if not (start or end):
+        return read_location(spark, location)
+    start, end = start or datetime.min, end or datetime.max
+    first, last = start.date(), (end - MICROSECOND).date()
+    if catalog_name(location):
+        rows = read_location(spark, location).where(F.col("load_date").between(str(first), str(last)))
+    else:
+        names = [name for name in list_folder(spark, location) if name.startswith("load_date=")]
+        if not names:
+            raise SchemaError(f"{location} is not stored by load_date; give the load's own location and no bounds")
+        # A load without files takes its columns from the newest date, whose rows the bounds then drop.
+        wanted = [name for name in names if f"load_date={first}" <= name <= f"load_date={last}"] or names[-1:]
+        rows = spark.read.parquet(*(f"{location}/{name}" for name in wanted), recursiveFileLookup=True)
+    return rows.where((F.col("loaded_at") >= time_literal(start)) & (F.col("loaded_at") < time_literal(end)))
+
+
+def stream_feed(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The feed log as a stream of the Parquet files that arrive anywhere under a folder, oldest first."""
+    files = _arriving_files(spark, folder, FEED_LOG, batch_bytes)
+    return as_feed(files.select(*(_required(field, field.name) for field in FEED_LOG)))
+
+
+def stream_messages(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The message log as a stream of the Parquet files that arrive anywhere under a folder, oldest first."""
     either_spelling = StructType([*MESSAGE_LOG, StructField(MISSPELT_RECEIVER, LongType())])
-    return as_messages(spark.readStream.schema(either_spelling).parquet(folder, recursiveFileLookup=True))
+    files = _arriving_files(spark, folder, either_spelling, batch_bytes)
+    also = {"receiver_id": [MISSPELT_RECEIVER]}
+    return as_messages(files.select(*(_required(one, one.name, *also.get(one.name, [])) for one in MESSAGE_LOG)))
 
 
 def as_feed(rows: DataFrame) -> DataFrame:
@@ -60,3 +104,21 @@ def _as_log(rows: DataFrame, event: StructType, table: str) -> DataFrame:
     optional = [field for field in (LOADED_AT, EVENT_DATE) if field.name in rows.columns]
     log = conform(rows, StructType([*event, *optional]), table)
     return log if EVENT_DATE in optional else log.withColumn("event_date", F.to_date("time"))
+
+
+def _arriving_files(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int) -> DataFrame:
+    marked = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[field.dataType.simpleString()]})
+        for field in schema
+    ]
+    reader = spark.readStream.schema(StructType(marked)).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def _required(field: StructField, *spellings: str) -> Column:
+    """The column's value. A file that has it under none of the spellings fails the batch, which commits nothing."""
+    absent = F.expr(_ABSENT[field.dataType.simpleString()])
+    lacking = reduce(operator.and_, (F.col(name) == absent for name in spellings))
+    complaint = F.concat("_metadata.file_path", F.lit(f" lacks the column {field.name}"))
+    value = F.coalesce(*(F.nullif(name, absent) for name in spellings))
+    return F.when(lacking, F.raise_error(complaint)).otherwise(value).alias(field.name)
