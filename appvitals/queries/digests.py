@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from appvitals.jobs.digests import catch_up_feed_digests, run_app_digest, run_feed_digest
+from appvitals.jobs.users import read_first_seen
 from appvitals.operators.periods import filter_history
 from appvitals.plans import overview, trends
 from appvitals.queries.dataset import RUN_TIME, Dataset
@@ -49,10 +50,12 @@ def app_dau_trend(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
     return trends.app_dau_trend(data.feed(), data.messages(), as_of)
 
 
-def new_users_trend(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+def new_users_trend(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, first_seen: str | None = None
+) -> DataFrame:
     """New users in total and by source for 31 days, with their changes."""
     data = Dataset(spark, data_dir)
-    return trends.new_users_trend(data.feed(), data.messages(), as_of)
+    return trends.new_users_trend(data.feed(), data.messages(), as_of, first_dates=read_first_seen(spark, first_seen))
 
 
 def feed_trend(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
@@ -71,14 +74,18 @@ def period_over_period(spark: SparkSession, data_dir: str, as_of: datetime = RUN
     return trends.metric_history(filter_history(data.feed(), as_of), filter_history(data.messages(), as_of))
 
 
-def app_week_overview(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+def app_week_overview(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, first_seen: str | None = None
+) -> DataFrame:
     """All daily metrics side by side for the last eight dates."""
     data = Dataset(spark, data_dir)
-    return overview.app_week_overview(data.feed(), data.messages(), as_of)
+    return overview.app_week_overview(data.feed(), data.messages(), as_of, read_first_seen(spark, first_seen))
 
 
-def chart_series(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+def chart_series(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, first_seen: str | None = None
+) -> DataFrame:
     """The points of every series that ``chart_panels`` lists."""
     data = Dataset(spark, data_dir)
     panels = read_chart_panels(spark, data.location("chart_panels"))
-    return overview.chart_series(data.feed(), data.messages(), panels, as_of)
+    return overview.chart_series(data.feed(), data.messages(), panels, as_of, read_first_seen(spark, first_seen))

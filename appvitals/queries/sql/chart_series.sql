@@ -7,5 +7,5 @@ WITH points AS (
     FROM (SELECT event_date, COLUMNS(* EXCLUDE (event_date))::DOUBLE FROM (${app_week_overview}))
         UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS(* EXCLUDE (event_date))))
 )
-SELECT chart, panel, metric, event_date, value
+SELECT DISTINCT chart, panel, metric, event_date, value
 FROM chart_panels JOIN points USING (metric) WHERE weekly = (chart = 'feed_week')

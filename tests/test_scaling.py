@@ -7,19 +7,25 @@ from contextlib import redirect_stdout
 from datetime import timedelta
 from io import StringIO
 from itertools import accumulate
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from appvitals.jobs.logs import compact_feed_log
-from appvitals.operators import skew
+from appvitals.jobs.logs import build_activity_log, compact_feed_log
+from appvitals.operators import bloom, skew
+from appvitals.operators.bloom import possibly_in
+from appvitals.operators.ranking import top_per_group
 from appvitals.operators.running import running_max, running_sum, running_totals
 from appvitals.plans import posts
+from appvitals.plans.estimates import approx_post_reach
 from appvitals.plans.trends import feed_kpis_week
 from appvitals.queries.catalog import all_queries
 from appvitals.queries.dataset import Dataset
 from appvitals.session import session_settings
 from appvitals.sources.logs import scan_feed
+from appvitals.workspace import materialized, release
 from tests.comparing import assert_same_rows, rows_of
 from tests.datasets import WORKED_RUN_TIME, at, feed_row, write_dataset
 
@@ -30,7 +36,12 @@ SCANS = {
     "messenger_trend": 1,
     "app_dau_trend": 2,
     "new_users_trend": 2,
-    "user_daily_activity": 3,
+    "message_user_daily": 1,
+    "user_daily_activity": 2,
+    "late_event_restatement": 2,
+    "app_week_overview": 3,
+    "period_over_period": 3,
+    "approx_post_reach": 1,
     "feed_intraday": 1,
     "anomaly_backtest": 2,
     "anomaly_incidents": 2,
@@ -69,14 +80,55 @@ def test_only_the_needed_columns_are_read(spark, sample_dir):
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(all_queries()["top_posts_daily"](spark, sample_dir)))
+    top = top_per_group(Dataset(spark, sample_dir).feed(), ["event_date"], ["post_id"], 10)
+    assert re.search(r"row_number\(\), 10, Partial", plan_of(top))
 
 
-def test_post_lifecycles_are_the_same_beyond_the_broadcast_limit(spark, awkward_dir, monkeypatch):
+def test_top_posts_are_the_same_beyond_the_broadcast_limit(spark, awkward_dir, monkeypatch):
     feed = Dataset(spark, awkward_dir).feed()
-    with_broadcast = posts.post_lifecycle(feed)
-    monkeypatch.setattr(posts, "_BROADCAST_HOURS", 0)
-    assert_same_rows(posts.post_lifecycle(feed), with_broadcast)
+    with_broadcast = posts.top_posts_daily(feed)
+    monkeypatch.setattr(posts, "_BROADCAST_ROWS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        without = posts.top_posts_daily(feed)
+        assert "Broadcast" not in plan_of(without)
+    assert_same_rows(without, with_broadcast)
+
+
+@pytest.mark.parametrize(("name", "scans"), [("post_lifecycle", 1), ("activation_funnel", 2)])
+def test_a_saturated_bloom_filter_changes_no_result(spark, awkward_dir, monkeypatch, name, scans):
+    filtered = all_queries()[name](spark, awkward_dir)
+    assert plan_of(filtered).count("_actions.parquet") <= scans and "bloom_bits" in plan_of(filtered)
+    monkeypatch.setattr(bloom, "_WORDS", 1)
+    assert_same_rows(all_queries()[name](spark, awkward_dir), filtered)
+
+
+def test_a_bloom_filter_passes_all_wanted_keys_and_few_others(spark):
+    passed = possibly_in(spark.range(1_000_000), spark.range(0, 1_000_000, 10), ["id"])
+    assert passed.where("id % 10 = 0").count() == 100_000 and passed.count() < 101_000
+
+
+def test_post_reach_needs_no_sort_and_holds_for_a_post_that_everyone_reads(spark):
+    post = F.when(F.col("id") < 1_000_000, 1).otherwise(2)
+    feed = spark.range(3_000_000).select(F.col("id").alias("user_id"), post.alias("post_id"), F.lit("view").alias("action"))
+    reach = approx_post_reach(feed)
+    assert not re.search("ObjectHashAggregate|SortAggregate", plan_of(reach))
+    assert rows_of(reach, "viewers", "likers") == [(pytest.approx(n, rel=0.01), 0) for n in (1e6, 2e6)]
+
+
+@pytest.mark.parametrize("time", ["2024-03-31", None])
+def test_identical_rows_of_a_busy_date_are_written_by_several_tasks(spark, tmp_path, time):
+    data = Dataset(spark, write_dataset(tmp_path / "data", feed_actions=[feed_row(time)] * skew.HOT_ROWS))
+    data.feed().repartition(8).write.parquet(feed := str(tmp_path / "feed"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        build_activity_log(spark, feed=feed, messages=data.log_locations["messages"], activity=str(tmp_path / "log"))
+    assert len(list((tmp_path / "log").glob("*/*.parquet"))) > 1
+
+
+def test_a_released_table_leaves_no_files(spark):
+    table = materialized(spark.range(3))
+    folder = Path(urlparse(table.inputFiles()[0]).path).parent
+    release(table)
+    assert not folder.exists()
 
 
 def test_other_dates_of_a_log_stored_by_date_are_not_opened(spark, worked_dir, tmp_path):

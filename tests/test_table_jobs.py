@@ -10,6 +10,7 @@ from appvitals.jobs.logs import build_activity_log, compact_feed_log
 from appvitals.jobs.sketches import store_audience_sketches
 from appvitals.jobs.users import upsert_first_seen, upsert_user_profiles
 from appvitals.plans.estimates import rolling_audience_estimates
+from appvitals.queries.catalog import all_queries
 from appvitals.queries.dataset import Dataset
 from appvitals.queries.definitions import sql_definition
 from appvitals.queries.tables import LOAD_BOUNDARIES
@@ -66,14 +67,35 @@ def test_compaction_can_be_rerun_and_never_overwrites_its_source(spark, awkward_
 @pytest.mark.parametrize(
     ("job", "definition"), [(upsert_first_seen, "first_seen_upsert"), (upsert_user_profiles, "user_profile_upsert")]
 )
-def test_a_repeated_load_is_not_merged_twice(spark, awkward_dir, tmp_path, job, definition):
+def test_a_load_is_merged_once_and_from_its_own_files(spark, awkward_dir, tmp_path, job, definition):
     bounds = [None, *LOAD_BOUNDARIES, None]
-    merge = partial(job, spark, **Dataset(spark, awkward_dir).log_locations, table=str(tmp_path))
+    logs = {name: str(tmp_path / name) for name in ("feed", "messages")}
+    for name, location in Dataset(spark, awkward_dir).log_locations.items():
+        by_arrival = spark.read.parquet(location).selectExpr("*", "to_date(loaded_at) AS load_date")
+        by_arrival.write.partitionBy("load_date").parquet(logs[name])
+
+    merge = partial(job, spark, **logs, table=str(tmp_path / "table"))
     for load in (1, 1, 2, 3, 2, 3):
         table = merge(load=load, loaded_from=bounds[load - 1], loaded_until=bounds[load])
+        for file in tmp_path.glob("*/load_date=*/*.parquet"):
+            if bounds[load] and file.parent.name < f"load_date={bounds[load].date()}":
+                file.write_text("made-up damage, which only a reader of a merged load would notice")
     assert_same_rows(table, run_sql(awkward_dir, sql_definition(definition)))
 
 
+def test_a_load_is_not_searched_for_in_a_whole_log(spark, worked_dir, tmp_path):
+    logs = Dataset(spark, worked_dir).log_locations
+    with pytest.raises(SchemaError, match="not stored by load_date"):
+        upsert_first_seen(spark, **logs, table=str(tmp_path), load=1, loaded_until=LOAD_BOUNDARIES[0])
+
+
+@pytest.mark.parametrize("name", ["new_users_trend", "app_week_overview", "chart_series"])
+def test_the_stored_first_dates_stand_in_for_the_history(spark, awkward_dir, tmp_path, name):
+    upsert_first_seen(spark, **Dataset(spark, awkward_dir).log_locations, table=str(tmp_path), load=1)
+    found = all_queries()[name](spark, awkward_dir, first_seen=str(tmp_path))
+    assert_same_rows(found, run_sql(awkward_dir, sql_definition(name)))
+
+
 def test_sketches_stored_on_different_days_combine(spark, worked_dir, tmp_path):
     store = partial(store_audience_sketches, spark, **Dataset(spark, worked_dir).log_locations, sketches=str(tmp_path))
     store(last_date=date(2024, 1, 30))
