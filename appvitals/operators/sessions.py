@@ -19,17 +19,23 @@ def sessionize(events: DataFrame, key: str, counters: Sequence[Column], gap: tim
     width always share a session, so each slot is reduced to a row before any shuffle. The window then
     sees at most one row per slot of the calendar, even for an account with a third of all events.
     """
-    slots = events.groupBy(key, time_bucket("time", gap).alias("slot")).agg(
-        F.min("time").alias("start_time"), F.max("time").alias("end_time"), *counters
-    )
-    counter_names = [name for name in slots.columns if name not in (key, "slot", "start_time", "end_time")]
+    return merge_sessions(session_slots(events, key, counters, gap), key, gap)
+
+
+def session_slots(events: DataFrame, key: str, counters: Sequence[Column], gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Parts of sessions: the ``start_time``, ``end_time`` and counters of each key in each clock slot."""
+    slots = events.groupBy(key, time_bucket("time", gap).alias("slot"))
+    return slots.agg(F.min("time").alias("start_time"), F.max("time").alias("end_time"), *counters).drop("slot")
+
 
+def merge_sessions(parts: DataFrame, key: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Join parts of sessions, which may overlap, wherever at most ``gap`` lies between them."""
+    counter_names = [name for name in parts.columns if name not in (key, "start_time", "end_time")]
     in_order = Window.partitionBy(key).orderBy("start_time")
-    after_pause = F.col("start_time") > shift_time(F.lag("end_time").over(in_order), gap)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("after_pause", after_pause)
-        .withColumn("session", F.count_if("after_pause").over(so_far))
+        parts.withColumn("after_pause", F.col("start_time") > shift_time(reached, gap))
+        .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy(key, "session")
         .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), *sums(*counter_names))
         .drop("session")

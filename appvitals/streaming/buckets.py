@@ -22,7 +22,7 @@ from appvitals.schemas import ALERTS
 from appvitals.sinks.outbox import ALERT, DEFAULT_CHANNEL, write_outbox
 from appvitals.sinks.snapshots import SnapshotTable
 from appvitals.sinks.table import Table
-from appvitals.sources.logs import stream_feed, stream_messages
+from appvitals.sources.logs import BATCH_BYTES, stream_feed, stream_messages
 from appvitals.sources.tables import read_metric_registry
 from appvitals.streaming.event_time import is_timely, with_event_time
 from appvitals.streaming.runner import append_to_folder, read_appended, run_streams
@@ -56,6 +56,7 @@ def stream_bucket_metrics(
     points: str,
     checkpoint: str,
     lateness: timedelta = HOUR,
+    batch_bytes: int = BATCH_BYTES,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Append the nine metrics of each quarter hour to a table when it closes.
@@ -64,7 +65,7 @@ def stream_bucket_metrics(
     """
     streams = {
         service: metric_points(counts).select("metric", "t_15m", "value")
-        for service, counts in _counts_by_service(spark, feed, messages, lateness).items()
+        for service, counts in _counts_by_service(spark, feed, messages, lateness, batch_bytes).items()
     }
     folders = {service: f"{points}/{service}" for service in streams}
     run_streams(spark, {name: append_to_folder(streams[name], folders[name]) for name in streams}, checkpoint, every)
@@ -84,6 +85,7 @@ def stream_anomaly_alerts(
     band_width: float = BAND_WIDTH,
     baseline_points: int = BASELINE_POINTS,
     lateness: timedelta = HOUR,
+    batch_bytes: int = BATCH_BYTES,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Judge each quarter hour when it closes; record the alerts in a table and send each one once.
@@ -92,11 +94,11 @@ def stream_anomaly_alerts(
     """
     table = Table(spark, alerts, ALERTS, partition_by=["service", "batch_id"]).create()
     watched = read_metric_registry(spark, registry)
-    one_sender = Lock()
+    one_sender, carried = Lock(), {}
 
     def judge(service: str, closed: DataFrame, batch_id: int) -> None:
         closed = closed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        recent = SnapshotTable(spark, f"{checkpoint}/{service}-recent", closed.schema)
+        recent = carried.setdefault(service, SnapshotTable(spark, f"{checkpoint}/{service}-recent", closed.schema))
         earlier = recent.read(before=batch_id).orderBy(F.desc("t_15m")).limit(points_needed(baseline_points))
         recent.write(batch_id, closed.unionByName(earlier))
 
@@ -109,12 +111,14 @@ def stream_anomaly_alerts(
 
     writers = {
         service: counts.writeStream.foreachBatch(partial(judge, service))
-        for service, counts in _counts_by_service(spark, feed, messages, lateness).items()
+        for service, counts in _counts_by_service(spark, feed, messages, lateness, batch_bytes).items()
     }
     run_streams(spark, writers, checkpoint, every)
     return table.read().drop("service", "batch_id")
 
 
-def _counts_by_service(spark: SparkSession, feed: str, messages: str, lateness: timedelta) -> dict[str, DataFrame]:
-    logs = {FEED: stream_feed(spark, feed), MESSAGE: stream_messages(spark, messages)}
+def _counts_by_service(
+    spark: SparkSession, feed: str, messages: str, lateness: timedelta, batch_bytes: int
+) -> dict[str, DataFrame]:
+    logs = {FEED: stream_feed(spark, feed, batch_bytes), MESSAGE: stream_messages(spark, messages, batch_bytes)}
     return {service: closed_bucket_counts(log, service, lateness) for service, log in logs.items()}

@@ -1,116 +1,102 @@
 """Daily tables kept current from both logs, however late a row comes.
 
-No watermark could ever release the state of these jobs, so it lives in tables. Each batch is reduced and
-added to such a table, and only the dates or users that it touched are counted again.
+Each batch is turned into changes to the counts, which are added to the totals after the batch before it. The totals
+have a row per date and segment, so a batch costs the same however many came before it, and a repeated batch
+arrives at the same totals again.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appvitals.functions.aggregates import min_if, sums
-from appvitals.functions.events import activity_counts, is_message
-from appvitals.operators.activity import first_seen, union_activity, user_events
-from appvitals.operators.periods import distinct_dates
-from appvitals.plans.daily_metrics import app_dau, new_users
-from appvitals.plans.dimension_report import report_slices
-from appvitals.plans.user_days import message_user_daily
-from appvitals.schemas import APP_DAU, DIMENSIONS, NEW_USERS
+from appvitals.functions.aggregates import sums
+from appvitals.operators.activity import union_activity
+from appvitals.schemas import APP_DAU, FEED_MEASURES, NEW_USERS, REPORT, REPORT_MEASURES
 from appvitals.sinks.report import create_report_table
 from appvitals.sinks.snapshots import SnapshotTable
 from appvitals.sinks.table import Table
-from appvitals.sources.logs import stream_feed, stream_messages
+from appvitals.sources.logs import BATCH_BYTES, stream_feed, stream_messages
+from appvitals.streaming.changes import active_user_changes, new_user_changes, report_changes, report_updates
 from appvitals.streaming.runner import run_streams
+from appvitals.workspace import materialized, release
 
 
 def stream_daily_report(
-    spark: SparkSession, *, feed: str, messages: str, report: str, checkpoint: str, every: timedelta | None = None
+    spark: SparkSession,
+    *,
+    feed: str,
+    messages: str,
+    report: str,
+    checkpoint: str,
+    batch_bytes: int = BATCH_BYTES,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep the dimension report current, replacing the dates that each batch touches."""
-    table = create_report_table(spark, report)
-
-    def update(activity: DataFrame, batch_id: int) -> None:
-        # Feed rows count without their user, so they collapse to attribute combinations.
-        sender = F.when(is_message(), F.col("user_id")).alias("user_id")
-        new = activity.groupBy("event_date", "service", sender, "receiver_id", *DIMENSIONS).agg(
-            *activity_counts(), F.lit(batch_id).cast("long").alias("batch_id")
-        )
-        tallies = Table(spark, f"{checkpoint}/tallies", new.schema, partition_by=["event_date", "batch_id"]).create()
-        tallies.replace_partitions(new.where(F.isnotnull("event_date")))
-
-        touched = tallies.read_dates(distinct_dates(activity))
-        senders = message_user_daily(touched.where(is_message()), weight=F.col("messages"))
-        table.replace_partitions(report_slices(touched.where(~is_message()), senders))
-
-    _for_each_batch(spark, feed, messages, update, checkpoint, every)
+    table, totals = create_report_table(spark, report), SnapshotTable(spark, f"{checkpoint}/totals", REPORT)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        updates = materialized(_summed(batch, FEED_MEASURES))
+        totals.write(batch_id, _summed(report_changes(updates).union(totals.read(before=batch_id)), REPORT_MEASURES))
+        table.replace_partitions(totals.read().join(updates.select("event_date").distinct(), "event_date"))
+        release(updates)
+
+    stream = report_updates(stream_feed(spark, feed, batch_bytes), stream_messages(spark, messages, batch_bytes))
+    run_streams(spark, {"activity": stream.writeStream.outputMode("update").foreachBatch(update)}, checkpoint, every)
     return table.read()
 
 
 def stream_app_dau(
-    spark: SparkSession, *, feed: str, messages: str, counts: str, checkpoint: str, every: timedelta | None = None
+    spark: SparkSession,
+    *,
+    feed: str,
+    messages: str,
+    counts: str,
+    checkpoint: str,
+    batch_bytes: int = BATCH_BYTES,
+    every: timedelta | None = None,
 ) -> DataFrame:
     """Keep a table of exact daily active users, in total and by OS, current."""
     table = Table(spark, counts, APP_DAU, partition_by=["event_date"], small_partitions=True).create()
+    totals, measures = SnapshotTable(spark, f"{checkpoint}/totals", APP_DAU), APP_DAU.names[1:]
 
-    def update(activity: DataFrame, _batch_id: int) -> None:
-        events = user_events(activity)
-        new = events.select("event_date", "user_id", "os").distinct()
-        visits = Table(spark, f"{checkpoint}/visits", new.schema, partition_by=["event_date"]).create()
-        # A retried batch appends its visits again, which changes no distinct count.
-        visits.append(new)
-        table.replace_partitions(app_dau(visits.read_dates(distinct_dates(events))))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        changes = materialized(_summed(batch, measures))
+        totals.write(batch_id, _summed(changes.union(totals.read(before=batch_id)), measures))
+        table.replace_partitions(totals.read().join(changes, "event_date", "left_semi"))
+        release(changes)
 
-    _for_each_batch(spark, feed, messages, update, checkpoint, every)
+    stream = active_user_changes(_activity(spark, feed, messages, batch_bytes))
+    run_streams(spark, {"activity": stream.writeStream.foreachBatch(update)}, checkpoint, every)
     return table.read()
 
 
 def stream_new_users(
-    spark: SparkSession, *, feed: str, messages: str, counts: str, checkpoint: str, every: timedelta | None = None
+    spark: SparkSession,
+    *,
+    feed: str,
+    messages: str,
+    counts: str,
+    checkpoint: str,
+    batch_bytes: int = BATCH_BYTES,
+    every: timedelta | None = None,
 ) -> DataFrame:
-    """Keep a table of new users by date and source current, moving users back when older rows arrive.
-
-    A batch stores only the first dates that it improves. The counts then lose what its users contributed
-    before and gain what they contribute now.
-    """
+    """Keep a table of new users by date and source current, moving users back when older rows arrive."""
     table = SnapshotTable(spark, counts, NEW_USERS)
-    measures = NEW_USERS.names[1:]
-
-    def update(activity: DataFrame, batch_id: int) -> None:
-        seen = first_seen(activity).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        sightings = Table(spark, f"{checkpoint}/sightings", seen.schema, partition_by=["batch_id"]).create()
-        earlier, current = F.col("batch_id") < batch_id, F.col("batch_id") == batch_id
-
-        known = sightings.read().where(earlier).join(seen, "user_id", "left_semi")
-        merged = seen.unionByName(known).groupBy("user_id", "source").agg(
-            F.min("first_date").alias("first_date"),
-            min_if(earlier, "first_date").alias("known_date"),
-            F.max("batch_id").alias("batch_id"),
-        )
-        sightings.replace_partitions(merged.where(~F.col("first_date").eqNullSafe(F.col("known_date"))))
-
-        stored = sightings.read()
-        affected = stored.join(stored.where(current), "user_id", "left_semi")
-        lost = _new_users(affected.where(earlier)).withColumns({name: -F.col(name) for name in measures})
-        changes = _new_users(affected).unionByName(lost).unionByName(table.read(before=batch_id))
-        table.write(batch_id, changes.groupBy("event_date").agg(*sums(*measures)).where(F.col("new_users") > 0))
-
-    _for_each_batch(spark, feed, messages, update, checkpoint, every)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        totals = _summed(batch.union(table.read(before=batch_id)), NEW_USERS.names[1:])
+        table.write(batch_id, totals.where(F.col("new_users") > 0))
+
+    stream = new_user_changes(_activity(spark, feed, messages, batch_bytes))
+    run_streams(spark, {"activity": stream.writeStream.outputMode("update").foreachBatch(update)}, checkpoint, every)
     return table.read()
 
 
-def _new_users(sightings: DataFrame) -> DataFrame:
-    return new_users(sightings.groupBy("user_id", "source").agg(F.min("first_date").alias("first_date")))
+def _activity(spark: SparkSession, feed: str, messages: str, batch_bytes: int) -> DataFrame:
+    return union_activity(stream_feed(spark, feed, batch_bytes), stream_messages(spark, messages, batch_bytes))
 
 
-def _for_each_batch(
-    spark: SparkSession,
-    feed: str,
-    messages: str,
-    update: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    every: timedelta | None,
-) -> None:
-    activity = union_activity(stream_feed(spark, feed), stream_messages(spark, messages))
-    run_streams(spark, {"activity": activity.writeStream.foreachBatch(update)}, checkpoint, every)
+def _summed(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*(name for name in rows.columns if name not in measures)).agg(*sums(*measures))

@@ -2,25 +2,29 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from appvitals.clock import HOUR, QUARTER_HOUR
+from appvitals.clock import EPOCH, HOUR, QUARTER_HOUR
+from appvitals.functions.columns import ColumnOrName
 from appvitals.functions.events import feed_counts, is_like, is_view, is_view_or_like
-from appvitals.functions.times import from_instant, interval_text, micros, shift_time
+from appvitals.functions.times import epoch_micros, from_instant, interval_text, micros, shift_time, time_literal
 from appvitals.operators.activity import user_events
-from appvitals.operators.periods import distinct_dates
 from appvitals.operators.ranking import top_per_group
-from appvitals.operators.sessions import SESSION_GAP
-from appvitals.schemas import LIKE_MATCHES, TRENDING_POSTS
-from appvitals.sinks.table import Table, not_yet_in
-from appvitals.sources.logs import stream_feed
-from appvitals.streaming.event_time import WATERMARK_STEP, is_timely, with_event_time
-from appvitals.streaming.runner import append_to_folder, read_appended, run_streams
-from appvitals.workspace import checkpointed
+from appvitals.operators.sessions import SESSION_GAP, merge_sessions, session_slots
+from appvitals.schemas import FEED_SESSIONS, LIKE_MATCHES, TRENDING_POSTS
+from appvitals.sinks.snapshots import SnapshotTable
+from appvitals.sinks.table import Table
+from appvitals.sources.logs import BATCH_BYTES, stream_feed
+from appvitals.streaming.event_time import is_timely, with_event_time
+from appvitals.streaming.runner import run_streams
+from appvitals.workspace import materialized_with, release
 
 LIKE_WINDOW = timedelta(minutes=10)
 
+_SLOTS_PER_REACH = 8
+
 
 def stream_trending_posts(
     spark: SparkSession,
@@ -30,6 +34,7 @@ def stream_trending_posts(
     checkpoint: str,
     size: int = 5,
     lateness: timedelta = HOUR,
+    batch_bytes: int = BATCH_BYTES,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Every quarter hour, store the most viewed posts of the past hour.
@@ -37,7 +42,7 @@ def stream_trending_posts(
     All counts of a window leave the state in the same batch, so each batch can be ranked on its own.
     """
     table = Table(spark, trending, TRENDING_POSTS, partition_by=["batch_id"], sort_by=["window_end", "place"]).create()
-    views = user_events(stream_feed(spark, feed), "post_id").where(is_view() & is_timely(lateness))
+    views = user_events(stream_feed(spark, feed, batch_bytes), "post_id").where(is_view() & is_timely(lateness))
     counts = (
         with_event_time(views, lateness)
         .groupBy(F.window("event_time", interval_text(HOUR), interval_text(QUARTER_HOUR)), "post_id")
@@ -61,23 +66,30 @@ def stream_feed_sessions(
     checkpoint: str,
     gap: timedelta = SESSION_GAP,
     lateness: timedelta = HOUR,
+    batch_bytes: int = BATCH_BYTES,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Append each feed visit to a table once no row that may still arrive can extend it."""
-    events = user_events(stream_feed(spark, feed)).where(is_timely(lateness))
-    finished = (
-        with_event_time(events, lateness + WATERMARK_STEP)
-        .groupBy("user_id", F.session_window("event_time", interval_text(gap)))
-        .agg(
-            F.min("time").alias("start_time"),
-            F.max("time").alias("end_time"),
-            F.count("*").alias("row_count"),
-            *feed_counts(),
-        )
-        .drop("session_window")
-    )
-    run_streams(spark, {"sessions": append_to_folder(finished, sessions)}, checkpoint, every)
-    return read_appended(finished, sessions)
+    """Append each feed visit to a table once no row that may still arrive can extend it.
+
+    Watermarks are cut to milliseconds, so the open visits are kept in a table and closed on their exact times.
+    """
+    stored = StructType([*FEED_SESSIONS, LIKE_MATCHES["event_date"], LIKE_MATCHES["batch_id"]])
+    table = Table(spark, sessions, stored, partition_by=["event_date", "batch_id"]).create()
+    still_open = SnapshotTable(spark, f"{checkpoint}/open", FEED_SESSIONS)
+
+    def close(events: DataFrame, batch_id: int) -> None:
+        parts = session_slots(events, "user_id", [F.count("*").alias("row_count"), *feed_counts()], gap)
+        merged = merge_sessions(parts.unionByName(still_open.read(before=batch_id)), "user_id", gap)
+        visits, (newest,) = materialized_with(merged, F.max("end_time"))
+        over = shift_time("end_time", gap + lateness) < time_literal(newest or EPOCH)
+        table.replace_partitions(_filed(visits.where(over), "start_time", batch_id))
+        still_open.write(batch_id, visits.where(~over))
+        release(visits)
+
+    events = user_events(stream_feed(spark, feed, batch_bytes)).where(is_timely(lateness))
+    needed = events.select("user_id", "time", "action")
+    run_streams(spark, {"sessions": needed.writeStream.foreachBatch(close)}, checkpoint, every)
+    return table.read().select(*FEED_SESSIONS.names)
 
 
 def stream_like_matching(
@@ -88,45 +100,47 @@ def stream_like_matching(
     checkpoint: str,
     within: timedelta = LIKE_WINDOW,
     lateness: timedelta = HOUR,
+    batch_bytes: int = BATCH_BYTES,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Append each pair of a view and a like that follows it closely, whichever of the two arrives first.
 
-    A pair is offered again whenever its user touches the post once more, so only unstored ones are added.
+    The distinct events of the last ``lateness`` and ``within`` are carried from batch to batch in a table. Only pairs
+    with a side that is new in the batch are stored, so earlier matches are never read again.
     """
-    table = Table(spark, matches, LIKE_MATCHES, partition_by=["event_date"]).create()
-    pair = ("user_id", "post_id", "view_time", "like_time")
+    table = Table(spark, matches, LIKE_MATCHES, partition_by=["event_date", "batch_id"]).create()
+    event = ("user_id", "post_id", "time", "action")
+    timely = user_events(stream_feed(spark, feed, batch_bytes), "post_id").where(is_timely(lateness))
+    events = timely.where(is_view_or_like()).select(*event, F.lit(True).alias("is_new"))
+    recent = SnapshotTable(spark, f"{checkpoint}/recent", events.schema)
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        offered = checkpointed(batch.withColumn("event_date", F.to_date("like_time")))
-        table.append(not_yet_in(table.read_dates(distinct_dates(offered)), offered, pair))
+    def match(batch: DataFrame, batch_id: int) -> None:
+        earlier = recent.read(before=batch_id).withColumn("is_new", F.lit(False))
+        if newest := earlier.agg(F.max("time")).first()[0]:
+            earlier = earlier.where(shift_time("time", lateness + within) >= time_literal(newest))
+        recent.write(batch_id, batch.unionByName(earlier).groupBy(*event).agg(F.bool_and("is_new").alias("is_new")))
+        table.replace_partitions(_filed(_new_pairs(recent.read(), within), "like_time", batch_id))
 
-    pairs = _view_like_pairs(stream_feed(spark, feed), within, lateness)
-    run_streams(spark, {"matches": pairs.writeStream.outputMode("update").foreachBatch(store)}, checkpoint, every)
-    return table.read().select(*pair)
+    run_streams(spark, {"matches": events.writeStream.foreachBatch(match)}, checkpoint, every)
+    return table.read().drop("event_date", "batch_id")
 
 
-def _view_like_pairs(feed: DataFrame, within: timedelta, lateness: timedelta) -> DataFrame:
-    """An update stream of the pairs in every time slot that a batch adds to.
+def _new_pairs(events: DataFrame, within: timedelta) -> DataFrame:
+    """A like asks each short time slot in its reach for views, which splits even one account's reading of one post."""
 
-    The state of a user, post and slot holds the distinct view times of that slot and the like times of it
-    and the next. Compared with a join of two streams, copies are folded before the shuffle, there is one
-    state row per slot, and a shared account's likes meet only its views of the last minutes.
-    """
-    events = user_events(feed, "post_id").where(is_view_or_like() & is_timely(lateness))
-    two_slots = F.window("event_time", interval_text(2 * within), interval_text(within))
-    in_first_slot = F.unix_micros("event_time") - F.unix_micros("window.start") < micros(within)
-    time = F.col("time")
-    return (
-        with_event_time(events, lateness)
-        .withColumn("window", two_slots)
-        .where(is_like() | in_first_slot)
-        .groupBy("window", "user_id", "post_id")
-        .agg(
-            F.collect_set(F.when(is_view(), time)).alias("view_times"),
-            F.collect_set(F.when(is_like(), time)).alias("like_times"),
-        )
-        .withColumn("like_time", F.explode("like_times"))
-        .select("user_id", "post_id", F.explode("view_times").alias("view_time"), "like_time")
-        .where(F.col("like_time").between(F.col("view_time"), shift_time("view_time", within)))
-    )
+    def slot(time: ColumnOrName) -> Column:
+        return F.floor(epoch_micros(time) / max(1, micros(within) // _SLOTS_PER_REACH))
+
+    def side(name: str, rows: Column) -> DataFrame:
+        return events.where(rows).drop("action").withColumnsRenamed({"time": f"{name}_time", "is_new": f"new_{name}"})
+
+    earliest = shift_time("like_time", -within)
+    views = side("view", is_view()).withColumn("slot", slot("view_time"))
+    likes = side("like", is_like()).withColumn("slot", F.explode(F.sequence(slot(earliest), slot("like_time"))))
+    pairs = views.join(likes, ["user_id", "post_id", "slot"]).where(F.col("new_view") | F.col("new_like"))
+    return pairs.where(F.col("view_time").between(earliest, F.col("like_time")))
+
+
+def _filed(rows: DataFrame, time: str, batch_id: int) -> DataFrame:
+    """Add the partition of each row. A repeated batch replaces its own partitions and so doubles nothing."""
+    return rows.withColumns({"event_date": F.to_date(time), "batch_id": F.lit(batch_id)})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from appvitals.clock import DAY
 from appvitals.schemas import MESSAGE_EVENT, MESSAGE_LOG
-from appvitals.sources.logs import stream_messages
+from appvitals.sources.logs import BATCH_BYTES, stream_messages
 from appvitals.streaming.event_time import WATERMARK_STEP, drop_copies, is_timely, with_event_time
 from appvitals.streaming.runner import append_to_folder, read_appended, run_streams
 
@@ -19,13 +19,14 @@ def stream_message_dedup(
     quarantine: str,
     checkpoint: str,
     lateness: timedelta = DAY,
+    batch_bytes: int = BATCH_BYTES,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Append each message to a table once, and put rows with a missing, future or stale time in quarantine.
 
     A message is remembered only for as long as a copy of it could still be accepted.
     """
-    log, timely = stream_messages(spark, messages), is_timely(lateness)
+    log, timely = stream_messages(spark, messages, batch_bytes), is_timely(lateness)
     kept = with_event_time(log.where(timely), lateness + WATERMARK_STEP)
     first_copies = drop_copies(kept, MESSAGE_EVENT.names).select(*MESSAGE_EVENT.names)
     writers = {

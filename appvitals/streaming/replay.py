@@ -1,15 +1,17 @@
 """Feeding stored logs to a streaming job as they once arrived, to rehearse it on real traffic."""
 
+import time
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appvitals.functions.times import time_literal
 from appvitals.session import session_settings
-from appvitals.storage import list_folder, make_folder, move_folder
+from appvitals.sources.loads import split_into_loads
+from appvitals.storage import list_folder, make_folder, move_folder, set_modified
 from appvitals.workspace import scratch_folder
 
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -27,17 +29,17 @@ def replay(
         raise ValueError("a replay needs at least one load")
     folder = scratch_folder(spark, "replay")
     boundaries = _load_boundaries(logs.values(), loads)
-    load_number = sum(((F.col("loaded_at") >= time_literal(start)).cast("int") for start in boundaries), F.lit(0))
-    waiting = {name: f"{folder}/waiting-{name}" for name in logs}
+    waiting = {name: split_into_loads(log.repartitionByRange("loaded_at"), boundaries) for name, log in logs.items()}
     inboxes = {name: f"{folder}/inbox-{name}" for name in logs}
-    for name, log in logs.items():
-        log.drop("event_date").withColumn("load", load_number).write.partitionBy("load").parquet(waiting[name])
-        make_folder(spark, inboxes[name])
+    arrival_times = count(int(time.time()) * 1000, 1000)
 
     for load in range(len(boundaries) + 1):
         for name in logs:
-            if f"load={load}" in list_folder(spark, waiting[name]):
-                move_folder(spark, f"{waiting[name]}/load={load}", f"{inboxes[name]}/{load}")
+            # A stream that splits the load takes its files by their times, which must follow ``loaded_at``.
+            for file in list_folder(spark, waiting[name][load]):
+                set_modified(spark, f"{waiting[name][load]}/{file}", next(arrival_times))
+            make_folder(spark, inboxes[name])
+            move_folder(spark, waiting[name][load], f"{inboxes[name]}/{load}")
         # What a load closes is emitted with the next one; only the last needs an extra batch for that.
         with session_settings(spark, {_IDLE_BATCHES: str(load == len(boundaries)).lower()}):
             result = job(spark, **inboxes, checkpoint=f"{folder}/checkpoint")

@@ -9,15 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from appvitals.session import session_settings
 from appvitals.storage import scheme_of
 
-# State lives on disk and is checkpointed as changes, so it may outgrow the executors' memory. Sessions are
-# merged before the shuffle, which keeps a very busy account out of a single task.
+# State lives on disk and is checkpointed as changes, so it may outgrow the executors' memory.
 _DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # On a mounted file system the default manager starts several shell commands for every file it commits.

@@ -1,11 +1,15 @@
 """The streaming jobs across restarts, failures and late rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from appvitals.queries.dataset import Dataset
 from appvitals.queries.definitions import sql_definition
 from appvitals.sinks.outbox import open_outbox
 from appvitals.sinks.snapshots import SnapshotTable
@@ -15,6 +19,7 @@ from appvitals.streaming.buckets import stream_anomaly_alerts, stream_bucket_met
 from appvitals.streaming.daily import stream_app_dau, stream_daily_report, stream_new_users
 from appvitals.streaming.feed import stream_feed_sessions, stream_like_matching, stream_trending_posts
 from appvitals.streaming.messages import stream_message_dedup
+from appvitals.streaming.replay import replay
 from appvitals.streaming.runner import run_streams
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.datasets import at, deliver, feed_row, message_row, write_dataset
@@ -99,7 +104,7 @@ def test_a_user_counts_once_across_batches_logs_and_retries(inboxes):
     assert rows_of(run()) == [(date(2024, 3, 31), 1, 1, 0)]
 
     inboxes.deliver([feed_row(today("11:00"), user=2, os=None)], [message_row(today("11:00"), os="Android")])
-    with stopped_after(Table, "append"):
+    with stopped_after(Table, "replace_partitions"):
         run()
     assert rows_of(run()) == [(date(2024, 3, 31), 2, 1, 1)]
 
@@ -168,3 +173,72 @@ def test_a_failing_query_stops_those_beside_it(spark, inboxes):
     with pytest.raises(StreamingQueryException, match="simulated stop"):
         run_streams(spark, writers, str(inboxes.folder / "checkpoint"), every=timedelta(seconds=1))
     assert spark.streams.active == []
+
+
+def test_a_session_closes_by_the_microsecond(inboxes):
+    run = inboxes.job(stream_feed_sessions, "feed", "sessions")
+    inboxes.deliver([feed_row(today("10:00")), feed_row(today("11:30"), user=2)])
+    assert run().isEmpty()
+    inboxes.deliver([feed_row(today("11:30:00.000500"), user=2)])
+    with stopped_after(SnapshotTable, "write"):
+        run()
+    assert rows_of(run(), "user_id", "row_count") == [(1, 1)]
+
+
+@pytest.mark.parametrize(
+    ("job", "outputs", "log", "column"),
+    [
+        (stream_app_dau, ["feed", "messages", "counts"], "feed", "user_id"),
+        (stream_feed_sessions, ["feed", "sessions"], "feed", "loaded_at"),
+        (stream_message_dedup, ["messages", "unique", "quarantine"], "messages", "receiver_id"),
+    ],
+)
+def test_a_file_without_a_column_stops_the_stream(spark, inboxes, worked_dir, job, outputs, log, column):
+    getattr(Dataset(spark, worked_dir), log)().drop(column).write.parquet(str(inboxes.folder / log / "broken"))
+    with pytest.raises(StreamingQueryException, match=f"broken/.* lacks the column {column}"):
+        inboxes.job(job, *outputs)()
+
+
+# Each job with the logs it reads and the tables it writes.
+BACKLOG_JOBS = {
+    stream_daily_report: (["feed", "messages"], ["report"]),
+    stream_anomaly_alerts: (["feed", "messages"], ["alerts", "outbox"]),
+    stream_app_dau: (["feed", "messages"], ["counts"]),
+    stream_new_users: (["feed", "messages"], ["counts"]),
+    stream_bucket_metrics: (["feed", "messages"], ["points"]),
+    stream_message_dedup: (["messages"], ["unique", "quarantine"]),
+    stream_like_matching: (["feed"], ["matches"]),
+    stream_trending_posts: (["feed"], ["trending"]),
+    stream_feed_sessions: (["feed"], ["sessions"]),
+}
+
+
+@pytest.fixture(scope="module")
+def backlog_runs(spark, awkward_dir, tmp_path_factory):
+    """Every job, side by side in sessions of their own, on one delivery of twenty files taken one at a time."""
+
+    def run(job, folder):
+        session, (logs, outputs) = spark.newSession(), BACKLOG_JOBS[job]
+        session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 20)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+        session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)
+
+        def in_small_batches(session, **inputs):
+            session.conf.set("spark.sql.adaptive.enabled", "false")
+            session.conf.set("spark.sql.shuffle.partitions", 2)
+            return job(session, **inputs, **{name: str(folder / name) for name in outputs}, batch_bytes=1), inputs
+
+        rows = {name: getattr(Dataset(session, awkward_dir), name)() for name in logs}
+        result, inputs = replay(session, in_small_batches, rows, loads=1)
+        return result.toArrow(), Path(urlparse(inputs["checkpoint"]).path)
+
+    with ThreadPoolExecutor(len(BACKLOG_JOBS)) as pool:
+        return {job: pool.submit(run, job, tmp_path_factory.mktemp("backlog")) for job in BACKLOG_JOBS}
+
+
+@pytest.mark.parametrize("job", BACKLOG_JOBS)
+def test_a_backlog_in_twenty_batches_loses_nothing_and_piles_up_no_snapshots(backlog_runs, awkward_dir, job):
+    result, checkpoint = backlog_runs[job].result()
+    assert_same_rows(result, run_sql(awkward_dir, sql_definition(job.__name__)))
+    assert list(checkpoint.glob("*/commits/19"))
+    assert all(len(list(folder.glob("load-*"))) <= 2 for folder in checkpoint.iterdir())
