@@ -5,28 +5,25 @@ but not its campaign. How the two relate is learned from the days before the sta
 after it, that gives the picture without the campaign.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from appvitals.clock import DAY
 from appvitals.functions.aggregates import sum_if
 from appvitals.functions.events import ADS, is_view
 from appvitals.functions.numbers import Z_95, ratio
 from appvitals.operators.activity import user_events
-from appvitals.operators.periods import filter_dates
+from appvitals.operators.periods import filter_history
 
 
-def campaign_effect(
-    activity: DataFrame, start: date, source: str = ADS, days: int = 14, baseline_days: int = 28
-) -> DataFrame:
-    """For active users and views on each day from ``start``: the ``actual`` and the ``expected`` total.
+def campaign_effect(activity: DataFrame, start: date, as_of: datetime, source: str = ADS) -> DataFrame:
+    """For active users and views on each complete day from ``start``: the ``actual`` and the ``expected`` total.
 
-    ``effect`` is their difference, with a 95% prediction interval and its running sum. Estimates are null
-    where the baseline has too few days.
+    ``effect`` is their difference, with a 95% prediction interval and its running sum. All days before the start
+    are learned from; estimates are null where those are too few.
     """
-    events = filter_dates(user_events(activity), start - baseline_days * DAY, start + (days - 1) * DAY)
+    events = filter_history(user_events(activity), as_of)
     before, metric = F.col("event_date") < start, Window.partitionBy("metric")
     pairs = F.when(before, F.col("actual")), F.col("control")
     statistics = {

@@ -15,9 +15,8 @@ from appvitals.workspace import materialized
 
 HORIZON_DAYS = 7
 RECENT_DAYS = 14
-MEMORY_DAYS = 28
 
-_HABITS = ("idle_days", "days_last_week", "active_days", "days_remembered", "known_for", "recent_events", "messages")
+_HABITS = ("idle_days", "days_last_week", "active_days", "regularity", "known_for", "recent_events", "message_rate")
 
 
 def churn_prediction(activity: DataFrame, cutoff: date, training_weeks: int = 4) -> DataFrame:
@@ -25,6 +24,9 @@ def churn_prediction(activity: DataFrame, cutoff: date, training_weeks: int = 4)
 
     The model learns from the same question asked at earlier weekly cut-offs, whose answers were known by
     ``cutoff``. ``churned`` is what really happened, for judging the prediction; it is never an input.
+
+    ``training_weeks`` bounds the classifier's labelled examples to the users of that many earlier cut-offs.
+    A user's tenure and habits at each of them are taken from all history before it.
     """
     cutoffs = [cutoff - back * WEEK for back in range(training_weeks + 1)]
     snapshots = materialized(_snapshots(activity, cutoffs))
@@ -35,26 +37,27 @@ def churn_prediction(activity: DataFrame, cutoff: date, training_weeks: int = 4)
 
 def _snapshots(activity: DataFrame, cutoffs: list[date]) -> DataFrame:
     """Each recently active user's habits before, and absence after, each cut-off."""
-    first, last = min(cutoffs) - MEMORY_DAYS * DAY, max(cutoffs) + (HORIZON_DAYS - 1) * DAY
-    events = filter_dates(user_events(activity), first, last)
+    events = filter_dates(user_events(activity), None, max(cutoffs) + (HORIZON_DAYS - 1) * DAY)
     user_days = events.groupBy("user_id", "event_date").agg(
         F.count("*").alias("events"), F.count_if(is_message()).alias("messages")
     )
     ago = F.date_diff("cutoff", "event_date")
     remembered, recent = ago >= 1, ago.between(1, RECENT_DAYS)
+    # Lifetime totals grow from one cut-off to the next, so they enter as rates per week known.
+    weeks_known = max_if(remembered, ago) / 7 + 1
     return (
         user_days.repartition("user_id")
         .withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .where(ago.between(1 - HORIZON_DAYS, MEMORY_DAYS))
+        .where(ago > -HORIZON_DAYS)
         .groupBy("user_id", "cutoff")
         .agg(
             min_if(remembered, ago).alias("idle_days"),
             F.count_if(ago.between(1, 7)).alias("days_last_week"),
             F.count_if(recent).alias("active_days"),
-            F.count_if(remembered).alias("days_remembered"),
+            (F.count_if(remembered) / weeks_known).alias("regularity"),
             max_if(remembered, ago).alias("known_for"),
             sum_if(recent, "events").alias("recent_events"),
-            sum_if(remembered, "messages").alias("messages"),
+            (sum_if(remembered, "messages") / weeks_known).alias("message_rate"),
             F.bool_and(remembered).alias("churned"),
         )
         .where(F.col("active_days") > 0)

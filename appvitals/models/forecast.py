@@ -1,16 +1,19 @@
 """Hourly views, likes and messages a week ahead.
 
 A forecast is the product of three learned parts: a straight growth line through the daily totals, the
-weekday's usual ratio to that line, and the hour's usual share of a day.
+weekday's usual ratio to that line, and the hour's usual share of a day. All history is learned from. A day
+counts for less the older it is, and for almost nothing if it falls far short of the usual, as outages and the stray
+dates of wrong clocks do.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from appvitals.clock import DAY, HOUR, WEEK, midnight
 from appvitals.functions.aggregates import sums
+from appvitals.functions.columns import ColumnOrName, as_column
 from appvitals.functions.events import activity_counts
 from appvitals.functions.numbers import ratio
 from appvitals.functions.times import time_bucket, time_literal
@@ -19,19 +22,21 @@ from appvitals.operators.periods import filter_dates
 from appvitals.workspace import checkpointed
 
 _METRICS = ["views", "likes", "messages"]
-# A day with less than this share of the median day is taken for an outage and not learned from.
-_OUTAGE_SHARE = 0.2
+# A day's weight falls steeply once it has less than this share of the usual day.
+_NORMAL_SHARE = 0.5
 
 
-def traffic_forecast(activity: DataFrame, cutoff: date, days: int = 7, training_weeks: int = 12) -> DataFrame:
+def traffic_forecast(activity: DataFrame, cutoff: date, days: int = 7, half_life: timedelta = 8 * WEEK) -> DataFrame:
     """For each metric and hour of the ``days`` from ``cutoff``: the ``actual`` count and its ``forecast``."""
-    events = filter_dates(user_events(activity), cutoff - training_weeks * WEEK, cutoff + (days - 1) * DAY)
+    events = filter_dates(user_events(activity), None, cutoff + (days - 1) * DAY)
     counts = events.groupBy(time_bucket("time", HOUR).alias("hour_start")).agg(*activity_counts())
     hourly = checkpointed(counts).unpivot("hour_start", _METRICS, "metric", "actual")
 
     calendar = {"day": F.date_diff(F.to_date("hour_start"), F.lit(cutoff)), "hour": F.hour("hour_start")}
     history = hourly.withColumns(calendar).where(F.col("day") < 0)
-    growth, weekdays = _growth_and_weekdays(history)
+    weighted_days = checkpointed(_weighted_days(history, half_life))
+    growth, weekdays = _growth_and_weekdays(weighted_days)
+    hour_shares = _hour_shares(history.join(weighted_days.drop("actual"), ["metric", "day"]))
 
     start = midnight(cutoff)
     hours = F.sequence(time_literal(start), time_literal(start + days * DAY - HOUR), F.lit(HOUR))
@@ -42,35 +47,50 @@ def traffic_forecast(activity: DataFrame, cutoff: date, days: int = 7, training_
         .withColumn("weekday", F.pmod("day", 7))
         .join(growth, "metric", "left")
         .join(weekdays, ["metric", "weekday"], "left")
-        .join(_hour_shares(history), ["metric", "hour"], "left")
+        .join(hour_shares, ["metric", "hour"], "left")
         .join(hourly, ["metric", "hour_start"], "left")
         .select("metric", "hour_start", "actual", forecast.alias("forecast"))
         .fillna(0)
     )
 
 
-def _growth_and_weekdays(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    usual = F.median("actual").over(Window.partitionBy("metric"))
-    normal_days = (
+def _weighted_days(history: DataFrame, half_life: timedelta) -> DataFrame:
+    """Daily totals with their ``weight``. The usual day is the one on which the average event happened."""
+    metric, actual, freshness = Window.partitionBy("metric"), F.col("actual"), F.col("freshness")
+    usual = F.sum(freshness * actual * actual).over(metric) / F.sum(freshness * actual).over(metric)
+    return (
         history.groupBy("metric", "day")
         .agg(*sums("actual"))
-        .withColumn("usual", usual)
-        .where(F.col("actual") > _OUTAGE_SHARE * F.col("usual"))
-    )
-    growth = normal_days.groupBy("metric").agg(
-        F.coalesce(F.regr_intercept("actual", "day"), F.avg("actual")).alias("level"),
-        F.coalesce(F.regr_slope("actual", "day"), F.lit(0.0)).alias("slope"),
+        .where(actual > 0)
+        .withColumn("freshness", F.pow(0.5, (F.max("day").over(metric) - F.col("day")) / (half_life / DAY)))
+        .withColumn("weight", freshness * F.pow(F.least(actual / usual / _NORMAL_SHARE, F.lit(1.0)), 4))
     )
+
+
+def _growth_and_weekdays(days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def mean(value: ColumnOrName) -> Column:
+        return _weighted_total(value) / F.sum("weight")
+
+    day, actual = F.col("day").cast("double"), F.col("actual")
+    # The added variance of one day keeps the line flat while there are too few days to show a trend.
+    slope = (mean(day * actual) - mean(day) * mean(actual)) / (mean(day * day) - mean(day) * mean(day) + 1)
+    growth = days.groupBy("metric").agg((mean(actual) - slope * mean(day)).alias("level"), slope.alias("slope"))
     weekdays = (
-        normal_days.join(growth, "metric")
+        days.join(growth, "metric")
         .groupBy("metric", F.pmod("day", 7).alias("weekday"))
-        .agg(ratio(F.sum("actual"), F.sum(_on_growth_line())).alias("weekday_factor"))
+        .agg(ratio(_weighted_total(actual), _weighted_total(_on_growth_line())).alias("own"), *sums("weight"))
     )
-    return growth, weekdays
+    # A weekday that is known only from outages keeps a factor of 1.
+    trust = F.col("weight") / (F.col("weight") + 0.01)
+    return growth, weekdays.select("metric", "weekday", (1 + trust * (F.col("own") - 1)).alias("weekday_factor"))
+
+
+def _weighted_total(value: ColumnOrName) -> Column:
+    return F.sum(F.col("weight") * as_column(value))
 
 
 def _hour_shares(history: DataFrame) -> DataFrame:
-    totals = history.groupBy("metric", "hour").agg(*sums("actual"))
+    totals = history.groupBy("metric", "hour").agg(_weighted_total("actual").alias("actual"))
     share = ratio("actual", F.sum("actual").over(Window.partitionBy("metric")))
     return totals.select("metric", "hour", share.alias("hour_share"))
 

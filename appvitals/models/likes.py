@@ -23,6 +23,9 @@ def like_prediction(feed: DataFrame, cutoff: date, training_weeks: int = 3) -> D
     The inputs are the like rates that the user and the post had when the week began. How much each
     counts is learned from the weeks before, each with the rates known at its own start. ``liked`` is
     what really happened and is never an input.
+
+    ``training_weeks`` bounds the classifier's labelled examples to the showings of that many weeks. The rates
+    always cover all history.
     """
     week_starts = [cutoff - back * WEEK for back in range(training_weeks, -1, -1)]
     shown_on = F.to_date("view_time")

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from appvitals.functions.numbers import weighted_sum
 from appvitals.workspace import materialized_with
 
-# With fewer examples of either outcome, only the base rate is learned.
-_FEWEST_EXAMPLES = 5
 _RIDGE = 1e-3
 
 
@@ -19,7 +17,8 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: st
     """Learn the chance of a boolean ``outcome``; the result applies to any rows that have the features.
 
     Reweighted least squares converges in a handful of passes and has no randomness, so equal examples
-    give equal probabilities however they are partitioned.
+    give equal probabilities however they are partitioned. Only if the examples show no more than one outcome,
+    so that there is nothing to tell apart, is the result a constant: the smoothed base rate.
     """
     inputs = F.array(*(feature.cast("double") for feature in features))
     training, (size, positives) = materialized_with(
@@ -27,7 +26,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: st
         F.count("*"),
         F.count_if(F.col("label") == 1),
     )
-    if min(positives, size - positives) < _FEWEST_EXAMPLES:
+    if positives in (0, size):
         return F.lit((positives + 1) / (size + 2))
     learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-8)
     model = learner.fit(training.withColumn("features", array_to_vector("features")))

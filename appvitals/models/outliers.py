@@ -1,47 +1,71 @@
 """How unusual each quarter hour is, taking the nine metrics together.
 
-The rolling detector looks at one metric at a time. This model also notices metrics that are each within
-their range but do not fit each other, such as normal views without the likes that usually follow.
+The rolling detector looks at one metric at a time and only at quarter hours that have rows. This model also notices
+silence, and metrics that are each within their range but do not fit each other, such as normal views without the
+likes that usually follow. Every metric is judged as a count against its expected count, so that the chance
+fluctuations of a quiet night weigh no more than those of a busy evening.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from appvitals.clock import DAY, EPOCH, QUARTER_HOUR, bucket_start
 from appvitals.functions.aggregates import cross_products, sum_if, symmetric_matrix
-from appvitals.functions.events import FEED, MESSAGE
+from appvitals.functions.events import is_message
 from appvitals.functions.numbers import ratio, weighted_sum
-from appvitals.plans.intraday import COUNTS, bucket_counts, feed_metrics, messenger_metrics, metric_points
+from appvitals.functions.times import time_literal
+from appvitals.plans.intraday import bucket_counts
 from appvitals.workspace import materialized_with
 
-# Nine normally distributed metrics would exceed this distance about once in 25,000 quarter hours.
-UNUSUAL_SCORE = 6.0
+# Each metric as the count that it measures and, for a ratio, the count that it is divided by.
+_METRICS = {
+    "feed_dau": ("readers", None),
+    "feed_views": ("views", None),
+    "feed_likes": ("likes", None),
+    "feed_ctr": ("likes", "views"),
+    "feed_lpu": ("likes", "readers"),
+    "feed_vpu": ("views", "readers"),
+    "mssg_dau": ("senders", None),
+    "mssg_messages": ("messages", None),
+    "mssg_mpu": ("messages", "senders"),
+}
 # The ratios nearly follow from the counts. This much independent noise keeps the covariance invertible.
-_NOISE_FLOOR = 0.05
-# Deviations are clipped to this size for learning, so that an anomaly does not make itself look normal.
+_NOISE_FLOOR = 0.3
+# Deviations are clipped to this size for learning and for lasting effects, so that one spike dominates neither.
 _CLIP = 3.0
+# A small deviation also counts if it lasts for this many quarter hours on either side.
+_LASTING = 4
 
 
-def learned_anomaly_scores(activity: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
+def learned_anomaly_scores(activity: DataFrame, false_alarms: float = 1e-3) -> DataFrame:
     """Each quarter hour's Mahalanobis ``score``, whether it ``is_unusual``, and the metric furthest from normal.
 
-    ``leading_deviation`` is that metric's signed distance in standard deviations.
+    There is a row for every complete quarter hour between the first and the last arrival, also for a silent one.
+    ``leading_deviation`` is signed and in standard deviations. The threshold is learned by extending the tail of the
+    ordinary scores to where the share ``false_alarms`` of them would pass it.
     """
-    metrics = [*feed_metrics(), *messenger_metrics()]
-    wide = _deviations(activity).groupBy("t_15m").agg(
-        *(sum_if(F.col("metric") == name, "deviation").alias(name) for name in metrics)
+    views = [[f"{kind}_{metric}" for metric in _METRICS] for kind in ("sudden", "lasting")]
+    wide = _deviations(_calendar_counts(activity)).groupBy("t_15m").agg(
+        *(
+            sum_if(F.col("metric") == metric, kind).alias(f"{kind}_{metric}")
+            for kind in ("sudden", "lasting")
+            for metric in _METRICS
+        )
     )
-    clipped = [F.least(F.greatest(name, F.lit(-_CLIP)), F.lit(_CLIP)) for name in metrics]
-    deviations, (size, *products) = materialized_with(wide, F.count("*"), *cross_products(clipped))
-    covariance = symmetric_matrix(products) / max(size, 1) + _NOISE_FLOOR * np.eye(len(metrics))
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+    moments = [F.array(*cross_products([_clipped(name) for name in names])) for names in views]
+    deviations, (size, *products) = materialized_with(wide, F.count("*"), *moments)
+    verdicts = [_verdict(names, symmetric_matrix(own) / max(size, 1)) for names, own in zip(views, products)]
+    scored = deviations.select("t_15m", F.greatest(*verdicts).alias("verdict")).select("t_15m", "verdict.*")
+    scores, (quantiles,) = materialized_with(scored, F.percentile(F.pow("score", 2), [0.5, 0.9]))
 
-    score = F.sqrt(sum(F.pow(weighted_sum(metrics, row), 2) for row in whitening))
-    sized = [F.struct(F.abs(name), F.lit(name), name) for name in metrics]
-    furthest = F.greatest(*(entry.cast("struct<size: double, metric: string, value: double>") for entry in sized))
-    return deviations.select("t_15m", score.alias("score"), furthest.alias("furthest")).select(
+    # Squared distances have an exponential tail, which falls to a fifth between these two quantiles.
+    median, high = quantiles or (0.0, 0.0)
+    threshold = max(_CLIP, math.sqrt(high + (high - median) * math.log(0.1 / false_alarms, 5)))
+    return scores.select(
         "t_15m",
         "score",
         (F.col("score") > threshold).alias("is_unusual"),
@@ -50,30 +74,68 @@ def learned_anomaly_scores(activity: DataFrame, threshold: float = UNUSUAL_SCORE
     )
 
 
-def _deviations(activity: DataFrame) -> DataFrame:
-    """Each point's distance, in standard deviations, from what its hour of day and its week make normal.
+def _verdict(names: Sequence[str], covariance: np.ndarray) -> Column:
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance + _NOISE_FLOOR * np.eye(len(names))))
+    score = F.sqrt(sum(F.pow(weighted_sum(names, row), 2) for row in whitening))
+    sized = [F.struct(F.abs(name), F.lit(metric), name) for name, metric in zip(names, _METRICS)]
+    furthest = F.greatest(*(entry.cast("struct<size: double, metric: string, value: double>") for entry in sized))
+    return F.struct(score.alias("score"), furthest.alias("furthest"))
+
 
-    A log that is silent while the other is not counts as zeros; an undefined ratio counts as normal.
-    """
-    own_service = F.col("service") == F.col("counted_for")
-    counts = (
-        bucket_counts(activity)
-        .withColumn("counted_for", F.explode(F.lit([FEED, MESSAGE])))
-        .groupBy("counted_for", "t_15m")
-        .agg(*(sum_if(own_service, name).alias(name) for name in COUNTS))
-        .withColumnRenamed("counted_for", "service")
+def _calendar_counts(activity: DataFrame) -> DataFrame:
+    """The counts of every quarter hour in which the logs were being loaded, which leaves out wrong clocks."""
+    arrivals = activity.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    start, end = (bucket_start(time or EPOCH) for time in arrivals)
+    steps = activity.sparkSession.range((end - start) // QUARTER_HOUR)
+    calendar = steps.select((time_literal(start) + F.col("id") * F.lit(QUARTER_HOUR)).alias("t_15m"))
+    counts = bucket_counts(activity).groupBy("t_15m").agg(
+        sum_if(~is_message(), "users").alias("readers"),
+        sum_if(is_message(), "users").alias("senders"),
+        *(F.sum(name).alias(name) for name in ("views", "likes", "messages")),
     )
-    same_hour = Window.partitionBy("metric", F.hour("t_15m"))
-    same_week = Window.partitionBy("metric", F.trunc(F.to_date("t_15m"), "week"))
-    rest = F.col("rest")
-    # Mean absolute deviations, half of the hour and half of the whole series, barely move with an outlier.
-    typical = (F.avg(F.abs(rest)).over(same_hour) + F.avg(F.abs(rest)).over(Window.partitionBy("metric"))) / 2
-    spread = typical * math.sqrt(math.pi / 2)
+    return calendar.join(counts, "t_15m", "left").fillna(0)
+
+
+def _deviations(counts: DataFrame) -> DataFrame:
+    """Each point's ``sudden`` and ``lasting`` distance from what its hour of day and the days around it make normal."""
+    points = [
+        F.struct(F.lit(metric).alias("metric"), F.col(count).alias("count"), F.expr(base or "1L").alias("base"))
+        for metric, (count, base) in _METRICS.items()
+    ]
+    count, base, expected = F.col("count"), F.col("base"), F.col("expected")
+    in_order, half_week = Window.partitionBy("metric").orderBy("t_15m"), 3.5 * DAY // QUARTER_HOUR
+    same_hour, around = Window.partitionBy("metric", F.hour("t_15m")), in_order.rowsBetween(-_LASTING, _LASTING)
+
+    def rescaled(guess: Column, among: WindowSpec) -> Column:
+        """The guess times the factor that makes it add up to the counts. Silent stretches teach nothing."""
+        factor = ratio(F.sum(count).over(among), sum_if(F.col("alive"), guess).over(among))
+        return guess * F.coalesce(factor, F.lit(0.0))
+
+    def in_spreads(value: str) -> Column:
+        """A mean absolute value barely moves with an outlier, and no count varies less than a Poisson count."""
+        spread = F.avg(F.when(F.col("alive") & (base > 0), F.abs(value))).over(same_hour) * math.sqrt(math.pi / 2)
+        return F.col(value) / F.greatest(spread, F.lit(1.0))
+
+    # A spike adds no more to the stretch around it than a deviation of the clipping size would.
+    tamed = F.when(F.col("sudden") > _CLIP, expected + (count - expected) * F.pow(_CLIP / F.col("sudden"), 2))
     return (
-        metric_points(counts)
+        counts.select("t_15m", F.inline(F.array(*points)))
         .repartition("metric")
-        .withColumn("rest", F.log1p("value"))
-        .withColumn("rest", rest - F.avg(rest).over(same_hour))
-        .withColumn("rest", rest - F.avg(rest).over(same_week))
-        .withColumn("deviation", F.coalesce(ratio(rest, spread), F.lit(0.0)))
+        .withColumn("alive", F.sum(count).over(around) > 0)
+        .withColumn("expected", rescaled(base, same_hour))
+        .withColumn("expected", rescaled(expected, in_order.rowsBetween(-half_week, half_week)))
+        .withColumn("expected", rescaled(expected, Window.partitionBy("metric", F.weekday("t_15m"))))
+        .withColumn("sudden", _poisson_distance(count, expected))
+        .withColumn("sudden", in_spreads("sudden"))
+        .withColumn("lasting", _poisson_distance(*(F.sum(n).over(around) for n in (tamed.otherwise(count), expected))))
+        .withColumn("lasting", in_spreads("lasting"))
     )
+
+
+def _poisson_distance(count: Column, expected: Column) -> Column:
+    """Anscombe's transform, under which a Poisson count has about the same spread whatever its size."""
+    return 2 * (F.sqrt(count + 3 / 8) - F.sqrt(expected + 3 / 8))
+
+
+def _clipped(name: str) -> Column:
+    return F.least(F.greatest(name, F.lit(-_CLIP)), F.lit(_CLIP))

@@ -1,48 +1,52 @@
 """Posts to suggest to each user.
 
-Matrix factorisation of the likes places users in a taste space, where they are clustered into groups.
-Each group ranks all posts by what its members liked lately, since posts are read for a few days only.
-A user gets the best posts of their group's ranking that they have not liked yet.
-
-Scoring every user against every post would be quadratic. Here a user who liked n posts needs only the
-first n + 10 of one ranking, so the exact top ten of all users costs about as much as reading the likes.
+A post scores by how much it was liked lately, since posts are read for a few days only, times how well it suits the
+user's own place in the taste space. Scoring every user against every post would be quadratic. Users are therefore
+clustered, each group ranks all posts by its centre, and a user is scored only against the head of that ranking: as
+many posts as they have liked, plus a few times the number wanted. That costs about as much as reading the likes.
 """
 
 from datetime import date, timedelta
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.clock import DAY, midnight
-from appvitals.functions.aggregates import sum_if
 from appvitals.functions.events import is_like
+from appvitals.functions.numbers import weighted_sum
 from appvitals.functions.times import seconds_between, time_literal
+from appvitals.models.clustering import group_points, nearest_centre, settle_centres
+from appvitals.models.tastes import taste_space
 from appvitals.operators.activity import user_events
 from appvitals.operators.periods import filter_history
 from appvitals.operators.ranking import top_per_group
 from appvitals.operators.running import running_sum, running_totals
-from appvitals.operators.skew import hot_keys, lane_of, spread_join
-from appvitals.workspace import checkpointed, materialized, materialized_with
+from appvitals.operators.skew import hot_keys, spread_join
+from appvitals.workspace import materialized, materialized_with
 
-_SEED = 7
-# A like from outside a taste group counts this much for the group's ranking.
-_OUTSIDE_WEIGHT = 0.2
+_CANDIDATES_PER_PLACE = 4
+# Even a post far from a user's taste keeps this share of its appeal.
+_LEAST_AFFINITY = 0.1
 # Likes stop fading after this many half-lives, which keeps their weight above zero.
 _OLDEST_HALF_LIVES = 1000.0
-_SCORE_BAND = 0.01
-# Nearly every user asks for the first ranks, which are therefore salted.
-_HOT_RANKS = 30
+# A group's ranking tells scores apart to this width. Closer ones are dealt into lanes, as very many posts can tie.
+_SCORE_BAND, _BAND_LANES = 0.01, 64
 _RANKS_PER_ROW = 10_000
 
 
 def post_recommendations(
-    feed: DataFrame, cutoff: date, size: int = 10, tastes: int = 8, half_life: timedelta = DAY / 2
+    feed: DataFrame,
+    cutoff: date,
+    size: int = 10,
+    tastes: int = 8,
+    half_life: timedelta = DAY / 2,
+    tolerance: float = 0.02,
 ) -> DataFrame:
-    """The ``size`` best posts for everyone who liked something before ``cutoff``, learned from those likes."""
+    """The ``size`` best posts for everyone who liked something before ``cutoff``, learned from those likes.
+
+    ``tastes`` is the number of axes and of groups. Both are refined until a step gains less than ``tolerance``.
+    """
     rows = user_events(filter_history(feed, midnight(cutoff)), "post_id").where(is_like())
     age = seconds_between(F.min("time"), time_literal(midnight(cutoff))) / half_life.total_seconds()
     weight = F.pow(0.5, F.least(age, F.lit(_OLDEST_HALF_LIVES)))
@@ -51,60 +55,49 @@ def post_recommendations(
     if not like_count:
         return likes.select("user_id", F.lit(1).alias("place"), "post_id", F.col("weight").alias("score"))
 
-    hot_users, hot_posts = (hot_keys(likes, key, like_count) for key in ("user_id", "post_id"))
-    users = materialized(_taste_groups(likes, tastes, hot_users, hot_posts))
-    group_likes = spread_join(likes, users, "user_id", hot_users, spread_by="post_id")
-    slot = F.col("rank") * tastes + F.col("taste")
-    rankings = _rankings(group_likes, tastes).select(slot.alias("slot"), "post_id", "score")
-    wanted = _wanted_ranks(users, size).select("user_id", slot.alias("slot"))
+    axes = [f"taste_{axis}" for axis in range(tastes)]
+    hot = {key: hot_keys(likes, key, like_count) for key in ("user_id", "post_id")}
+    users, places = taste_space(likes, axes, hot, tolerance)
+    lately = likes.groupBy("post_id").agg(F.sum("weight").alias("lately"))
+    posts = materialized(places.join(lately, "post_id").select("post_id", "lately", F.array(*axes).alias("place")))
+    centres = settle_centres(users, axes, _orthant_centres(users, axes), tolerance)
 
-    offered = spread_join(wanted, rankings, "slot", range(_HOT_RANKS * tastes), spread_by="user_id")
-    unseen = offered.join(likes, ["user_id", "post_id"], "left_anti")
-    return top_per_group(unseen, ["user_id"], ["slot"], size).select("user_id", "place", "post_id", "score")
+    depth, slot = size * _CANDIDATES_PER_PLACE, (F.col("rank") * tastes + F.col("group")).alias("slot")
+    rankings = _rankings(posts, centres).select(slot, "post_id", "lately", "place")
+    wanted = _wanted_ranks(users.withColumn("group", nearest_centre(axes, centres)), depth).select("*", slot)
+    # Nearly every user asks for the first ranks, which are therefore salted.
+    offered = spread_join(wanted, rankings, "slot", range(2 * depth * tastes), spread_by="user_id")
 
+    score = _score(sum(F.col(axis) * F.col("place")[number] for number, axis in enumerate(axes)))
+    scored = offered.select("user_id", "post_id", F.round(score, 6).alias("score"))
+    unseen = scored.join(likes, ["user_id", "post_id"], "left_anti")
+    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "post_id"], size)
+    return best.select("user_id", "place", "post_id", "score")
 
-def _taste_groups(likes: DataFrame, tastes: int, hot_users: list, hot_posts: list) -> DataFrame:
-    """Each user's ``taste`` group and number of ``liked`` posts.
 
-    ALS takes 32-bit ids, so ids are hashed for it; two users who collide merely share a group. It also
-    solves each id in one task, so a hot user or post enters as many parts.
-    """
-    ratings = likes.select(
-        "user_id",
-        F.hash("user_id", lane_of("user_id", hot_users, spread_by="post_id")).alias("user"),
-        F.hash("post_id", lane_of("post_id", hot_posts, spread_by="user_id")).alias("item"),
-        F.lit(1.0).alias("rating"),
-    )
-    blocks = likes.sparkSession.sparkContext.defaultParallelism
-    learner = ALS(rank=tastes, maxIter=5, implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, seed=_SEED)
-    factors = learner.fit(ratings).userFactors
-    vectors = factors.select("id", array_to_vector("features").alias("factors"))
-    directions = checkpointed(Normalizer(inputCol="factors", outputCol="features").transform(vectors).drop("factors"))
-    clustering = KMeans(k=tastes, maxIter=10, solver="row", predictionCol="taste", seed=_SEED)
-    groups = clustering.fit(directions).transform(directions)
-
-    users = ratings.groupBy("user_id").agg(F.count("*").alias("liked"), F.min("user").alias("id"))
-    return users.join(groups, "id").select("user_id", "taste", "liked")
-
-
-def _rankings(group_likes: DataFrame, tastes: int) -> DataFrame:
-    """Every post's ``score`` and ``rank`` for each taste group."""
-    inside = F.array(*(sum_if(F.col("taste") == taste, "weight") for taste in range(tastes)))
-    score = F.log((1 - _OUTSIDE_WEIGHT) * F.col("inside") + _OUTSIDE_WEIGHT * F.col("total"))
-    scores = (
-        group_likes.groupBy("post_id")
-        .agg(F.sum("weight").alias("total"), inside.alias("by_taste"))
-        .select("post_id", "total", F.posexplode("by_taste").alias("taste", "inside"))
-        .select("post_id", "taste", score.alias("score"))
-    )
-    banded = materialized(scores).withColumn("band", F.floor(F.col("score") / _SCORE_BAND))
-    rank = {"rank": running_sum(F.lit(1))}
-    return running_totals(banded, ["taste"], "band", ["score", "post_id"], rank, descending=True)
+def _score(alignment: Column) -> Column:
+    return F.log("lately") + F.log(F.greatest(1 + alignment, F.lit(_LEAST_AFFINITY)))
+
+
+def _orthant_centres(users: DataFrame, axes: list[str]) -> np.ndarray:
+    """Starting centres that depend on no partitioning: the mean users by the signs of eight axes, grouped."""
+    orthant = weighted_sum([(F.col(axis) > 1e-9).cast("int") for axis in axes[:8]], 2 ** np.arange(len(axes[:8])))
+    summary = np.array(sorted(users.groupBy(orthant).agg(F.count("*"), *map(F.avg, axes)).collect()))
+    return group_points(summary[:, 2:].round(9), summary[:, 1], len(axes))
+
+
+def _rankings(posts: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Every post's ``rank`` for each group."""
+    place = [F.col("place")[axis] for axis in range(centres.shape[1])]
+    scores = F.array(*(_score(weighted_sum(place, centre)) for centre in centres))
+    band = F.floor(F.col("score") / _SCORE_BAND) * _BAND_LANES + F.pmod(F.hash("post_id"), _BAND_LANES)
+    banded = materialized(posts.select("*", F.posexplode(scores).alias("group", "score")).withColumn("band", band))
+    return running_totals(banded, ["group"], "band", ["post_id"], {"rank": running_sum(F.lit(1))}, descending=True)
 
 
-def _wanted_ranks(users: DataFrame, size: int) -> DataFrame:
-    """The ranks that certainly hold a user's suggestions. A very long list is dealt out in pieces."""
-    depth, first = F.col("liked") + size, F.col("first")
+def _wanted_ranks(users: DataFrame, candidates: int) -> DataFrame:
+    """The ranks that certainly hold that many posts new to a user. A very long list is dealt out in pieces."""
+    depth, first = F.col("likes") + candidates, F.col("first")
     return (
         users.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
         .repartition("user_id", "first")

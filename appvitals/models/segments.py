@@ -1,29 +1,22 @@
 """Groups of users who behave alike."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.functions.events import activity_counts
-from appvitals.functions.numbers import weighted_sum
+from appvitals.models.clustering import nearest_centre, settle_centres, starting_centres
 from appvitals.operators.activity import user_events
 from appvitals.workspace import materialized_with
 
 _COUNTS = ("views", "likes", "messages", "active_days")
-_FINE_CLUSTERS_PER_SEGMENT = 16
-_RESTARTS = 30
-_SEED = 7
 
 
 def user_segments(activity: DataFrame, segments: int = 4) -> DataFrame:
     """Each user's counts and their k-means ``segment``, numbered from the least to the most active.
 
     Users are placed by the standardised logarithms of their counts, so that no single measure and no
-    single busy account dominates. With few centres k-means easily ends in a poor optimum, and every
-    restart would reread the users. They are therefore clustered finely once, and only the fine centres
-    are grouped into segments from many starts.
+    single busy account dominates.
     """
     active_days = F.count_distinct("event_date").alias("active_days")
     counted = user_events(activity).groupBy("user_id").agg(*activity_counts(), active_days)
@@ -34,31 +27,5 @@ def user_segments(activity: DataFrame, segments: int = 4) -> DataFrame:
         return users.withColumn("segment", F.lit(0))
 
     position = [(value - mean) * (1 / spread if spread > 1e-12 else 0) for value, (mean, spread) in zip(logs, scales)]
-    # Unlike the default solver, this one copes with fewer distinct users than clusters.
-    learner = KMeans(k=segments * _FINE_CLUSTERS_PER_SEGMENT, maxIter=3, solver="row", seed=_SEED)
-    fine = learner.fit(users.select(array_to_vector(F.array(*position)).alias("features")))
-    centres = _group_centres(np.array(fine.clusterCenters()), np.array(fine.summary.clusterSizes), segments)
-
-    # The squared distance to each centre, less the part that is the same for all of them.
-    distances = F.array(*(weighted_sum(position, -2 * centre) + float(centre @ centre) for centre in centres))
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return users.withColumn("segment", nearest.cast("int"))
-
-
-def _group_centres(points: np.ndarray, sizes: np.ndarray, groups: int) -> list[np.ndarray]:
-    """The best k-means centres of a few weighted points, ordered by their coordinate sums."""
-    weights = np.maximum(sizes[: len(points)], 1)
-    chance = np.random.default_rng(_SEED)
-
-    def attempt() -> tuple[float, np.ndarray]:
-        centres, cost = chance.permutation(points)[:groups], np.inf
-        while True:
-            distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-            nearest, new_cost = distances.argmin(axis=1), weights @ distances.min(axis=1)
-            if new_cost >= cost:
-                return cost, centres
-            members = [weights * (nearest == group) for group in np.unique(nearest)]
-            centres, cost = np.array([np.average(points, axis=0, weights=share) for share in members]), new_cost
-
-    _, best = min((attempt() for _ in range(_RESTARTS)), key=lambda result: result[0])
-    return sorted(best, key=np.sum)
+    centres = settle_centres(users, position, starting_centres(users, position, segments), tolerance=1e-5)
+    return users.withColumn("segment", nearest_centre(position, sorted(centres, key=np.sum)))

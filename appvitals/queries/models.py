@@ -1,6 +1,6 @@
 """The learned models. Those with a ``cutoff`` train on what came before it and predict the week after."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +43,8 @@ def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.learned_anomaly_scores(Dataset(spark, data_dir).activity())
 
 
-def campaign_effect(spark: SparkSession, data_dir: str, start: date = CAMPAIGN_START) -> DataFrame:
-    """The active users and views that an ad campaign added on each day of its first two weeks."""
-    return campaign.campaign_effect(Dataset(spark, data_dir).activity(), start)
+def campaign_effect(
+    spark: SparkSession, data_dir: str, start: date = CAMPAIGN_START, as_of: datetime = RUN_TIME
+) -> DataFrame:
+    """The active users and views that an ad campaign added on each complete day since its start."""
+    return campaign.campaign_effect(Dataset(spark, data_dir).activity(), start, as_of)

@@ -14,13 +14,14 @@ from appvitals.models.campaign import campaign_effect
 from appvitals.models.churn import churn_prediction
 from appvitals.models.forecast import traffic_forecast
 from appvitals.models.likes import like_prediction
+from appvitals.models.logistic import fit_probability
 from appvitals.models.outliers import learned_anomaly_scores
 from appvitals.models.recommendations import post_recommendations
 from appvitals.models.segments import user_segments
 from appvitals.operators import skew
 from appvitals.operators.activity import union_activity, user_events
 from appvitals.queries import models
-from appvitals.queries.dataset import Dataset
+from appvitals.queries.dataset import RUN_TIME, Dataset
 from appvitals.queries.definitions import sql_part
 from appvitals.queries.models import CUTOFF
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -100,6 +101,8 @@ def test_segments_are_tight_and_ordered_by_activity(sample):
     positions = (logs - logs.mean()) / logs.std(ddof=0)
     within = ((positions - positions.groupby(users.segment).transform("mean")) ** 2).to_numpy().sum()
     assert within <= 0.35 * (positions**2).to_numpy().sum()
+    centres = positions.groupby(users.segment).mean().to_numpy()
+    assert (((positions.to_numpy()[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == users.segment).mean() > 0.995
     assert list(positions.sum(axis=1).groupby(users.segment).mean().sort_values().index) == [0, 1, 2, 3]
 
 
@@ -139,6 +142,7 @@ def test_recommendations_beat_the_most_liked_posts(sample):
         return sum((user, post) in later for user, posts in suggestions.items() for post in posts)
 
     assert hits(suggested) > hits(popular)
+    assert len(set(map(tuple, suggested.values()))) > 0.8 * len(suggested)
 
 
 @pytest.mark.parametrize("dataset", ["awkward_dir", "worked_dir", "empty_dir"])
@@ -148,10 +152,10 @@ def test_recommendations_on_odd_input(spark, request, dataset):
 
 def test_salting_hot_users_and_posts_keeps_the_models_right(spark, awkward_dir, monkeypatch):
     feed = Dataset(spark, awkward_dir).feed()
-    unsalted = like_prediction(feed, CUTOFF)
+    unsalted, suggested = like_prediction(feed, CUTOFF), post_recommendations(feed, CUTOFF)
     monkeypatch.setattr(skew, "HOT_ROWS", 10)
     assert_same_rows(like_prediction(feed, CUTOFF), unsalted)
-    check_suggestions(feed)
+    assert_same_rows(post_recommendations(feed, CUTOFF), suggested)
 
 
 def test_recommendations_rest_on_the_past_alone(sample):
@@ -173,7 +177,7 @@ def test_recommendations_follow_tastes(spark):
 def test_a_quarter_hour_without_its_usual_likes_scores_highest(spark):
     chance, broken = random.Random(2), at("2024-03-06 12:00")
     feed, messages = [], []
-    for step in range(4 * 96):
+    for step in range(4 * 96 + 1):
         time, audience = at("2024-03-04") + step * timedelta(minutes=15), chance.randint(15, 25)
         feed += [feed_row(time, chance.randrange(audience)) for _ in range(2 * audience)]
         if time != broken:
@@ -187,13 +191,20 @@ def test_a_quarter_hour_without_its_usual_likes_scores_highest(spark):
     assert len(others) == 4 * 96 - 1 and sum(row.is_unusual for row in others) <= 2
 
 
-def test_the_known_burst_is_unusual_and_most_quarter_hours_are_not(sample):
-    scores = learned_anomaly_scores(sample.activity()).toPandas().set_index("t_15m")
-    assert scores.is_unusual[at("2024-04-01 10:45")]
-    assert scores.is_unusual.mean() < 0.02
+def test_the_known_incidents_are_unusual_and_most_quarter_hours_are_not(sample):
+    unusual = learned_anomaly_scores(sample.activity()).toPandas().set_index("t_15m").is_unusual.sort_index()
+    assert unusual.index.equals(pd.date_range("2024-01-22", unusual.index[-1], freq="15min"))
+    assert unusual.index[-1] < at("2024-04-06") and unusual[at("2024-04-01 10:45")]
+    incidents = [unusual["2024-02-21"], unusual["2024-03-27"], unusual["2024-03-06 13:00":"2024-03-06 14:45"]]
+    assert all(incident.any() for incident in incidents)
 
+    others = unusual.drop(pd.concat(incidents).index)
+    assert others.mean() < 0.02
+    assert others[others.index.hour < 6].mean() <= others[others.index.hour >= 6].mean()
 
-def test_a_planted_campaign_is_recovered(spark):
+
+@pytest.mark.parametrize("metric", ["active_users", "views"])
+def test_a_planted_campaign_is_recovered(spark, metric):
     chance, start = random.Random(4), date(2024, 3, 4)
     feed = []
     for day in range(-28, 3):
@@ -201,9 +212,9 @@ def test_a_planted_campaign_is_recovered(spark):
         advertised = organic // 2 + chance.randint(-2, 2) + (40 if day == 0 else 0)
         feed += [feed_row(time, user, source=chance.choice(["organic", None])) for user in range(organic)]
         feed += [feed_row(time, -1 - user, source="ads") for user in range(advertised)]
-    effects = campaign_effect(union_activity(feed_frame(spark, feed), message_frame(spark, [])), start)
+    effects = campaign_effect(union_activity(feed_frame(spark, feed), message_frame(spark, [])), start, RUN_TIME)
 
-    launch, *after = effects.where("metric = 'active_users'").orderBy("event_date").collect()
+    launch, *after = effects.where(F.col("metric") == metric).orderBy("event_date").collect()
     assert 30 < launch.effect_low < 40 < launch.effect_high < 50
     assert all(day.effect_low < 0 < day.effect_high for day in after)
     assert after[-1].cumulative_effect == pytest.approx(launch.effect + sum(day.effect for day in after))
@@ -211,4 +222,37 @@ def test_a_planted_campaign_is_recovered(spark):
 
 def test_a_campaign_without_a_baseline_has_no_estimate(spark):
     activity = union_activity(feed_frame(spark, [feed_row("2024-03-04")]), message_frame(spark, []))
-    assert rows_of(campaign_effect(activity, date(2024, 3, 4)), "actual", "effect") == [(1, None), (1, None)]
+    assert rows_of(campaign_effect(activity, date(2024, 3, 4), RUN_TIME), "actual", "effect") == [(1, None), (1, None)]
+
+
+def test_a_campaign_is_learned_from_all_earlier_days_and_followed_to_the_last_complete_one(sample):
+    effects = campaign_effect(sample.activity(), models.CAMPAIGN_START, RUN_TIME)
+    for _, days in effects.toPandas().sort_values("event_date").groupby("metric"):
+        assert len(days) == 28 and days.effect_low.iloc[0] > 0 and days.cumulative_effect.iloc[-1] > 0
+    shorter = campaign_effect(sample.activity().where("event_date != '2024-01-23'"), models.CAMPAIGN_START, RUN_TIME)
+    assert shorter.agg(F.sum("expected")).first()[0] != pytest.approx(effects.agg(F.sum("expected")).first()[0])
+
+
+def test_a_forecast_uses_old_history_and_shrugs_off_outages_and_wrong_clocks(spark):
+    days = [midnight(CUTOFF) - timedelta(days=back) for back in range(100, 190)]
+    feed = [feed_row(day + timedelta(hours=9)) for day in days for _ in range(1 if day.day == 5 else 40)]
+    activity = union_activity(feed_frame(spark, [*feed, feed_row("1970-01-01")]), message_frame(spark, []))
+    forecast = traffic_forecast(activity, CUTOFF).where("metric = 'views' AND hour(hour_start) = 9")
+    assert rows_of(forecast, "forecast") == [(pytest.approx(40, rel=0.01),)] * 7
+
+
+def test_churn_knows_a_tenure_of_more_than_a_month(spark):
+    veterans, newcomers = range(30), range(30, 60)
+    visits = [(user, back) for user in veterans for back in (300, 10, 3)] + [(user, 10) for user in newcomers]
+    visits += [(100, 300), (100, 3), (101, 3)]
+    feed = feed_frame(spark, [feed_row(midnight(CUTOFF) - timedelta(days=back), user) for user, back in visits])
+    predicted = churn_prediction(union_activity(feed, message_frame(spark, [])), CUTOFF)
+    chances = dict(rows_of(predicted, "user_id", "churn_probability"))
+    assert chances[100] < 0.2 and chances[101] > 0.8
+
+
+def test_even_three_examples_are_learned_from_but_one_outcome_gives_the_base_rate(spark):
+    examples = spark.createDataFrame([(0.0, False), (1.0, False), (5.0, True)], "x double, outcome boolean")
+    learned = examples.select(fit_probability(examples, [F.col("x"), F.lit(1)], "outcome"))
+    assert [chance > 0.5 for (chance,) in learned.collect()] == [False, False, True]
+    assert examples.select(fit_probability(examples.where("x < 2"), [F.col("x")], "outcome")).first()[0] == 0.25
