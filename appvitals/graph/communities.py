@@ -1,92 +1,128 @@
-"""Closely knit circles in the contact graph, found by raising modularity with local moves.
+"""Closely knit circles in the contact graph, by the Louvain method (Blondel et al., 2008).
 
-Everyone starts in the circle of their best-connected contact and then repeatedly moves to the
-neighbouring circle that gains the most modularity. Unlike plain label propagation, that gain charges for
-a circle's size, so a hub cannot pull the whole graph into one circle. Labels only travel along links,
-so a circle never spans two components.
+Everyone starts in the circle of their best-connected contact and then repeatedly moves to the neighbouring circle
+that gains the most modularity. When moves no longer pay, each circle becomes one node of a smaller graph, in which
+whole circles move. Unlike plain label propagation, the gain charges for a circle's size, so a hub cannot pull the
+whole graph into one circle. Labels only travel along links, so a circle never spans two components.
+
+A graph here is its links in both directions and a loop for every node, each with a ``weight`` in link ends and the
+``degree`` of its node.
 """
 
 import math
+from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from appvitals.functions.aggregates import max_if
+from appvitals.functions.aggregates import max_if, sum_if
 from appvitals.graph.groups import name_groups
 from appvitals.graph.links import undirected_links
 from appvitals.operators.skew import hot_keys, spread_join
-from appvitals.workspace import materialized, materialized_with
+from appvitals.workspace import materialized, materialized_with, release
 
-# If everyone moved at once, neighbours would swap circles forever; one user in this many sits a pass out.
-_RESTING = 5
+# If everyone moved at once, neighbours would swap circles forever. This share moves, and half as many after a setback.
+_MOVING_SHARE = 0.8
 
 
-def contact_communities(messages: DataFrame, min_gain: float = 0.02, max_passes: int = 20) -> DataFrame:
+def contact_communities(messages: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     """Each linked user's circle and number of links.
 
-    Passes end when one has raised modularity by less than ``min_gain`` and the users who sat it out have
-    no more than that to gain either.
+    It ends when neither users nor whole circles can raise modularity by ``min_gain`` in one pass.
     """
-    links, (link_ends,) = materialized_with(undirected_links(messages), F.count("*"))
-    hubs = hot_keys(links, "node", link_ends)
-    contacts = materialized(_contacts(links, hubs))
-    members, (users,) = materialized_with(_follow_leaders(contacts, link_ends), F.count("*"))
-
-    best, best_modularity, forgone_before = members, -math.inf, 0.0
-    for seed in range(max_passes if link_ends else 0):
-        moves = _move(contacts, members, link_ends, hubs, hot_keys(members, "label", users), seed)
-        moved, (modularity, forgone) = materialized_with(moves, F.sum("fit") / link_ends, F.sum("forgone") / link_ends)
-        gain = modularity - best_modularity
-        if gain > 0:
-            best, best_modularity = members, modularity
-        if max(gain, forgone_before) < min_gain:
+    links, (link_ends,) = materialized_with(undirected_links(messages).withColumn("weight", F.lit(1)), F.count("*"))
+    graph = _Graph.of(links, link_ends, link_ends)
+    users = circles = graph.settle(_follow_leaders(graph), min_gain)[0]
+    while True:
+        graph = graph.contracted(circles)
+        circles, merged = graph.settle(graph.singletons(), min_gain)
+        if not merged:
             break
-        members, forgone_before = moved.drop("fit", "forgone"), forgone
-    return name_groups(best, "community", users)
-
-
-def _contacts(links: DataFrame, hubs: list) -> DataFrame:
-    """The links and a loop for each node, all with the node's ``degree``."""
-    degrees = links.groupBy("node").agg(F.count("*").alias("degree"))
-    loops = degrees.withColumn("neighbour", F.col("node"))
-    return spread_join(links, degrees, "node", hubs, spread_by="neighbour").unionByName(loops)
-
-
-def _follow_leaders(contacts: DataFrame, link_ends: int) -> DataFrame:
+        renamed = circles.select(F.col("node").alias("label"), F.col("label").alias("merged"))
+        joined = spread_join(users, renamed, "label", hot_keys(users, "label", link_ends), spread_by="node")
+        users = materialized(joined.select("node", F.col("merged").alias("label"), "degree"))
+    return name_groups(users.select("node", "label", "degree"), "community", link_ends)
+
+
+@dataclass(frozen=True)
+class _Graph:
+    contacts: DataFrame
+    size: int
+    link_ends: int
+    hubs: list
+
+    @classmethod
+    def of(cls, links: DataFrame, size: int, link_ends: int) -> "_Graph":
+        hubs, degrees = hot_keys(links, "node", size), links.groupBy("node").agg(F.sum("weight").alias("degree"))
+        loops = degrees.withColumns({"neighbour": F.col("node"), "weight": F.lit(0)})
+        contacts = materialized(spread_join(links, degrees, "node", hubs, spread_by="neighbour").unionByName(loops))
+        release(links)
+        return cls(contacts, size, link_ends, hubs)
+
+    def singletons(self) -> DataFrame:
+        return self.contacts.where(F.col("weight") == 0).select("node", "degree", F.col("node").alias("label"))
+
+    def contracted(self, members: DataFrame) -> "_Graph":
+        """The graph of the circles. Each pass replaces one end of the links and reverses them."""
+        links = self.contacts.where(F.col("weight") > 0)
+        for _ in range(2):
+            links = spread_join(links, members.select("node", "label"), "node", self.hubs, "neighbour").select(
+                F.col("neighbour").alias("node"), F.col("label").alias("neighbour"), "weight"
+            )
+        summed = links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        links, (size,) = materialized_with(summed, F.count("*"))
+        release(self.contacts)
+        return self.of(links, size, self.link_ends)
+
+    def settle(self, members: DataFrame, min_gain: float) -> tuple[DataFrame, bool]:
+        """Move nodes until the moves on offer are worth less than ``min_gain``; and whether any was made."""
+        best, (modularity, on_offer) = self._assess(members)
+        share, improved = _MOVING_SHARE, False
+        for seed in count():
+            if not on_offer or share * on_offer < min_gain:
+                return best, improved
+            moves = F.pmod(F.xxhash64(F.lit(seed), "node"), 2**20) < share * 2**20
+            label = F.when(moves, F.col("favourite")).otherwise(F.col("label"))
+            tried, (reached, still_on_offer) = self._assess(best.withColumn("label", label))
+            if reached - modularity < min_gain / 2:
+                share /= 2
+            if reached > modularity + 1e-12:
+                best, tried, modularity, on_offer, improved = tried, best, reached, still_on_offer, True
+            release(tried)
+
+    def _assess(self, members: DataFrame) -> tuple[DataFrame, tuple]:
+        """The members with their ``favourite`` circle; their modularity, and what each moving alone would add."""
+        volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
+        offers = spread_join(members, volumes, "label", hot_keys(members, "label", self.size), "node").select(
+            F.col("node").alias("neighbour"), "label", "volume"
+        )
+        is_loop = F.col("node") == F.col("neighbour")
+        options = (
+            spread_join(self.contacts, offers, "neighbour", self.hubs, spread_by="node")
+            .groupBy("node", "degree", "label", "volume")
+            .agg(
+                sum_if(~is_loop, "weight").alias("links"),
+                F.sum("weight").alias("inside"),
+                F.bool_or(is_loop).alias("is_own"),
+            )
+        )
+        own, degree, volume = F.col("is_own"), F.col("degree"), F.col("volume")
+        # A node's own degree does not count against staying.
+        appeal = F.col("links") - degree / self.link_ends * (volume - F.when(own, degree).otherwise(0))
+        assessed = options.groupBy("node", "degree").agg(
+            max_if(own, "label").alias("label"),
+            F.max(F.struct(appeal, own, "label"))["label"].alias("favourite"),
+            max_if(own, F.col("inside") - degree / self.link_ends * volume).alias("fit"),
+            (2 * (F.max(appeal) - max_if(own, appeal))).alias("gain"),
+        )
+        return materialized_with(assessed, F.sum("fit") / self.link_ends, F.sum("gain") / self.link_ends)
+
+
+def _follow_leaders(graph: _Graph) -> DataFrame:
     """The first labels. An account with more links than the root of all link ends leads no circle."""
-    standing = F.when(F.col("degree") <= math.sqrt(link_ends), F.col("degree")).otherwise(0)
-    return contacts.groupBy("neighbour").agg(
-        F.max(F.struct(standing, "node"))["node"].alias("label"), (F.count("*") - 1).alias("degree")
-    ).withColumnRenamed("neighbour", "node")
-
-
-def _move(
-    contacts: DataFrame, members: DataFrame, link_ends: int, hubs: list, large_circles: list, seed: int
-) -> DataFrame:
-    """The labels after one pass.
-
-    Counted in link ends, ``fit`` adds up to the modularity before the pass and ``forgone`` to what the
-    resting users could have added.
-    """
-    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-    offers = spread_join(members, volumes, "label", large_circles, spread_by="node").select(
-        F.col("node").alias("neighbour"), "label", "volume"
-    )
-    is_loop = F.col("node") == F.col("neighbour")
-    options = (
-        spread_join(contacts, offers, "neighbour", hubs, spread_by="node")
-        .groupBy("node", "degree", "label", "volume")
-        .agg(F.count_if(~is_loop).alias("links"), F.bool_or(is_loop).alias("is_own"))
-    )
-
-    own, degree = F.col("is_own"), F.col("degree")
-    fit = F.col("links") - degree / link_ends * F.col("volume")
-    # A user's own degree does not count against staying.
-    gain = fit + F.when(own, degree / link_ends * degree).otherwise(0)
-    favourite = F.max(F.struct(gain, "label"))["label"]
-    rests = F.pmod(F.xxhash64(F.lit(seed), "node"), _RESTING) == 0
-    return options.groupBy("node", "degree").agg(
-        F.when(rests, max_if(own, "label")).otherwise(favourite).alias("label"),
-        max_if(own, fit).alias("fit"),
-        F.when(rests, 2 * (F.max(gain) - max_if(own, gain))).otherwise(0).alias("forgone"),
+    standing = F.when(F.col("degree") <= math.sqrt(graph.link_ends), F.col("degree")).otherwise(0)
+    leaders = graph.contacts.groupBy("neighbour").agg(
+        F.max(F.struct(standing, "node"))["node"].alias("label"), F.sum("weight").alias("degree")
     )
+    return leaders.withColumnRenamed("neighbour", "node")
