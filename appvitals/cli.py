@@ -6,6 +6,7 @@ Options and help come from the functions' signatures and docstrings, so the two
 import argparse
 import inspect
 import json
+import pkgutil
 import types
 import typing
 from collections.abc import Callable, Iterable, Sequence
@@ -15,7 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from appvitals.clock import run_clock
-from appvitals.jobs import alerts, digests, ingest, logs, reports, sketches, users
+from appvitals.jobs import alerts, delivery, digests, ingest, logs, reports, sketches, users
 from appvitals.queries.catalog import all_queries
 from appvitals.session import build_session
 from appvitals.sources.database import Database
@@ -31,6 +32,8 @@ JOBS = (
     digests.catch_up_feed_digests,
     alerts.run_anomaly_check,
     alerts.backfill_alerts,
+    delivery.deliver_outbox,
+    delivery.mark_delivered,
     ingest.ingest_feed_export,
     ingest.ingest_message_export,
     logs.build_activity_log,
@@ -93,6 +96,7 @@ _OPTION_TYPES = {
     datetime: (_utc_time, "YYYY-MM-DDTHH:MM"),
     timedelta: (_seconds, "SECONDS"),
     Database: (_connection_file, "JSON_FILE"),
+    delivery.Sender: (pkgutil.resolve_name, "MODULE:FUNCTION"),
 }
 
 
