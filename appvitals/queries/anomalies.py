@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appvitals.jobs.alerts import backfill_alerts, run_anomaly_check
-from appvitals.plans import anomalies, intraday, schedule_replay
+from appvitals.plans import anomalies, drilldown, intraday, schedule_replay
 from appvitals.queries.dataset import RUN_TIME, Dataset
 from appvitals.schemas import OUTBOX
 from appvitals.sinks.outbox import NOTICE_KEY, copy_outbox
@@ -62,6 +62,11 @@ def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_incidents(anomalies.anomaly_backtest(_whole_series(spark, data_dir)))
 
 
+def alert_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every alert of the whole history, the segments, accounts and posts whose activity moved most."""
+    return drilldown.alert_drilldown(Dataset(spark, data_dir).activity())
+
+
 def anomaly_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts other band widths and baseline lengths would have raised."""
     return anomalies.anomaly_parameter_sweep(_whole_series(spark, data_dir))
