@@ -1,6 +1,6 @@
 """Packing documents into training sequences with little padding and without needless cuts.
 
-Only documents longer than a sequence are cut. The pieces that do not fill one are dealt at random into lots of a few
+Only documents longer than a sequence are cut. The pieces that do not fill one are dealt into lots of a few
 thousand, each with the corpus's mix of lengths. Several islands evolve packings of each lot, and between epochs a
 shuffle carries each island's best packing to its neighbour. Islands see lengths only, never tokens.
 """
@@ -20,6 +20,7 @@ from appvitals.llm.tasks import arrow_schema, map_groups, map_slices
 from appvitals.llm.tokens import share_encoder
 from appvitals.workspace import materialized, materialized_with
 
+_LOTS_PER_DECK = 16
 _INDIVIDUALS = "lot bigint, island int, lengths array<int>, packing array<int>, cost double"
 
 
@@ -47,7 +48,7 @@ def cut_pieces(
 
     Returns the id, ``piece`` (from 0), ``start`` in the document, ``length``, ``ids`` and ``ids_crc32``, a checksum
     of the ids as little-endian 32-bit numbers. A null or empty text is ``end_id`` alone. Repeated rows each give
-    their own pieces.
+    their own pieces, other columns are ignored, and an empty table gives no rows.
     """
     encoder = share_encoder(docs.sparkSession, vocabulary)
 
@@ -72,7 +73,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, evolution: Evolution =
     """All rows and columns of ``pieces``, plus each one's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Only ``length`` is read; a value that is null or outside 1 to ``capacity`` is refused. Equal and repeated rows are
-    placed separately. The same files read with the same settings give the same packing.
+    placed separately, an empty table gives no rows, and columns that have the two new names are replaced. The same
+    files read with the same settings give the same packing.
     """
     serial = unused_name(pieces, "serial")
     stored, (short_count, invalid) = materialized_with(
@@ -85,11 +87,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, evolution: Evolution =
 
     short = stored.where(F.col("length") < capacity).select(F.col(serial).alias("serial"), F.col("length").cast("int"))
     lot_count = max(1, -(-short_count // evolution.lot_pieces))
-    lots = materialized(
-        short.groupBy(F.pmod(F.xxhash64("serial"), F.lit(lot_count)).alias("lot")).agg(
-            F.sort_array(F.collect_list(F.struct("length", "serial")), asc=False).alias("pieces")
-        )
-    )
+    lots = materialized(_deal_lots(short, lot_count))
     binned = lots.join(_best_packings(lots, lot_count, capacity, evolution), "lot").select(
         "lot", F.inline(F.arrays_zip("pieces", "packing"))
     )
@@ -115,6 +113,17 @@ def packing_plan(docs: DataFrame, capacity: int = 2048, vocabulary: str | None =
     return pack_pieces(cut_pieces(docs, capacity, vocabulary).drop("ids"), capacity)
 
 
+def _deal_lots(short: DataFrame, lot_count: int) -> DataFrame:
+    """Deal the pieces out like cards sorted by length, from random decks that are small enough for one task."""
+    decks = -(-lot_count // _LOTS_PER_DECK)
+    hands = -(-lot_count // decks)
+    turn = F.row_number().over(Window.partitionBy("deck").orderBy("length", "serial"))
+    dealt = short.withColumn("deck", F.pmod(F.xxhash64("serial"), F.lit(decks))).withColumn("hand", turn % hands)
+    pieces = F.sort_array(F.collect_list(F.struct("length", "serial")), asc=False).alias("pieces")
+    lot = F.col("deck") * hands + F.col("hand")
+    return dealt.groupBy("deck", "hand").agg(pieces).select(lot.alias("lot"), "pieces")
+
+
 def _best_packings(lots: DataFrame, lot_count: int, capacity: int, evolution: Evolution) -> DataFrame:
     individuals = lots.select(
         "lot",

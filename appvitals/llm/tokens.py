@@ -11,13 +11,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from appvitals.llm.tasks import ship_package
+from appvitals.shipping import ship_package
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _IDS = pa.list_(pa.int32())
 _REMEMBERED_BYTES = 64 << 20
-_TEXTS_AT_ONCE = 512
+_WORDS_AT_ONCE = 512
+_SEPARATOR = "\x01"
 _PROBE = " It's  12 o'clock,\tnaïve\n\nCafé .\r\n(x)\x0by\x0cz "
 
 
@@ -35,7 +36,7 @@ class TextEncoder:
         """The ids of each text, without added special tokens. The texts must not be null."""
         texts = texts.cast(pa.string())
         if not self._ignores_spacing:
-            return self._encode_each(texts)
+            return self._encode_each(_decoded(texts))
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
         by_word = self._look_up(coded.dictionary).take(coded.indices)
@@ -52,16 +53,22 @@ class TextEncoder:
 
     @cached_property
     def _ignores_spacing(self) -> bool:
-        whole, by_word = (self._encode_each(pa.array(texts)).flatten() for texts in ([_PROBE], _PROBE.split()))
+        whole, by_word = (self._encode_each(texts).flatten() for texts in ([_PROBE], _PROBE.split()))
         return self._tokenizer.pre_tokenizer is not None and whole.equals(by_word)
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = [text.decode(errors="replace") for text in texts.slice(start, _TEXTS_AT_ONCE).cast("binary").tolist()]
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encoded], _IDS))
-        return pa.concat_arrays(parts)
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        return pa.array([np.array(encoding.ids, np.int32) for encoding in encoded], _IDS)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """One text with a separator after each word takes half the time, unless a word has the separator's id too."""
+        spelled = _decoded(words)
+        together = self._encode_each([_SEPARATOR, f" {_SEPARATOR} ".join([*spelled, ""])])
+        separator, ids = (own.values.to_numpy() for own in together)
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(ends) != len(spelled):
+            return self._encode_each(spelled)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Frequent words come early, so a full memory simply takes no more."""
@@ -69,7 +76,8 @@ class TextEncoder:
         known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
         is_new[known] = False
         new_words = words.filter(is_new)
-        new_ids = self._encode_each(new_words)
+        starts = range(0, len(new_words) + 1, _WORDS_AT_ONCE)
+        new_ids = pa.concat_arrays([self._encode_words(new_words.slice(start, _WORDS_AT_ONCE)) for start in starts])
         ids = pa.concat_arrays([*self._remembered["ids"].filter(places.is_valid()).chunks, new_ids])
         if self._remembered.nbytes < _REMEMBERED_BYTES and len(new_words):
             self._remembered = pa.concat_tables([self._remembered, pa.table({"word": new_words, "ids": new_ids})])
@@ -84,3 +92,7 @@ def share_encoder(spark: SparkSession, vocabulary: str | None = None) -> Broadca
     path = Path(vocabulary) if vocabulary else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     ship_package(spark)
     return spark.sparkContext.broadcast(TextEncoder(path.read_text(encoding="utf-8")))
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False)]
