@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from appvitals.llm import chat_template as template
 from appvitals.llm.columns import text_or_empty
-from appvitals.llm.tasks import arrow_schema, map_slices, ship_package
+from appvitals.llm.tasks import arrow_schema, map_slices
 from appvitals.llm.tokens import share_encoder
+from appvitals.shipping import ship_package
 
 _TURNS_PER_BAND = 4096
 _LAST = 2**63 - 1
@@ -65,6 +66,7 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget(), vocabulary
 
     Null texts and roles are empty. Turns with the same number are all kept, ordered by role and text; those without
     a number come last. Rows without a ``conv_id`` form one conversation. Only an opening system turn is retained.
+    An empty table gives no rows.
     """
     sections = _sections(_numbered(turns, vocabulary), budget)
 

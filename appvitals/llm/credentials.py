@@ -68,7 +68,8 @@ def find_credentials(docs: DataFrame, reach: int = 200, id_col: str = "doc_id",
     Positions count code points, with the end excluded. Strong findings are always reported. A weak one needs a
     complementary part in the same paragraph or section, not overlapping it and at most ``reach`` code points away.
     Kinds are searched independently, so their spans can overlap. Null and empty texts have no findings, and repeated
-    rows give theirs once.
+    rows give theirs once. A text of any length is read whole, other columns are ignored, and an empty table gives no
+    rows. Rows without an id are reported under null.
     """
     texts = docs.select(row_key(id_col, text_col).alias("key"), text_or_empty(text_col).alias("text"))
     parts = materialized(map_slices(texts, _find_parts, _PARTS).distinct())

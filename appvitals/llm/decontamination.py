@@ -41,7 +41,8 @@ def find_contamination(
     a shorter item. A word is hit if it lies in an occurrence of a window, and a document is contaminated if at least
     one in ``words_per_hit`` of its words is. Words are runs of ASCII letters, digits and non-ASCII characters, with
     A-Z lower-cased. Null texts have no words and so no hits. Repeated rows of either table count once, and a null
-    item id is the empty text. ``part_bytes`` bounds the item text indexed at once and never changes the result.
+    item id is the empty text. A text of any length is read whole and other columns are ignored. No documents give no
+    rows, and no items no hits. ``part_bytes`` bounds the item text indexed at once and never changes the result.
     """
     findings = _keyed_findings(docs, benchmark, window_words, words_per_hit, part_bytes, id_col, text_col)
     return findings.select(F.col("key.id").alias(id_col), "n_words", "hit_words", "item_ids", "contaminated")

@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.llm.components import MEMBERSHIPS, memberships_of, merge_links, name_components
@@ -40,7 +40,8 @@ def embedding_groups(
     sampled vectors to a centre, cells grow instead. All rows are indexed, and ``block_rows`` never changes the result.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and vectors of
-    different lengths never link. Repeated rows link with each other. The smallest id of a component is kept.
+    different lengths never link. Repeated rows link with each other. The smallest id of a component is kept, and a
+    null id only if there is no other. Other columns are ignored, and an empty table gives no rows.
     """
     vector = F.col(vector_col)
     usable = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(
@@ -129,12 +130,13 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     members = placed.select("*", F.size("vector").alias("dimensions"), F.posexplode("cells").alias("rank", "cell"))
     resident = F.col("rank") == 0
     sizes = members.groupBy("cell", "dimensions").agg(
-        F.ceil(F.count_if(resident) / block_rows).alias("homes"), F.ceil(F.count_if(~resident) / block_rows).alias("inns")
+        F.ceil(F.count_if(resident) / block_rows).alias("resident_blocks"),
+        F.ceil(F.count_if(~resident) / block_rows).alias("visitor_blocks"),
     )
-    lot = F.xxhash64("node")
-    block = F.when(resident, F.pmod(lot, "homes")).otherwise(F.col("homes") + F.pmod(lot, "inns"))
-    dealt = members.join(materialized(sizes.where("homes > 0")), ["cell", "dimensions"]).withColumn("block", block)
-    partners: Column = F.col("homes") + F.when(resident, F.col("inns")).otherwise(0)
+    lot, residents, visitors = F.xxhash64("node"), F.col("resident_blocks"), F.col("visitor_blocks")
+    block = F.when(resident, F.pmod(lot, residents)).otherwise(residents + F.pmod(lot, visitors))
+    dealt = members.join(materialized(sizes.where(residents > 0)), ["cell", "dimensions"]).withColumn("block", block)
+    partners = residents + F.when(resident, visitors).otherwise(0)
     return dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).select(
         *placed.columns,
         "cell",

@@ -39,6 +39,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Names like "has-sidebar" and "tag-social" say what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert the thousands of digits that a hostile character reference can have.
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
@@ -89,18 +91,20 @@ class _Page:
     """The open elements and finished blocks of a page being read.
 
     A form, or an element whose name sounds like furniture, is only a suspect: it is cleared if it turns out to hold
-    the headline or the main element, as wrappers like ``<div class="with-sidebar">`` do.
+    the headline or the main element, as wrappers like ``<div class="sidebar-layout">`` do.
     """
 
     def __init__(self):
         self.stack, self.open_tags, self.slots = [_Element()], Counter(), {}
         self.outer_suspects, self.cleared = [0], {0}
-        self.blocks, self.pieces, self.link_chars, self.shared_depth, self.articles = [], [], 0, 0, 0
+        self.blocks, self.shared_depth, self.articles = [], 0, 0
+        self.pieces, self.link_chars, self.after_break = [], 0, False
 
     def add_text(self, text: str) -> None:
         if not self.stack[-1].hidden:
             text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
             self.pieces.append(text)
+            self.after_break = self.after_break and text.isspace()
             self.link_chars += len(" ".join(text.split())) if self.open_tags["a"] else 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -110,8 +114,9 @@ class _Page:
             while (current := self.stack[-1].block[0]) == "p" or current in _ENDS.get(tag, ()):
                 self.close(current)
         if tag == "br":
-            self.add_text(" ")
-        if tag in _VOID or (not is_block and attributes.endswith(("/", '"/')) and tag != "a"):
+            self._break_line()
+        is_empty = "href" not in attributes.lower() if tag == "a" else not is_block and attributes.endswith("/")
+        if tag in _VOID or is_empty:
             return
 
         _, block, hidden, suspect, article, in_main = self.stack[-1]
@@ -151,6 +156,13 @@ class _Page:
                 shared_depth = block.depth
         return kept
 
+    def _break_line(self) -> None:
+        """One line break is white space; two in a row end a paragraph."""
+        if self.after_break:
+            self._end_block()
+        self.add_text(" ")
+        self.after_break = not self.stack[-1].hidden
+
     def _clear(self, suspect: int) -> None:
         while suspect not in self.cleared:
             self.cleared.add(suspect)
@@ -173,7 +185,8 @@ def _meaning(tag: str, attributes: str) -> tuple[str, str]:
     """Whether an element is ``hidden``, ``main``, a ``suspect``, an ``article`` or plain; and its class words."""
     values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
     role, classes = values.get("role", "").lower(), re.sub(r"\d+", "", values.get("class", ""))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", f"{values.get('class')} {values.get('id')}")}
+    names = _MODIFIER.sub("", f"{values.get('class', '')} {values.get('id', '')}")
+    words = {word.lower() for word in re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", names)}
     invisible = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     if invisible or tag in _NO_TEXT or role in _FURNITURE_ROLES or (tag in _FURNITURE and tag != "header"):
         return "hidden", classes

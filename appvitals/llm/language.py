@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.llm.columns import text_or_empty, unused_name
-from appvitals.llm.tasks import map_slices, ship_package
+from appvitals.llm.tasks import map_slices
+from appvitals.shipping import ship_package
 
 UNDETERMINED = "und"
 
@@ -86,6 +87,8 @@ def identify_language(
 
     A prediction is rejected if its calibrated probability is below ``min_score``, as happens to very short or evenly
     mixed texts and to scripts never seen. A null text or one without letters is ``und`` with score 0, and rejected.
+    Each row is judged on its own whole text, whatever its length; an empty table gives no rows, and a column that is
+    already called ``result_col`` is replaced.
     """
     ship_package(docs.sparkSession)
     # The model's size is fixed by the buckets and languages: one megabyte for each language.

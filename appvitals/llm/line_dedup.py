@@ -5,7 +5,7 @@ document which keeps a line comes first and every later occurrence is judged as
 to the documents as compressed bitmaps.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from appvitals.llm.columns import ascii_lower, row_key, text_or_empty, unused_name
@@ -72,7 +72,9 @@ def dedup_lines(
     Lines are compared without surrounding ASCII white space and with A-Z lower-cased. A line of at least
     ``min_chars`` code points that ``min_docs`` different ids hold stays only under the largest of them, as often as
     it occurs there. A null or empty text is one empty line and stays as it is. Rows that share an id count as one
-    holder, and null is the smallest id. ``lanes`` spreads frequent lines and never changes the result.
+    holder, and null is the smallest id. A text of any length is read whole, an empty table gives no rows, and a
+    column that is already called ``counts_col`` is replaced. ``lanes`` spreads frequent lines and never changes the
+    result.
     """
     key, verdict = unused_name(docs, "key"), unused_name(docs, "verdict")
     bitmaps = keep_bitmaps(docs, min_chars, min_docs, lanes, id_col, text_col).select(
@@ -98,7 +100,7 @@ def _lines(text_col: str) -> Column:
     return F.split(text_or_empty(text_col), "\n")
 
 
-def _occurrences():
+def _occurrences() -> WindowSpec:
     return Window.partitionBy("hash", "lane").orderBy(F.desc("holder"))
 
 

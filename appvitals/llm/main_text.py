@@ -43,7 +43,8 @@ def extract_main_text(
     What the markup declares to be navigation, adverts, comments and the like goes first, so a host's only page is
     cleaned too. Repeats then reveal the rest of the template, as ``rules`` say; copies of a page keep their article.
     Null HTML, or a page without an article, gives an empty text. Pages without a host are treated as one site.
-    Repeated rows count as pages and are repeated in the result. ``shard_bytes`` never changes the result.
+    Repeated rows count as pages and are repeated in the result. A page of any length is read whole, other columns
+    are ignored, and an empty table gives no rows. ``shard_bytes`` never changes the result.
     """
     shards = map_slices(_dealt(pages, shard_bytes, id_col, url_col, html_col), _parse, _PARSED)
     shards = shards.repartition("host", "shard").groupBy("host", "shard")

@@ -42,7 +42,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter is held out of training, to measure accuracy on."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = F.crc32(text_or_empty("doc_id")) % 4 == 2
     predicted = identify_language(docs, fit_language_model(docs.where(~held_out)))
     return predicted.select(
         "doc_id",

@@ -39,7 +39,8 @@ def simhash_groups(
     Fingerprints link if at most ``radius`` bits differ. Words are separated by ASCII white space and have A-Z
     lower-cased; a text shorter than a shingle is one shingle. Null and wordless texts have fingerprint zero and link
     like any other. A tied bit is 0. Repeated rows are repeated in the result, and a null id names a component only
-    if it has no other. ``bucket_rows`` bounds the fingerprints compared with each other and never changes the result.
+    if it has no other. A text of any length is read whole, other columns are ignored, and an empty table gives no
+    rows. ``bucket_rows`` bounds the fingerprints compared with each other and never changes the result.
     """
     groups = _keyed_groups(docs, shingle_words, radius, bucket_rows, id_col, text_col)
     return groups.select(F.col("key.id").alias(id_col), F.col("node").alias("fingerprint"), "component_id")
@@ -53,7 +54,10 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Exactly one whole row of each of :func:`simhash_groups`' components: the one with the smallest id."""
+    """Exactly one whole row of each of :func:`simhash_groups`' components: the one with the smallest id.
+
+    Of rows that agree in id and text, any one stays.
+    """
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     groups = _keyed_groups(docs, shingle_words, radius, bucket_rows, id_col, text_col)
     keepers = groups.where(F.col("key") == F.col("keeper")).select(F.col("key").alias(key))

@@ -5,7 +5,7 @@ under its rarest token, so that a URL is checked only against the few rules it h
 """
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.llm.columns import ascii_lower, row_key, text_or_empty
@@ -21,7 +21,7 @@ _MINED_RULES = "token string, pattern array<string>, confidence double, support
 def mine_block_rules(
     labelled: DataFrame,
     min_support: float = 0.005,
-    min_urls: int = 5,
+    min_urls: int = 10,
     min_confidence: float = 0.9,
     basket_tokens: int = 12,
     url_col: str = "url",
@@ -85,12 +85,13 @@ def judge_urls(
     ``listed`` has ``host``, ``path`` and ``verdict``. Such a rule fits its host and all subdomains if the URL's path
     starts with the rule's. The longest decides, and block wins a tie. Without one, a URL is blocked if it has all
     tokens of a rule in ``mined`` (from :func:`mine_block_rules`), and allowed otherwise. A null or malformed URL has
-    an empty host and path and is allowed. Repeated rows are repeated in the result.
+    an empty host and path and is allowed. Repeated rows are repeated in the result, other columns are ignored, and
+    an empty table gives no rows.
 
     Both rule tables are stored, so Spark broadcasts them if their real size allows and splits skewed keys if not.
     """
     urls = _parsed(pages, id_col, url_col)
-    strongest: Column = F.max(F.struct("confidence", "support", "pattern"))
+    strongest = F.max(F.struct("confidence", "support", "pattern"))
     matched = _matches(urls.select("key", url_tokens("url").alias("tokens")), mined)
     judged = urls.join(listed_verdicts(pages, listed, id_col, url_col).drop("url"), "key", "left").join(
         matched.groupBy("key").agg(strongest.alias("mined")), "key", "left"

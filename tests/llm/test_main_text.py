@@ -44,9 +44,10 @@ def test_the_suffix_array_sorts_and_groups_by_prefix(tokens, depth):
         ("<article><header><h1>T</h1><p>byline</header><p>a<ul><li>b<li>c</ul></article>", "T\n\na\n\nb\n\nc"),
         (f"<article><h1>T</h1><p>{ONE}<div class=ad-slot>buy</div><p>{TWO}</article>{NOISE}", f"T\n\n{ONE}\n\n{TWO}"),
         (f"<article><p>{ONE}</article><div id=comments><article><p>{NOISE}</article></div>", ONE),
-        (f"<form><div class=has-sidebar><h1>T</h1><p>{ONE}<div class=sidebar>{NOISE}", f"T\n\n{ONE}"),
+        (f"<form><div class=sidebar-layout><h1>T</h1><p>{ONE}<div class=sidebar>{NOISE}", f"T\n\n{ONE}"),
         (f"<div class=x><h1>T</h1><p>{ONE}</div><div class=y><p>{NOISE}</div>", f"T\n\n{ONE}"),
         (f"<div><a href=/>Home</a></div><div><section><p>{ONE}</section><section><p>{TWO}</div>", f"{ONE}\n\n{TWO}"),
+        (f"<h1>T</h1><div class='text no-ads'><a name=top>{ONE}<br>\n<br/>{TWO}</div>", f"T\n\n{ONE}\n\n{TWO}"),
         (f"<p>a&#{'9' * 5000};b", "a\ufffdb"),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep"),
     ],

@@ -50,7 +50,8 @@ def test_a_combination_is_learned_where_neither_token_alone_tells(spark):
 
 def test_urls_that_share_very_many_tokens_do_not_blow_up(spark):
     path = prose(1, 40).replace(" ", "/")
-    labels = spark.createDataFrame([(f"http://a.test/{path}/{n}", "block") for n in range(9)], "url string, verdict string")
+    urls = [(f"http://a.test/{path}/{n}", "block") for n in range(12)]
+    labels = spark.createDataFrame(urls, "url string, verdict string")
     assert mine_block_rules(labels, basket_tokens=6).count() == 42
 
 
