@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from appvitals.graph.groups import name_groups
 from appvitals.graph.links import both_ways, participants, undirected_links
 from appvitals.operators.skew import hot_keys, spread_join
-from appvitals.workspace import materialized, materialized_with
+from appvitals.workspace import materialized, materialized_with, release
 
 
 def contact_components(messages: DataFrame) -> DataFrame:
@@ -24,7 +24,9 @@ def contact_components(messages: DataFrame) -> DataFrame:
         hubs = hot_keys(links, "node", link_count)
         parents = materialized(_choose_parents(links, hubs, seed=len(steps)))
         hot_parents = hot_keys(parents, "parent", link_count)
-        links, (link_count,) = materialized_with(_contract(links, parents, hubs), F.count("*"))
+        contracted, (link_count,) = materialized_with(_contract(links, parents, hubs), F.count("*"))
+        release(links)
+        links = contracted
         steps.append((parents, hot_parents))
 
     # Going backwards, each step's nodes inherit the label of their parent, starting from the smallest table.

@@ -18,7 +18,7 @@ from appvitals.functions.aggregates import cross_products, max_if, symmetric_mat
 from appvitals.functions.numbers import weighted_sum
 from appvitals.graph.links import directed_links
 from appvitals.operators.skew import hot_keys, spread_join
-from appvitals.workspace import materialized, materialized_with
+from appvitals.workspace import materialized, materialized_with, release
 
 _STEPS_PER_RUN = 8
 # Blending is not certain to converge and plain iteration is, so only the first runs are blended.
@@ -65,8 +65,11 @@ def _tolerance(user_count: int, damping: float, accuracy: float) -> float:
 
 def _solve(flows: DataFrame, scores: DataFrame, hubs: list, damping: float, tolerance: float) -> DataFrame:
     changes = [(F.col(after) - F.col(before)) / F.col(_ITERATES[-1]) for before, after in zip(_ITERATES, _ITERATES[1:])]
+    stored = []
     for run in count():
         iterates, products = materialized_with(_iterate(flows, scores, hubs, damping), *cross_products(changes))
+        release(*stored)
+        stored = [iterates]
         weights = _blend(symmetric_matrix(products)) if run < _BLENDED_RUNS else np.eye(_STEPS_PER_RUN)[-1]
         before, after = weighted_sum(_ITERATES[:-1], weights), weighted_sum(_ITERATES[1:], weights)
         score = F.greatest(after, F.lit(1 - damping))

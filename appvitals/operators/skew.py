@@ -19,8 +19,13 @@ def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list:
     """The keys worth spreading. Give ``row_count`` where it is known, to skip the search in a small table."""
     if row_count is not None and row_count < HOT_ROWS:
         return []
-    counts = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") >= HOT_ROWS)
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+    return hot_among(rows.where(F.isnotnull(key)).groupBy(key).count(), key, "count")
+
+
+def hot_among(counts: DataFrame, key: str, count: str) -> list:
+    """:func:`hot_keys` from a table that already has each key's number of rows."""
+    hot = counts.select(key, count).where(F.col(count) >= HOT_ROWS)
+    return [row[key] for row in hot.orderBy(F.desc(count)).take(_MOST_HOT_KEYS)]
 
 
 def busy_dates(log: DataFrame, share: float = 0.1) -> list[date | None]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from appvitals.functions.aggregates import sum_if, sums
+from appvitals.functions.aggregates import sum_if
 from appvitals.functions.events import ADS, ANDROID, IOS, ORGANIC, has_user, is_like, is_view
 from appvitals.functions.times import interval_text
 from appvitals.operators.activity import user_events
@@ -27,7 +27,7 @@ _SOURCE_MEASURES = {ADS: "new_users_ads", ORGANIC: "new_users_org"}
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once. Copies are folded where they are read, so a storm of them is not shuffled."""
+    """Each distinct row of a stream, once. Copies are folded where they are read, before the shuffle."""
     return _without_local_copies(stream).dropDuplicates()
 
 

@@ -56,7 +56,10 @@ CASES = {
     "report_history_repair": Case(
         "dimension_value views likes copies versions",
         [("iOS", 5, 2, 4, 3), ("iOS ", 1, 0, 1, 1)],
-        report=[*(stored(0, "os", "iOS", *own) for own in [(5, 1), (5, 2), (4, 9), (4, 9)]), stored(0, "os", "iOS ", 1)],
+        report=[
+            *(stored(0, "os", "iOS", *own) for own in [(5, 1), (5, 2), (4, 9), (4, 9)]),
+            stored(0, "os", "iOS ", 1),
+        ],
     ),
     "late_event_restatement": Case(
         "views added_views added_messages_sent added_users_sent",
@@ -68,7 +71,12 @@ CASES = {
     "feed_user_daily": Case(
         "user_id os views likes",
         [(None, "iOS", 1, 0), (1, "iOS", 2, 0), (1, "ios", 0, 0)],
-        feed=[*[view(at("2024-04-01") - TICK)] * 2, view("2024-04-01"), view(NOON, None), view(NOON, 1, 1, "View", os="ios")],
+        feed=[
+            *[view(at("2024-04-01") - TICK)] * 2,
+            view("2024-04-01"),
+            view(NOON, None),
+            view(NOON, 1, 1, "View", os="ios"),
+        ],
     ),
     "user_daily_activity": Case(
         "user_id age views messages_received messages_sent users_received users_sent",
@@ -81,7 +89,8 @@ CASES = {
         [("00:00", 8, 1.12), ("10:45", 0, None)],
         messages=[
             *(message("2024-03-31", user) for user in [0, *range(8)]),
-            *(message(time, None) for time in (at("2024-03-31") - TICK, at("2024-04-01 11:00") - TICK, "2024-04-01 11:00")),
+            *(message(at(time) - TICK, None) for time in ("2024-03-31", "2024-04-01 11:00")),
+            message("2024-04-01 11:00"),
         ],
     ),
     "anomaly_incidents": Case(
@@ -159,7 +168,10 @@ CASES = {
     "first_seen_upsert": Case(
         "source first_date inserted_in updated_in",
         [(None, date(2024, 2, 1), 2, 2), ("ads", date(2024, 1, 1), 1, 3)],
-        feed=[view(at("2024-03-01") - TICK), *(view("2024-02-01", source=None, loaded_at=f"2024-03-{n}") for n in ("01", 31))],
+        feed=[
+            view(at("2024-03-01") - TICK),
+            *(view("2024-02-01", source=None, loaded_at=f"2024-03-{n}") for n in ("01", "31")),
+        ],
         messages=[message("2024-01-01", loaded_at="2024-03-31")],
     ),
     "user_profile_upsert": Case(
@@ -171,7 +183,11 @@ CASES = {
     "user_attribute_history": Case(
         "version age valid_from valid_to active_days",
         [(1, None, day(0), day(6), 2), (2, 25, day(6), day(7), 1), (3, None, day(7), None, 1)],
-        feed=[*series([1, 0, 0, 0, 0, 1, 1, 1], partial(view, age=None), step=DAY), view(NOON - TICK), view(NOON + 6 * DAY)],
+        feed=[
+            *series([1, 0, 0, 0, 0, 1, 1, 1], partial(view, age=None), step=DAY),
+            view(NOON - TICK),
+            view(NOON + 6 * DAY),
+        ],
     ),
     "segment_trend": Case(
         "dau to_dau_day_ago to_dau_week_ago to_dau_month_ago",
@@ -213,7 +229,7 @@ CASES = {
     "local_period_kpis": Case(
         "period_start views",
         [(date(2024, 3, 30), 1), (date(2024, 3, 31), 2), (date(2024, 4, 1), 1)],
-        feed=[view(at(time) - early) for time in ("2024-03-30 23:00", "2024-03-31 22:00") for early in (0 * TICK, TICK)],
+        feed=[view(at(time) - n * TICK) for time in ("2024-03-30 23:00", "2024-03-31 22:00") for n in (0, 1)],
         where="grain = 'day'",
     ),
     "intraday_pace": Case(
@@ -279,7 +295,12 @@ CASES = {
     ),
     "contact_edges": Case(
         "event_date sender_id receiver_id is_new is_mutual",
-        [(day(0), 1, 1, True, True), (day(0), 1, 2, True, False), (day(1), 1, 2, False, True), (day(1), 2, 1, True, True)],
+        [
+            (day(0), 1, 1, True, True),
+            (day(0), 1, 2, True, False),
+            (day(1), 1, 2, False, True),
+            (day(1), 2, 1, True, True),
+        ],
         messages=[message(NOON, 1, 1), *series([1, 1], message, step=DAY), message(NOON + 12 * HOUR, 2, 1)],
     ),
     "contact_degrees": Case(

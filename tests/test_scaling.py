@@ -109,7 +109,7 @@ def test_a_bloom_filter_passes_all_wanted_keys_and_few_others(spark):
 
 def test_post_reach_needs_no_sort_and_holds_for_a_post_that_everyone_reads(spark):
     post = F.when(F.col("id") < 1_000_000, 1).otherwise(2)
-    feed = spark.range(3_000_000).select(F.col("id").alias("user_id"), post.alias("post_id"), F.lit("view").alias("action"))
+    feed = spark.range(3_000_000).withColumns({"user_id": F.col("id"), "post_id": post, "action": F.lit("view")})
     reach = approx_post_reach(feed)
     assert not re.search("ObjectHashAggregate|SortAggregate", plan_of(reach))
     assert rows_of(reach, "viewers", "likers") == [(pytest.approx(n, rel=0.01), 0) for n in (1e6, 2e6)]
