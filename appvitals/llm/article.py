@@ -47,7 +47,10 @@ def article_text(blocks: list[Block], spreads: dict[int, np.ndarray], host_pages
         weights[place] *= 1.001 - spread.sum() / len(spread) / host_pages
 
     declared = _declared_article(blocks, weights)
-    region, body = (declared, _heaviest_slot(blocks, weights, declared)) if declared else _likely_region(blocks, weights)
+    if declared:
+        region, body = declared, _heaviest_slot(blocks, weights, declared)
+    else:
+        region, body = _likely_region(blocks, weights)
     copies = _copies([spreads.get(place, blocks[place].text) for place in region if blocks[place].slot == body])
 
     texts = []
@@ -87,8 +90,8 @@ def _likely_region(blocks: list[Block], weights: list[float]) -> tuple[list[int]
     """The slot with most unique text is the body, and the smallest element around all of it is the article."""
     pool = [place for place, block in enumerate(blocks) if block.in_main] or range(len(blocks))
     favoured = list(weights)
-    headline = max((place for place in pool if _is_headline(blocks, weights, place)), key=weights.__getitem__, default=-1)
-    if headline >= 0:
+    if headlines := [place for place in pool if _is_headline(blocks, weights, place)]:
+        headline = max(headlines, key=weights.__getitem__)
         for place in _widened(blocks, headline, headline):
             favoured[place] *= _HEADLINE_BONUS if place > headline else 1
     body = _heaviest_slot(blocks, favoured, pool)

@@ -75,7 +75,7 @@ class Island:
         return packing
 
     def _fill_exactly(self) -> np.ndarray:
-        """Open each bin with the longest piece left, and close it with one or two that leave no room if there are any."""
+        """Open each bin with the longest piece left, and if possible close it with one or two that leave no room."""
         left = np.bincount(self.lengths, minlength=self.capacity + 1)
         first_of_length = len(self.lengths) - np.cumsum(left)
         available, packing = left > 0, np.empty(len(self.lengths), np.int32)

@@ -105,7 +105,8 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     layout = arrow_schema(_DIGESTS)
 
     def digest_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist())
+        slices = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
+        rows = (row for some in slices for row in some.to_pylist())
         digests = (_digest(conv_id, own) for conv_id, own in groupby(rows, itemgetter("conv_id")))
         while some := list(islice(digests, 4096)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=layout)

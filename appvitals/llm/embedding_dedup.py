@@ -6,6 +6,7 @@ A tile returns link counts and merged groups, never pairs, so a large group of c
 """
 
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from appvitals.llm.components import MEMBERSHIPS, memberships_of, merge_links, name_components
 from appvitals.llm.tasks import map_groups, map_slices
-from appvitals.operators.skew import hot_keys, spread_join
+from appvitals.operators.skew import hot_among, spread_join
 from appvitals.workspace import materialized, materialized_with
 
 _SAMPLE_PER_CELL = 32
@@ -36,8 +37,8 @@ def embedding_groups(
 
     Two rows link if they are compared and their cosine, in double precision, is at least ``threshold``. They are
     compared if the nearest centre of one is among the ``probes`` nearest of the other. There is a centre for every
-    ``cell_rows`` distinct vectors, fitted on a sample of at most ``max_sample``; once that leaves fewer than four
-    sampled vectors to a centre, cells grow instead. All rows are indexed, and ``block_rows`` never changes the result.
+    ``cell_rows`` distinct vectors, fitted on a sample of at most ``max_sample``; in a very large table the
+    cells grow instead. All rows are indexed, and ``block_rows`` never changes the result.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and vectors of
     different lengths never link. Repeated rows link with each other. The smallest id of a component is kept, and a
@@ -59,7 +60,8 @@ def embedding_groups(
         F.count("*"),
     )
 
-    cells = max(1, min(count // cell_rows, max_sample // 4))
+    # Beyond the square root, finding a vector's cells would cost more than searching them.
+    cells = max(1, min(count // cell_rows, isqrt(probes * count), max_sample // 4))
     centres = embeddings.sparkSession.sparkContext.broadcast(_fit_centres(distinct, count, cells, max_sample))
     vectors = distinct.select("node", "copies", "vector")
     assign = partial(_assign_cells, centres, probes, threshold)
@@ -70,7 +72,7 @@ def embedding_groups(
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = name_components(distinct.drop("vector"), found.select("node", "label")).join(links, "node", "left")
     members = rows.where(F.isnotnull("digest")).select("id", "digest")
-    linked = spread_join(members, named, "digest", hot_keys(members, "digest"), spread_by="id").select(
+    linked = spread_join(members, named, "digest", hot_among(distinct, "digest", "copies"), spread_by="id").select(
         "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
     alone = rows.where(F.isnull("digest")).select("id", F.lit(0).alias("n_links"), F.col("id").alias("component_id"))

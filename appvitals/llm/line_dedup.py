@@ -14,13 +14,14 @@ from appvitals.workspace import materialized
 _BLANKS = " \t\n\x0b\x0c\r"
 _HASH_BYTES = 16
 _ALL_KEPT = -1
+_LANES_PER_TASK = 2
 
 
 def keep_bitmaps(
     docs: DataFrame,
     min_chars: int = 20,
     min_docs: int = 3,
-    lanes: int = 256,
+    lanes: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -39,6 +40,7 @@ def keep_bitmaps(
 
     # A frequent line is first ranked in separate lanes. Whatever follows a lane's first ``min_docs`` documents is
     # dropped in any case and stays in its lane; only those first few meet the other lanes'.
+    lanes = lanes or _LANES_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_lanes = _ranked(hashes.withColumn("lane", F.pmod(F.hash("key.id"), F.lit(lanes))))
     contested = F.col("lane") < 0
     merged = _ranked(in_lanes.withColumn("lane", F.when(F.col("rank") > min_docs, F.col("lane")).otherwise(-1)))
@@ -62,7 +64,7 @@ def dedup_lines(
     docs: DataFrame,
     min_chars: int = 20,
     min_docs: int = 3,
-    lanes: int = 256,
+    lanes: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     counts_col: str = "line_counts",
@@ -73,8 +75,8 @@ def dedup_lines(
     ``min_chars`` code points that ``min_docs`` different ids hold stays only under the largest of them, as often as
     it occurs there. A null or empty text is one empty line and stays as it is. Rows that share an id count as one
     holder, and null is the smallest id. A text of any length is read whole, an empty table gives no rows, and a
-    column that is already called ``counts_col`` is replaced. ``lanes`` spreads frequent lines and never changes the
-    result.
+    column that is already called ``counts_col`` is replaced. ``lanes`` spreads frequent lines, by default over all
+    shuffle partitions, and never changes the result.
     """
     key, verdict = unused_name(docs, "key"), unused_name(docs, "verdict")
     bitmaps = keep_bitmaps(docs, min_chars, min_docs, lanes, id_col, text_col).select(

@@ -22,6 +22,7 @@ from appvitals.llm.html_blocks import Block, text_blocks
 from appvitals.llm.suffix_array import TokenStream
 from appvitals.llm.tasks import map_groups, map_slices
 from appvitals.llm.urls import url_host
+from appvitals.operators.skew import hot_among, spread_join
 from appvitals.workspace import materialized
 
 # With fewer pages in a shard, nearly every phrase of it would have to be proposed.
@@ -70,8 +71,9 @@ def _dealt(pages: DataFrame, shard_bytes: int, id_col: str, url_col: str, html_c
     )
     shards = F.least(F.ceil(F.sum(F.length("html")) / shard_bytes), F.floor(F.count("*") / _LEAST_SHARD_PAGES))
     sizes = plain.groupBy("host").agg(shards.alias("shards"), F.count("*").alias("host_pages"))
-    # Stored so that Spark broadcasts it if its real size allows, and otherwise splits the join's skewed partitions.
-    sized = plain.join(materialized(sizes.where("shards > 1")), "host", "left").fillna({"shards": 1})
+    # Stored so that Spark broadcasts it if its real size allows. Otherwise the salt splits the largest hosts.
+    large = materialized(sizes.where("shards > 1"))
+    sized = spread_join(plain, large, "host", hot_among(large, "host", "host_pages"), "id", "left").fillna(1, "shards")
     shard = F.pmod(F.xxhash64("id", "url", "html"), "shards")
     return sized.select("id", "url", "host", shard.alias("shard"), "shards", "host_pages", "html")
 

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 from appvitals.llm.columns import ROW_KEY_TYPE, row_key, text_or_empty, unused_name
 from appvitals.llm.components import MEMBERSHIPS, memberships_of, merge_links, name_components
 from appvitals.llm.tasks import group_starts, map_slices, map_sorted_groups
-from appvitals.operators.skew import hot_keys, spread_join
+from appvitals.operators.skew import hot_among, spread_join
 from appvitals.workspace import materialized
 
 _HASH_SEED = 42
@@ -110,10 +110,11 @@ def _keyed_groups(
     texts = docs.select(row_key(id_col, text_col).alias("key"), text_or_empty(text_col).cast("binary").alias("text"))
     prints = materialized(map_slices(texts, fingerprint_all, f"key {ROW_KEY_TYPE}, node bigint"))
     precedence = F.struct(F.isnull("key.id").alias("no_id"), "key")
-    distinct = materialized(prints.groupBy("node").agg(F.min(precedence).alias("first_id")))
+    tallies = prints.groupBy("node").agg(F.min(precedence).alias("first_id"), F.count("*").alias("copies"))
+    distinct = materialized(tallies)
     named = name_components(distinct, link_fingerprints(distinct.select("node"), radius, bucket_rows))
     keepers = named.select("node", F.col("component_id.key").alias("keeper"))
-    groups = spread_join(prints, keepers, "node", hot_keys(prints, "node"), spread_by="key")
+    groups = spread_join(prints, keepers, "node", hot_among(distinct, "node", "copies"), spread_by="key")
     return groups.withColumn("component_id", F.col("keeper.id"))
 
 

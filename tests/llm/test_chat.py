@@ -59,7 +59,8 @@ def test_spans_cover_each_turn_once_and_use_the_budget(tokens, pinned):
 
 
 def test_control_strings_and_odd_rows_survive_the_round_trip(spark):
-    rng, pieces = random.Random(0), [*CONTROL_STRINGS, "\\", "[", "<", "INST]", "/s>", "[\\INST]", "\n", "é😀", "$0", " "]
+    rng = random.Random(0)
+    pieces = [*CONTROL_STRINGS, "\\", "[", "<", "INST]", "/s>", "[\\INST]", "\n", "é😀", "$0", " "]
     roles = ["system", "user", "assistant", "assistant", "tool", "[TEXT]\\", None]
     rows = [(n % 20, n, rng.choice(roles), "".join(rng.choices(pieces, k=rng.randrange(9)))) for n in range(400)]
     rows += [(30, 0, "system", None), (31, 1, "assistant", "b"), (31, 1, "assistant", "a"), (31, 1, "assistant", "a")]

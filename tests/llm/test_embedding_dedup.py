@@ -27,7 +27,8 @@ def test_the_sample_equals_brute_force(spark, sample_dir):
 def test_links_across_cells_and_tiles_count_exactly_once(spark, block_rows):
     rng = np.random.default_rng(0)
     scattered = rng.normal(size=(500, 8))
-    vectors = np.concatenate([scattered, scattered[0] + rng.normal(size=(250, 8)) / 9, scattered[[1] * 80], scattered[:40]])
+    near_copies = scattered[0] + rng.normal(size=(250, 8)) / 9
+    vectors = np.concatenate([scattered, near_copies, scattered[[1] * 80], scattered[:40]])
     found = embedding_groups(embeddings(spark, enumerate(vectors.tolist())), cell_rows=100, block_rows=block_rows)
     assert rows_of(found) == brute_force(vectors)
 

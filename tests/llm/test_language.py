@@ -33,7 +33,8 @@ def test_held_out_documents_are_identified_whatever_their_own_labels_say(spark,
 
 
 def test_scores_of_single_words_are_calibrated(model, unseen):
-    predictions = [(*model.predict(word), lang) for text, lang in unseen for word in text.split()[-3:] if word.isalpha()]
+    words = [(word, lang) for text, lang in unseen for word in text.split()[-3:] if word.isalpha()]
+    predictions = [(*model.predict(word), lang) for word, lang in words]
     scores, right = np.array([(score, found == lang) for found, score, lang in predictions]).T
     assert abs(scores.mean() - right.mean()) < 0.1
     assert right[scores >= 0.6].mean() > 0.93 > right[scores < 0.6].mean()
@@ -58,7 +59,7 @@ def test_odd_texts_and_unknown_scripts_are_rejected(spark, model, unseen):
 
 def test_neither_order_nor_copies_change_the_model(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
-    copied = docs.unionByName(docs.where("doc_id = 1").withColumn("doc_id", F.explode(F.sequence(F.lit(1), F.lit(500)))))
+    copied = docs.unionByName(docs.where("doc_id = 1").withColumn("doc_id", F.expr("explode(sequence(1, 500))")))
     first, second = (fit_language_model(rows, max_examples=200, steps=50) for rows in (docs, copied.repartition(5)))
     assert np.array_equal(first.votes, second.votes)
 

@@ -17,6 +17,7 @@ from tests.comparing import rows_of
 from tests.llm.corpus import final_plan, prose, table_rows, with_clashes
 
 ONE, TWO, NOISE = prose(1, 30), prose(2, 30), prose("noise", 90)
+FRAGMENTS = '< > </ <p> </p> <h1> <div> </div> <li> <a/href> <br> <article> <main> <td> =" <!-- x &'.split()
 
 
 def pages(spark, rows):
@@ -57,7 +58,7 @@ def test_a_page_on_its_own(html, expected):
     assert alone(html) == expected
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <h1> <div> </div> <li> <a> <article> <main> <td> =\" <!-- x &".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_breaks_the_parser(pieces):
     assert isinstance(alone("".join(pieces)), str)
 

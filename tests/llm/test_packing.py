@@ -91,7 +91,8 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark):
     for doc_id, text in rows:
         expected[doc_id] += [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
     assert restored == expected
-    assert rows_of(packed.where("doc_id IN (3, 4)"), "doc_id", "start", "length") == [(3, 0, 64), (4, 0, 64), (4, 64, 1)]
+    at_the_limit = rows_of(packed.where("doc_id IN (3, 4)"), "doc_id", "start", "length")
+    assert at_the_limit == [(3, 0, 64), (4, 0, 64), (4, 64, 1)]
 
 
 @pytest.mark.parametrize("length", [None, 0, 101])

@@ -20,7 +20,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 
 def plain_groups(prints: dict[int, int]) -> dict[int, int]:
-    return smallest_reachable(prints, (p for p in combinations(prints, 2) if (prints[p[0]] ^ prints[p[1]]).bit_count() <= 3))
+    links = [(one, other) for one, other in combinations(prints, 2) if (prints[one] ^ prints[other]).bit_count() <= 3]
+    return smallest_reachable(prints, links)
 
 
 @pytest.mark.parametrize(
