@@ -131,3 +131,23 @@ def test_settings_are_put_back(spark):
     with session_settings(spark, dict(zip(keys, ["3", "dynamic"]))):
         assert spark.conf.get(keys[0]) == "3"
     assert [spark.conf.get(key, None) for key in keys] == ["8", None]
+
+
+def test_threads_that_load_catalog_tables_replace_only_their_dates(spark, tmp_path):
+    def load(location: str) -> list[tuple]:
+        for day in (MONDAY, TUESDAY, TUESDAY):
+            write_report(report_rows(spark, (day, "iOS", 1)), location)
+        return stored(spark, location)
+
+    with ThreadPoolExecutor(4) as pool:
+        tables = list(pool.map(load, [f"table:{tmp_path.name}_{number}" for number in range(4)]))
+    assert tables == [[(MONDAY, "iOS", 1), (TUESDAY, "iOS", 1)]] * 4
+
+
+def test_a_run_removes_its_own_old_snapshots_and_no_others(spark, tmp_path):
+    rows = spark.range(1)
+    SnapshotTable(spark, str(tmp_path), rows.schema).write(0, rows)
+    table = SnapshotTable(spark, str(tmp_path), rows.schema)
+    for load in range(1, 5):
+        table.write(load, rows)
+    assert sorted(folder.name.split("-")[1] for folder in tmp_path.iterdir()) == ["0", "3", "4"]
