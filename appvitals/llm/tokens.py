@@ -1,8 +1,10 @@
 """Token ids from a ``tokenizers`` vocabulary file, for whole columns of text."""
 
 import os
+import re
 from functools import cached_property
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,9 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _IDS = pa.list_(pa.int32())
 _REMEMBERED_BYTES = 64 << 20
-_WORDS_AT_ONCE = 512
-_SEPARATOR = "\x01"
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 _PROBE = " It's  12 o'clock,\tnaïve\n\nCafé .\r\n(x)\x0by\x0cz "
 
 
@@ -56,19 +59,34 @@ class TextEncoder:
         whole, by_word = (self._encode_each(texts).flatten() for texts in ([_PROBE], _PROBE.split()))
         return self._tokenizer.pre_tokenizer is not None and whole.equals(by_word)
 
+    @cached_property
+    def _spelling(self) -> dict[int, str] | None:
+        """How the model spells each character of a plain word, if spelling is all that precedes it for such words."""
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spelling = {}
+        for character in _LETTERS + _MARKS:
+            pieces = pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(character) if normalizer else character)
+            spelling[ord(character)] = "".join(piece for piece, _ in pieces)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = [_LETTERS + _MARKS, "camelCase...", *added, *(f"Café{mark}" for mark in _MARKS)]
+        return spelling if self._encode_words(probes, spelling).equals(self._encode_each(probes)) else None
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        return pa.array([np.array(encoding.ids, np.int32) for encoding in encoded], _IDS)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """One text with a separator after each word takes half the time, unless a word has the separator's id too."""
-        spelled = _decoded(words)
-        together = self._encode_each([_SEPARATOR, f" {_SEPARATOR} ".join([*spelled, ""])])
-        separator, ids = (own.values.to_numpy() for own in together)
-        ends = np.flatnonzero(np.isin(ids, separator))
-        if len(ends) != len(spelled):
-            return self._encode_each(spelled)
-        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        return pa.array([np.array(self._ids(text), np.int32) for text in texts], _IDS)
+
+    def _encode_words(self, words: list[str], spelling: dict[int, str] | None) -> pa.ListArray:
+        """Latin letters followed by punctuation go straight to the model, which takes a third of the time."""
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in words:
+            if plain := spelling and _PLAIN_WORD.fullmatch(word):
+                ids += [token.id for part in plain.groups() if part for token in tokenize(part.translate(spelling))]
+            else:
+                ids += self._ids(word)
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Frequent words come early, so a full memory simply takes no more."""
@@ -76,8 +94,7 @@ class TextEncoder:
         known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
         is_new[known] = False
         new_words = words.filter(is_new)
-        starts = range(0, len(new_words) + 1, _WORDS_AT_ONCE)
-        new_ids = pa.concat_arrays([self._encode_words(new_words.slice(start, _WORDS_AT_ONCE)) for start in starts])
+        new_ids = self._encode_words(_decoded(new_words), self._spelling)
         ids = pa.concat_arrays([*self._remembered["ids"].filter(places.is_valid()).chunks, new_ids])
         if self._remembered.nbytes < _REMEMBERED_BYTES and len(new_words):
             self._remembered = pa.concat_tables([self._remembered, pa.table({"word": new_words, "ids": new_ids})])

@@ -18,7 +18,7 @@ from appvitals.llm.tokens import DEFAULT_VOCABULARY, TextEncoder
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, prose, table_rows, with_clashes
 
-AWKWARD_WORDS = ["It's", "'LL", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "<|endoftext|>", "12.5", "😀", "word", "Word.", "É!"]
+AWKWARD_WORDS = ["It's", "'LL", "ΟΔΟΣ", "İ", "e\u0301", "\u0301", "<|endoftext|>", "12.5", "😀", "word", "Word.", "Éßà!"]
 SPACING = [" ", "  ", "\n", "\x0b", "\u00a0", "\x1c", "\x00", ",", "'", "=\u0338"]
 
 
