@@ -68,7 +68,12 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget(), vocabulary
     a number come last. Rows without a ``conv_id`` form one conversation. Only an opening system turn is retained.
     An empty table gives no rows.
     """
-    sections = _sections(_numbered(turns, vocabulary), budget)
+    plain = _banded(turns)
+    counted, bands = _with_tokens(plain, vocabulary), _band_offsets(plain)
+    # Nearly all conversations are one band, and their sections can be gathered where their turns were ranked.
+    sections = _sections(counted, bands.where("is_whole"), budget, ["conversation", "band"]).union(
+        _sections(counted, bands.where(~F.col("is_whole")), budget, ["conversation"])
+    )
 
     @F.arrow_udf("array<struct<history: int, start: int, end: int>>")
     def choose_spans(tokens: pa.Array, pinned: pa.Array, start: pa.Array) -> pa.Array:
@@ -130,43 +135,44 @@ def _digest(conv_id: int | None, windows: Iterable[dict]) -> tuple:
     return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
 
 
-def _numbered(turns: DataFrame, vocabulary: str | None) -> DataFrame:
-    """Each turn with its ``tokens``, its ``place`` and its conversation's ``last_place``, ranked band by band."""
+def _banded(turns: DataFrame) -> DataFrame:
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST))
-    plain = turns.select(
+    return turns.select(
         F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation"),
         F.floor(number / _TURNS_PER_BAND).alias("band"),
         number.alias("number"),
         F.make_valid_utf8(text_or_empty("role")).alias("role"),
         F.make_valid_utf8(text_or_empty("text")).alias("text"),
     )
-    encoder, standard = share_encoder(turns.sparkSession, vocabulary), template.is_standard(F.col("role"))
+
+
+def _with_tokens(plain: DataFrame, vocabulary: str | None) -> DataFrame:
+    encoder, standard = share_encoder(plain.sparkSession, vocabulary), template.is_standard(F.col("role"))
 
     def count_tokens(batch: pa.RecordBatch) -> tuple:
         return *batch.columns[:-1], encoder.value.encode(batch["words"]).value_lengths()
 
     words = template.escape(F.concat_ws(" ", F.when(~standard, F.col("role")), "text"))
     counted = map_slices(plain.withColumn("words", words), count_tokens, f"{plain.schema.toDDL()}, tokens int")
+    return counted.withColumn("tokens", F.col("tokens") + F.when(standard, 2).otherwise(3))
 
-    conversation = Window.partitionBy("conversation")
-    bands = plain.groupBy("conversation", "band").count()
-    offsets = bands.select(
+
+def _band_offsets(plain: DataFrame) -> DataFrame:
+    """For each band of turn numbers, the turns of its conversation in ``earlier`` bands, and the ``last_place``."""
+    conversation, count = Window.partitionBy("conversation"), F.col("count")
+    return plain.groupBy("conversation", "band").count().select(
         "conversation",
         "band",
-        (F.sum("count").over(conversation.orderBy("band")) - F.col("count")).alias("earlier"),
-        (F.sum("count").over(conversation) - 1).alias("last_place"),
-    )
-    in_band = Window.partitionBy("conversation", "band").orderBy("number", "role", "text")
-    return counted.join(offsets, ["conversation", "band"]).withColumns(
-        {
-            "place": F.col("earlier") + F.row_number().over(in_band) - 1,
-            "tokens": F.col("tokens") + F.when(standard, 2).otherwise(3),
-        }
+        (F.sum(count).over(conversation.orderBy("band")) - count).alias("earlier"),
+        (F.sum(count).over(conversation) - 1).alias("last_place"),
+        (F.sum(count).over(conversation) == count).alias("is_whole"),
     )
 
 
-def _sections(numbered: DataFrame, budget: Budget) -> DataFrame:
+def _sections(counted: DataFrame, bands: DataFrame, budget: Budget, together: list[str]) -> DataFrame:
     """A row per section with its ``turns`` in order, after the system turn and the history that it may repeat."""
+    rank = F.row_number().over(Window.partitionBy("conversation", "band").orderBy("number", "role", "text"))
+    numbered = counted.join(bands, ["conversation", "band"]).withColumn("place", F.col("earlier") + rank - 1)
     role, place = F.col("role"), F.col("place")
     pinned = (place == 0) & (role == template.SYSTEM)
     needed_until = F.least(F.when(~pinned, place + budget.history_turns), "last_place")
@@ -180,14 +186,12 @@ def _sections(numbered: DataFrame, budget: Budget) -> DataFrame:
         (role == template.ASSISTANT).alias("is_target"),
     )
     copies = numbered.withColumn("text", template.escape(F.col("text"))).select(
-        F.col("conversation.id").alias("conv_id"),
-        F.explode(sections).alias("section"),
-        pinned.cast("int").alias("pinned"),
-        turn.alias("turn"),
+        *together, F.explode(sections).alias("section"), pinned.cast("int").alias("pinned"), turn.alias("turn")
     )
-    return copies.groupBy("conv_id", "section").agg(
+    gathered = copies.groupBy(*together, "section").agg(
         F.max("pinned").alias("pinned"), F.sort_array(F.collect_list("turn")).alias("turns")
     )
+    return gathered.select(F.col("conversation.id").alias("conv_id"), "section", "pinned", "turns")
 
 
 def _loss_spans() -> Column:
