@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.llm.columns import text_or_empty, unused_name
-from appvitals.llm.tasks import map_slices
-from appvitals.shipping import ship_package
+from appvitals.llm.tasks import map_slices, prepare_tasks
 
 UNDETERMINED = "und"
 
@@ -90,7 +89,7 @@ def identify_language(
     Each row is judged on its own whole text, whatever its length; an empty table gives no rows, and a column that is
     already called ``result_col`` is replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     # The model's size is fixed by the buckets and languages: one megabyte for each language.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -4,18 +4,29 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from appvitals.shipping import ship_package
 
 _SLICE_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the code and, unless the session has chosen a size, have Spark send batches of about one slice.
+
+    A batch is held several times over outside the executor's heap, and by default one of texts has up to 64 MB.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _SLICE_BYTES * 7 // 8)
 
 
 def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
     """Apply ``work``, which returns the columns of ``schema``, to slices of a few megabytes or of one large row."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,7 +39,7 @@ def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], sche
 
 def map_groups(groups: GroupedData, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``work`` to each group as a whole, so the caller must have bounded the groups' sizes."""
-    ship_package(groups.session)
+    prepare_tasks(groups.session)
 
     def run(group: pa.Table) -> pa.Table:
         return work(group)
@@ -43,7 +54,7 @@ def map_sorted_groups(
 
     All columns must be numbers without nulls. They are passed as numpy arrays, in the order of ``rows``.
     """
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     layout, key_places = arrow_schema(schema), [rows.columns.index(key) for key in keys]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
