@@ -1,9 +1,12 @@
 """Choosing one page's article from its blocks, knowing on how many of the host's pages each word is repeated."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import groupby
 from math import ceil
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,7 +16,7 @@ from appvitals.llm.html_blocks import HEADINGS, PROSE, Block
 _OWN_SHARE = 0.1
 # On such a page, only text that is this much more widespread than the body is boilerplate.
 _BEYOND_COPIES = 1.25
-# Text that shares a parent with the headline counts this many times as much when the body is chosen.
+# When the body is chosen, text counts this many times as much under the headline's parent, and again right after it.
 _HEADLINE_BONUS = 4
 
 
@@ -38,6 +41,13 @@ class Boilerplate:
         return max(self.min_pages, ceil(share * host_pages))
 
 
+class _Family(NamedTuple):
+    """Sibling blocks of one slot, and their unique words outside headings."""
+
+    places: list[int]
+    weight: float
+
+
 def article_text(blocks: list[Block], spreads: dict[int, np.ndarray], host_pages: int, rules: Boilerplate) -> str:
     """The article's blocks joined by blank lines. ``spreads`` has, for blocks with repeats, the pages per word."""
     if not blocks:
@@ -47,10 +57,7 @@ def article_text(blocks: list[Block], spreads: dict[int, np.ndarray], host_pages
         weights[place] *= 1.001 - spread.sum() / len(spread) / host_pages
 
     declared = _declared_article(blocks, weights)
-    if declared:
-        region, body = declared, _heaviest_slot(blocks, weights, declared)
-    else:
-        region, body = _likely_region(blocks, weights)
+    region, body = _declared_region(blocks, weights, declared) if declared else _likely_region(blocks, weights)
     copies = _copies([spreads.get(place, blocks[place].text) for place in region if blocks[place].slot == body])
 
     texts = []
@@ -86,26 +93,50 @@ def _declared_article(blocks: list[Block], weights: list[float]) -> list[int]:
     return places if best in headed else _with_headline(blocks, weights, places)
 
 
+def _declared_region(blocks: list[Block], weights: list[float], article: list[int]) -> tuple[list[int], int]:
+    """A declared article and the slot of its body, without the boxes of boxes, such as comments, that trail it."""
+    body = blocks[max(_families(blocks, weights, article), key=attrgetter("weight")).places[0]]
+    end = max(place for place in article if blocks[place].divs <= body.divs + 1)
+    return [place for place in article if place <= end], body.slot
+
+
 def _likely_region(blocks: list[Block], weights: list[float]) -> tuple[list[int], int]:
-    """The slot with most unique text is the body, and the smallest element around all of it is the article."""
+    """The article's blocks and the slot of its body, found from the siblings with most unique text.
+
+    Comments and teasers each have an element of their own, so they lose against paragraphs however many they are.
+    """
     pool = [place for place, block in enumerate(blocks) if block.in_main] or range(len(blocks))
-    favoured = list(weights)
+    headed, families = range(0), _families(blocks, weights, pool)
     if headlines := [place for place in pool if _is_headline(blocks, weights, place)]:
         headline = max(headlines, key=weights.__getitem__)
-        for place in _widened(blocks, headline, headline):
-            favoured[place] *= _HEADLINE_BONUS if place > headline else 1
-    body = _heaviest_slot(blocks, favoured, pool)
-    own = [place for place in pool if blocks[place].slot == body]
-    in_main = blocks[own[0]].in_main
-    region = [place for place in _widened(blocks, own[0], own[-1]) if blocks[place].in_main == in_main]
-    return _with_headline(blocks, weights, region), body
+        headed = range(headline, _widened(blocks, headline, min(headline + 1, len(blocks) - 1)).stop)
 
+    def claim(family: _Family) -> float:
+        return family.weight * _HEADLINE_BONUS ** ((family.places[0] in headed) + (family.places[0] in headed[:2]))
 
-def _heaviest_slot(blocks: list[Block], weights: list[float], places: list[int] | range) -> int:
-    totals = Counter()
+    best = max(families, key=claim)
+    body, region = blocks[best.places[0]], _widened(blocks, best.places[0], best.places[-1])
+    if not headed or headed.start not in region:
+        # Siblings without the headline may be one section of several.
+        scope = headed if best.places[0] in headed else pool
+        sections = [place for place in scope if blocks[place].slot == body.slot]
+        region = _widened(blocks, sections[0], sections[-1])
+
+    # Boxes after the running text are comments, teasers and the like, unless that text was only a lead.
+    heavier = {place for family in families if family.weight > best.weight for place in family.places}
+    end = max(place for place in region if blocks[place].divs <= body.divs + (place in heavier))
+    kept = [place for place in region if place <= end and blocks[place].in_main == body.in_main]
+    return _with_headline(blocks, weights, kept), body.slot
+
+
+def _families(blocks: list[Block], weights: list[float], places: Iterable[int]) -> list[_Family]:
+    siblings = defaultdict(list)
     for place in places:
-        totals[blocks[place].slot] += 0 if blocks[place].tag in HEADINGS else weights[place]
-    return max(totals, key=totals.get)
+        siblings[blocks[place].parent, blocks[place].slot].append(place)
+    return [
+        _Family(own, sum(weights[place] for place in own if blocks[place].tag not in HEADINGS))
+        for own in siblings.values()
+    ]
 
 
 def _widened(blocks: list[Block], first: int, last: int) -> range:

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from functools import lru_cache
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 
@@ -49,23 +50,35 @@ _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 class Block(NamedTuple):
     """A block of text and where it stands in its page.
 
-    Blocks with the same chain of tags and classes above them share a ``slot``. ``depth`` counts the open elements,
-    and ``shared_depth`` those in common with the block before. ``article`` numbers the enclosing article, or is 0.
+    Blocks with the same chain of tags and classes above them share a ``slot``, and siblings a ``parent``. ``depth``
+    counts the open elements, ``divs`` the ``<div>`` among them, and ``shared_depth`` those in common with the block
+    before. ``article`` numbers the enclosing article, or is 0.
     """
 
     text: str
     tag: str
     slot: int
+    parent: int
     depth: int
+    divs: int
     shared_depth: int
     article: int
     in_main: bool
     is_link: bool
 
 
+class _BlockElement(NamedTuple):
+    number: int = 0
+    tag: str = ""
+    slot: int = 0
+    parent: int = 0
+    depth: int = 0
+    divs: int = 0
+
+
 class _Element(NamedTuple):
     tag: str = ""
-    block: tuple[str, int, int] = ("", 0, 0)
+    block: _BlockElement = _BlockElement()
     hidden: bool = False
     suspect: int = 0
     article: int = 0
@@ -96,8 +109,8 @@ class _Page:
 
     def __init__(self):
         self.stack, self.open_tags, self.slots = [_Element()], Counter(), {}
-        self.outer_suspects, self.cleared = [0], {0}
-        self.blocks, self.shared_depth, self.articles = [], 0, 0
+        self.outer_suspects, self.cleared, self.containers = [0], {0}, set()
+        self.blocks, self.shared_depth, self.numbers = [], 0, count(1)
         self.pieces, self.link_chars, self.after_break = [], 0, False
 
     def add_text(self, text: str) -> None:
@@ -110,8 +123,8 @@ class _Page:
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCKS
         if is_block:
-            self._end_block()
-            while (current := self.stack[-1].block[0]) == "p" or current in _ENDS.get(tag, ()):
+            self._end_block(interrupted=True)
+            while (current := self.stack[-1].block.tag) == "p" or current in _ENDS.get(tag, ()):
                 self.close(current)
         if tag == "br":
             self._break_line()
@@ -122,17 +135,19 @@ class _Page:
         _, block, hidden, suspect, article, in_main = self.stack[-1]
         meaning, classes = _meaning(tag, attributes) if not hidden else ("hidden", "")
         if meaning == "article" and not article:
-            article = self.articles = self.articles + 1
+            article = next(self.numbers)
         elif meaning == "suspect" and is_block:
             self.outer_suspects.append(suspect)
             suspect = len(self.outer_suspects) - 1
         elif meaning == "suspect":
-            hidden = not (self.open_tags["pre"] or self.open_tags["code"] or block[0] in HEADINGS)
+            hidden = not (self.open_tags["pre"] or self.open_tags["code"] or block.tag in HEADINGS)
         hidden = hidden or meaning == "hidden" or (tag == "header" and not (article or in_main))
         if (tag == "h1" or meaning == "main") and not hidden:
             self._clear(suspect)
         if is_block:
-            block = (tag, self.slots.setdefault((block[1], tag, classes), len(self.slots) + 1), len(self.stack))
+            slot = self.slots.setdefault((block.slot, tag, classes), len(self.slots) + 1)
+            divs = block.divs + (tag == "div")
+            block = _BlockElement(next(self.numbers), tag, slot, block.number, len(self.stack), divs)
         self.stack.append(_Element(tag, block, hidden, suspect, article, in_main or meaning == "main"))
         self.open_tags[tag] += 1
 
@@ -159,7 +174,7 @@ class _Page:
     def _break_line(self) -> None:
         """One line break is white space; two in a row end a paragraph."""
         if self.after_break:
-            self._end_block()
+            self._end_block(interrupted=True)
         self.add_text(" ")
         self.after_break = not self.stack[-1].hidden
 
@@ -168,23 +183,29 @@ class _Page:
             self.cleared.add(suspect)
             suspect = self.outer_suspects[suspect]
 
-    def _end_block(self) -> None:
+    def _end_block(self, interrupted: bool = False) -> None:
+        element = self.stack[-1]
+        if interrupted:
+            self.containers.add(element.block.number)
         if not self.pieces:
             return
-        text, element = " ".join("".join(self.pieces).split()), self.stack[-1]
+        text, block = " ".join("".join(self.pieces).split()), element.block
+        if block.number in self.containers and block.tag not in PROSE:
+            # Loose text beside other blocks is a paragraph of its element, and not that element itself.
+            block = block._replace(parent=block.number, depth=block.depth + 1)
         # Of an article's own header only the headline is content.
-        if text and (element.block[0] in HEADINGS or not self.open_tags["header"]):
-            place = (*element.block, self.shared_depth, element.article, element.in_main)
+        if text and (block.tag in HEADINGS or not self.open_tags["header"]):
+            place = (*block[1:], self.shared_depth, element.article, element.in_main)
             self.blocks.append((element.suspect, Block(text, *place, self.link_chars >= 0.7 * len(text))))
-            self.shared_depth = element.block[2]
+            self.shared_depth = element.block.depth
         self.pieces, self.link_chars = [], 0
 
 
 @lru_cache(maxsize=1024)
 def _meaning(tag: str, attributes: str) -> tuple[str, str]:
-    """Whether an element is ``hidden``, ``main``, a ``suspect``, an ``article`` or plain; and its class words."""
+    """Whether an element is ``hidden``, ``main``, a ``suspect``, an ``article`` or plain; and its classes."""
     values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
-    role, classes = values.get("role", "").lower(), re.sub(r"\d+", "", values.get("class", ""))
+    role, classes = values.get("role", "").lower(), values.get("class", values.get("id", "") if tag == "div" else "")
     names = _MODIFIER.sub("", f"{values.get('class', '')} {values.get('id', '')}")
     words = {word.lower() for word in re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", names)}
     invisible = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))

@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from appvitals.llm.queries import page_texts
 from appvitals.llm.suffix_array import suffix_array
 from tests.comparing import rows_of
 from tests.llm.corpus import final_plan, prose, table_rows, with_clashes
+from tests.llm.sites import STYLES, site_page
 
 ONE, TWO, NOISE = prose(1, 30), prose(2, 30), prose("noise", 90)
 FRAGMENTS = '< > </ <p> </p> <h1> <div> </div> <li> <a/href> <br> <article> <main> <td> =" <!-- x &'.split()
@@ -49,6 +51,9 @@ def test_the_suffix_array_sorts_and_groups_by_prefix(tokens, depth):
         (f"<div class=x><h1>T</h1><p>{ONE}</div><div class=y><p>{NOISE}</div>", f"T\n\n{ONE}"),
         (f"<div><a href=/>Home</a></div><div><section><p>{ONE}</section><section><p>{TWO}</div>", f"{ONE}\n\n{TWO}"),
         (f"<h1>T</h1><div class='text no-ads'><a name=top>{ONE}<br>\n<br/>{TWO}</div>", f"T\n\n{ONE}\n\n{TWO}"),
+        (f"<div><h1>T</h1><p>{ONE}<div><p>{NOISE}</div></div>", f"T\n\n{ONE}\n\n{NOISE}"),
+        (f"<div><div><h1>T</h1></div><div><p>{ONE}</div></div><div class=y><p>{NOISE}", f"T\n\n{ONE}"),
+        (f"<article><p>{NOISE}<div><p>{ONE}</div><div><div><p>{TWO}</div></div>", f"{NOISE}\n\n{ONE}"),
         (f"<p>a&#{'9' * 5000};b", "a\ufffdb"),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, "deep"),
     ],
@@ -99,6 +104,15 @@ def test_repeats_reveal_a_template_that_the_markup_hides(spark, shard_bytes):
     assert found == [*((n, expected(n)) for n in range(200)), (200, prose("legal", 12))]
 
 
+def test_articles_are_told_from_comments_teasers_and_adverts_in_any_style_of_markup(spark):
+    made = {
+        f"http://{style}{site}.test/{number}": site_page(style, site, number)
+        for style, site, number in product(STYLES, range(4), range(20))
+    }
+    found = extract_main_text(pages(spark, [(0, url, html) for url, (html, _) in made.items()]))
+    assert dict(rows_of(found, "url", "text")) == {url: text for url, (_, text) in made.items()}
+
+
 def test_a_notice_in_every_declared_article_goes(spark):
     rows = [(n, "http://a.test/", f"<article><p>{prose(n, 40)}<p>{ONE}<p>{TWO * (n < 4)}</article>") for n in range(6)]
     expected = [(n, f"{prose(n, 40)}\n\n{TWO * (n < 4)}".strip()) for n in range(6)]
