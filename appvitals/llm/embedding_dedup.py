@@ -161,16 +161,24 @@ def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
     links, roots, others = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), vectors[right].T
     for strip in _strips(len(left), len(right)):
         some = left[strip]
-        rows, columns = np.nonzero(vectors[some] @ others / np.outer(norms[some], norms[right]) >= threshold)
-        ours, theirs = some[rows], right[columns]
+        near = vectors[some] @ others / np.outer(norms[some], norms[right]) >= threshold
+        rows, columns = near.any(axis=1), near.any(axis=0)
+        ours, theirs, near = some[rows], right[columns], near[rows][:, columns]
+        if not len(ours):
+            continue
         # A pair counts once: in one order within a block, and in the lower cell if each visits the other's.
-        counted, their_home = (blocks[ours] != blocks[theirs]) | (ours < theirs), visited[theirs, 0]
-        for our_visit in visited.T[1:]:
-            counted &= (their_home >= cell) | (our_visit[ours] != their_home)
-        ours, theirs = ours[counted], theirs[counted]
-        np.add.at(links, ours, copies[theirs])
-        np.add.at(links, theirs, copies[ours])
-        roots = merge_links(roots, ours, theirs)
+        if blocks[ours[0]] == blocks[theirs[0]]:
+            near &= ours[:, None] < theirs
+        homes, home_of = np.unique(visited[theirs, 0], return_inverse=True)
+        near &= ~((visited[ours, :, None] == homes).any(axis=1) & (homes < cell))[:, home_of]
+        links[ours] += near @ copies[theirs]
+        links[theirs] += (near * copies[ours, None]).sum(axis=0)
+        # One link of each row and column merges a dense group, and leaves few that still join anything.
+        rows, columns = near.any(axis=1), near.any(axis=0)
+        roots = merge_links(roots, ours[rows], theirs[near.argmax(axis=1)[rows]])
+        roots = merge_links(roots, ours[near.argmax(axis=0)[columns]], theirs[columns])
+        rows, columns = np.nonzero(near & (roots[ours, None] != roots[theirs]))
+        roots = merge_links(roots, ours[rows], theirs[columns])
     linked, labels = memberships_of(nodes, roots)
     return pa.table({"node": linked, "label": labels, "links": links[np.searchsorted(nodes, linked)]})
 
