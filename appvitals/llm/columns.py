@@ -9,8 +9,11 @@ ROW_KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
 
 
 def row_key(id_col: str, text_col: str) -> Column:
-    """What tells rows apart even if ids are null or used twice. Only repeats of a row share a key."""
-    return F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    """What tells rows apart even if ids are null or used twice. Only repeats of a row share a key.
+
+    It has exactly the type of a stored key. A join would otherwise cast it, and so lose its partitioning.
+    """
+    return F.struct(F.col(id_col), F.xxhash64(text_col)).cast(ROW_KEY_TYPE)
 
 
 def text_or_empty(name: str) -> Column:

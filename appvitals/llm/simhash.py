@@ -42,7 +42,10 @@ def simhash_groups(
     if it has no other. A text of any length is read whole, other columns are ignored, and an empty table gives no
     rows. ``bucket_rows`` bounds the fingerprints compared with each other and never changes the result.
     """
-    groups = _keyed_groups(docs, shingle_words, radius, bucket_rows, id_col, text_col)
+    prints = materialized(_fingerprints(docs, shingle_words, id_col, text_col))
+    distinct = _distinct(prints)
+    named = _components(distinct, radius, bucket_rows).withColumn("component_id", F.col("component_id.key.id"))
+    groups = spread_join(prints, named, "node", hot_among(distinct, "node", "copies"), spread_by="key")
     return groups.select(F.col("key.id").alias(id_col), F.col("node").alias("fingerprint"), "component_id")
 
 
@@ -59,12 +62,12 @@ def drop_near_duplicates(
     Of rows that agree in id and text, any one stays.
     """
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    groups = _keyed_groups(docs, shingle_words, radius, bucket_rows, id_col, text_col)
-    keepers = groups.where(F.col("key") == F.col("keeper")).select(F.col("key").alias(key))
+    named = _components(_distinct(_fingerprints(docs, shingle_words, id_col, text_col)), radius, bucket_rows)
+    keepers = named.where(F.col("first_id") == F.col("component_id")).select(F.col("first_id.key").alias(key))
     numbered = docs.withColumn(key, row_key(id_col, text_col)).withColumn(
         copy, F.row_number().over(Window.partitionBy(key).orderBy(id_col))
     )
-    return numbered.where(F.col(copy) == 1).join(keepers, key, "left_semi").drop(key, copy)
+    return numbered.where(F.col(copy) == 1).join(keepers, key).drop(key, copy)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -100,22 +103,23 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, bucket_rows: int) ->
     return map_sorted_groups(entries.select("bucket", "mask", "node"), ["bucket", "mask"], compare, MEMBERSHIPS)
 
 
-def _keyed_groups(
-    docs: DataFrame, shingle_words: int, radius: int, bucket_rows: int, id_col: str, text_col: str
-) -> DataFrame:
+def _fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
     def fingerprint_all(batch: pa.RecordBatch) -> tuple:
         prints = [fingerprint(text, shingle_words) for text in batch["text"].to_pylist()]
         return batch["key"], np.array(prints, np.uint64).view(np.int64)
 
     texts = docs.select(row_key(id_col, text_col).alias("key"), text_or_empty(text_col).cast("binary").alias("text"))
-    prints = materialized(map_slices(texts, fingerprint_all, f"key {ROW_KEY_TYPE}, node bigint"))
+    return map_slices(texts, fingerprint_all, f"key {ROW_KEY_TYPE}, node bigint")
+
+
+def _distinct(prints: DataFrame) -> DataFrame:
+    """Each fingerprint once, with its number of ``copies`` and the key of its first row."""
     precedence = F.struct(F.isnull("key.id").alias("no_id"), "key")
-    tallies = prints.groupBy("node").agg(F.min(precedence).alias("first_id"), F.count("*").alias("copies"))
-    distinct = materialized(tallies)
-    named = name_components(distinct, link_fingerprints(distinct.select("node"), radius, bucket_rows))
-    keepers = named.select("node", F.col("component_id.key").alias("keeper"))
-    groups = spread_join(prints, keepers, "node", hot_among(distinct, "node", "copies"), spread_by="key")
-    return groups.withColumn("component_id", F.col("keeper.id"))
+    return materialized(prints.groupBy("node").agg(F.min(precedence).alias("first_id"), F.count("*").alias("copies")))
+
+
+def _components(distinct: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
+    return name_components(distinct, link_fingerprints(distinct.select("node"), radius, bucket_rows))
 
 
 def _bounded_buckets(fingerprints: DataFrame, radius: int, bucket_rows: int) -> Iterator[DataFrame]:

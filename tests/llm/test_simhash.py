@@ -8,8 +8,9 @@ import xxhash
 from appvitals.llm.components import name_components
 from appvitals.llm.queries import near_duplicate_documents
 from appvitals.llm.simhash import covering_masks, drop_near_duplicates, fingerprint, link_fingerprints, simhash_groups
+from appvitals.session import session_settings
 from tests.comparing import rows_of
-from tests.llm.corpus import documents, prose, smallest_reachable, table_rows
+from tests.llm.corpus import documents, final_plan, prose, smallest_reachable, table_rows
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -67,5 +68,11 @@ def test_odd_rows(spark):
     assert rows_of(kept, "doc_id", "text", "key") == [(None, other, "mine"), (4, "", "mine"), (7, text, "mine")]
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(drop_near_duplicates(documents(spark, [(1, "a"), (2, "a")])))
+    assert len(re.findall(r"Exchange hashpartitioning\((?:cast\()?key", plan)) == 2
+
+
 def test_an_empty_table(spark):
     assert simhash_groups(documents(spark, [])).count() == 0
