@@ -41,6 +41,7 @@ SCANS = {
     "late_event_restatement": 2,
     "app_week_overview": 3,
     "period_over_period": 3,
+    "chart_series": 4,
     "approx_post_reach": 1,
     "feed_intraday": 1,
     "anomaly_backtest": 2,
