@@ -74,7 +74,8 @@ def _dealt(pages: DataFrame, shard_bytes: int, id_col: str, url_col: str, html_c
     # Stored so that Spark broadcasts it if its real size allows. Otherwise the salt splits the largest hosts.
     large = materialized(sizes.where("shards > 1"))
     sized = spread_join(plain, large, "host", hot_among(large, "host", "host_pages"), "id", "left").fillna(1, "shards")
-    shard = F.pmod(F.xxhash64("id", "url", "html"), "shards")
+    # Only the split that it was read from tells a row from its repeats.
+    shard = F.pmod(F.xxhash64("id", "url", "html", F.spark_partition_id()), "shards")
     return sized.select("id", "url", "host", shard.alias("shard"), "shards", "host_pages", "html")
 
 
