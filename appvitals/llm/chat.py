@@ -6,10 +6,10 @@ fixed number of turns, each with a copy of the context it needs, so that no task
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 
 from appvitals.llm import chat_template as template
 from appvitals.llm.columns import text_or_empty
-from appvitals.llm.tasks import arrow_schema, map_slices
+from appvitals.llm.tasks import arrow_schema, map_slices, prepare_tasks
 from appvitals.llm.tokens import share_encoder
-from appvitals.shipping import ship_package
 
 _TURNS_PER_BAND = 4096
 _LAST = 2**63 - 1
 _SPANS = pa.list_(pa.struct([(name, pa.int32()) for name in ("history", "start", "end")]))
-_DIGESTS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint, n_windows bigint"
+_WINDOWS_AT_ONCE = 512
+_DIGEST = (
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint, "
+    "n_windows bigint"
+)
+_WINDOW_OR_DIGEST = (
+    "conv_id bigint, first_turn bigint, repeated_turns int, text string, "
+    f"loss_spans array<struct<start: int, end: int>>, digest struct<{_DIGEST}>"
 )
 
 
@@ -61,8 +65,9 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget(), vocabulary
     """One row per window of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``; other columns are ignored).
 
     Returns ``conv_id``, ``first_turn`` (the place of its first new turn, from 0), ``repeated_turns`` (those before
-    it in the window), ``text``, ``loss_spans`` (code points, end excluded), ``n_tokens`` and ``over_budget``. Turns
-    are never cut: one that cannot fit beside the system turn gets a window marked ``over_budget``.
+    it in the window), ``new_turns``, ``conv_turns`` (all of the conversation), ``text``, ``loss_spans`` (code points,
+    end excluded), ``n_tokens`` and ``over_budget``. Turns are never cut: one that cannot fit beside the system turn
+    gets a window marked ``over_budget``.
 
     Null texts and roles are empty. Turns with the same number are all kept, ordered by role and text; those without
     a number come last. Rows without a ``conv_id`` form one conversation. Only an opening system turn is retained.
@@ -84,16 +89,19 @@ def format_conversations(turns: DataFrame, budget: Budget = Budget(), vocabulary
         body = F.slice("turns", span["history"] + 1, span["end"] - span["history"])
         return F.struct(
             F.col("turns")[span["start"]]["place"].alias("first_turn"),
+            (span["end"] - span["start"]).alias("new_turns"),
             F.concat(F.slice("turns", 1, F.col("pinned")), body).alias("turns"),
         )
 
     context = F.size(F.filter("turns", lambda turn: turn["place"] < F.col("section") * budget.section_turns))
     planned = sections.withColumn("spans", choose_spans(F.col("turns.tokens"), F.col("pinned"), context))
-    windows = planned.select("conv_id", F.inline(F.transform("spans", window)))
+    windows = planned.select("conv_id", "conv_turns", F.inline(F.transform("spans", window)))
     return windows.select(
         "conv_id",
         "first_turn",
         F.size(F.filter("turns", lambda turn: turn["place"] < F.col("first_turn"))).alias("repeated_turns"),
+        "new_turns",
+        "conv_turns",
         F.concat(F.lit(template.BEGIN), F.array_join("turns.markup", "")).alias("text"),
         _loss_spans().alias("loss_spans"),
         F.aggregate("turns.tokens", F.lit(1).cast("long"), lambda total, tokens: total + tokens).alias("n_tokens"),
@@ -104,23 +112,44 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     """Read formatted windows back and digest each conversation, to audit that nothing was lost or learned twice.
 
     ``turns_sha256`` covers role, newline, text, newline of every turn, and ``loss_sha256`` the unescaped text under
-    the loss mask. SHA-256 is sequential, so a conversation streams through one task, a few windows at a time.
+    the loss mask. A conversation whose windows lie together is digested there, and only its digest is shuffled.
+    SHA-256 is sequential, so any other streams through one task, a few windows at a time.
     """
-    ship_package(windows.sparkSession)
-    layout = arrow_schema(_DIGESTS)
+    unread = windows.select("conv_id", "first_turn", "repeated_turns", "new_turns", "conv_turns", "text", "loss_spans")
+    combined = _map_runs(unread, _digest_if_complete)
+    in_order = combined.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_runs(in_order, _digest_unless_done).select("conv_id", "digest.*")
+
+
+def _map_runs(windows: DataFrame, work: Callable[[int | None, Iterator[dict]], Iterable[dict]]) -> DataFrame:
+    """Stream each run of neighbouring rows of one conversation through ``work``."""
+    prepare_tasks(windows.sparkSession)
+    layout = arrow_schema(_WINDOW_OR_DIGEST)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        results = (row for conv_id, own in groupby(rows, itemgetter("conv_id")) for row in work(conv_id, own))
+        while some := list(islice(results, _WINDOWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(some, layout)
+
+    return windows.mapInArrow(run, _WINDOW_OR_DIGEST)
+
+
+def _digest_if_complete(conv_id: int | None, windows: Iterator[dict]) -> Iterable[dict]:
+    held = sorted(islice(windows, _WINDOWS_AT_ONCE), key=itemgetter("first_turn"))
+    ends = [window["first_turn"] + window["new_turns"] for window in held]
+    if [0, *ends] == [*(window["first_turn"] for window in held), held[0]["conv_turns"]]:
+        held = [{"conv_id": conv_id, "digest": _digest(held)}]
+    return chain(held, windows)
 
-    def digest_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
-        rows = (row for some in slices for row in some.to_pylist())
-        digests = (_digest(conv_id, own) for conv_id, own in groupby(rows, itemgetter("conv_id")))
-        while some := list(islice(digests, 4096)):
-            yield pa.record_batch(list(map(list, zip(*some))), schema=layout)
 
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return in_order.mapInArrow(digest_all, _DIGESTS)
+def _digest_unless_done(conv_id: int | None, rows: Iterator[dict]) -> Iterable[dict]:
+    """Finished digests sort first. Windows beside one are repeats, and show as a further row of the audit."""
+    for row in rows:
+        yield {"conv_id": conv_id, "digest": row["digest"] or _digest(chain([row], rows))}
 
 
-def _digest(conv_id: int | None, windows: Iterable[dict]) -> tuple:
+def _digest(windows: Iterable[dict]) -> dict:
     turns, loss = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = n_windows = 0
     for window in windows:
@@ -132,7 +161,14 @@ def _digest(conv_id: int | None, windows: Iterable[dict]) -> tuple:
         loss_chars += len(learned)
         formatted_chars += len(window["text"])
         n_windows += 1
-    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+        "n_windows": n_windows,
+    }
 
 
 def _banded(turns: DataFrame) -> DataFrame:
@@ -186,12 +222,17 @@ def _sections(counted: DataFrame, bands: DataFrame, budget: Budget, together: li
         (role == template.ASSISTANT).alias("is_target"),
     )
     copies = numbered.withColumn("text", template.escape(F.col("text"))).select(
-        *together, F.explode(sections).alias("section"), pinned.cast("int").alias("pinned"), turn.alias("turn")
+        *together,
+        "last_place",
+        F.explode(sections).alias("section"),
+        pinned.cast("int").alias("pinned"),
+        turn.alias("turn"),
     )
-    gathered = copies.groupBy(*together, "section").agg(
+    gathered = copies.groupBy(*together, "last_place", "section").agg(
         F.max("pinned").alias("pinned"), F.sort_array(F.collect_list("turn")).alias("turns")
     )
-    return gathered.select(F.col("conversation.id").alias("conv_id"), "section", "pinned", "turns")
+    conv_turns = (F.col("last_place") + 1).alias("conv_turns")
+    return gathered.select(F.col("conversation.id").alias("conv_id"), conv_turns, "section", "pinned", "turns")
 
 
 def _loss_spans() -> Column:

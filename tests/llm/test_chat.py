@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from appvitals.llm.chat import Budget, conversation_digests, format_conversations
 from appvitals.llm.chat_template import CONTROL_STRINGS, read_turns
 from appvitals.llm.queries import read_table
+from appvitals.workspace import materialized
 from tests.comparing import rows_of
 from tests.llm.corpus import prose, table_rows, with_clashes
 
@@ -42,8 +43,8 @@ def test_a_worked_example(spark):
     rows = conversations(spark, [(1, number, *turn) for number, turn in enumerate(turns)])
     windows = format_conversations(rows, Budget(tokens=13, history_turns=2, history_tokens=6))
     assert rows_of(windows) == [
-        (1, 0, 0, "<s>[SYS]be[/SYS][INST]one[/INST][REPLY]two</s>[INST]three[/INST]", [(39, 42)], 13, False),
-        (1, 4, 3, "<s>[SYS]be[/SYS][REPLY]two</s>[INST]three[/INST][REPLY]four</s>", [(55, 59)], 13, False),
+        (1, 0, 0, 4, 5, "<s>[SYS]be[/SYS][INST]one[/INST][REPLY]two</s>[INST]three[/INST]", [(39, 42)], 13, False),
+        (1, 4, 3, 1, 5, "<s>[SYS]be[/SYS][REPLY]two</s>[INST]three[/INST][REPLY]four</s>", [(55, 59)], 13, False),
     ]
 
 
@@ -78,5 +79,19 @@ def test_a_huge_conversation_keeps_its_system_turn_and_history_across_sections(s
         assert [said for _, said in read_turns(text)[:4]] == ["rules", *map(str, range(first_turn - 2, first_turn + 1))]
 
 
+def test_the_digests_do_not_depend_on_where_the_windows_lie(spark):
+    rows = [(n % 7, n, ("assistant", "user")[n % 2], prose(n, 5)) for n in range(150)]
+    windows = materialized(format_conversations(conversations(spark, rows), Budget(tokens=80)))
+    for layout in (windows.repartition(5), windows.coalesce(1).sort("conv_id", "first_turn", ascending=False)):
+        assert_round_trip(layout, rows)
+
+
+def test_the_audit_shows_lost_and_repeated_windows(spark):
+    rows = conversations(spark, [(1, n, "assistant", "one") for n in range(6)])
+    windows = materialized(format_conversations(rows, Budget(tokens=7, history_turns=0)))
+    for damaged, n_turns in ((windows.where("first_turn != 2"), 4), (windows.union(windows), 12)):
+        assert sum(count for (count,) in rows_of(conversation_digests(damaged), "n_turns")) == n_turns
+
+
 def test_an_empty_table(spark):
     assert conversation_digests(format_conversations(conversations(spark, []))).count() == 0
