@@ -3,8 +3,12 @@
 Equal vectors are folded into one first. Each vector then lives in the cell of its nearest centre and visits the next
 nearest cells, so that a pair on both sides of a border is still compared. A cell is cut into tiles of bounded size.
 A tile returns link counts and merged groups, never pairs, so a large group of copies costs no more rows than others.
+
+Vectors travel to their cells as codes of one byte a component. A code's known error bounds the true cosine, which
+settles nearly every pair. Only vectors with a pair too close to the threshold are fetched in full to decide it.
 """
 
+from collections.abc import Callable
 from functools import partial
 from math import isqrt
 
@@ -21,6 +25,10 @@ from appvitals.workspace import materialized, materialized_with
 
 _SAMPLE_PER_CELL = 32
 _PRODUCTS_AT_ONCE = 1 << 20
+# Added to each code's error, to cover all rounding in the bounds themselves.
+_ROUNDING = 1e-6
+_PLACED = "node bigint, copies bigint, code binary, error float, cells array<int>"
+_TILE = ("cell", "dimensions", "left_block", "right_block")
 
 
 def embedding_groups(
@@ -63,11 +71,9 @@ def embedding_groups(
     # Beyond the square root, finding a vector's cells would cost more than searching them.
     cells = max(1, min(count // cell_rows, isqrt(probes * count), max_sample // 4))
     centres = embeddings.sparkSession.sparkContext.broadcast(_fit_centres(distinct, count, cells, max_sample))
-    vectors = distinct.select("node", "copies", "vector")
     assign = partial(_assign_cells, centres, probes, threshold)
-    placed = materialized(map_slices(vectors, assign, f"{vectors.schema.toDDL()}, cells array<int>"))
-    tiles = _tiles(placed, block_rows).groupBy("cell", "dimensions", "left_block", "right_block")
-    found = materialized(map_groups(tiles, partial(_compare_tile, threshold), f"{MEMBERSHIPS}, links bigint"))
+    placed = materialized(map_slices(distinct.select("node", "copies", "vector"), assign, _PLACED))
+    found = _search_tiles(_tiles(placed, block_rows), distinct.select("node", "vector"), threshold)
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = name_components(distinct.drop("vector"), found.select("node", "label")).join(links, "node", "left")
@@ -106,7 +112,7 @@ def _fit_centres(distinct: DataFrame, count: int, cells: int, max_sample: int) -
 
 
 def _assign_cells(shared: Broadcast, probes: int, threshold: float, batch: pa.RecordBatch) -> tuple:
-    """Each vector's nearest cells, its own first.
+    """Each vector's code and nearest cells, its own first.
 
     Of two linked vectors in different cells, one lies within half their distance of the border between those cells,
     so a cell whose border is further away is not worth a visit.
@@ -124,12 +130,26 @@ def _assign_cells(shared: Broadcast, probes: int, threshold: float, batch: pa.Re
         cells.append(nearest[close].astype(np.int32))
         counts.append(close.sum(axis=1))
     offsets = np.append(0, np.cumsum(np.concatenate(counts)))
-    return *batch.columns, pa.ListArray.from_arrays(offsets, np.concatenate(cells))
+    visited = pa.ListArray.from_arrays(offsets, np.concatenate(cells))
+    return batch["node"], batch["copies"], *_encode(batch["vector"]), visited
+
+
+def _encode(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector rounded to signed bytes, and the distance between the directions of the two."""
+    lengths = vectors.value_lengths().to_numpy()
+    codes, errors = np.empty(len(vectors), object), np.empty(len(vectors), np.float32)
+    for dimensions in np.unique(lengths):
+        rows = np.flatnonzero(lengths == dimensions)
+        exact = _matrix(vectors.take(rows), dimensions)
+        rounded = np.rint(exact * 127 / np.abs(exact).max(axis=1, keepdims=True))
+        codes[rows] = np.array([code.tobytes() for code in rounded.astype(np.int8)], object)
+        errors[rows] = np.linalg.norm(_unit(exact) - _unit(rounded), axis=1) + _ROUNDING
+    return codes, errors
 
 
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     """Deal each cell's residents, then its visitors, into blocks. A tile is a resident block and one not before it."""
-    members = placed.select("*", F.size("vector").alias("dimensions"), F.posexplode("cells").alias("rank", "cell"))
+    members = placed.select("*", F.length("code").alias("dimensions"), F.posexplode("cells").alias("rank", "cell"))
     resident = F.col("rank") == 0
     sizes = members.groupBy("cell", "dimensions").agg(
         F.ceil(F.count_if(resident) / block_rows).alias("resident_blocks"),
@@ -149,19 +169,74 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    tile = tile.sort_by("node")
+def _search_tiles(tiles: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The memberships found in each tile, with the ``links`` that the node has there."""
+    schema = f"{tiles.schema.toDDL()}, label bigint, links bigint"
+    screened, (unsettled,) = materialized_with(
+        map_groups(tiles.groupBy(*_TILE), partial(_screen_tile, threshold), f"{schema}, doubtful boolean"),
+        F.count_if("doubtful"),
+    )
+    found = screened.drop("doubtful")
+    if unsettled:
+        # Stored so that Spark knows its real size, and leaves the vectors in place if it is small.
+        doubtful = materialized(screened.where("doubtful").select(*tiles.columns)).join(vectors, "node")
+        settled = map_groups(doubtful.groupBy(*_TILE), partial(_settle_tile, threshold), schema)
+        found = found.union(materialized(settled))
+    return found.where("links > 0").select("node", "label", "links")
+
+
+class _Codes:
+    """What the codes of a tile tell. Their products are whole numbers, so both passes reach the same verdicts."""
+
+    def __init__(self, tile: pa.Table, threshold: float):
+        self.codes = np.frombuffer(b"".join(tile["code"].to_numpy()), np.int8).reshape(len(tile), -1).astype(float)
+        self.norms, self.errors = np.linalg.norm(self.codes, axis=1), tile["error"].to_numpy().astype(float)
+        self.threshold = threshold
+
+    def compare(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each pair, whether it is surely linked, and whether only the vectors can tell."""
+        margins = self.codes[left] @ self.codes[right].T
+        margins /= np.outer(self.norms[left], self.norms[right])
+        margins -= self.threshold
+        slack = self.errors[left, None] + self.errors[right]
+        return margins >= slack, np.abs(margins) < slack
+
+
+def _screen_tile(threshold: float, tile: pa.Table) -> pa.Table:
+    codes, doubtful = _Codes(tile, threshold), np.zeros(len(tile), bool)
+
+    def surely_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        sure, unsure = codes.compare(left, right)
+        doubtful[left] |= unsure.any(axis=1)
+        doubtful[right] |= unsure.any(axis=0)
+        return sure
+
+    found = _with_links(tile, surely_linked).append_column("doubtful", [doubtful])
+    return found.filter(doubtful | (found["links"].to_numpy() > 0))
+
+
+def _settle_tile(threshold: float, tile: pa.Table) -> pa.Table:
+    codes, vectors = _Codes(tile, threshold), _matrix(tile["vector"].combine_chunks(), tile["dimensions"][0].as_py())
+    norms = np.linalg.norm(vectors, axis=1)
+
+    def narrowly_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        _, unsure = codes.compare(left, right)
+        return unsure & (vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold)
+
+    return _with_links(tile.drop_columns("vector"), narrowly_linked)
+
+
+def _with_links(tile: pa.Table, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+    """Add each row's group ``label`` and its ``links``. ``linked`` gives the matrix of links between two row lists."""
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    vectors = _matrix(tile["vector"].combine_chunks(), tile["dimensions"][0].as_py())
-    norms, cell = np.linalg.norm(vectors, axis=1), tile["cell"][0].as_py()
-    visited = tile["cells"].combine_chunks()
+    cell, visited = tile["cell"][0].as_py(), tile["cells"].combine_chunks()
     visited = _padded(visited, visited.value_lengths().to_numpy().max(), -1)
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left_block", "right_block"))
 
-    links, roots, others = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), vectors[right].T
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for strip in _strips(len(left), len(right)):
         some = left[strip]
-        near = vectors[some] @ others / np.outer(norms[some], norms[right]) >= threshold
+        near = linked(some, right)
         rows, columns = near.any(axis=1), near.any(axis=0)
         ours, theirs, near = some[rows], right[columns], near[rows][:, columns]
         if not len(ours):
@@ -179,8 +254,10 @@ def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
         roots = merge_links(roots, ours[near.argmax(axis=0)[columns]], theirs[columns])
         rows, columns = np.nonzero(near & (roots[ours, None] != roots[theirs]))
         roots = merge_links(roots, ours[rows], theirs[columns])
-    linked, labels = memberships_of(nodes, roots)
-    return pa.table({"node": linked, "label": labels, "links": links[np.searchsorted(nodes, linked)]})
+    members, their_labels = memberships_of(nodes, roots)
+    order, labels = np.argsort(nodes), nodes.copy()
+    labels[order[np.searchsorted(nodes, members, sorter=order)]] = their_labels
+    return tile.append_column("label", [labels]).append_column("links", [links])
 
 
 def _strips(rows: int, columns: int) -> list[slice]:

@@ -41,6 +41,17 @@ def test_recall_just_above_the_threshold_with_many_cells(spark):
     assert np.mean([links for _, links, _, _ in found]) >= 0.95
 
 
+@pytest.mark.parametrize("block_rows", [50, 4096])
+def test_pairs_too_close_to_the_threshold_for_their_codes_are_decided_in_double_precision(spark, block_rows):
+    planes = np.linalg.qr(np.random.default_rng(2).normal(size=(100, 48, 2)))[0]
+    cosines = 0.9 + np.tile([1e-12, -1e-12], 50)[:, None]
+    partners = planes[:, :, 0] * cosines + planes[:, :, 1] * np.sqrt(1 - cosines**2)
+    vectors = np.concatenate([planes[:, :, 0], partners, 3 * partners[:10]])
+    expected = brute_force(vectors)
+    assert [links for _, links, _, _ in expected[10:100]] == [1, 0] * 45
+    assert rows_of(embedding_groups(embeddings(spark, enumerate(vectors.tolist())), block_rows=block_rows)) == expected
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]
