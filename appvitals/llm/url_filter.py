@@ -1,9 +1,12 @@
 """Judging URLs by a curated list of rules and, where that is silent, by association rules mined from labels.
 
-FP-growth finds the token combinations that go with blocked URLs. Each surviving rule is filed in an inverted index
-under its rarest token, so that a URL is checked only against the few rules it has a chance of matching.
+FP-growth finds the token combinations that are frequent in blocked URLs. Each is filed in an inverted index under its
+rarest token, so that a URL is checked only against the few it has a chance of matching. The index first counts each
+combination's support and confidence on all labelled URLs, and then serves the rules that survive.
 """
 
+from math import ceil
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,51 +17,57 @@ from appvitals.workspace import materialized, materialized_with
 
 ALLOW, BLOCK = "allow", "block"
 
-_BLOCKED = "label:block"
-_MINED_RULES = "token string, pattern array<string>, confidence double, support double"
-
 
 def mine_block_rules(
     labelled: DataFrame,
     min_support: float = 0.005,
     min_urls: int = 10,
     min_confidence: float = 0.9,
+    rule_tokens: int = 3,
     basket_tokens: int = 12,
     url_col: str = "url",
     verdict_col: str = "verdict",
 ) -> DataFrame:
     """The inverted index of rules "a URL with all these tokens is blocked": ``token``, ``pattern`` and its figures.
 
-    A rule needs ``min_support`` of all baskets, at least ``min_urls`` of them, and ``min_confidence``; one that only
-    adds tokens to another rule is pruned. FP-growth's work doubles with each token that many URLs share, so a URL of
-    more than ``basket_tokens`` tokens fills several baskets in turn. Each distinct URL and verdict counts once, rows
-    with a null in either teach nothing, and no labels give no rules.
+    A rule combines up to ``rule_tokens`` tokens from anywhere in a URL of any length. It needs ``min_confidence``, and
+    blocked URLs that make up ``min_support`` of all labelled ones and number at least ``min_urls``. One that only adds
+    tokens to another rule is pruned, and tokens that occur in exactly the same URLs enter combinations through the
+    first of them. Each distinct URL and verdict counts once, rows with a null in either teach nothing, and no labels
+    give no rules. ``basket_tokens`` bounds the tokens that FP-growth sees together and never changes the result.
     """
+    if not 1 <= rule_tokens <= basket_tokens:
+        raise ValueError("rule_tokens must lie between 1 and basket_tokens")
     examples = labelled.select(F.col(url_col).alias("url"), (F.col(verdict_col) == BLOCK).alias("blocked"))
     tokens = examples.dropna().distinct().select("blocked", url_tokens("url").alias("tokens"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(basket_tokens))
-    items = F.slice("tokens", F.col("start"), basket_tokens)
-    baskets, (count,) = materialized_with(
-        tokens.withColumn("start", F.explode(starts)).select(
-            F.when(F.col("blocked"), F.array_append(items, _BLOCKED)).otherwise(items).alias("items")
-        ),
-        F.count("*"),
-    )
-    if count < max(min_urls, 1):
-        return labelled.sparkSession.createDataFrame([], _MINED_RULES)
-
-    model = FPGrowth(minSupport=max(min_support, (min_urls - 0.5) / count), minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0] == _BLOCKED).withColumnRenamed("antecedent", "pattern")
-    frequencies = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    index = materialized(
-        rules.withColumn("token", F.explode("pattern"))
-        .join(frequencies, "token")
-        .groupBy(F.sort_array("pattern").alias("pattern"), "confidence", "support")
-        .agg(F.min(F.struct("freq", "token"))["token"].alias("token"))
+    urls, (count,) = materialized_with(tokens.withColumn("example", F.monotonically_increasing_id()), F.count("*"))
+    least_hits = max(1, min_urls, ceil(min_support * count))
+    tallies = F.count_if("blocked").alias("hits"), F.count("*").alias("urls")
+    supported, confidence = F.col("hits") >= least_hits, F.col("hits") / F.col("urls")
+
+    uses = urls.select("example", "blocked", F.explode("tokens").alias("token"))
+    holders = F.bit_xor(F.xxhash64("example")).alias("holders")
+    frequent = materialized(uses.groupBy("token").agg(*tallies, holders).where(supported))
+    # A token that is a rule by itself can be part of no other.
+    undecided = frequent.where(confidence < min_confidence).groupBy("holders").agg(F.min("token").alias("token"))
+    blocked = uses.where("blocked").join(undecided, "token").groupBy("example")
+    baskets = _baskets(blocked.agg(F.sort_array(F.collect_list("token")).alias("tokens")), rule_tokens, basket_tokens)
+    candidates = materialized(
+        _frequent_patterns(baskets, least_hits)
+        .where(F.size("pattern").between(2, rule_tokens))
+        .withColumn("token", F.explode("pattern"))
+        .join(frequent, "token")
+        .groupBy("pattern")
+        .agg(F.min(F.struct("urls", "token"))["token"].alias("token"))
     )
+
+    alone = frequent.select("token", F.array("token").alias("pattern"), "hits", "urls")
+    counted = _matches(urls, candidates).groupBy("token", "pattern").agg(*tallies).unionByName(alone)
+    index = materialized(counted.where(supported & (confidence >= min_confidence)))
     implied = _matches(index.select(F.col("pattern").alias("tokens")), index).where("size(pattern) < size(tokens)")
     needed = index.join(implied.select(F.col("tokens").alias("pattern")), "pattern", "left_anti")
-    return materialized(needed.select("token", "pattern", "confidence", "support"))
+    support = F.col("hits") / count
+    return materialized(needed.select("token", "pattern", confidence.alias("confidence"), support.alias("support")))
 
 
 def listed_verdicts(pages: DataFrame, listed: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -107,6 +116,29 @@ def judge_urls(
     )
 
 
+def _baskets(urls: DataFrame, rule_tokens: int, basket_tokens: int) -> DataFrame:
+    """Baskets of ``items`` such that any ``rule_tokens`` of a URL's ``tokens`` share one. A usual URL needs just one.
+
+    FP-growth's work doubles with each item of a common basket. So the tokens are cut into short runs, and each choice
+    of ``rule_tokens`` runs makes a basket.
+    """
+    width = basket_tokens // rule_tokens
+    runs = F.greatest(F.ceil(F.size("tokens") / width), F.lit(rule_tokens)).cast("int")
+    baskets = urls.select("tokens", F.array().cast("array<string>").alias("items"), F.lit(-1).alias("run"))
+    for left in range(rule_tokens, 0, -1):
+        chosen = baskets.select("tokens", "items", F.explode(F.sequence(F.col("run") + 1, runs - left)).alias("run"))
+        baskets = chosen.withColumn("items", F.concat("items", F.slice("tokens", F.col("run") * width + 1, width)))
+    return baskets.select("items")
+
+
+def _frequent_patterns(baskets: DataFrame, least_baskets: int) -> DataFrame:
+    stored, (count,) = materialized_with(baskets, F.count("*"))
+    if count < least_baskets:
+        return baskets.sparkSession.createDataFrame([], "pattern array<string>")
+    model = FPGrowth(minSupport=(least_baskets - 0.5) / count).fit(stored)
+    return model.freqItemsets.select(F.sort_array("items").alias("pattern"))
+
+
 def _parsed(pages: DataFrame, id_col: str, url_col: str) -> DataFrame:
     return pages.select(
         row_key(id_col, url_col).alias("key"),

@@ -1,4 +1,10 @@
+import random
 import re
+from collections import defaultdict
+from itertools import combinations
+from string import ascii_lowercase
+
+import pytest
 
 from appvitals.llm.queries import URL_RULES, url_verdicts
 from appvitals.llm.url_filter import judge_urls, mine_block_rules
@@ -55,6 +61,38 @@ def test_urls_that_share_very_many_tokens_do_not_blow_up(spark):
     assert mine_block_rules(labels, basket_tokens=6).count() == 42
 
 
+@pytest.mark.parametrize("basket_tokens", [6, 30])
+def test_the_rules_of_long_urls_equal_brute_force_whatever_the_basket_size(spark, basket_tokens):
+    # Made-up addresses: three letters that lie far apart are bad together, and "q" nearly always is.
+    rng, labels, verdicts = random.Random(0), [], defaultdict(list)
+    for _ in range(400):
+        letters = [letter for letter in ascii_lowercase if rng.random() < (0.1 if letter == "q" else 0.5)]
+        blocked = {"a", "m", "z"} <= set(letters) or ("q" in letters and rng.random() < 0.95)
+        labels.append((f"file:///{'/'.join(letters)}", "block" if blocked else "allow"))
+        for size in (1, 2, 3):
+            for pattern in combinations(letters, size):
+                verdicts[pattern].append(blocked)
+    rules = {pattern: own for pattern, own in verdicts.items() if sum(own) >= 10 and sum(own) / len(own) >= 0.9}
+    expected = [
+        ([f"path:{letter}" for letter in pattern], sum(own) / len(own), sum(own) / len(labels))
+        for pattern, own in sorted(rules.items())
+        if not any(set(other) < set(pattern) for other in rules)
+    ]
+    found = mine_block_rules(spark.createDataFrame(labels, "url string, verdict string"), basket_tokens=basket_tokens)
+    assert ("a", "m", "z") in rules
+    assert sorted(map(tuple, found.select("pattern", "confidence", "support").collect())) == expected
+
+
+def test_a_long_template_with_mixed_verdicts_counts_as_one_token(spark):
+    labels = [
+        (f"http://{host}.test/{path}?{word}={n}", "block" if (host, word) == ("a", "x") else "allow")
+        for host, path in (("a", prose(1, 2000).replace(" ", "/")), ("b", ""))
+        for word in "xy"
+        for n in range(12)
+    ]
+    assert rows_of(mined(spark, labels), "pattern", "support") == [(["host:a", "query:x"], 0.25)]
+
+
 def test_odd_urls(spark):
     urls = [
         *(None, "", "example.org/es/", "http://example.org", "http://example.org?x=/es/", "://ORG/", "a://b://org/"),
