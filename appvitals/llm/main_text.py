@@ -1,14 +1,14 @@
 """Extracting the main text of web pages by removing what their host repeats.
 
-A host is dealt into shards of bounded size, and a suffix array over each shard's pages proposes the phrases that
-recur there. A phrase on ``t`` of a host's pages is on at least ``t / k`` pages of one of its ``k`` shards, so no
-widespread phrase is missed. The proposals are then counted in all shards, which makes the result the same as that of
-one suffix array over the whole host. The pages are parsed and shuffled once; all three steps read that shuffle.
+A host is dealt into shards of bounded size, and a suffix array over each shard's pages reports the phrases that are
+about half as frequent there as boilerplate must be. The reports bound each phrase's total from above, so no widespread
+phrase is missed, and the chance repeats of single shards drop out however many shards there are. The rest are counted
+in all shards, which makes the result the same as that of one suffix array over the whole host. The pages are parsed
+and shuffled once; all three steps read that shuffle.
 """
 
 import json
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from appvitals.llm.urls import url_host
 from appvitals.operators.skew import hot_among, spread_join
 from appvitals.workspace import materialized
 
-# With fewer pages in a shard, nearly every phrase of it would have to be proposed.
+# With fewer pages in a shard, nearly every phrase of it would have to be reported.
 _LEAST_SHARD_PAGES = 32
 _PARSED = "id bigint, url string, host string, shard bigint, shards bigint, host_pages bigint, blocks binary"
 _PHRASES = "host string, shards bigint, needed bigint, phrase bigint"
@@ -50,8 +50,11 @@ def extract_main_text(
     shards = map_slices(_dealt(pages, shard_bytes, id_col, url_col, html_col), _parse, _PARSED)
     shards = shards.repartition("host", "shard").groupBy("host", "shard")
 
-    proposed = map_groups(shards, partial(_propose, rules), _PHRASES)
-    counts = shards.cogroup(_to_all_shards(proposed.distinct())).applyInArrow(
+    reports = map_groups(shards, partial(_report, rules), f"{_PHRASES}, overlooked bigint, pages bigint")
+    at_most = F.sum(F.col("pages") - F.col("overlooked")) + F.col("shards") * F.col("overlooked")
+    bounds = reports.groupBy("host", "shards", "needed", "phrase", "overlooked").agg(at_most.alias("at_most"))
+    proposed = bounds.where("at_most >= needed").drop("overlooked", "at_most")
+    counts = shards.cogroup(_to_all_shards(proposed)).applyInArrow(
         lambda shard, phrases: _count(rules, shard, phrases), f"{_PHRASES}, pages bigint"
     )
     totals = counts.groupBy("host", "shards", "needed", "phrase").agg(F.sum("pages").alias("pages"))
@@ -103,11 +106,14 @@ def _host_pages(shard: pa.Table) -> int:
     return shard["host_pages"][0].as_py() or len(shard)
 
 
-def _propose(rules: Boilerplate, shard: pa.Table) -> pa.Table:
+def _report(rules: Boilerplate, shard: pa.Table) -> pa.Table:
+    """The phrases on more than ``overlooked`` pages of a shard. A host's only shard reports just the widespread."""
     needed = rules.least_pages(_host_pages(shard))
-    phrases = _stream(_unpack(shard), rules).repeats(ceil(needed / shard["shards"][0].as_py()))
+    overlooked = (needed - 1) // (2 * shard["shards"][0].as_py() - 1)
+    phrases, pages = _stream(_unpack(shard), rules).repeats(overlooked + 1)
     host = shard.select(["host", "shards"]).take(np.zeros(len(phrases), int))
-    return host.append_column("needed", [np.full(len(phrases), needed)]).append_column("phrase", [phrases.view("i8")])
+    columns = [*host.columns, np.full(len(host), needed), phrases.view("i8"), np.full(len(host), overlooked), pages]
+    return pa.table(columns, names=["host", "shards", "needed", "phrase", "overlooked", "pages"])
 
 
 def _count(rules: Boilerplate, shard: pa.Table, proposed: pa.Table) -> pa.Table:

@@ -58,14 +58,14 @@ class TokenStream:
         starts_phrase[bounds[1:, None] - np.arange(1, width)] = False
         return cls(width, coded.indices.to_numpy(), hashes, bounds, page_of, starts_phrase)
 
-    def repeats(self, min_pages: int) -> np.ndarray:
-        """The hashes of the phrases that stand on at least ``min_pages`` different pages."""
+    def repeats(self, min_pages: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the phrases that stand on at least ``min_pages`` different pages, and on how many each does."""
         order, intervals = suffix_array(self.tokens, self.width)
         possible = self.starts_phrase[order] & (np.bincount(intervals)[intervals] >= min_pages)
         order, intervals = order[possible], intervals[possible]
-        widespread = self._count_pages(intervals, order)[intervals] >= min_pages
-        starts = order[widespread & group_starts(intervals)]
-        return hash_rows(self.token_hashes[self.tokens[starts[:, None] + np.arange(self.width)]])
+        pages = self._count_pages(intervals, order)[intervals]
+        chosen = (pages >= min_pages) & group_starts(intervals)
+        return hash_rows(self.token_hashes[self.tokens[order[chosen, None] + np.arange(self.width)]]), pages[chosen]
 
     def pages_with(self, phrases: np.ndarray) -> np.ndarray:
         """On how many pages each of these phrases stands."""

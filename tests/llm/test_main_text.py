@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from appvitals.llm import main_text
 from appvitals.llm.article import Boilerplate, article_text
 from appvitals.llm.html_blocks import text_blocks
 from appvitals.llm.main_text import extract_main_text
@@ -104,6 +105,21 @@ def test_repeats_reveal_a_template_that_the_markup_hides(spark, shard_bytes):
     assert found == [*((n, expected(n)) for n in range(200)), (200, prose("legal", 12))]
 
 
+def test_the_chance_repeats_of_single_shards_are_not_sent_to_all_others(spark, monkeypatch):
+    sent, send = [], main_text._to_all_shards
+
+    def recording(phrases):
+        sent.append(phrases)
+        return send(phrases)
+
+    monkeypatch.setattr(main_text, "_to_all_shards", recording)
+    articles = [f"{prose(('own', n), 30)}\n\n{prose(('quotation', n % 25), 12)}" for n in range(640)]
+    html = ["<p>" + text.replace("\n\n", "<p>") + f"<div>{prose('footer', 8)}" for text in articles]
+    found = extract_main_text(pages(spark, [(n, "http://a.test/", page) for n, page in enumerate(html)]), shard_bytes=1)
+    assert rows_of(found, "page_id", "text") == list(enumerate(articles))
+    assert sent[0].count() == 1
+
+
 def test_articles_are_told_from_comments_teasers_and_adverts_in_any_style_of_markup(spark):
     made = {
         f"http://{style}{site}.test/{number}": site_page(style, site, number)
