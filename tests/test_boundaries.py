@@ -207,7 +207,7 @@ CASES = {
         "dau wau mau stickiness",
         [(1, 2, 4, 0.25)],
         feed=[view(NOON - back * DAY, back) for back in (0, 6, 7, 29, 30)],
-        where="event_date = '2024-03-04'",
+        where="event_date >= '2024-03-04'",
     ),
     "cohort_retention": Case(
         "source day_number cohort_size retention",
@@ -263,7 +263,7 @@ CASES = {
     ),
     "activation_funnel": Case(
         "users viewed liked messaged",
-        [(5, 4, 3, 2)],
+        [(7, 6, 4, 3)],
         feed=[
             *(row(NOON, 1) for row in (view, like)),
             *(like(NOON, 2), view(NOON + TICK, 2), like(NOON + 168 * HOUR, 2)),
@@ -271,11 +271,14 @@ CASES = {
             *(view(NOON, 4), like(NOON + HOUR, 4)),
             *(like(NOON + hours * HOUR, 5) for hours in (0, 160, 163, 167)),
             view(NOON + 162 * HOUR, 5),
+            *(view(NOON, 6), view(NOON + 167 * HOUR, 6), like(NOON + 168 * HOUR, 6)),
+            *(view(NOON, 7), like(NOON + 163 * HOUR, 7)),
         ],
         messages=[
             message(NOON, 1),
             *(message(NOON + delay, 4) for delay in (HOUR - TICK, 168 * HOUR)),
             *(message(NOON + hours * HOUR, 5) for hours in (161, 164, 169)),
+            *(message(NOON + hours * HOUR, 7) for hours in (161, 164, 168)),
         ],
     ),
     "like_attribution": Case(
@@ -290,8 +293,12 @@ CASES = {
     ),
     "post_lifecycle": Case(
         "views likes viewers half_time first_day_views",
-        [(4, 1, 2, NOON + DAY - TICK, 2)],
-        feed=[view(NOON), view(NOON + DAY - TICK), *[view(NOON + DAY, 2)] * 2, like(NOON - DAY, 3), like(NOON, post=2)],
+        [(3, 0, 1, NOON, 3), (3, 0, 1, NOON + QUARTER + DAY - TICK, 2), (4, 1, 2, NOON + DAY - TICK, 2)],
+        feed=[
+            *(view(NOON), view(NOON + DAY - TICK), *[view(NOON + DAY, 2)] * 2, like(NOON - DAY, 3), like(NOON, post=2)),
+            *(view(NOON + QUARTER + delay, post=3) for delay in (0 * TICK, DAY - TICK, DAY)),
+            *series([2, 0, 1], partial(view, post=4), step=HOUR),
+        ],
     ),
     "contact_edges": Case(
         "event_date sender_id receiver_id is_new is_mutual",

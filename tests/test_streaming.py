@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from appvitals.queries.dataset import Dataset
 from appvitals.queries.definitions import sql_definition
@@ -199,6 +200,25 @@ def test_a_file_without_a_column_stops_the_stream(spark, inboxes, worked_dir, jo
         inboxes.job(job, *outputs)()
 
 
+@pytest.mark.parametrize(
+    ("job", "locations", "state", "expected"),
+    [
+        (stream_like_matching, ["feed", "matches"], "recent", [10, 20, 20]),
+        (stream_feed_sessions, ["feed", "sessions"], "open", [5, 5, 5]),
+        (stream_app_dau, ["feed", "messages", "counts"], "totals", [1, 1, 1]),
+        (stream_daily_report, ["feed", "messages", "report"], "totals", [3, 3, 3]),
+    ],
+)
+def test_the_rows_that_a_batch_inherits_do_not_grow_with_earlier_batches(inboxes, job, locations, state, expected):
+    carried, sizes = SnapshotTable(inboxes.spark, str(inboxes.folder / "checkpoint" / state), StructType()), []
+    for hour in (10, 15, 20):
+        visit = partial(feed_row, today(f"{hour}:00"))
+        inboxes.deliver([visit(hour + user, action=action) for user in range(5) for action in ("view", "like")])
+        inboxes.job(job, *locations)()
+        sizes.append(carried.read().count())
+    assert sizes == expected
+
+
 # Each job with the logs it reads and the tables it writes.
 BACKLOG_JOBS = {
     stream_daily_report: (["feed", "messages"], ["report"]),
