@@ -20,6 +20,7 @@ from appvitals.llm import chat_template as template
 from appvitals.llm.columns import text_or_empty
 from appvitals.llm.tasks import arrow_schema, map_slices, prepare_tasks
 from appvitals.llm.tokens import share_encoder
+from appvitals.operators.skew import hot_keys
 
 _TURNS_PER_BAND = 4096
 _LAST = 2**63 - 1
@@ -172,14 +173,22 @@ def _digest(windows: Iterable[dict]) -> dict:
 
 
 def _banded(turns: DataFrame) -> DataFrame:
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST))
-    return turns.select(
+    """The turns with their ``band``: a stretch of a conversation's order that can be ranked on its own.
+
+    A band that repeated turn numbers have crowded is cut further along that order, which changes no result.
+    """
+    plain = turns.select(
         F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation"),
-        F.floor(number / _TURNS_PER_BAND).alias("band"),
-        number.alias("number"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("number"),
         F.make_valid_utf8(text_or_empty("role")).alias("role"),
         F.make_valid_utf8(text_or_empty("text")).alias("text"),
     )
+    band = F.floor(F.col("number") / _TURNS_PER_BAND)
+    band_key = F.xxhash64("conversation", band)
+    if crowded := hot_keys(plain.select(band_key.alias("key")), "key"):
+        finer = F.struct("number", "role", F.substring("text", 1, 2).alias("initials"))
+        band = F.struct(band.alias("numbers"), F.when(band_key.isin(crowded), finer).alias("finer"))
+    return plain.withColumn("band", band)
 
 
 def _with_tokens(plain: DataFrame, vocabulary: str | None) -> DataFrame:

@@ -7,7 +7,7 @@ from hashlib import sha256
 from hypothesis import given
 from hypothesis import strategies as st
 
-from appvitals.llm.chat import Budget, conversation_digests, format_conversations
+from appvitals.llm.chat import Budget, _banded, conversation_digests, format_conversations
 from appvitals.llm.chat_template import CONTROL_STRINGS, read_turns
 from appvitals.llm.queries import read_table
 from appvitals.workspace import materialized
@@ -79,6 +79,14 @@ def test_a_huge_conversation_keeps_its_system_turn_and_history_across_sections(s
         assert [said for _, said in read_turns(text)[:4]] == ["rules", *map(str, range(first_turn - 2, first_turn + 1))]
 
 
+def test_very_many_turns_under_one_number_are_ranked_in_small_bands(spark):
+    rows = [(1, n % 2, ("assistant", "user")[n % 3 == 0], prose(n, 1, "abcdefgé😀")) for n in range(20_000)]
+    rows += [(1, 0, None, None), (1, -1, "system", "rules"), (1, 5000, "user", "last"), (2, 0, "assistant", "other")]
+    turns = conversations(spark, rows)
+    assert _banded(turns).groupBy("conversation", "band").count().where("count > 500").isEmpty()
+    assert_round_trip(format_conversations(turns), rows)
+
+
 def test_the_digests_do_not_depend_on_where_the_windows_lie(spark):
     rows = [(n % 7, n, ("assistant", "user")[n % 2], prose(n, 5)) for n in range(150)]
     windows = materialized(format_conversations(conversations(spark, rows), Budget(tokens=80)))
