@@ -1,12 +1,12 @@
 """Finding benchmark passages in documents, so that models are not trained on their own tests.
 
-The benchmark is indexed in parts of bounded size. Each part is broadcast and searched for in all documents where
-they lie; only the positions of hits are shuffled, to merge the parts' findings.
+A benchmark of checked size is indexed, broadcast and searched for in the documents where they lie, so that only the
+positions of hits are shuffled. A larger one stays distributed; see :mod:`appvitals.llm.large_benchmark`. Either way
+the documents are read once.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.llm.columns import ROW_KEY_TYPE, row_key, text_or_empty, unused_name
+from appvitals.llm.large_benchmark import joined_findings
 from appvitals.llm.tasks import map_slices
+from appvitals.llm.words import item_windows, split_words, text_of
 from appvitals.llm.wu_manber import PatternTable
 from appvitals.workspace import materialized
 
-# Lower-cases A-Z and turns every other ASCII character that is no letter or digit into a space.
-_WORD_BYTES = bytes(code if code >= 0x80 or chr(code).isalnum() else 0x20 for code in range(256)).lower()
 _FINDINGS = f"key {ROW_KEY_TYPE}, n_words bigint, hit_words array<int>, item_ids array<string>"
 
 
@@ -31,7 +31,8 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 13,
     words_per_hit: int = 20,
-    part_bytes: int = 4 << 20,
+    broadcast_bytes: int = 4 << 20,
+    screen_slots: int = 1 << 23,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -42,9 +43,15 @@ def find_contamination(
     one in ``words_per_hit`` of its words is. Words are runs of ASCII letters, digits and non-ASCII characters, with
     A-Z lower-cased. Null texts have no words and so no hits. Repeated rows of either table count once, and a null
     item id is the empty text. A text of any length is read whole and other columns are ignored. No documents give no
-    rows, and no items no hits. ``part_bytes`` bounds the item text indexed at once and never changes the result.
+    rows, and no items no hits.
+
+    A benchmark of up to ``broadcast_bytes`` is broadcast whole. Of a larger one, only a table of at most
+    ``screen_slots`` nine-byte slots is; with more than about three windows to a slot, more and more windows of clean
+    text are shuffled. Neither number changes the result.
     """
-    findings = _keyed_findings(docs, benchmark, window_words, words_per_hit, part_bytes, id_col, text_col)
+    findings = _keyed_findings(
+        docs, benchmark, window_words, words_per_hit, broadcast_bytes, screen_slots, id_col, text_col
+    )
     return findings.select(F.col("key.id").alias(id_col), "n_words", "hit_words", "item_ids", "contaminated")
 
 
@@ -53,13 +60,16 @@ def drop_contaminated(
     benchmark: DataFrame,
     window_words: int = 13,
     words_per_hit: int = 20,
-    part_bytes: int = 4 << 20,
+    broadcast_bytes: int = 4 << 20,
+    screen_slots: int = 1 << 23,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that :func:`find_contamination` does not call contaminated, unchanged."""
     key = unused_name(docs, "key")
-    findings = _keyed_findings(docs, benchmark, window_words, words_per_hit, part_bytes, id_col, text_col)
+    findings = _keyed_findings(
+        docs, benchmark, window_words, words_per_hit, broadcast_bytes, screen_slots, id_col, text_col
+    )
     # Stored so that Spark knows its real size, and leaves the texts in place if it is small.
     contaminated = materialized(findings.where("contaminated").select(F.col("key").alias(key)))
     return docs.withColumn(key, row_key(id_col, text_col)).join(contaminated, key, "left_anti").drop(key)
@@ -70,18 +80,13 @@ class _ItemIndex:
 
     def __init__(self, items: list[tuple[str, bytes]], window_words: int):
         self.item_ids = [item_id for item_id, _ in items]
-        words, bounds = _split_words([text for _, text in items])
+        words, bounds = split_words([text for _, text in items])
         self.vocabulary = pc.unique(words)
-        ids = self.word_ids(words)
-        item_of = np.repeat(np.arange(len(items), dtype=np.int32), np.diff(bounds))
-        lengths = np.minimum(np.diff(bounds), window_words)[item_of]
-        fits = np.arange(len(ids)) + lengths <= bounds[item_of + 1]
-        self.tables = []
-        for length in np.unique(lengths).tolist():
-            starts = np.flatnonzero(fits & (lengths == length))
+        ids, self.tables = self.word_ids(words), []
+        for length, starts in item_windows(bounds, window_words):
             patterns, pattern_of = np.unique(sliding_window_view(ids, length)[starts], axis=0, return_inverse=True)
             offsets = np.append(0, np.cumsum(np.bincount(pattern_of)))
-            owners = pa.ListArray.from_arrays(offsets, item_of[starts[np.argsort(pattern_of)]])
+            owners = pa.ListArray.from_arrays(offsets, text_of(bounds, starts[np.argsort(pattern_of)]))
             self.tables.append((length, PatternTable.build(patterns), owners))
 
     def word_ids(self, words: pa.Array) -> np.ndarray:
@@ -94,14 +99,21 @@ def _keyed_findings(
     benchmark: DataFrame,
     window_words: int,
     words_per_hit: int,
-    part_bytes: int,
+    broadcast_bytes: int,
+    screen_slots: int,
     id_col: str,
     text_col: str,
 ) -> DataFrame:
-    context = docs.sparkSession.sparkContext
     texts = docs.select(row_key(id_col, text_col).alias("key"), text_or_empty(text_col).cast("binary").alias("text"))
-    indexes = (context.broadcast(_ItemIndex(part, window_words)) for part in _parts(benchmark, part_bytes))
-    findings = reduce(DataFrame.union, (map_slices(texts, partial(_scan, index), _FINDINGS) for index in indexes))
+    items = benchmark.select(
+        text_or_empty("item_id").alias("item_id"), text_or_empty("text").cast("binary").alias("text")
+    )
+    (size,) = items.agg(F.sum(F.octet_length("item_id") + F.length("text") + 1)).first()
+    if (size or 0) <= broadcast_bytes:
+        index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(items.collect(), window_words))
+        findings = map_slices(texts, partial(_scan, index), _FINDINGS)
+    else:
+        findings = joined_findings(texts, items, window_words, screen_slots)
     merged = findings.groupBy("key", "n_words").agg(
         *(
             F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
@@ -112,33 +124,13 @@ def _keyed_findings(
     return merged.withColumn("contaminated", (hits > 0) & (hits * words_per_hit >= F.col("n_words")))
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    """The items in at least one part. A part exceeds ``part_bytes`` only if it is a single item."""
-    items = benchmark.select(text_or_empty("item_id"), text_or_empty("text").cast("binary")).distinct()
-    part, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if part and size + len(text) > part_bytes:
-            yield part
-            part, size = [], 0
-        part.append((item_id, bytes(text)))
-        size += len(text) + len(item_id)
-    yield part
-
-
-def _split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in one array, and the offsets at which each text's begin and end."""
-    spaced = pa.array([text.translate(_WORD_BYTES).strip() or None for text in texts], pa.binary())
-    words = pc.ascii_split_whitespace(spaced.view(pa.string()))
-    return words.flatten(), np.append(0, np.cumsum(words.value_lengths().fill_null(0).to_numpy()))
-
-
 def _scan(shared: Broadcast, batch: pa.RecordBatch) -> tuple:
     index: _ItemIndex = shared.value
-    words, bounds = _split_words(batch["text"].to_pylist())
+    words, bounds = split_words(batch["text"].to_pylist())
     ids, hit, items = index.word_ids(words), np.zeros(len(words), bool), defaultdict(set)
     for length, table, owners in index.tables:
         starts, patterns = table.search(ids)
-        doc_of = np.searchsorted(bounds, starts, side="right") - 1
+        doc_of = text_of(bounds, starts)
         inside = starts + length <= bounds[doc_of + 1]
         for step in range(length):
             hit[starts[inside] + step] = True

@@ -1,14 +1,17 @@
 """Wu-Manber search for many patterns of one length, over word ids instead of characters (Wu and Manber, 1994)."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from appvitals.llm.hashing import hash_rows
+from appvitals.llm.hashing import hash_rows, scramble
 
 # The text is searched by one cursor for each stretch of this many words, all advancing together.
 _STRETCH = 128
+_LONGEST_SHIFT = 127
+_SIGNATURE_BITS = 5
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,7 @@ class PatternTable:
     def build(cls, patterns: np.ndarray) -> "PatternTable":
         """Index the rows of a matrix of unsigned word ids."""
         count, length = patterns.shape
-        block, size = min(3, (length + 1) // 2), 1 << max(16, count.bit_length() + 2)
+        block, size = _block_words(length), table_size(count)
         shifts = np.full(size, length - block + 1, np.min_scalar_type(length))
         for end in range(block, length + 1):
             slots = _slots(patterns[:, end - block : end], size)
@@ -43,7 +46,7 @@ class PatternTable:
         starts, found = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
         if len(words) >= self.patterns.shape[1]:
             windows = sliding_window_view(words, self.patterns.shape[1])
-            stops = self._stops(windows[:, -self.block :])
+            stops = _stops(windows[:, -self.block :], lambda blocks: self.shifts[_slots(blocks, len(self.shifts))])
             slots = _slots(windows[stops, -self.block :], len(self.shifts))
             tried, ends = self.buckets[slots], self.buckets[slots + 1]
             while len(stops):
@@ -55,17 +58,79 @@ class PatternTable:
                 stops, tried, ends = stops[more], tried[more] + 1, ends[more]
         return np.concatenate(starts), np.concatenate(found)
 
-    def _stops(self, last_blocks: np.ndarray) -> np.ndarray:
-        """The windows that the shift table cannot skip."""
-        cursors = np.arange(0, len(last_blocks), _STRETCH)
-        limits, stops = np.minimum(cursors + _STRETCH, len(last_blocks)), []
-        while len(cursors):
-            shifts = self.shifts[_slots(last_blocks[cursors], len(self.shifts))]
-            stops.append(cursors[shifts == 0])
-            cursors = cursors + np.maximum(shifts, 1)
-            running = cursors < limits
-            cursors, limits = cursors[running], limits[running]
-        return np.concatenate(stops)
+
+@dataclass(frozen=True)
+class Screen:
+    """The shift table of patterns that are too many to hold, with a few signature bits in place of each pattern.
+
+    It names every occurrence and few other windows. Its size is fixed, it takes patterns of all lengths, and two
+    screens merge slot by slot: the smaller shift, and the bits of both.
+    """
+
+    shifts: np.ndarray
+    signatures: np.ndarray
+
+    @classmethod
+    def blank(cls, size: int) -> "Screen":
+        """A screen without patterns; ``size`` is a power of two."""
+        return cls(np.full(size, _LONGEST_SHIFT, np.int8), np.zeros(size, np.int64))
+
+    def add(self, words: np.ndarray, starts: np.ndarray, length: int) -> None:
+        """Enter the patterns of ``length`` words that begin at ``starts``."""
+        block = _block_words(length)
+        slots = self._block_slots(sliding_window_view(words, block), length)
+        for place in range(length - block + 1):
+            own = slots[starts + place]
+            self.shifts[own] = np.minimum(self.shifts[own], min(length - block - place, _LONGEST_SHIFT))
+        np.bitwise_or.at(self.signatures, *self._signed(sliding_window_view(words, length)[starts]))
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slots that are not blank, with their shifts and signatures."""
+        slots = np.flatnonzero((self.shifts < _LONGEST_SHIFT) | (self.signatures != 0))
+        return slots, self.shifts[slots], self.signatures[slots]
+
+    def candidates(self, words: np.ndarray, length: int) -> np.ndarray:
+        """In order, the starts of the windows of ``length`` words that may be patterns."""
+        if len(words) < length:
+            return np.empty(0, np.int64)
+        windows, block = sliding_window_view(words, length), _block_words(length)
+
+        def shifts_of(blocks: np.ndarray) -> np.ndarray:
+            return np.minimum(self.shifts[self._block_slots(blocks, length)], min(length - block + 1, _LONGEST_SHIFT))
+
+        stops = _stops(windows[:, -block:], shifts_of)
+        slots, bits = self._signed(windows[stops])
+        return np.sort(stops[self.signatures[slots] & bits == bits])
+
+    def _block_slots(self, blocks: np.ndarray, length: int) -> np.ndarray:
+        return (_slots(blocks, len(self.shifts)) + length) % len(self.shifts)
+
+    def _signed(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes = scramble(hash_rows(windows)).view(np.int64)
+        bits = np.bitwise_or.reduce([1 << (hashes >> 6 * n & 63) for n in range(_SIGNATURE_BITS)])
+        return (hashes >> 6 * _SIGNATURE_BITS) % len(self.signatures), bits
+
+
+def table_size(patterns: int) -> int:
+    """A number of slots in which this many patterns seldom collide."""
+    return 1 << max(16, patterns.bit_length() + 2)
+
+
+def _block_words(length: int) -> int:
+    return min(3, (length + 1) // 2)
+
+
+def _stops(last_blocks: np.ndarray, shifts_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The windows that the shift table cannot skip."""
+    cursors = np.arange(0, len(last_blocks), _STRETCH)
+    limits, stops = np.minimum(cursors + _STRETCH, len(last_blocks)), []
+    while len(cursors):
+        shifts = shifts_of(last_blocks[cursors])
+        stops.append(cursors[shifts == 0])
+        cursors = cursors + np.maximum(shifts, 1)
+        running = cursors < limits
+        cursors, limits = cursors[running], limits[running]
+    return np.concatenate(stops)
 
 
 def _slots(blocks: np.ndarray, size: int) -> np.ndarray:
