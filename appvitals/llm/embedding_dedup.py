@@ -1,8 +1,9 @@
 """Near duplicates among embeddings, compared within the cells of a spherical k-means (after Abbas et al., 2023).
 
 Equal vectors are folded into one first. Each vector then lives in the cell of its nearest centre and visits the next
-nearest cells, so that a pair on both sides of a border is still compared. A cell is cut into tiles of bounded size.
-A tile returns link counts and merged groups, never pairs, so a large group of copies costs no more rows than others.
+nearest cells, so that a pair on both sides of a border is still compared. More cells have more borders, so trial pairs
+decide how many are visited. A cell is cut into tiles of bounded size. A tile returns link counts and merged groups,
+never pairs, so a large group of copies costs no more rows than others.
 
 Vectors travel to their cells as codes of one byte a component. A code's known error bounds the true cosine, which
 settles nearly every pair. Only vectors with a pair too close to the threshold are fetched in full to decide it.
@@ -24,6 +25,7 @@ from appvitals.operators.skew import hot_among, spread_join
 from appvitals.workspace import materialized, materialized_with
 
 _SAMPLE_PER_CELL = 32
+_TRIAL_PAIRS = 2048
 _PRODUCTS_AT_ONCE = 1 << 20
 # Added to each code's error, to cover all rounding in the bounds themselves.
 _ROUNDING = 1e-6
@@ -36,6 +38,7 @@ def embedding_groups(
     threshold: float = 0.9,
     cell_rows: int = 512,
     probes: int = 8,
+    recall: float = 0.97,
     max_sample: int = 262_144,
     block_rows: int = 4096,
     id_col: str = "vec_id",
@@ -44,9 +47,11 @@ def embedding_groups(
     """Each row's id, ``n_links``, ``component_id`` (the smallest id it can reach) and whether it is ``kept``.
 
     Two rows link if they are compared and their cosine, in double precision, is at least ``threshold``. They are
-    compared if the nearest centre of one is among the ``probes`` nearest of the other. There is a centre for every
-    ``cell_rows`` distinct vectors, fitted on a sample of at most ``max_sample``; in a very large table the
-    cells grow instead. All rows are indexed, and ``block_rows`` never changes the result.
+    compared if one visits the other's cell. A vector may visit its ``probes`` nearest cells, and more if that is
+    needed to find the share ``recall`` of the hardest pairs, those right at the threshold. With a ``recall`` of 1 it
+    visits every cell that could hold a partner, and no link is missed. There is a centre for every ``cell_rows``
+    distinct vectors, fitted on a sample of at most ``max_sample``; in a very large table the cells grow instead. All
+    rows are indexed, and ``block_rows`` never changes the result.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and vectors of
     different lengths never link. Repeated rows link with each other. The smallest id of a component is kept, and a
@@ -70,8 +75,11 @@ def embedding_groups(
 
     # Beyond the square root, finding a vector's cells would cost more than searching them.
     cells = max(1, min(count // cell_rows, isqrt(probes * count), max_sample // 4))
-    centres = embeddings.sparkSession.sparkContext.broadcast(_fit_centres(distinct, count, cells, max_sample))
-    assign = partial(_assign_cells, centres, probes, threshold)
+    points = _sample(distinct, count, min(max_sample, cells * _SAMPLE_PER_CELL + _TRIAL_PAIRS))
+    fitted, held_back = np.split(points, [len(points) - min(_TRIAL_PAIRS, len(points) // 2)])
+    centres = spherical_kmeans(fitted, cells)
+    probes = max(probes, probes_for_recall(held_back, centres, threshold, recall))
+    assign = partial(_assign_cells, embeddings.sparkSession.sparkContext.broadcast(centres), probes, threshold)
     placed = materialized(map_slices(distinct.select("node", "copies", "vector"), assign, _PLACED))
     found = _search_tiles(_tiles(placed, block_rows), distinct.select("node", "vector"), threshold)
 
@@ -100,15 +108,37 @@ def spherical_kmeans(points: np.ndarray, cells: int, tolerance: float = 1e-3) ->
             return centres
 
 
-def _fit_centres(distinct: DataFrame, count: int, cells: int, max_sample: int) -> np.ndarray:
+def probes_for_recall(points: np.ndarray, centres: np.ndarray, threshold: float, recall: float) -> int:
+    """The cells to visit so that this share of the pairs with a cosine of exactly ``threshold`` meet.
+
+    The unit ``points`` must not have shaped the centres. Each gets a partner by being turned towards another one,
+    since a direction in which the data vary crosses more borders than a random one.
+    """
+    if recall >= 1 or len(points) < 2:
+        return len(centres)
+    others = np.roll(points, 1, axis=0)
+    aside = _unit(others - points * (others * points).sum(axis=1, keepdims=True))
+    partners = threshold * points + max(0.0, 1 - threshold**2) ** 0.5 * aside
+
+    def visits_until(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (own >= np.take_along_axis(own, other.argmax(axis=1, keepdims=True), 1)).sum(axis=1)
+
+    needed = np.empty(len(points), np.int64)
+    for strip in _strips(len(points), len(centres)):
+        ours, theirs = points[strip] @ centres.T, partners[strip] @ centres.T
+        needed[strip] = np.minimum(visits_until(ours, theirs), visits_until(theirs, ours))
+    return int(np.quantile(needed, recall, method="higher"))
+
+
+def _sample(distinct: DataFrame, count: int, wanted: int) -> np.ndarray:
+    """At most ``wanted`` of the vectors, as unit rows in random order."""
     if not count:
         return np.ones((1, 1), np.float32)
-    wanted, draw = min(max_sample, cells * _SAMPLE_PER_CELL), F.shiftrightunsigned(F.xxhash64("digest"), 1) / 2.0**63
+    draw = F.shiftrightunsigned(F.xxhash64("digest"), 1) / 2.0**63
     likely = distinct.where(draw < (2 * wanted + 100) / count)
     sample = likely.orderBy(draw).limit(wanted).select("vector").toArrow()["vector"].combine_chunks()
     dimensions = int(np.median(sample.value_lengths()))
-    points = [_unit(_matrix(sample[strip], dimensions)) for strip in _strips(len(sample), dimensions)]
-    return spherical_kmeans(np.concatenate(points), cells)
+    return np.concatenate([_unit(_matrix(sample[strip], dimensions)) for strip in _strips(len(sample), dimensions)])
 
 
 def _assign_cells(shared: Broadcast, probes: int, threshold: float, batch: pa.RecordBatch) -> tuple:
@@ -245,7 +275,7 @@ def _with_links(tile: pa.Table, linked: Callable[[np.ndarray, np.ndarray], np.nd
         if blocks[ours[0]] == blocks[theirs[0]]:
             near &= ours[:, None] < theirs
         homes, home_of = np.unique(visited[theirs, 0], return_inverse=True)
-        near &= ~((visited[ours, :, None] == homes).any(axis=1) & (homes < cell))[:, home_of]
+        near &= ~(_visits(visited[ours], homes) & (homes < cell))[:, home_of]
         links[ours] += near @ copies[theirs]
         links[theirs] += (near * copies[ours, None]).sum(axis=0)
         # One link of each row and column merges a dense group, and leaves few that still join anything.
@@ -260,6 +290,15 @@ def _with_links(tile: pa.Table, linked: Callable[[np.ndarray, np.ndarray], np.nd
     return tile.append_column("label", [labels]).append_column("links", [links])
 
 
+def _visits(visited: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """For each row of ``visited`` and each of the sorted ``cells``, whether the row holds that cell."""
+    places = np.searchsorted(cells, visited)
+    rows, columns = np.nonzero(cells.take(places, mode="clip") == visited)
+    visits = np.zeros((len(visited), len(cells)), bool)
+    visits[rows, places[rows, columns]] = True
+    return visits
+
+
 def _strips(rows: int, columns: int) -> list[slice]:
     step = max(1, _PRODUCTS_AT_ONCE // max(1, columns))
     return [slice(start, start + step) for start in range(0, rows, step)]

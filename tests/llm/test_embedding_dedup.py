@@ -41,6 +41,24 @@ def test_recall_just_above_the_threshold_with_many_cells(spark):
     assert np.mean([links for _, links, _, _ in found]) >= 0.95
 
 
+def test_more_cells_are_visited_when_too_few_would_miss_the_wanted_recall(spark):
+    pairs = np.linalg.qr(np.random.default_rng(3).normal(size=(1500, 24, 2)))[0]
+    vectors = np.concatenate([pairs[:, :, 0], pairs @ [0.901, np.sqrt(1 - 0.901**2)]])
+    # Like real embeddings, these vary in fewer directions than they have components.
+    vectors = np.pad(vectors, [(0, 0), (0, 40)])
+    table, expected = embeddings(spark, enumerate(vectors.tolist())), brute_force(vectors)
+
+    def found(recall: float) -> list[tuple]:
+        return rows_of(embedding_groups(table, cell_rows=100, probes=1, recall=recall))
+
+    def share(rows: list[tuple]) -> float:
+        return sum(row[1] for row in rows) / sum(row[1] for row in expected)
+
+    assert share(found(0.0)) < 0.7
+    assert share(found(0.97)) >= 0.95
+    assert found(1.0) == expected
+
+
 @pytest.mark.parametrize("block_rows", [50, 4096])
 def test_pairs_too_close_to_the_threshold_for_their_codes_are_decided_in_double_precision(spark, block_rows):
     planes = np.linalg.qr(np.random.default_rng(2).normal(size=(100, 48, 2)))[0]
