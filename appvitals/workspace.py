@@ -6,6 +6,8 @@ They are kept under ``spark.checkpoint.dir``, the folder that all machines of a
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,7 @@ from appvitals.storage import OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 _table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_step_folders: ContextVar[list[OwnFolder]] = ContextVar("step_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +49,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = _scratch(spark, "table")
+    _step_folders.get([]).append(folder)
     rows.write.mode("append").parquet(folder.location)
     table = spark.read.schema(rows.schema).parquet(folder.location)
     _table_folders[table] = folder
@@ -58,6 +62,20 @@ def materialized_with(rows: DataFrame, *totals: Column) -> tuple[DataFrame, tupl
     return table, tuple(table.agg(*totals).first())
 
 
+def materialized_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """:func:`materialized` of ``step(*arguments)``. The tables that the step stored on its way are then released."""
+    folders = []
+    outer = _step_folders.set(folders)
+    try:
+        rows = step(*arguments)
+    finally:
+        _step_folders.reset(outer)
+    table = materialized(rows)
+    for folder in folders:
+        folder.remove()
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Free the storage of tables that :func:`materialized` returned and that nothing will read again."""
     for table in tables:

@@ -25,7 +25,7 @@ from appvitals.queries.catalog import all_queries
 from appvitals.queries.dataset import Dataset
 from appvitals.session import session_settings
 from appvitals.sources.logs import scan_feed
-from appvitals.workspace import materialized, release
+from appvitals.workspace import materialized, materialized_step, release
 from tests.comparing import assert_same_rows, rows_of
 from tests.datasets import WORKED_RUN_TIME, at, feed_row, write_dataset
 
@@ -132,6 +132,21 @@ def test_a_released_table_leaves_no_files(spark):
     assert not folder.exists()
 
 
+def test_a_step_keeps_its_input_and_result_but_not_its_working_tables(spark):
+    working_files = []
+
+    def doubled(rows):
+        release(materialized(rows))
+        working = materialized_step(rows.selectExpr, "2 * id AS id")
+        working_files.extend(Path(urlparse(file).path) for file in working.inputFiles())
+        return working
+
+    given = materialized(spark.range(2))
+    result = materialized_step(doubled, given)
+    assert working_files and not any(file.exists() for file in working_files)
+    assert (rows_of(given), rows_of(result)) == ([(0,), (1,)], [(0,), (2,)])
+
+
 def test_other_dates_of_a_log_stored_by_date_are_not_opened(spark, worked_dir, tmp_path):
     feed = Dataset(spark, worked_dir).feed()
     feed.write.partitionBy("event_date").parquet(str(tmp_path / "feed"))
