@@ -14,7 +14,7 @@ from appvitals.llm.line_dedup import dedup_lines
 from appvitals.llm.packing import packing_plan
 from appvitals.llm.queries import read_table
 from appvitals.llm.simhash import drop_near_duplicates
-from appvitals.workspace import materialized, release
+from appvitals.workspace import materialized_step, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared checkpoint folder."""
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared checkpoint folder.
+
+    Once a result is stored, its stage's working tables and the result before it are removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     stored = []
     for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+        docs = materialized_step(stage, spark, docs, sf_dir)
         release(*stored)
         stored = [docs]
     return docs
