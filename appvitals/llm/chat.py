@@ -21,8 +21,10 @@ from appvitals.llm.columns import text_or_empty
 from appvitals.llm.tasks import arrow_schema, map_slices, prepare_tasks
 from appvitals.llm.tokens import share_encoder
 from appvitals.operators.skew import hot_keys
+from appvitals.workspace import materialized
 
 _TURNS_PER_BAND = 4096
+_LEAST_RANGES = 128
 _LAST = 2**63 - 1
 _SPANS = pa.list_(pa.struct([(name, pa.int32()) for name in ("history", "start", "end")]))
 _WINDOWS_AT_ONCE = 512
@@ -186,9 +188,21 @@ def _banded(turns: DataFrame) -> DataFrame:
     band = F.floor(F.col("number") / _TURNS_PER_BAND)
     band_key = F.xxhash64("conversation", band)
     if crowded := hot_keys(plain.select(band_key.alias("key")), "key"):
-        finer = F.struct("number", "role", F.substring("text", 1, 2).alias("initials"))
-        band = F.struct(band.alias("numbers"), F.when(band_key.isin(crowded), finer).alias("finer"))
-    return plain.withColumn("band", band)
+        others = plain.where(~band_key.isin(crowded)).withColumn("range", F.lit(0))
+        plain = others.unionByName(_in_ranges(plain.where(band_key.isin(crowded))))
+        band = F.struct(band.alias("numbers"), "range")
+    return plain.withColumn("band", band).drop("range")
+
+
+def _in_ranges(turns: DataFrame) -> DataFrame:
+    """Cut the turns' order into even stretches, numbered by ``range``. Copies part by the split they were read from.
+
+    Stored because the bounds are sampled, and counting and ranking must see the same ones.
+    """
+    ranges = max(_LEAST_RANGES, int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    order = "conversation", "number", "role", "text", "split"
+    in_order = turns.withColumn("split", F.spark_partition_id()).repartitionByRange(ranges, *order)
+    return materialized(in_order.withColumn("range", F.spark_partition_id()).drop("split"))
 
 
 def _with_tokens(plain: DataFrame, vocabulary: str | None) -> DataFrame:

@@ -87,6 +87,13 @@ def test_very_many_turns_under_one_number_are_ranked_in_small_bands(spark):
     assert_round_trip(format_conversations(turns), rows)
 
 
+def test_copies_and_turns_that_begin_alike_are_ranked_in_small_bands_too(spark):
+    rows = [(1, 0, "assistant", "the same opening" + f" {n}" * (n % 2)) for n in range(20_000)]
+    turns = conversations(spark, rows).repartition(25)
+    assert _banded(turns).groupBy("conversation", "band").count().where("count > 1000").isEmpty()
+    assert_round_trip(format_conversations(turns), rows)
+
+
 def test_the_digests_do_not_depend_on_where_the_windows_lie(spark):
     rows = [(n % 7, n, ("assistant", "user")[n % 2], prose(n, 5)) for n in range(150)]
     windows = materialized(format_conversations(conversations(spark, rows), Budget(tokens=80)))
