@@ -2,8 +2,10 @@
 
 Equal vectors are folded into one first. Each vector then lives in the cell of its nearest centre and visits the next
 nearest cells, so that a pair on both sides of a border is still compared. More cells have more borders, so trial pairs
-decide how many are visited. A cell is cut into tiles of bounded size. A tile returns link counts and merged groups,
-never pairs, so a large group of copies costs no more rows than others.
+decide how many are visited. A dense group can hold most links with too few vectors to sway those trials, so centres
+that nearly coincide become one, and a vector also visits all cells with a centre near it, however many. A cell is cut
+into tiles of bounded size. A tile returns link counts and merged groups, never pairs, so a large group of copies costs
+no more rows than others.
 
 Vectors travel to their cells as codes of one byte a component. A code's known error bounds the true cosine, which
 settles nearly every pair. Only vectors with a pair too close to the threshold are fetched in full to decide it.
@@ -48,10 +50,12 @@ def embedding_groups(
 
     Two rows link if they are compared and their cosine, in double precision, is at least ``threshold``. They are
     compared if one visits the other's cell. A vector may visit its ``probes`` nearest cells, and more if that is
-    needed to find the share ``recall`` of the hardest pairs, those right at the threshold. With a ``recall`` of 1 it
-    visits every cell that could hold a partner, and no link is missed. There is a centre for every ``cell_rows``
-    distinct vectors, fitted on a sample of at most ``max_sample``; in a very large table the cells grow instead. All
-    rows are indexed, and ``block_rows`` never changes the result.
+    needed to find the share ``recall`` of the hardest pairs, those right at the threshold. Whatever these two are, no
+    link is missed between vectors that each reach ``threshold`` with some centre, as those of a large group of near
+    copies do. With a ``recall`` of 1 a vector visits every cell that could hold a partner, and no link is missed at
+    all. There is up to one centre for every ``cell_rows`` distinct vectors, fitted on a sample of at most
+    ``max_sample``; in a very large table the cells grow instead. All rows are indexed, and ``block_rows`` never
+    changes the result.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and vectors of
     different lengths never link. Repeated rows link with each other. The smallest id of a component is kept, and a
@@ -77,7 +81,7 @@ def embedding_groups(
     cells = max(1, min(count // cell_rows, isqrt(probes * count), max_sample // 4))
     points = _sample(distinct, count, min(max_sample, cells * _SAMPLE_PER_CELL + _TRIAL_PAIRS))
     fitted, held_back = np.split(points, [len(points) - min(_TRIAL_PAIRS, len(points) // 2)])
-    centres = spherical_kmeans(fitted, cells)
+    centres = _separate_centres(spherical_kmeans(fitted, cells), threshold)
     probes = max(probes, probes_for_recall(held_back, centres, threshold, recall))
     assign = partial(_assign_cells, embeddings.sparkSession.sparkContext.broadcast(centres), probes, threshold)
     placed = materialized(map_slices(distinct.select("node", "copies", "vector"), assign, _PLACED))
@@ -141,24 +145,40 @@ def _sample(distinct: DataFrame, count: int, wanted: int) -> np.ndarray:
     return np.concatenate([_unit(_matrix(sample[strip], dimensions)) for strip in _strips(len(sample), dimensions)])
 
 
+def _separate_centres(centres: np.ndarray, threshold: float) -> np.ndarray:
+    """The centres without those within half a link's angle of an earlier one that stays.
+
+    Such cells would all visit each other, and tiles cut up a single cell with far fewer rows.
+    """
+    alike, kept = np.sqrt(max(0.0, 1 + threshold) / 2), np.ones(len(centres), bool)
+    for strip in _strips(len(centres), len(centres)):
+        for place, twins in enumerate(centres[strip] @ centres[: strip.stop].T >= alike, strip.start):
+            kept[place] = not (twins[:place] & kept[:place]).any()
+    return centres[kept]
+
+
 def _assign_cells(shared: Broadcast, probes: int, threshold: float, batch: pa.RecordBatch) -> tuple:
-    """Each vector's code and nearest cells, its own first.
+    """Each vector's code and cells, its own first: the ``probes`` nearest, and all within twice a link's angle.
 
-    Of two linked vectors in different cells, one lies within half their distance of the border between those cells,
-    so a cell whose border is further away is not worth a visit.
+    The latter hold every partner that lies within a link's angle of its own centre. Of two linked vectors in different
+    cells, one lies within half their distance of the border between those cells, so a cell whose border is further
+    away is not worth a visit.
     """
     centres, half_distance = shared.value, np.sqrt(max(0.0, 2 - 2 * threshold)) / 2
     points, probes = _unit(_matrix(batch["vector"], centres.shape[1])), min(probes, len(centres))
+    two_links = 2 * max(0.0, threshold) ** 2 - 1
     cells, counts = [], []
-    for strip in _strips(len(points), max(len(centres), probes * centres.shape[1])):
+    for strip in _strips(len(points), len(centres)):
         scores = points[strip] @ centres.T
-        nearest = np.argpartition(-scores, probes - 1, axis=1)[:, :probes]
-        nearest = np.take_along_axis(nearest, np.argsort(-np.take_along_axis(scores, nearest, 1), axis=1), 1)
-        scores = np.take_along_axis(scores, nearest, 1)
-        spacing = np.linalg.norm(centres[nearest] - centres[nearest[:, :1]], axis=2)
-        close = scores[:, :1] - scores <= half_distance * spacing + 1e-5
-        cells.append(nearest[close].astype(np.int32))
-        counts.append(close.sum(axis=1))
+        last_probe = np.partition(scores, -probes, axis=1)[:, -probes, None]
+        rows, others = np.nonzero(scores >= np.minimum(last_probe, two_links - 1e-5))
+        homes = scores.argmax(axis=1)[rows]
+        parts = _strips(len(rows), centres.shape[1])
+        spacing = np.concatenate([np.linalg.norm(centres[others[at]] - centres[homes[at]], axis=1) for at in parts])
+        close = scores[rows, homes] - scores[rows, others] <= half_distance * spacing + 1e-5
+        rows, others, homes = rows[close], others[close], homes[close]
+        cells.append(others[np.lexsort((others != homes, rows))].astype(np.int32))
+        counts.append(np.bincount(rows))
     offsets = np.append(0, np.cumsum(np.concatenate(counts)))
     visited = pa.ListArray.from_arrays(offsets, np.concatenate(cells))
     return batch["node"], batch["copies"], *_encode(batch["vector"]), visited

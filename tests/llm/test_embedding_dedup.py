@@ -59,6 +59,14 @@ def test_more_cells_are_visited_when_too_few_would_miss_the_wanted_recall(spark)
     assert found(1.0) == expected
 
 
+@pytest.mark.parametrize(("rows", "cosine"), [(20_000, 0.98), (400, 0.98), (400, 0.85)])
+def test_near_copies_that_draw_more_centres_than_there_are_probes_keep_all_their_links(spark, rows, cosine):
+    vectors = np.random.default_rng(4).normal(size=(rows, 64))
+    vectors[:400] = 1 + vectors[:400] * np.sqrt(1 / cosine - 1)
+    found = embedding_groups(embeddings(spark, enumerate(vectors.tolist())), cell_rows=10, probes=1, recall=0.0)
+    assert rows_of(found.where("vec_id < 400")) == brute_force(vectors[:400])
+
+
 @pytest.mark.parametrize("block_rows", [50, 4096])
 def test_pairs_too_close_to_the_threshold_for_their_codes_are_decided_in_double_precision(spark, block_rows):
     planes = np.linalg.qr(np.random.default_rng(2).normal(size=(100, 48, 2)))[0]
