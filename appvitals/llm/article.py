@@ -25,7 +25,8 @@ class Boilerplate:
     """When repeated text is boilerplate: from which share of a host's pages, depending on where it stands.
 
     Articles quote each other, so running text must be much more widespread than a stray box, and text in a declared
-    ``<article>`` must be on nearly every page of a host that has at least ``article_pages``.
+    ``<article>`` must be on nearly every page of a host that has at least ``article_pages``. The same shares apply to
+    the pages of a section, such as one language of the site, for text that is on at least ``section_pages`` of them.
     """
 
     min_words: int = 8
@@ -34,6 +35,7 @@ class Boilerplate:
     prose_share: float = 0.5
     article_share: float = 0.9
     article_pages: int = 5
+    section_pages: int = 10
 
     def least_pages(self, host_pages: int, share: float | None = None) -> int:
         """The pages that make up a share of a host; by default the smallest share that matters."""
@@ -41,6 +43,13 @@ class Boilerplate:
         return max(self.min_pages, ceil(share * host_pages))
 
 
+class Scope(NamedTuple):
+    """The pages of a host or of one of its sections, and for blocks with repeats, how many of them have each word."""
+
+    spreads: dict[int, np.ndarray]
+    pages: int
+
+
 class _Family(NamedTuple):
     """Sibling blocks of one slot, and their unique words outside headings."""
 
@@ -48,38 +57,66 @@ class _Family(NamedTuple):
     weight: float
 
 
-def article_text(blocks: list[Block], spreads: dict[int, np.ndarray], host_pages: int, rules: Boilerplate) -> str:
-    """The article's blocks joined by blank lines. ``spreads`` has, for blocks with repeats, the pages per word."""
+def article_text(
+    blocks: list[Block],
+    spreads: dict[int, np.ndarray],
+    host_pages: int,
+    rules: Boilerplate,
+    section: Scope | None = None,
+) -> str:
+    """The article's blocks joined by blank lines. ``spreads`` has, for blocks with repeats, the pages per word.
+
+    ``section`` has the same for the page's section. Text goes if it is widespread in either.
+    """
     if not blocks:
         return ""
-    weights = [1e-6 if block.is_link else block.text.count(" ") + 1.0 for block in blocks]
-    for place, spread in spreads.items():
-        weights[place] *= 1.001 - spread.sum() / len(spread) / host_pages
+    scopes = [Scope(spreads, host_pages)]
+    weights = _discounted([1e-6 if block.is_link else block.text.count(" ") + 1.0 for block in blocks], scopes[0])
+    if section and section.spreads:
+        scopes.append(section)
+        own = _discounted(weights, section)
+        # Copies can fill a section, and their article must still outweigh the host's template.
+        weights = own if sum(own) >= _OWN_SHARE * sum(weights) else weights
 
     declared = _declared_article(blocks, weights)
     region, body = _declared_region(blocks, weights, declared) if declared else _likely_region(blocks, weights)
-    copies = _copies([spreads.get(place, blocks[place].text) for place in region if blocks[place].slot == body])
+    running = [place for place in region if blocks[place].slot == body]
+    copies = [_copies([scope.spreads.get(place, blocks[place].text) for place in running]) for scope in scopes]
+
+    def needed(block: Block, pages: int) -> int:
+        if block.slot != body and block.tag not in PROSE:
+            return rules.least_pages(pages, rules.box_share)
+        if declared:
+            return max(rules.article_pages, rules.least_pages(pages, rules.article_share))
+        return rules.least_pages(pages, rules.prose_share)
 
     texts = []
     for place in region:
         block = blocks[place]
         if block.is_link and block.tag not in HEADINGS and not (block.slot == body and block.tag == "p"):
             continue
-        if place not in spreads:
+        widespread = [
+            scope.spreads[place] >= max(needed(block, scope.pages), _BEYOND_COPIES * copied)
+            for scope, copied in zip(scopes, copies)
+            if place in scope.spreads
+        ]
+        if not widespread:
             texts.append(block.text)
             continue
-        if block.slot != body and block.tag not in PROSE:
-            needed = rules.least_pages(host_pages, rules.box_share)
-        elif declared:
-            needed = max(rules.article_pages, rules.least_pages(host_pages, rules.article_share))
-        else:
-            needed = rules.least_pages(host_pages, rules.prose_share)
-        covered = spreads[place] >= max(needed, _BEYOND_COPIES * copies)
+        covered = np.logical_or.reduce(widespread)
         whole = not covered.any() or (declared and block.tag in PROSE and not covered.all())
         texts.append(block.text if whole else _unique_runs(block.text, covered, rules.min_words))
     return "\n\n".join(filter(None, texts))
 
 
+def _discounted(weights: list[float], scope: Scope) -> list[float]:
+    """The blocks' weights, each less the share of the pages that repeat its words."""
+    weights = weights.copy()
+    for place, spread in scope.spreads.items():
+        weights[place] *= 1.001 - spread.sum() / len(spread) / scope.pages
+    return weights
+
+
 def _declared_article(blocks: list[Block], weights: list[float]) -> list[int]:
     """The blocks of the ``<article>`` with the headline, or else of the heaviest one unless it is a mere teaser."""
     totals = Counter()

@@ -5,30 +5,41 @@ about half as frequent there as boilerplate must be. The reports bound each phra
 phrase is missed, and the chance repeats of single shards drop out however many shards there are. The rest are counted
 in all shards, which makes the result the same as that of one suffix array over the whole host. The pages are parsed
 and shuffled once; all three steps read that shuffle.
+
+A section, the pages under one first folder of the path, can have a template of its own. It lies in as few of its
+host's shards as its size allows, and the same three steps count the phrases among its pages.
 """
 
 import json
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from appvitals.llm.article import Boilerplate, article_text
+from appvitals.llm.article import Boilerplate, Scope, article_text
 from appvitals.llm.columns import text_or_empty
 from appvitals.llm.html_blocks import Block, text_blocks
 from appvitals.llm.suffix_array import TokenStream
-from appvitals.llm.tasks import map_groups, map_slices
-from appvitals.llm.urls import url_host
+from appvitals.llm.tasks import arrow_schema, map_groups, map_slices
+from appvitals.llm.urls import url_host, url_path
 from appvitals.operators.skew import hot_among, spread_join
 from appvitals.workspace import materialized
 
 # With fewer pages in a shard, nearly every phrase of it would have to be reported.
 _LEAST_SHARD_PAGES = 32
-_PARSED = "id bigint, url string, host string, shard bigint, shards bigint, host_pages bigint, blocks binary"
-_PHRASES = "host string, shards bigint, needed bigint, phrase bigint"
+_PARSED = (
+    "id bigint, url string, host string, shard bigint, shards bigint, host_pages bigint, "
+    "section string, first_shard bigint, section_shards bigint, section_pages bigint, blocks binary"
+)
+_PHRASES = "host string, section string, first_shard bigint, shards bigint, needed bigint, phrase bigint"
+_PHRASE_KEY = ["host", "section", "first_shard", "shards", "needed", "phrase"]
+# Stands for the section where a phrase is counted over its whole host.
+_WHOLE_HOST = ""
 
 
 def extract_main_text(
@@ -43,47 +54,69 @@ def extract_main_text(
 
     What the markup declares to be navigation, adverts, comments and the like goes first, so a host's only page is
     cleaned too. Repeats then reveal the rest of the template, as ``rules`` say; copies of a page keep their article.
+    Repeats are counted over the host and over each section: a first folder of the path, or the pages outside any.
     Null HTML, or a page without an article, gives an empty text. Pages without a host are treated as one site.
     Repeated rows count as pages and are repeated in the result. A page of any length is read whole, other columns
     are ignored, and an empty table gives no rows. ``shard_bytes`` never changes the result.
     """
-    shards = map_slices(_dealt(pages, shard_bytes, id_col, url_col, html_col), _parse, _PARSED)
+    shards = map_slices(_dealt(pages, rules, shard_bytes, id_col, url_col, html_col), _parse, _PARSED)
     shards = shards.repartition("host", "shard").groupBy("host", "shard")
 
-    reports = map_groups(shards, partial(_report, rules), f"{_PHRASES}, overlooked bigint, pages bigint")
+    reported = f"{_PHRASES}, overlooked bigint, pages bigint"
+    reports = map_groups(shards, partial(_report, rules, arrow_schema(reported)), reported)
     at_most = F.sum(F.col("pages") - F.col("overlooked")) + F.col("shards") * F.col("overlooked")
-    bounds = reports.groupBy("host", "shards", "needed", "phrase", "overlooked").agg(at_most.alias("at_most"))
+    bounds = reports.groupBy(*_PHRASE_KEY, "overlooked").agg(at_most.alias("at_most"))
     proposed = bounds.where("at_most >= needed").drop("overlooked", "at_most")
     counts = shards.cogroup(_to_all_shards(proposed)).applyInArrow(
         lambda shard, phrases: _count(rules, shard, phrases), f"{_PHRASES}, pages bigint"
     )
-    totals = counts.groupBy("host", "shards", "needed", "phrase").agg(F.sum("pages").alias("pages"))
+    totals = counts.groupBy(*_PHRASE_KEY).agg(F.sum("pages").alias("pages"))
     texts = shards.cogroup(_to_all_shards(totals.where("pages >= needed"))).applyInArrow(
         lambda shard, phrases: _extract(rules, shard, phrases), "id bigint, url string, text string"
     )
     return texts.toDF(id_col, url_col, "text")
 
 
-def _dealt(pages: DataFrame, shard_bytes: int, id_col: str, url_col: str, html_col: str) -> DataFrame:
-    """The pages with their shard. ``host_pages`` is null for a host of one shard, which can count for itself."""
+def _dealt(
+    pages: DataFrame, rules: Boilerplate, shard_bytes: int, id_col: str, url_col: str, html_col: str
+) -> DataFrame:
+    """The pages with their shard. The page counts are null for a host of one shard, which can count for itself."""
+    folder = F.regexp_extract(url_path(url_col), "^/([^/]*)/", 1)
     plain = pages.select(
         F.col(id_col).cast("long").alias("id"),
         F.col(url_col).cast("string").alias("url"),
         url_host(url_col).alias("host"),
+        F.concat_ws("/", url_host(url_col), folder).alias("section"),
         text_or_empty(html_col).cast("binary").alias("html"),
     )
-    shards = F.least(F.ceil(F.sum(F.length("html")) / shard_bytes), F.floor(F.count("*") / _LEAST_SHARD_PAGES))
-    sizes = plain.groupBy("host").agg(shards.alias("shards"), F.count("*").alias("host_pages"))
-    # Stored so that Spark broadcasts it if its real size allows. Otherwise the salt splits the largest hosts.
-    large = materialized(sizes.where("shards > 1"))
+    weighed = F.sum(F.length("html") + 1).alias("bytes"), F.count("*").alias("section_pages")
+    sizes = materialized(plain.groupBy("host", "section").agg(*weighed))
+    host_bytes, host_pages = F.sum("bytes"), F.sum("section_pages")
+    shards = F.least(F.ceil(host_bytes / shard_bytes), F.floor(host_pages / _LEAST_SHARD_PAGES)).alias("shards")
+    hosts = sizes.groupBy("host").agg(shards, host_pages.alias("host_pages"), host_bytes.alias("host_bytes"))
+    # Stored so that Spark broadcasts them if their real size allows. Otherwise the salt splits the largest.
+    large = materialized(hosts.where("shards > 1"))
+    sections = materialized(_section_shards(sizes.join(large, "host"), rules))
     sized = spread_join(plain, large, "host", hot_among(large, "host", "host_pages"), "id", "left").fillna(1, "shards")
+    placed = spread_join(sized, sections, "section", hot_among(sections, "section", "section_pages"), "id", "left")
+    placed = placed.fillna(0, "first_shard").withColumn("section_shards", F.coalesce("section_shards", "shards"))
     # Only the split that it was read from tells a row from its repeats.
-    shard = F.pmod(F.xxhash64("id", "url", "html", F.spark_partition_id()), "shards")
-    return sized.select("id", "url", "host", shard.alias("shard"), "shards", "host_pages", "html")
+    shard = F.col("first_shard") + F.pmod(F.xxhash64("id", "url", "html", F.spark_partition_id()), "section_shards")
+    return placed.withColumn("shard", shard).select(*arrow_schema(_PARSED).names[:-1], "html")
+
+
+def _section_shards(sizes: DataFrame, rules: Boilerplate) -> DataFrame:
+    """Lay the sections that are counted on their own end to end over their host's shards."""
+    end = F.sum("bytes").over(Window.partitionBy("host").orderBy("section"))
+    first, last = (F.floor(byte / F.col("host_bytes") * F.col("shards")) for byte in (end - F.col("bytes"), end - 1))
+    return sizes.where(F.col("section_pages").between(rules.section_pages, F.col("host_pages") - 1)).select(
+        "section", first.alias("first_shard"), (last - first + 1).alias("section_shards"), "section_pages"
+    )
 
 
 def _to_all_shards(phrases: DataFrame) -> GroupedData:
-    return phrases.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).groupBy("host", "shard")
+    shards = F.sequence("first_shard", F.col("first_shard") + F.col("shards") - 1)
+    return phrases.withColumn("shard", F.explode(shards)).groupBy("host", "shard")
 
 
 def _parse(batch: pa.RecordBatch) -> tuple:
@@ -106,34 +139,77 @@ def _host_pages(shard: pa.Table) -> int:
     return shard["host_pages"][0].as_py() or len(shard)
 
 
-def _report(rules: Boilerplate, shard: pa.Table) -> pa.Table:
-    """The phrases on more than ``overlooked`` pages of a shard. A host's only shard reports just the widespread."""
-    needed = rules.least_pages(_host_pages(shard))
-    overlooked = (needed - 1) // (2 * shard["shards"][0].as_py() - 1)
-    phrases, pages = _stream(_unpack(shard), rules).repeats(overlooked + 1)
-    host = shard.select(["host", "shards"]).take(np.zeros(len(phrases), int))
-    columns = [*host.columns, np.full(len(host), needed), phrases.view("i8"), np.full(len(host), overlooked), pages]
-    return pa.table(columns, names=["host", "shards", "needed", "phrase", "overlooked", "pages"])
+def _sections(rules: Boilerplate, shard: pa.Table) -> dict[str, tuple[list[int], int]]:
+    """For the whole host and each section that is counted on its own: its rows here, and its pages in all shards."""
+    sections = {_WHOLE_HOST: (list(range(len(shard))), _host_pages(shard))}
+    numbered = pa.table({"section": shard["section"], "row": np.arange(len(shard))})
+    listed = numbered.group_by("section", use_threads=False).aggregate([("row", "list")])
+    for section, rows in zip(listed["section"].to_pylist(), listed["row_list"].to_pylist()):
+        total = len(rows) if shard["shards"][0].as_py() == 1 else shard["section_pages"][rows[0]].as_py()
+        if total and rules.section_pages <= total < _host_pages(shard):
+            sections[section] = rows, total
+    return sections
+
+
+def _by_section(phrases: pa.Table) -> Iterator[tuple[str, pa.Table]]:
+    for section in phrases["section"].unique():
+        yield section.as_py(), phrases.filter(pc.equal(phrases["section"], section))
+
+
+def _report(rules: Boilerplate, layout: pa.Schema, shard: pa.Table) -> pa.Table:
+    """The phrases on more than ``overlooked`` pages of a shard. An only shard reports just the widespread."""
+    pages, reports = _unpack(shard), []
+    for section, (rows, total) in _sections(rules, shard).items():
+        first, shards, needed = 0, shard["shards"][0].as_py(), rules.least_pages(total)
+        if section != _WHOLE_HOST:
+            first, shards = (shard[name][rows[0]].as_py() for name in ("first_shard", "section_shards"))
+            needed = max(needed, rules.section_pages)
+        overlooked = (needed - 1) // (2 * shards - 1)
+        phrases, counts = _stream([pages[row] for row in rows], rules).repeats(overlooked + 1)
+        alike = [pa.repeat(value, len(phrases)) for value in (shard["host"][0], section, first, shards, needed)]
+        reports.append(pa.table([*alike, phrases.view("i8"), np.full(len(phrases), overlooked), counts], schema=layout))
+    return pa.concat_tables(reports)
 
 
 def _count(rules: Boilerplate, shard: pa.Table, proposed: pa.Table) -> pa.Table:
-    stream = _stream(_unpack(shard) if len(proposed) else [], rules)
-    pages = stream.pages_with(proposed["phrase"].to_numpy().view(np.uint64))
-    return proposed.select(["host", "shards", "needed", "phrase"]).append_column("pages", [pages])
+    proposed = proposed.select(_PHRASE_KEY)
+    counts = [proposed.slice(0, 0).append_column("pages", pa.array([], pa.int64()))]
+    if len(shard) and len(proposed):
+        pages, sections = _unpack(shard), _sections(rules, shard)
+        for section, own in _by_section(proposed):
+            if section in sections:
+                stream = _stream([pages[row] for row in sections[section][0]], rules)
+                counts.append(own.append_column("pages", [stream.pages_with(own["phrase"].to_numpy().view(np.uint64))]))
+    return pa.concat_tables(counts)
 
 
 def _extract(rules: Boilerplate, shard: pa.Table, repeats: pa.Table) -> pa.Table:
-    pages = _unpack(shard)
+    pages, of_host, of_section = _unpack(shard), {}, {}
+    sections = _sections(rules, shard) if pages else {}
+    for section, own in _by_section(repeats):
+        if section in sections:
+            rows, total = sections[section]
+            spreads = zip(rows, _spreads([pages[row] for row in rows], rules, own))
+            if section == _WHOLE_HOST:
+                of_host.update(spreads)
+            else:
+                of_section.update((row, Scope(spread, total)) for row, spread in spreads)
+    texts = [
+        article_text(blocks, of_host.get(row, {}), _host_pages(shard), rules, of_section.get(row))
+        for row, blocks in enumerate(pages)
+    ]
+    return shard.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _spreads(pages: list[list[Block]], rules: Boilerplate, repeats: pa.Table) -> Iterator[dict[int, np.ndarray]]:
+    """For each page's blocks that hold some of the ``repeats``, the pages per word."""
     stream = _stream(pages, rules)
     spread = stream.spread(repeats["phrase"].to_numpy().view(np.uint64), repeats["pages"].to_numpy())
     starts = stream.block_bounds[:-1]
     marks = zip(starts.tolist(), np.maximum.reduceat(spread, starts).tolist())
-    texts = []
     for blocks in pages:
-        spreads = {
+        yield {
             place: spread[start : start + block.text.count(" ") + 1]
             for (place, block), (start, is_repeated) in zip(enumerate(blocks), marks)
             if is_repeated
         }
-        texts.append(article_text(blocks, spreads, _host_pages(shard), rules))
-    return shard.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -135,6 +135,22 @@ def test_a_notice_in_every_declared_article_goes(spark):
     assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [1, 1 << 30])
+def test_a_notice_on_every_page_of_one_section_goes(spark, shard_bytes):
+    made = {}
+    for n in range(50):
+        de, fr, en = (prose((language, n), 40) for language in ("de", "fr", "en"))
+        quoted = TWO * (n < 15)
+        made[f"de/{n}"] = f"<p>{de}<p>{prose('hinweis', 20)}<p>{quoted}", f"{de}\n\n{quoted}".strip()
+        made[f"fr/{n}"] = f"<article><p>{fr}<p>{prose('avis', 20)}</article>", fr
+        made[f"{n}"] = f"<p>{en}<p>{prose('notice', 20)}", en
+        made[f"copies/{n}"] = f"<h1>T</h1><div><p>{ONE}</div>", f"T\n\n{ONE}"
+    made["about"] = f"<p>{NOISE}<p>{prose('hinweis', 20)}", f"{NOISE}\n\n{prose('hinweis', 20)}"
+    rows = [(0, f"http://a.test/{path}", f"{html}<div>{prose('footer', 12)}") for path, (html, _) in made.items()]
+    found = extract_main_text(pages(spark, rows), shard_bytes=shard_bytes)
+    assert dict(rows_of(found, "url", "text")) == {f"http://a.test/{path}": text for path, (_, text) in made.items()}
+
+
 def test_odd_rows_and_an_empty_table(spark):
     long = prose(3, 150_000)
     rows = [(1, None, None), (2, "x", ""), (3, None, long), *[(None, "http://a.test/", f"<p>{ONE}")] * 3]
