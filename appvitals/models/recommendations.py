@@ -2,14 +2,14 @@
 
 A post scores by how much it was liked lately, since posts are read for a few days only, times how well it suits the
 user's own place in the taste space. Scoring every user against every post would be quadratic. Users are therefore
-clustered, each group ranks all posts by its centre, and a user is scored only against the head of that ranking: as
-many posts as they have liked, plus a few times the number wanted. That costs about as much as reading the likes.
+clustered, and each group ranks all posts by a ceiling on what they can score near its centre. The head of that ranking
+gives a user a score to beat. They then read on until the ceiling falls below it, so the result is that of scoring all.
 """
 
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from appvitals.clock import DAY, midnight
@@ -33,6 +33,7 @@ _OLDEST_HALF_LIVES = 1000.0
 # A group's ranking tells scores apart to this width. Closer ones are dealt into lanes, as very many posts can tie.
 _SCORE_BAND, _BAND_LANES = 0.01, 64
 _RANKS_PER_ROW = 10_000
+_SCORE_DIGITS = 6
 
 
 def post_recommendations(
@@ -62,21 +63,38 @@ def post_recommendations(
     posts = materialized(places.join(lately, "post_id").select("post_id", "lately", F.array(*axes).alias("place")))
     centres = settle_centres(users, axes, _orthant_centres(users, axes), tolerance)
 
-    depth, slot = size * _CANDIDATES_PER_PLACE, (F.col("rank") * tastes + F.col("group")).alias("slot")
-    rankings = _rankings(posts, centres).select(slot, "post_id", "lately", "place")
-    wanted = _wanted_ranks(users.withColumn("group", nearest_centre(axes, centres)), depth).select("*", slot)
-    # Nearly every user asks for the first ranks, which are therefore salted.
-    offered = spread_join(wanted, rankings, "slot", range(2 * depth * tastes), spread_by="user_id")
-
+    centre = F.array(*map(F.lit, centres.tolist()))[F.col("group")]
+    offset = _length([F.col(axis) - centre[number] for number, axis in enumerate(axes)])
+    grouped = users.withColumn("group", nearest_centre(axes, centres)).withColumn("offset", offset)
+    members, (radius,) = materialized_with(grouped, F.greatest(F.avg("offset"), F.lit(1e-9)))
+    rankings, (post_count,) = materialized_with(_rankings(posts, centres, radius), F.max("rank"))
+    head, slot = size * _CANDIDATES_PER_PLACE, (F.col("rank") * tastes + F.col("group")).alias("slot")
     score = _score(sum(F.col(axis) * F.col("place")[number] for number, axis in enumerate(axes)))
-    scored = offered.select("user_id", "post_id", F.round(score, 6).alias("score"))
-    unseen = scored.join(likes, ["user_id", "post_id"], "left_anti")
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "post_id"], size)
-    return best.select("user_id", "place", "post_id", "score")
+
+    def best_for(readers: DataFrame, depth: Column) -> DataFrame:
+        wanted = _wanted_ranks(readers, depth).select("user_id", *axes, slot)
+        ranked = rankings.select(slot, "post_id", "lately", "place")
+        # Nearly every user asks for the first ranks, which are therefore salted.
+        offered = spread_join(wanted, ranked, "slot", range(2 * head * tastes), spread_by="user_id")
+        scored = offered.select("user_id", "post_id", F.round(score, _SCORE_DIGITS).alias("score"))
+        unseen = scored.join(likes, ["user_id", "post_id"], "left_anti")
+        return top_per_group(unseen, ["user_id"], [F.desc("score"), "post_id"], size)
+
+    # This many ranks hold enough posts that are new to the user, or else all there are.
+    bars = best_for(members, F.col("likes") + head).groupBy("user_id").agg(F.min("score").alias("bar"))
+    # At some multiple of the radius from the centre, an affinity is at most that multiple of its ceiling.
+    slack = F.log(F.greatest(F.col("offset") / radius, F.lit(1.0))) + 10.0**-_SCORE_DIGITS
+    barred = members.join(bars, "user_id").withColumn("level", F.floor((F.col("bar") - slack) / _SCORE_BAND))
+    readers = materialized(barred.join(_depths(rankings), ["group", "level"], "left"))
+    return best_for(readers, F.coalesce("depth", F.lit(post_count))).select("user_id", "place", "post_id", "score")
+
+
+def _score(alignment: Column, margin: Column | float = 0.0) -> Column:
+    return F.log("lately") + F.log(F.greatest(1 + alignment, F.lit(_LEAST_AFFINITY)) + margin)
 
 
-def _score(alignment: Column) -> Column:
-    return F.log("lately") + F.log(F.greatest(1 + alignment, F.lit(_LEAST_AFFINITY)))
+def _length(vector: list[Column]) -> Column:
+    return F.sqrt(sum(part * part for part in vector))
 
 
 def _orthant_centres(users: DataFrame, axes: list[str]) -> np.ndarray:
@@ -86,18 +104,32 @@ def _orthant_centres(users: DataFrame, axes: list[str]) -> np.ndarray:
     return group_points(summary[:, 2:].round(9), summary[:, 1], len(axes))
 
 
-def _rankings(posts: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Every post's ``rank`` for each group."""
+def _rankings(posts: DataFrame, centres: np.ndarray, radius: float) -> DataFrame:
+    """Every post's ``rank`` for each group, by the ``level`` that its score cannot pass within ``radius`` of it."""
     place = [F.col("place")[axis] for axis in range(centres.shape[1])]
-    scores = F.array(*(_score(weighted_sum(place, centre)) for centre in centres))
-    band = F.floor(F.col("score") / _SCORE_BAND) * _BAND_LANES + F.pmod(F.hash("post_id"), _BAND_LANES)
-    banded = materialized(posts.select("*", F.posexplode(scores).alias("group", "score")).withColumn("band", band))
+    ceilings = F.array(*(_score(weighted_sum(place, centre), radius * _length(place)) for centre in centres))
+    banded = materialized(
+        posts.select("*", F.posexplode(ceilings).alias("group", "ceiling"))
+        .withColumn("level", F.floor(F.col("ceiling") / _SCORE_BAND))
+        .withColumn("band", F.col("level") * _BAND_LANES + F.pmod(F.hash("post_id"), _BAND_LANES))
+    )
     return running_totals(banded, ["group"], "band", ["post_id"], {"rank": running_sum(F.lit(1))}, descending=True)
 
 
-def _wanted_ranks(users: DataFrame, candidates: int) -> DataFrame:
-    """The ranks that certainly hold that many posts new to a user. A very long list is dealt out in pieces."""
-    depth, first = F.col("likes") + candidates, F.col("first")
+def _depths(rankings: DataFrame) -> DataFrame:
+    """For each level from a group's lowest to its highest, the ``depth`` of the ranks that reach it."""
+    above_previous = F.lag("level").over(Window.partitionBy("group").orderBy("level")) + 1
+    return (
+        rankings.groupBy("group", "level")
+        .agg(F.max("rank").alias("depth"))
+        .withColumn("lowest", F.coalesce(above_previous, "level"))
+        .select("group", F.explode(F.sequence("lowest", "level")).alias("level"), "depth")
+    )
+
+
+def _wanted_ranks(users: DataFrame, depth: Column) -> DataFrame:
+    """Each user's ranks from 1 to ``depth``. A very long list is dealt out in pieces."""
+    first = F.col("first")
     return (
         users.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
         .repartition("user_id", "first")

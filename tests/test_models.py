@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from appvitals.clock import midnight
+from appvitals.models import recommendations
 from appvitals.models.campaign import campaign_effect
 from appvitals.models.churn import churn_prediction
 from appvitals.models.forecast import traffic_forecast
@@ -174,6 +175,25 @@ def test_recommendations_follow_tastes(spark):
     assert np.mean([row.post_id // 100 == row.user_id % 2 for row in suggestions]) > 0.95
 
 
+def test_recommendations_equal_scoring_every_post_for_every_user(sample, monkeypatch):
+    tables, learn = [], recommendations.taste_space
+
+    def recording(likes, *settings):
+        tables.extend([likes, *learn(likes, *settings)])
+        return tables[1:]
+
+    monkeypatch.setattr(recommendations, "taste_space", recording)
+    found = set(rows_of(post_recommendations(sample.feed(), CUTOFF), "user_id", "post_id"))
+    likes, users, posts = (table.toPandas() for table in tables)
+    users, posts = users.set_index("user_id").filter(like="taste"), posts.set_index("post_id").filter(like="taste")
+    lately, liked = likes.groupby("post_id").weight.sum()[posts.index], likes.groupby("user_id").post_id.agg(list)
+    expected = set()
+    for user, place in users.iterrows():
+        scores = (np.log(lately) + np.log(np.maximum(1 + posts @ place, 0.1))).round(6).drop(liked[user])
+        expected.update((user, post) for post in scores.sort_index().nlargest(10).index)
+    assert len(found & expected) == len(expected) == len(found)
+
+
 def test_a_quarter_hour_without_its_usual_likes_scores_highest(spark):
     chance, broken = random.Random(2), at("2024-03-06 12:00")
     feed, messages = [], []
