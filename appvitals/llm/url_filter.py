@@ -2,7 +2,8 @@
 
 FP-growth finds the token combinations that are frequent in blocked URLs. Each is filed in an inverted index under its
 rarest token, so that a URL is checked only against the few it has a chance of matching. The index first counts each
-combination's support and confidence on all labelled URLs, and then serves the rules that survive.
+combination's support and confidence on all labelled URLs, and then serves the rules that survive. Combinations that
+are frequent but not yet confident grow by a token at a time, until none is left.
 """
 
 from math import ceil
@@ -23,51 +24,55 @@ def mine_block_rules(
     min_support: float = 0.005,
     min_urls: int = 10,
     min_confidence: float = 0.9,
-    rule_tokens: int = 3,
+    seed_tokens: int = 3,
     basket_tokens: int = 12,
     url_col: str = "url",
     verdict_col: str = "verdict",
 ) -> DataFrame:
     """The inverted index of rules "a URL with all these tokens is blocked": ``token``, ``pattern`` and its figures.
 
-    A rule combines up to ``rule_tokens`` tokens from anywhere in a URL of any length. It needs ``min_confidence``, and
+    A rule combines any number of tokens from anywhere in a URL of any length. It needs ``min_confidence``, and
     blocked URLs that make up ``min_support`` of all labelled ones and number at least ``min_urls``. One that only adds
     tokens to another rule is pruned, and tokens that occur in exactly the same URLs enter combinations through the
     first of them. Each distinct URL and verdict counts once, rows with a null in either teach nothing, and no labels
-    give no rules. ``basket_tokens`` bounds the tokens that FP-growth sees together and never changes the result.
+    give no rules. FP-growth sees up to ``basket_tokens`` together and proposes combinations of up to ``seed_tokens``,
+    from which the longer ones grow; neither changes the result.
     """
-    if not 1 <= rule_tokens <= basket_tokens:
-        raise ValueError("rule_tokens must lie between 1 and basket_tokens")
+    if not 1 <= seed_tokens <= basket_tokens:
+        raise ValueError("seed_tokens must lie between 1 and basket_tokens")
     examples = labelled.select(F.col(url_col).alias("url"), (F.col(verdict_col) == BLOCK).alias("blocked"))
     tokens = examples.dropna().distinct().select("blocked", url_tokens("url").alias("tokens"))
     urls, (count,) = materialized_with(tokens.withColumn("example", F.monotonically_increasing_id()), F.count("*"))
     least_hits = max(1, min_urls, ceil(min_support * count))
     tallies = F.count_if("blocked").alias("hits"), F.count("*").alias("urls")
     supported, confidence = F.col("hits") >= least_hits, F.col("hits") / F.col("urls")
+    confident = confidence >= min_confidence
 
     uses = urls.select("example", "blocked", F.explode("tokens").alias("token"))
     holders = F.bit_xor(F.xxhash64("example")).alias("holders")
     frequent = materialized(uses.groupBy("token").agg(*tallies, holders).where(supported))
     # A token that is a rule by itself can be part of no other.
-    undecided = frequent.where(confidence < min_confidence).groupBy("holders").agg(F.min("token").alias("token"))
-    blocked = uses.where("blocked").join(undecided, "token").groupBy("example")
-    baskets = _baskets(blocked.agg(F.sort_array(F.collect_list("token")).alias("tokens")), rule_tokens, basket_tokens)
-    candidates = materialized(
-        _frequent_patterns(baskets, least_hits)
-        .where(F.size("pattern").between(2, rule_tokens))
-        .withColumn("token", F.explode("pattern"))
-        .join(frequent, "token")
-        .groupBy("pattern")
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("token"))
-    )
-
+    firsts = frequent.where(~confident).groupBy("holders").agg(F.min("token").alias("token")).select("token")
     alone = frequent.select("token", F.array("token").alias("pattern"), "hits", "urls")
-    counted = _matches(urls, candidates).groupBy("token", "pattern").agg(*tallies).unionByName(alone)
-    index = materialized(counted.where(supported & (confidence >= min_confidence)))
-    implied = _matches(index.select(F.col("pattern").alias("tokens")), index).where("size(pattern) < size(tokens)")
-    needed = index.join(implied.select(F.col("tokens").alias("pattern")), "pattern", "left_anti")
+    undecided, (left,) = materialized_with(alone.join(firsts, "token"), F.count("*"))
+    blocked = uses.where("blocked").join(undecided, "token").groupBy("example")
+    baskets = _baskets(blocked.agg(F.sort_array(F.collect_list("token")).alias("tokens")), seed_tokens, basket_tokens)
+    seeds = materialized(_frequent_patterns(baskets, least_hits).where(F.size("pattern").between(2, seed_tokens)))
+
+    rules, size = alone.where(confident), 2
+    # A combination has as many parts as tokens, and all of them must be undecided.
+    while left >= size:
+        proposed = seeds.where(F.size("pattern") == size) if size <= seed_tokens else _extended(undecided)
+        candidates, (any_candidates,) = materialized_with(_candidates(proposed, undecided, frequent), F.count("*") > 0)
+        if not any_candidates:
+            break
+        tallied = _matches(urls, candidates).groupBy("token", "pattern", "part_misses").agg(*tallies)
+        # A token that shuts out no allowed URL raises the confidence of no longer combination either.
+        useful = tallied.where(supported & (F.col("urls") - F.col("hits") < F.col("part_misses"))).drop("part_misses")
+        counted, (left,) = materialized_with(useful, F.count_if(~confident))
+        rules, undecided, size = rules.unionByName(counted.where(confident)), counted.where(~confident), size + 1
     support = F.col("hits") / count
-    return materialized(needed.select("token", "pattern", confidence.alias("confidence"), support.alias("support")))
+    return materialized(rules.select("token", "pattern", confidence.alias("confidence"), support.alias("support")))
 
 
 def listed_verdicts(pages: DataFrame, listed: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -116,16 +121,16 @@ def judge_urls(
     )
 
 
-def _baskets(urls: DataFrame, rule_tokens: int, basket_tokens: int) -> DataFrame:
-    """Baskets of ``items`` such that any ``rule_tokens`` of a URL's ``tokens`` share one. A usual URL needs just one.
+def _baskets(urls: DataFrame, seed_tokens: int, basket_tokens: int) -> DataFrame:
+    """Baskets of ``items`` such that any ``seed_tokens`` of a URL's ``tokens`` share one. A usual URL needs just one.
 
     FP-growth's work doubles with each item of a common basket. So the tokens are cut into short runs, and each choice
-    of ``rule_tokens`` runs makes a basket.
+    of ``seed_tokens`` runs makes a basket.
     """
-    width = basket_tokens // rule_tokens
-    runs = F.greatest(F.ceil(F.size("tokens") / width), F.lit(rule_tokens)).cast("int")
+    width = basket_tokens // seed_tokens
+    runs = F.greatest(F.ceil(F.size("tokens") / width), F.lit(seed_tokens)).cast("int")
     baskets = urls.select("tokens", F.array().cast("array<string>").alias("items"), F.lit(-1).alias("run"))
-    for left in range(rule_tokens, 0, -1):
+    for left in range(seed_tokens, 0, -1):
         chosen = baskets.select("tokens", "items", F.explode(F.sequence(F.col("run") + 1, runs - left)).alias("run"))
         baskets = chosen.withColumn("items", F.concat("items", F.slice("tokens", F.col("run") * width + 1, width)))
     return baskets.select("items")
@@ -139,6 +144,33 @@ def _frequent_patterns(baskets: DataFrame, least_baskets: int) -> DataFrame:
     return model.freqItemsets.select(F.sort_array("items").alias("pattern"))
 
 
+def _extended(patterns: DataFrame) -> DataFrame:
+    """The unions of any two of these sorted patterns that differ only in their last token."""
+    stem, last = F.slice("pattern", 1, F.size("pattern") - 1), F.element_at("pattern", -1)
+    ends = patterns.select(stem.alias("stem"), last.alias("last"))
+    pairs = ends.join(ends.withColumnRenamed("last", "added"), "stem").where(F.col("last") < F.col("added"))
+    return pairs.select(F.concat("stem", F.array("last", "added")).alias("pattern"))
+
+
+def _candidates(proposed: DataFrame, undecided: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The patterns whose parts, each one token shorter, are all undecided.
+
+    Each comes with its rarest ``token`` and ``part_misses``, the fewest allowed URLs that one of its parts matches.
+    """
+    parts = undecided.select(F.col("pattern").alias("part"), (F.col("urls") - F.col("hits")).alias("misses"))
+    rarest = F.min(F.struct("urls", "token"))["token"]
+    return (
+        proposed.withColumn("token", F.explode("pattern"))
+        .withColumn("part", F.array_remove("pattern", F.col("token")))
+        .join(parts, "part")
+        .join(frequent, "token")
+        .groupBy("pattern")
+        .agg(rarest.alias("token"), F.min("misses").alias("part_misses"), F.count("*").alias("parts"))
+        .where(F.col("parts") == F.size("pattern"))
+        .drop("parts")
+    )
+
+
 def _parsed(pages: DataFrame, id_col: str, url_col: str) -> DataFrame:
     return pages.select(
         row_key(id_col, url_col).alias("key"),

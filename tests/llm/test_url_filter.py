@@ -1,6 +1,5 @@
 import random
 import re
-from collections import defaultdict
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -54,6 +53,18 @@ def test_a_combination_is_learned_where_neither_token_alone_tells(spark):
     assert rows_of(judged, "page_id", "verdict") == [(0, "block"), (1, "allow"), (2, "allow"), (3, "allow")]
 
 
+@pytest.mark.parametrize("words", ["abcd", "abcdef"])
+def test_a_rule_is_as_long_as_it_has_to_be(spark, words):
+    # Made-up addresses: only those with all the words are bad.
+    paths = [words, *combinations(words, len(words) - 1)] * 12
+    labels = [(f"file:///{'/'.join(own)}/{n}", "block" if own == words else "allow") for n, own in enumerate(paths)]
+    rules = mined(spark, labels)
+    assert rows_of(rules, "pattern", "confidence") == [([f"path:{word}" for word in words], 1.0)]
+    urls = [f"http://other.example/{'/'.join(own)}" for own in (words, words[1:])]
+    judged = judge_urls(pages(spark, enumerate(urls)), listed(spark), rules)
+    assert rows_of(judged, "page_id", "verdict") == [(0, "block"), (1, "allow")]
+
+
 def test_urls_that_share_very_many_tokens_do_not_blow_up(spark):
     path = prose(1, 40).replace(" ", "/")
     urls = [(f"http://a.test/{path}/{n}", "block") for n in range(12)]
@@ -64,19 +75,24 @@ def test_urls_that_share_very_many_tokens_do_not_blow_up(spark):
 @pytest.mark.parametrize("basket_tokens", [6, 30])
 def test_the_rules_of_long_urls_equal_brute_force_whatever_the_basket_size(spark, basket_tokens):
     # Made-up addresses: three letters that lie far apart are bad together, and "q" nearly always is.
-    rng, labels, verdicts = random.Random(0), [], defaultdict(list)
+    rng, labels, examples = random.Random(0), [], []
     for _ in range(400):
         letters = [letter for letter in ascii_lowercase if rng.random() < (0.1 if letter == "q" else 0.5)]
         blocked = {"a", "m", "z"} <= set(letters) or ("q" in letters and rng.random() < 0.95)
         labels.append((f"file:///{'/'.join(letters)}", "block" if blocked else "allow"))
-        for size in (1, 2, 3):
-            for pattern in combinations(letters, size):
-                verdicts[pattern].append(blocked)
-    rules = {pattern: own for pattern, own in verdicts.items() if sum(own) >= 10 and sum(own) / len(own) >= 0.9}
+        examples.append((set(letters), blocked))
+
+    def frequent(pattern: tuple, holders: list, rest: str):
+        if sum(blocked for _, blocked in holders) >= 10:
+            yield pattern, [blocked for _, blocked in holders]
+            for place, letter in enumerate(rest, 1):
+                yield from frequent((*pattern, letter), [one for one in holders if letter in one[0]], rest[place:])
+
+    rules = {pattern: own for pattern, own in frequent((), examples, ascii_lowercase) if sum(own) / len(own) >= 0.9}
     expected = [
         ([f"path:{letter}" for letter in pattern], sum(own) / len(own), sum(own) / len(labels))
         for pattern, own in sorted(rules.items())
-        if not any(set(other) < set(pattern) for other in rules)
+        if not any(part in rules for size in range(len(pattern)) for part in combinations(pattern, size))
     ]
     found = mine_block_rules(spark.createDataFrame(labels, "url string, verdict string"), basket_tokens=basket_tokens)
     assert ("a", "m", "z") in rules
