@@ -4,12 +4,16 @@ A post scores by how much it was liked lately, since posts are read for a few da
 user's own place in the taste space. Scoring every user against every post would be quadratic. Users are therefore
 clustered, and each group ranks all posts by a ceiling on what they can score near its centre. The head of that ranking
 gives a user a score to beat. They then read on until the ceiling falls below it, so the result is that of scoring all.
+
+Users meet the ranking in tiles, and only their best posts leave a tile, so no shuffle holds the pairs that were scored.
 """
 
+import math
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from appvitals.clock import DAY, midnight
@@ -23,6 +27,7 @@ from appvitals.operators.periods import filter_history
 from appvitals.operators.ranking import top_per_group
 from appvitals.operators.running import running_sum, running_totals
 from appvitals.operators.skew import hot_keys, spread_join
+from appvitals.shipping import ship_package
 from appvitals.workspace import materialized, materialized_with
 
 _CANDIDATES_PER_PLACE = 4
@@ -32,7 +37,10 @@ _LEAST_AFFINITY = 0.1
 _OLDEST_HALF_LIVES = 1000.0
 # A group's ranking tells scores apart to this width. Closer ones are dealt into lanes, as very many posts can tie.
 _SCORE_BAND, _BAND_LANES = 0.01, 64
-_RANKS_PER_ROW = 10_000
+# A tile is one group's users of a lane against one piece of the group's ranking.
+_TILE = ("group", "user_lane", "piece")
+_USERS_PER_LANE, _RANKS_PER_PIECE = 100_000, 10_000
+_USERS_AT_ONCE = 128
 _SCORE_DIGITS = 6
 
 
@@ -66,19 +74,17 @@ def post_recommendations(
     centre = F.array(*map(F.lit, centres.tolist()))[F.col("group")]
     offset = _length([F.col(axis) - centre[number] for number, axis in enumerate(axes)])
     grouped = users.withColumn("group", nearest_centre(axes, centres)).withColumn("offset", offset)
-    members, (radius,) = materialized_with(grouped, F.greatest(F.avg("offset"), F.lit(1e-9)))
+    members, (radius, user_count) = materialized_with(grouped, F.greatest(F.avg("offset"), F.lit(1e-9)), F.count("*"))
     rankings, (post_count,) = materialized_with(_rankings(posts, centres, radius), F.max("rank"))
-    head, slot = size * _CANDIDATES_PER_PLACE, (F.col("rank") * tastes + F.col("group")).alias("slot")
-    score = _score(sum(F.col(axis) * F.col("place")[number] for number, axis in enumerate(axes)))
+    head, lane = size * _CANDIDATES_PER_PLACE, F.pmod(F.hash("user_id"), math.ceil(user_count / _USERS_PER_LANE))
+    ship_package(feed.sparkSession)
 
     def best_for(readers: DataFrame, depth: Column) -> DataFrame:
-        wanted = _wanted_ranks(readers, depth).select("user_id", *axes, slot)
-        ranked = rankings.select(slot, "post_id", "lately", "place")
-        # Nearly every user asks for the first ranks, which are therefore salted.
-        offered = spread_join(wanted, ranked, "slot", range(2 * head * tastes), spread_by="user_id")
-        scored = offered.select("user_id", "post_id", F.round(score, _SCORE_DIGITS).alias("score"))
-        unseen = scored.join(likes, ["user_id", "post_id"], "left_anti")
-        return top_per_group(unseen, ["user_id"], [F.desc("score"), "post_id"], size)
+        readers = readers.withColumns({"depth": depth, "user_lane": lane, "taste": F.array(*axes)})
+        scored = _tiles(readers, rankings, likes, hot).applyInArrow(
+            lambda users, posts: _best_in_tile(users, posts, size), "user_id bigint, post_id bigint, score double"
+        )
+        return top_per_group(scored, ["user_id"], [F.desc("score"), "post_id"], size)
 
     # This many ranks hold enough posts that are new to the user, or else all there are.
     bars = best_for(members, F.col("likes") + head).groupBy("user_id").agg(F.min("score").alias("bar"))
@@ -89,7 +95,7 @@ def post_recommendations(
     return best_for(readers, F.coalesce("depth", F.lit(post_count))).select("user_id", "place", "post_id", "score")
 
 
-def _score(alignment: Column, margin: Column | float = 0.0) -> Column:
+def _ceiling(alignment: Column, margin: Column) -> Column:
     return F.log("lately") + F.log(F.greatest(1 + alignment, F.lit(_LEAST_AFFINITY)) + margin)
 
 
@@ -107,7 +113,7 @@ def _orthant_centres(users: DataFrame, axes: list[str]) -> np.ndarray:
 def _rankings(posts: DataFrame, centres: np.ndarray, radius: float) -> DataFrame:
     """Every post's ``rank`` for each group, by the ``level`` that its score cannot pass within ``radius`` of it."""
     place = [F.col("place")[axis] for axis in range(centres.shape[1])]
-    ceilings = F.array(*(_score(weighted_sum(place, centre), radius * _length(place)) for centre in centres))
+    ceilings = F.array(*(_ceiling(weighted_sum(place, centre), radius * _length(place)) for centre in centres))
     banded = materialized(
         posts.select("*", F.posexplode(ceilings).alias("group", "ceiling"))
         .withColumn("level", F.floor(F.col("ceiling") / _SCORE_BAND))
@@ -127,11 +133,52 @@ def _depths(rankings: DataFrame) -> DataFrame:
     )
 
 
-def _wanted_ranks(users: DataFrame, depth: Column) -> DataFrame:
-    """Each user's ranks from 1 to ``depth``. A very long list is dealt out in pieces."""
-    first = F.col("first")
-    return (
-        users.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .repartition("user_id", "first")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))))
+def _tiles(readers: DataFrame, rankings: DataFrame, likes: DataFrame, hot: dict[str, list]) -> PandasCogroupedOps:
+    """Each tile's readers, with the ranks that they have ``liked``, beside its posts as far as any of them reads."""
+    ranked, in_reach = rankings.withColumn("piece", _piece("rank")), F.col("rank") <= F.col("depth")
+    own = spread_join(likes, readers.select("user_id", "group", "depth"), "user_id", hot["user_id"], "post_id")
+    ranks = ranked.select("post_id", F.col("group").alias("ranked_for"), "piece", "rank")
+    liked = (
+        spread_join(own, ranks, "post_id", hot["post_id"], spread_by="user_id")
+        .where((F.col("group") == F.col("ranked_for")) & in_reach)
+        .groupBy("user_id", "piece")
+        .agg(F.collect_list("rank").alias("liked"))
     )
+    wanted = readers.withColumn("piece", F.explode(F.sequence(F.lit(0), _piece("depth"))))
+    users = wanted.join(liked, ["user_id", "piece"], "left").select(*_TILE, "user_id", "taste", "depth", "liked")
+    reach = materialized(wanted.groupBy(*_TILE).agg(F.max("depth").alias("depth")))
+    posts = reach.join(ranked, ["group", "piece"]).where(in_reach).select(*_TILE, "rank", "post_id", "lately", "place")
+    return users.groupBy(*_TILE).cogroup(posts.groupBy(*_TILE))
+
+
+def _piece(rank: str) -> Column:
+    return F.floor((F.col(rank) - 1) / _RANKS_PER_PIECE)
+
+
+def _best_in_tile(users: pa.Table, posts: pa.Table, size: int) -> pa.Table:
+    """Each user's ``size`` best new posts within their depth. Ties go to the smaller id."""
+    found = [pa.schema({"user_id": pa.int64(), "post_id": pa.int64(), "score": pa.float64()}).empty_table()]
+    if not len(posts):
+        return found[0]
+    users, posts = users.sort_by("depth"), posts.sort_by("rank")
+    ranks, post_ids, lately = (posts[name].to_numpy() for name in ("rank", "post_id", "lately"))
+    places, appeal = _matrix(posts["place"].combine_chunks()), np.log(lately)
+    tie_break = post_ids.argsort().argsort() / len(posts)
+    for some in users.to_batches(_USERS_AT_ONCE):
+        depths, liked = some["depth"].to_numpy(), some["liked"]
+        width = np.searchsorted(ranks, depths.max(), "right")
+        affinity = np.maximum(1 + _matrix(some["taste"]) @ places[:width].T, _LEAST_AFFINITY)
+        points = np.rint((appeal[:width] + np.log(affinity)) * 10**_SCORE_DIGITS)
+        points[ranks[:width] > depths[:, None]] = -np.inf
+        liker = np.repeat(np.arange(len(some)), liked.value_lengths().fill_null(0))
+        points[liker, liked.flatten().to_numpy() - ranks[0]] = -np.inf
+        best = np.argpartition(tie_break[:width] - points, min(size, width) - 1)[:, :size]
+        user, place = np.nonzero(np.take_along_axis(points, best, axis=1) > -np.inf)
+        post = best[user, place]
+        columns = [some["user_id"].take(user), post_ids[post], points[user, post] / 10**_SCORE_DIGITS]
+        found.append(pa.table(columns, schema=found[0].schema))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from appvitals.functions.aggregates import cross_products, symmetric_matrix
 from appvitals.functions.numbers import weighted_sum
-from appvitals.operators.skew import spread_join
+from appvitals.operators.skew import Join, repeated_spread_join
 from appvitals.workspace import materialized, materialized_with, release
 
 # A mean is pulled towards the centre as if by this many neutral likes, so that a few stray likes define no axis.
@@ -26,9 +26,19 @@ def taste_space(
     One plus the product of a user's and a post's place estimates how many times likelier than anyone else that
     user is to like that post. Steps end when one strengthens the axes by less than the share ``tolerance``.
     """
+    pairs = likes.select("user_id", "post_id")
+    with (
+        repeated_spread_join(pairs, "user_id", hot["user_id"], spread_by="post_id") as by_user,
+        repeated_spread_join(pairs, "post_id", hot["post_id"], spread_by="user_id") as by_post,
+    ):
+        return _alternate(likes, axes, {"user_id": by_user, "post_id": by_post}, tolerance)
 
+
+def _alternate(
+    likes: DataFrame, axes: list[str], likes_with: dict[str, Join], tolerance: float
+) -> tuple[DataFrame, DataFrame]:
     def means(of: DataFrame, known: str, wanted: str) -> DataFrame:
-        placed = spread_join(likes, of.drop("likes"), known, hot[known], spread_by=wanted)
+        placed = likes_with[known](of.drop("likes"))
         shrunk = [(F.sum(axis) / (F.count("*") + _PRIOR_LIKES)).alias(axis) for axis in axes]
         return placed.groupBy(wanted).agg(F.count("*").alias("likes"), *shrunk)
 

@@ -1,18 +1,24 @@
 """Finding and salting the few keys that hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.functions.columns import ColumnOrName
+from appvitals.sizing import task_count
+
+Join = Callable[[DataFrame], DataFrame]
 
 # A key with fewer rows than this is no burden for one task.
 HOT_ROWS = 20_000
 # Any key beyond the most frequent thousand holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
 _LANES = 512
+# Sorted rows stream through a join, so its tasks can be large. Fewer of them leave fewer partial sums to shuffle.
+_JOIN_TASK_BYTES = 64 << 20
 
 
 def hot_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list:
@@ -46,8 +52,24 @@ def spread_join(
     if not hot:
         return rows.join(lookup, key, how)
     dealt = rows.withColumn("lane", lane_of(key, hot, spread_by))
-    repeated = lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), _lane_count(key, hot) - 1)))
-    return dealt.join(repeated, [key, "lane"], how).drop("lane")
+    return dealt.join(_in_every_lane(lookup, key, hot), [key, "lane"], how).drop("lane")
+
+
+@contextmanager
+def repeated_spread_join(rows: DataFrame, key: str, hot: Sequence, spread_by: str) -> Iterator[Join]:
+    """An inner :func:`spread_join` for loops, as a function of the lookup table.
+
+    ``rows`` are shuffled and sorted once and stay cached for the length of the block, so a join moves only its lookup.
+    """
+    on = [key, "lane"]
+    dealt = rows.withColumn("lane", lane_of(key, hot, spread_by)).repartition(task_count(rows, _JOIN_TASK_BYTES), *on)
+    cached = dealt.sortWithinPartitions(*on).persist()
+    try:
+        # Spark relies on the layout of a cached table only once it is filled.
+        cached.count()
+        yield lambda lookup: cached.join(_in_every_lane(lookup, key, hot).hint("merge"), on).drop("lane")
+    finally:
+        cached.unpersist()
 
 
 def lane_of(key: str, hot: Sequence, spread_by: ColumnOrName) -> Column:
@@ -55,6 +77,10 @@ def lane_of(key: str, hot: Sequence, spread_by: ColumnOrName) -> Column:
     return F.pmod(F.hash(spread_by), _lane_count(key, hot))
 
 
+def _in_every_lane(lookup: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    return lookup.withColumn("lane", F.explode(F.sequence(F.lit(0), _lane_count(key, hot) - 1)))
+
+
 def _lane_count(key: str, hot: Sequence) -> Column:
     is_hot = F.col(key).isin(list(hot))
     return F.when(is_hot | F.isnull(key) if None in hot else is_hot, _LANES).otherwise(1)

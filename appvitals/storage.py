@@ -29,6 +29,12 @@ def scheme_of(spark: SparkSession, location: str) -> str:
     return file_system.getUri().getScheme()
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named by an escaped URI as ``inputFiles`` gives it."""
+    file_system, path = _resolve(spark, spark._jvm.java.net.URI(uri))
+    return file_system.getFileStatus(path).getLen()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, folder)

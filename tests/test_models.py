@@ -194,6 +194,24 @@ def test_recommendations_equal_scoring_every_post_for_every_user(sample, monkeyp
     assert len(found & expected) == len(expected) == len(found)
 
 
+def test_only_the_best_posts_leave_a_tile_and_its_size_changes_no_suggestion(spark, monkeypatch):
+    chance, candidates, top = random.Random(6), [], recommendations.top_per_group
+    likes = [feed_row("2024-03-24", user, post, "like") for user in range(300) for post in chance.sample(range(60), 5)]
+    tied = [feed_row("2024-03-24 23:59", user, post, "like") for user in range(300, 308) for post in range(60, 90)]
+    feed = feed_frame(spark, likes + tied)
+
+    def recording(rows, *settings):
+        candidates.append(rows)
+        return top(rows, *settings)
+
+    monkeypatch.setattr(recommendations, "top_per_group", recording)
+    whole = post_recommendations(feed, CUTOFF, size=3, tastes=2).toArrow()
+    assert candidates[-1].count() == whole.num_rows == 3 * 308
+    monkeypatch.setattr(recommendations, "_USERS_PER_LANE", 100)
+    monkeypatch.setattr(recommendations, "_RANKS_PER_PIECE", 7)
+    assert_same_rows(post_recommendations(feed, CUTOFF, size=3, tastes=2), whole)
+
+
 def test_a_quarter_hour_without_its_usual_likes_scores_highest(spark):
     chance, broken = random.Random(2), at("2024-03-06 12:00")
     feed, messages = [], []
