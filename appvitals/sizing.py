@@ -5,14 +5,18 @@ that in memory. These helpers change how the work is spread, never the result.
 """
 
 import math
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from appvitals.session import session_settings
 from appvitals.storage import file_size
 
 # The stored bytes whose rows one task can multiply and aggregate in a few hundred megabytes.
 TASK_BYTES = 8 << 20
 _FILES_MEASURED = 32
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def task_count(rows: DataFrame, task_bytes: int | None = None) -> int:
@@ -20,6 +24,29 @@ def task_count(rows: DataFrame, task_bytes: int | None = None) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, _portions(rows, task_bytes or TASK_BYTES))
 
 
+def bounded_batch_bytes(spark: SparkSession) -> int:
+    """The size of a stream's batch that brings no core and no state partition more than ``TASK_BYTES``."""
+    cores = spark.sparkContext.defaultParallelism
+    return TASK_BYTES * min(cores, int(spark.conf.get(_PARTITIONS)))
+
+
+def bounded_tasks(rows: DataFrame, shuffle_bytes: int | None = None) -> AbstractContextManager[None]:
+    """Within the block, a task reads about twice ``TASK_BYTES`` at most, or ``shuffle_bytes`` of a shuffle if given.
+
+    Shuffles start with partitions in proportion to the files behind ``rows``. Finer settings of the session stay.
+    """
+    spark = rows.sparkSession
+    limits = {
+        "spark.sql.files.maxPartitionBytes": 2 * TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffle_bytes or 2 * TASK_BYTES,
+    }
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {key: min(limit, as_bytes(spark.conf.get(key, str(limit)))) for key, limit in limits.items()}
+    partitions = int(spark.conf.get(_INITIAL_PARTITIONS, spark.conf.get(_PARTITIONS)))
+    settings[_INITIAL_PARTITIONS] = max(partitions, 2 * _portions(rows, TASK_BYTES))
+    return session_settings(spark, {key: str(value) for key, value in settings.items()})
+
+
 def _portions(rows: DataFrame, size: int) -> int:
     """Asking a remote store about every file would be slow, so evenly spaced ones stand for their neighbours."""
     files = sorted(rows.inputFiles())

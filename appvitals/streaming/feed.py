@@ -16,6 +16,7 @@ from appvitals.operators.sessions import SESSION_GAP, merge_sessions, session_sl
 from appvitals.schemas import FEED_SESSIONS, LIKE_MATCHES, TRENDING_POSTS
 from appvitals.sinks.snapshots import SnapshotTable
 from appvitals.sinks.table import Table
+from appvitals.sizing import bounded_batch_bytes
 from appvitals.sources.logs import BATCH_BYTES, stream_feed
 from appvitals.streaming.event_time import is_timely, with_event_time
 from appvitals.streaming.runner import run_streams
@@ -34,13 +35,15 @@ def stream_trending_posts(
     checkpoint: str,
     size: int = 5,
     lateness: timedelta = HOUR,
-    batch_bytes: int = BATCH_BYTES,
+    batch_bytes: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Every quarter hour, store the most viewed posts of the past hour.
 
-    All counts of a window leave the state in the same batch, so each batch can be ranked on its own.
+    All counts of a window leave the state in the same batch, so each batch can be ranked on its own. A batch's
+    counts are summed in memory on a fixed number of state partitions, so by default its size follows that number.
     """
+    batch_bytes = bounded_batch_bytes(spark) if batch_bytes is None else batch_bytes
     table = Table(spark, trending, TRENDING_POSTS, partition_by=["batch_id"], sort_by=["window_end", "place"]).create()
     views = user_events(stream_feed(spark, feed, batch_bytes), "post_id").where(is_view() & is_timely(lateness))
     counts = (

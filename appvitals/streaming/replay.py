@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appvitals.session import session_settings
+from appvitals.sizing import bounded_tasks
 from appvitals.sources.loads import split_into_loads
 from appvitals.storage import list_folder, make_folder, move_folder, set_modified
 from appvitals.workspace import scratch_folder
@@ -29,7 +30,7 @@ def replay(
         raise ValueError("a replay needs at least one load")
     folder = scratch_folder(spark, "replay")
     boundaries = _load_boundaries(logs.values(), loads)
-    waiting = {name: split_into_loads(log.repartitionByRange("loaded_at"), boundaries) for name, log in logs.items()}
+    waiting = {name: _deliveries(log, boundaries) for name, log in logs.items()}
     inboxes = {name: f"{folder}/inbox-{name}" for name in logs}
     arrival_times = count(int(time.time()) * 1000, 1000)
 
@@ -46,6 +47,12 @@ def replay(
     return result
 
 
+def _deliveries(log: DataFrame, boundaries: list[datetime]) -> list[str]:
+    """The loads in files small enough that even a small batch has one for every core."""
+    with bounded_tasks(log):
+        return split_into_loads(log.repartitionByRange("loaded_at"), boundaries)
+
+
 def _load_boundaries(logs: Iterable[DataFrame], loads: int) -> list[datetime]:
     arrivals = reduce(DataFrame.union, (log.select("loaded_at") for log in logs))
     starts = arrivals.agg(F.percentile_approx("loaded_at", [load / loads for load in range(loads)], 100)).first()[0]

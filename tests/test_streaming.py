@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from appvitals import sizing
 from appvitals.queries.dataset import Dataset
 from appvitals.queries.definitions import sql_definition
 from appvitals.sinks.outbox import open_outbox
@@ -165,6 +166,17 @@ def test_a_trending_window_is_stored_once_although_its_batch_is_repeated(inboxes
     assert rows_of(run(size=2)) == [(today("10:15"), 1, 2, 2), (today("10:15"), 2, 1, 1)]
 
 
+def test_a_trending_backlog_is_cut_into_batches_that_the_tasks_can_hold(inboxes, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 1)
+    for post in (2, 1, 2):
+        inboxes.deliver([feed_row(today("10:00"), post=post)])
+    run = inboxes.job(stream_trending_posts, "feed", "trending")
+    assert run().isEmpty()
+    assert (inboxes.folder / "checkpoint" / "trending" / "commits" / "3").exists()
+    inboxes.deliver([feed_row(today("11:15"))])
+    assert rows_of(run()) == [(today("10:15"), 1, 2, 2), (today("10:15"), 2, 1, 1)]
+
+
 def test_a_failing_query_stops_those_beside_it(spark, inboxes):
     def fail(batch, batch_id):
         raise RuntimeError("simulated stop")
