@@ -3,7 +3,8 @@
 What has been seen is keyed state, so a batch looks up its own keys and never scans those of earlier batches.
 """
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
@@ -24,6 +25,8 @@ from appvitals.shipping import ship_package
 # How long the tally of a single batch stays in the state. The clock may be set back by this much between batches.
 _BATCH_TALLY_LIFE = timedelta(minutes=10)
 _SOURCE_MEASURES = {ADS: "new_users_ads", ORGANIC: "new_users_org"}
+# Every state key costs a call into Python, so users share this many. A checkpoint is bound to the number.
+_USER_SHARDS = 8192
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -44,11 +47,12 @@ def new_user_changes(activity: DataFrame) -> DataFrame:
     sightings = user_events(activity).select("user_id", "source", F.unix_date("event_date").alias("day"))
     moves = (
         _without_local_copies(sightings)
-        .groupBy("user_id")
+        .withColumn("shard", F.pmod(F.xxhash64("user_id"), _USER_SHARDS))
+        .groupBy("shard")
         .applyInPandasWithState(
             _move_first_dates,
             "day int, measure string, change int",
-            "sources array<string>, days array<int>",
+            "users array<bigint>, sources array<string>, days array<int>",
             "update",
             GroupStateTimeout.NoTimeout,
         )
@@ -127,20 +131,25 @@ def _without_local_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(fold, stream.schema)
 
 
-def _move_first_dates(_user: tuple, sightings: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Lower one user's first day per source, and say how that changes the counts."""
-    known = dict(zip(*state.get)) if state.exists else {}
-    first_days = dict(known)
+def _move_first_dates(_shard: tuple, sightings: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Lower the first day per source of one shard's users, and say how that changes the counts."""
+    first_days, counted_before = defaultdict(dict), {}
+    for user, source, day in zip(*state.get) if state.exists else ():
+        first_days[user][source] = day
     for rows in sightings:
-        for source, day in zip(rows["source"].tolist(), rows["day"].tolist()):
-            first_days[source] = min(day, first_days.get(source, day))
-    if first_days != known:
-        state.update((list(first_days), list(first_days.values())))
-        changes = _counted_in(first_days)
-        changes.subtract(_counted_in(known))
+        for user, source, day in zip(*(rows[name].tolist() for name in ("user_id", "source", "day"))):
+            if day < first_days[user].get(source, math.inf):
+                if user not in counted_before:
+                    counted_before[user] = _counted_in(first_days[user])
+                first_days[user][source] = day
+    if counted_before:
+        entries = [(user, source, day) for user, days in first_days.items() for source, day in days.items()]
+        state.update(tuple(map(list, zip(*entries))))
+        changes = Counter(cell for user in counted_before for cell in _counted_in(first_days[user]))
+        changes.subtract(cell for cells in counted_before.values() for cell in cells)
         yield pd.DataFrame([(*cell, change) for cell, change in changes.items()], columns=["day", "measure", "change"])
 
 
-def _counted_in(first_days: dict[str | None, int]) -> Counter:
+def _counted_in(first_days: dict[str | None, int]) -> set[tuple[int, str]]:
     by_source = {(day, _SOURCE_MEASURES[source]) for source, day in first_days.items() if source in _SOURCE_MEASURES}
-    return Counter(by_source | {(day, "new_users") for day in first_days.values()})
+    return by_source | {(day, "new_users") for day in first_days.values()}

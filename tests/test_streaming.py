@@ -17,6 +17,7 @@ from appvitals.sinks.outbox import open_outbox
 from appvitals.sinks.snapshots import SnapshotTable
 from appvitals.sinks.table import Table
 from appvitals.sources.logs import stream_feed
+from appvitals.streaming import changes
 from appvitals.streaming.buckets import stream_anomaly_alerts, stream_bucket_metrics
 from appvitals.streaming.daily import stream_app_dau, stream_daily_report, stream_new_users
 from appvitals.streaming.feed import stream_feed_sessions, stream_like_matching, stream_trending_posts
@@ -122,6 +123,18 @@ def test_a_late_row_moves_a_new_user_back(inboxes):
     assert rows_of(run()) == [(date(2024, 3, 1), 1, 1, 0)]
 
 
+def test_new_users_share_state_keys_and_still_move_one_by_one(spark, inboxes, monkeypatch):
+    monkeypatch.setattr(changes, "_USER_SHARDS", 2)
+    run, users = inboxes.job(stream_new_users, "feed", "messages", "counts"), [*range(18), 2**63 - 2, 2**63 - 1]
+    inboxes.deliver([feed_row(today("10:00"), user) for user in users])
+    assert rows_of(run()) == [(date(2024, 3, 31), 20, 20, 0)]
+
+    late = partial(feed_row, loaded_at=today("12:00"))
+    inboxes.deliver([late("2024-03-02", users[-1]), late("2024-03-01", users[-1]), late("2024-03-01", 0, source=None)])
+    assert rows_of(run()) == [(date(2024, 3, 1), 2, 1, 0), (date(2024, 3, 31), 19, 19, 0)]
+    assert spark.read.format("statestore").load(str(inboxes.folder / "checkpoint" / "activity")).count() == 2
+
+
 def test_a_redelivered_message_passes_once_and_bad_times_are_set_aside(spark, inboxes):
     run = inboxes.job(stream_message_dedup, "messages", "unique", "quarantine")
     sent, day_later = "2024-03-30 10:00", today("10:00")
