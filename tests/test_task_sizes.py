@@ -37,3 +37,7 @@ def test_task_counts_follow_the_files_whatever_their_names(spark, tmp_path, monk
 
 def test_the_cube_spreads_its_users_by_the_size_of_the_logs(spark, awkward_dir, tiny_tasks):
     check_users_are_spread(spark, awkward_dir, "audience_cube", tiny_tasks)
+
+
+def test_segment_alerts_spread_their_users_by_the_size_of_the_log(spark, awkward_dir, tiny_tasks):
+    check_users_are_spread(spark, awkward_dir, "segment_anomaly_alerts", tiny_tasks)
