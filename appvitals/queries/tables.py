@@ -10,6 +10,7 @@ from appvitals.jobs.logs import build_activity_log, compact_feed_log
 from appvitals.jobs.users import upsert_first_seen, upsert_user_profiles
 from appvitals.plans import profiles, quality
 from appvitals.queries.dataset import RUN_TIME, Dataset
+from appvitals.sizing import computed_in_bounded_tasks
 from appvitals.sources.loads import split_into_loads
 from appvitals.workspace import scratch_folder
 
@@ -35,7 +36,7 @@ def activity_log_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, unexpected codes, late rows and repeats in each day's load."""
-    return quality.log_quality_audit(Dataset(spark, data_dir).activity())
+    return computed_in_bounded_tasks(quality.log_quality_audit(Dataset(spark, data_dir).activity()))
 
 
 def time_extent(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:

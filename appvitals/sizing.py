@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from appvitals.session import session_settings
 from appvitals.storage import file_size
+from appvitals.workspace import materialized
 
 # The stored bytes whose rows one task can multiply and aggregate in a few hundred megabytes.
 TASK_BYTES = 8 << 20
@@ -47,6 +48,12 @@ def bounded_tasks(rows: DataFrame, shuffle_bytes: int | None = None) -> Abstract
     return session_settings(spark, {key: str(value) for key, value in settings.items()})
 
 
+def computed_in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Compute and store ``rows`` under :func:`bounded_tasks`, whose settings a lazy result would outlive."""
+    with bounded_tasks(rows):
+        return materialized(rows)
+
+
 def _portions(rows: DataFrame, size: int) -> int:
     """Asking a remote store about every file would be slow, so evenly spaced ones stand for their neighbours."""
     files = sorted(rows.inputFiles())

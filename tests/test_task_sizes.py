@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from appvitals import sizing
 from appvitals.queries.catalog import all_queries
 from appvitals.queries.definitions import sql_definition
+from appvitals.session import session_settings
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_scaling import plan_of
 
@@ -41,3 +43,24 @@ def test_the_cube_spreads_its_users_by_the_size_of_the_logs(spark, awkward_dir,
 
 def test_segment_alerts_spread_their_users_by_the_size_of_the_log(spark, awkward_dir, tiny_tasks):
     check_users_are_spread(spark, awkward_dir, "segment_anomaly_alerts", tiny_tasks)
+
+
+def check_tasks_are_bounded(spark, folder: str, name: str, tasks: int) -> None:
+    write, counts, settings = DataFrameWriter.parquet, [], spark.conf.getAll
+
+    def counting_tasks(writer, location):
+        feed = spark.read.parquet(f"{folder}/feed_actions.parquet")
+        counts.extend(rows.rdd.getNumPartitions() for rows in (feed, feed.distinct()))
+        write(writer, location)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", counting_tasks)
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+            result = all_queries()[name](spark, folder)
+    assert counts and 2 * min(counts) >= tasks
+    assert spark.conf.getAll == settings
+    assert_same_rows(result, run_sql(folder, sql_definition(name)))
+
+
+def test_the_audit_runs_in_bounded_tasks(spark, awkward_dir, tiny_tasks):
+    check_tasks_are_bounded(spark, awkward_dir, "log_quality_audit", tiny_tasks)
