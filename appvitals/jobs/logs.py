@@ -9,6 +9,7 @@ from appvitals.operators.skew import busy_dates, lane_of
 from appvitals.plans.quality import compacted_log
 from appvitals.schemas import EVENT_DATE, FEED_LOG, MESSAGE_LOG, conform
 from appvitals.sinks.table import Table
+from appvitals.sizing import bounded_tasks
 from appvitals.sources.logs import scan_feed, scan_messages
 
 ACTIVITY = StructType(
@@ -16,6 +17,9 @@ ACTIVITY = StructType(
 )
 COMPACTED_FEED = StructType([*FEED_LOG, StructField("copies", LongType(), nullable=False), EVENT_DATE])
 
+# The shuffled bytes that become one file of the compacted log. Fewer would scatter a date over small files.
+_FILE_SHUFFLE_BYTES = 64 << 20
+
 
 def build_activity_log(spark: SparkSession, *, feed: str, messages: str, activity: str) -> DataFrame:
     """Combine both logs, unchanged, into one table stored by date, and return it.
@@ -38,7 +42,8 @@ def compact_feed_log(spark: SparkSession, *, feed: str, compacted: str) -> DataF
         raise ValueError("the compacted log needs a location of its own")
     log = scan_feed(spark, feed)
     table = _table_for(log, compacted, COMPACTED_FEED, F.struct(*COMPACTED_FEED.names), sort_by=["time"])
-    table.replace_partitions(compacted_log(log))
+    with bounded_tasks(log, _FILE_SHUFFLE_BYTES):
+        table.replace_partitions(compacted_log(log))
     return table.read()
 
 
