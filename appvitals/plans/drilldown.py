@@ -12,7 +12,7 @@ from appvitals.operators.segments import SEGMENT, stack_segments
 from appvitals.plans.anomalies import anomaly_backtest
 from appvitals.plans.intraday import metric_series
 from appvitals.schemas import ATTRIBUTES
-from appvitals.workspace import materialized
+from appvitals.sizing import computed_in_bounded_tasks
 
 
 def alert_drilldown(activity: DataFrame, size: int = 3, n: int = BASELINE_POINTS) -> DataFrame:
@@ -31,14 +31,14 @@ def alert_drilldown(activity: DataFrame, size: int = 3, n: int = BASELINE_POINTS
         F.coalesce("post_id", "receiver_id").alias("target"),
     )
     # Stored so that Spark knows how few they are and drops the other quarter hours' events where it reads them.
-    relevant = events.join(materialized(_compared_quarter_hours(activity, n)), ["service", "compared"])
+    relevant = events.join(computed_in_bounded_tasks(_compared_quarter_hours(activity, n)), ["service", "compared"])
     alerting = F.col("compared") == F.col("t_15m")
     counts = stack_segments(relevant, [*ATTRIBUTES, "user", "target"]).groupBy("t_15m", "measure", *SEGMENT).agg(
         F.count_if(alerting).alias("actual"), F.count_if(~alerting).alias("before")
     )
     scaled_excess = n * F.col("actual") - F.col("before")
     order = [F.abs(scaled_excess).desc(), "dimension_value"]
-    return top_per_group(counts.where(scaled_excess != 0), ["t_15m", "measure", "dimension"], order, size).select(
+    movers = top_per_group(counts.where(scaled_excess != 0), ["t_15m", "measure", "dimension"], order, size).select(
         "t_15m",
         "measure",
         "dimension",
@@ -48,6 +48,7 @@ def alert_drilldown(activity: DataFrame, size: int = 3, n: int = BASELINE_POINTS
         (F.col("before") / n).alias("usual"),
         (scaled_excess / n).alias("excess"),
     )
+    return computed_in_bounded_tasks(movers)
 
 
 def _compared_quarter_hours(activity: DataFrame, n: int) -> DataFrame:

@@ -69,3 +69,7 @@ def test_the_audit_runs_in_bounded_tasks(spark, awkward_dir, tiny_tasks):
 def test_compaction_runs_in_bounded_tasks(spark, awkward_dir, tiny_tasks, monkeypatch):
     monkeypatch.setattr("appvitals.jobs.logs._FILE_SHUFFLE_BYTES", sizing.TASK_BYTES)
     check_tasks_are_bounded(spark, awkward_dir, "feed_log_compaction", tiny_tasks)
+
+
+def test_the_drilldown_runs_in_bounded_tasks(spark, awkward_dir, tiny_tasks):
+    check_tasks_are_bounded(spark, awkward_dir, "alert_drilldown", tiny_tasks)
