@@ -12,6 +12,7 @@ from appvitals.plans import dimension_report, user_days
 from appvitals.queries.dataset import RUN_TIME, Dataset
 from appvitals.schemas import ATTRIBUTES, DIMENSIONS, REPORT
 from appvitals.sinks.report import copy_report
+from appvitals.sizing import computed_in_bounded_tasks
 from appvitals.sources.tables import read_table
 from appvitals.workspace import scratch_folder
 
@@ -56,9 +57,10 @@ def report_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_event_restatement(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """The report rows that events arriving after midnight changed, and by how much."""
     data = Dataset(spark, data_dir)
-    return dimension_report.late_event_restatement(
+    restated = dimension_report.late_event_restatement(
         filter_history(data.feed(), as_of), filter_history(data.messages(), as_of)
     )
+    return computed_in_bounded_tasks(restated)
 
 
 def feed_user_daily(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:

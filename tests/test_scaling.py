@@ -69,7 +69,9 @@ def plan_of(frame) -> str:
 
 
 @pytest.mark.parametrize("name", SCANS)
-def test_plan_stays_distributed_and_in_the_jvm(spark, sample_dir, name):
+def test_plan_stays_distributed_and_in_the_jvm(spark, sample_dir, name, monkeypatch):
+    # A stored result would hide the plan that computed it.
+    monkeypatch.setattr("appvitals.sizing.materialized", lambda rows: rows)
     plan = plan_of(all_queries()[name](spark, sample_dir))
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop|SinglePartition", plan)
     assert plan.count("ReadSchema") <= SCANS[name]

@@ -73,3 +73,7 @@ def test_compaction_runs_in_bounded_tasks(spark, awkward_dir, tiny_tasks, monkey
 
 def test_the_drilldown_runs_in_bounded_tasks(spark, awkward_dir, tiny_tasks):
     check_tasks_are_bounded(spark, awkward_dir, "alert_drilldown", tiny_tasks)
+
+
+def test_the_restatement_runs_in_bounded_tasks(spark, awkward_dir, tiny_tasks):
+    check_tasks_are_bounded(spark, awkward_dir, "late_event_restatement", tiny_tasks)
