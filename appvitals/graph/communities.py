@@ -20,10 +20,13 @@ from appvitals.functions.aggregates import max_if, sum_if
 from appvitals.graph.groups import name_groups
 from appvitals.graph.links import undirected_links
 from appvitals.operators.skew import hot_keys, spread_join
+from appvitals.session import session_settings
 from appvitals.workspace import materialized, materialized_with, release
 
 # If everyone moved at once, neighbours would swap circles forever. This share moves, and half as many after a setback.
 _MOVING_SHARE = 0.8
+# Tables of nodes and circles compress so well that Spark would broadcast them, through one machine, in every pass.
+_NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
 
 def contact_communities(messages: DataFrame, min_gain: float = 1e-3) -> DataFrame:
@@ -32,17 +35,22 @@ def contact_communities(messages: DataFrame, min_gain: float = 1e-3) -> DataFram
     It ends when neither users nor whole circles can raise modularity by ``min_gain`` in one pass.
     """
     links, (link_ends,) = materialized_with(undirected_links(messages).withColumn("weight", F.lit(1)), F.count("*"))
+    with session_settings(messages.sparkSession, _NO_BROADCASTS):
+        users = _find_circles(links, link_ends, min_gain)
+    return name_groups(users.select("node", "label", "degree"), "community", link_ends)
+
+
+def _find_circles(links: DataFrame, link_ends: int, min_gain: float) -> DataFrame:
     graph = _Graph.of(links, link_ends, link_ends)
     users = circles = graph.settle(_follow_leaders(graph), min_gain)[0]
     while True:
         graph = graph.contracted(circles)
         circles, merged = graph.settle(graph.singletons(), min_gain)
         if not merged:
-            break
+            return users
         renamed = circles.select(F.col("node").alias("label"), F.col("label").alias("merged"))
         joined = spread_join(users, renamed, "label", hot_keys(users, "label", link_ends), spread_by="node")
         users = materialized(joined.select("node", F.col("merged").alias("label"), "degree"))
-    return name_groups(users.select("node", "label", "degree"), "community", link_ends)
 
 
 @dataclass(frozen=True)
