@@ -77,3 +77,7 @@ def test_the_drilldown_runs_in_bounded_tasks(spark, awkward_dir, tiny_tasks):
 
 def test_the_restatement_runs_in_bounded_tasks(spark, awkward_dir, tiny_tasks):
     check_tasks_are_bounded(spark, awkward_dir, "late_event_restatement", tiny_tasks)
+
+
+def test_the_segment_trend_spreads_its_users_by_the_size_of_the_logs(spark, awkward_dir, tiny_tasks):
+    check_users_are_spread(spark, awkward_dir, "segment_trend", tiny_tasks)
