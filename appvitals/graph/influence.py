@@ -8,16 +8,17 @@ blended so as to minimise the residual (reduced rank extrapolation), which about
 """
 
 import math
+from functools import reduce
 from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from appvitals.functions.aggregates import cross_products, max_if, symmetric_matrix
 from appvitals.functions.numbers import weighted_sum
 from appvitals.graph.links import directed_links
-from appvitals.operators.skew import hot_keys, spread_join
+from appvitals.operators.skew import Join, hot_keys, repeated_spread_join, spread_join
 from appvitals.workspace import materialized, materialized_with, release
 
 _STEPS_PER_RUN = 8
@@ -34,7 +35,8 @@ def contact_influence(messages: DataFrame, damping: float = 0.85, accuracy: floa
     scores = degrees.select("node", F.lit(1.0).alias("score"))
     if user_count:
         hubs = hot_keys(links, "node", link_count)
-        scores = _solve(_flows(links, degrees, hubs), scores, hubs, damping, _tolerance(user_count, damping, accuracy))
+        with repeated_spread_join(_flows(links, degrees, hubs), "node", hubs, spread_by="neighbour") as flows_with:
+            scores = _solve(flows_with, scores, damping, _tolerance(user_count, damping, accuracy))
     return scores.join(degrees, "node").withColumnRenamed("node", "user_id")
 
 
@@ -63,12 +65,13 @@ def _tolerance(user_count: int, damping: float, accuracy: float) -> float:
     return accuracy / (2 * longest_mean_walk)
 
 
-def _solve(flows: DataFrame, scores: DataFrame, hubs: list, damping: float, tolerance: float) -> DataFrame:
+def _solve(flows_with: Join, scores: DataFrame, damping: float, tolerance: float) -> DataFrame:
     changes = [(F.col(after) - F.col(before)) / F.col(_ITERATES[-1]) for before, after in zip(_ITERATES, _ITERATES[1:])]
     stored = []
     for run in count():
-        iterates, products = materialized_with(_iterate(flows, scores, hubs, damping), *cross_products(changes))
-        release(*stored)
+        steps = _iterate(flows_with, scores, damping)
+        iterates, products = materialized_with(_side_by_side([scores, *steps]), *cross_products(changes))
+        release(*stored, *steps)
         stored = [iterates]
         weights = _blend(symmetric_matrix(products)) if run < _BLENDED_RUNS else np.eye(_STEPS_PER_RUN)[-1]
         before, after = weighted_sum(_ITERATES[:-1], weights), weighted_sum(_ITERATES[1:], weights)
@@ -79,20 +82,21 @@ def _solve(flows: DataFrame, scores: DataFrame, hubs: list, damping: float, tole
         scores = iterates.select("node", score.alias("score"))
 
 
-def _iterate(flows: DataFrame, scores: DataFrame, hubs: list, damping: float) -> DataFrame:
-    """A run of power steps in one plan. A user's earlier iterates travel along their loop."""
-    iterates = scores.withColumnRenamed("score", _ITERATES[0])
-    is_loop = F.col("share") == 0
-    kept: list[Column] = []
-    for current, following in zip(_ITERATES, _ITERATES[1:]):
-        kept.append(max_if(is_loop, current).alias(current))
-        received = 1 - damping + damping * F.sum(F.col("share") * F.col(current))
-        iterates = (
-            spread_join(flows, iterates, "node", hubs, spread_by="neighbour")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(*kept, received.alias(following))
-        )
-    return iterates
+def _iterate(flows_with: Join, scores: DataFrame, damping: float) -> list[DataFrame]:
+    """The stored scores after each power step of a run. Only the latest score travels along the links."""
+    received = 1 - damping + damping * F.sum(F.col("share") * F.col("score"))
+    steps = []
+    for _ in range(_STEPS_PER_RUN):
+        scores = materialized(flows_with(scores).groupBy(F.col("neighbour").alias("node")).agg(received.alias("score")))
+        steps.append(scores)
+    return steps
+
+
+def _side_by_side(steps: list[DataFrame]) -> DataFrame:
+    """One row per user with their score at each step."""
+    numbered = (scores.withColumn("step", F.lit(step)) for step, scores in enumerate(steps))
+    columns = (max_if(F.col("step") == step, "score").alias(name) for step, name in enumerate(_ITERATES))
+    return reduce(DataFrame.unionByName, numbered).repartition("node").groupBy("node").agg(*columns)
 
 
 def _blend(products: np.ndarray) -> np.ndarray:
