@@ -9,7 +9,9 @@ from appvitals import sizing
 from appvitals.queries.catalog import all_queries
 from appvitals.queries.definitions import sql_definition
 from appvitals.session import session_settings
-from tests.comparing import assert_same_rows, run_sql
+from appvitals.sources.loads import split_into_loads
+from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.datasets import at, feed_frame, feed_row
 from tests.test_scaling import plan_of
 
 
@@ -81,3 +83,25 @@ def test_the_restatement_runs_in_bounded_tasks(spark, awkward_dir, tiny_tasks):
 
 def test_the_segment_trend_spreads_its_users_by_the_size_of_the_logs(spark, awkward_dir, tiny_tasks):
     check_users_are_spread(spark, awkward_dir, "segment_trend", tiny_tasks)
+
+
+@pytest.fixture
+def open_files(spark, monkeypatch) -> list[int]:
+    """For each split into loads, the number of open files at which a task would start to sort its rows."""
+    write, limits = DataFrameWriter.parquet, []
+
+    def recording(writer, location):
+        if "appvitals-loads" in location and "load=" not in location:
+            limits.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return limits
+
+
+def test_interleaved_loads_are_split_without_a_sort(spark, open_files):
+    feed = feed_frame(spark, [feed_row(f"2024-03-0{1 + user % 3} 10:00", user) for user in range(6)]).coalesce(1)
+    folders = split_into_loads(feed, [at("2024-03-02"), at("2024-03-03")])
+    users = [rows_of(spark.read.parquet(folder), "user_id") for folder in folders]
+    assert users == [[(0,), (3,)], [(1,), (4,)], [(2,), (5,)]]
+    assert open_files[0] > len(folders)
