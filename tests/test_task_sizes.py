@@ -105,3 +105,9 @@ def test_interleaved_loads_are_split_without_a_sort(spark, open_files):
     users = [rows_of(spark.read.parquet(folder), "user_id") for folder in folders]
     assert users == [[(0,), (3,)], [(1,), (4,)], [(2,), (5,)]]
     assert open_files[0] > len(folders)
+
+
+def test_profiles_get_the_loads_of_both_logs_without_a_sort(spark, awkward_dir, open_files):
+    profiles = all_queries()["user_profile_upsert"](spark, awkward_dir)
+    assert len(open_files) == 2 and min(open_files) > 3
+    assert_same_rows(profiles, run_sql(awkward_dir, sql_definition("user_profile_upsert")))
