@@ -1,12 +1,16 @@
 """A larger input must make more tasks, not larger ones."""
 
 import re
+from collections.abc import Callable
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from appvitals import sizing
+from appvitals.plans.anomalies import segment_anomaly_alerts
 from appvitals.queries.catalog import all_queries
+from appvitals.queries.dataset import Dataset
 from appvitals.queries.definitions import sql_definition
 from appvitals.session import session_settings
 from appvitals.sources.loads import split_into_loads
@@ -111,3 +115,34 @@ def test_profiles_get_the_loads_of_both_logs_without_a_sort(spark, awkward_dir,
     profiles = all_queries()["user_profile_upsert"](spark, awkward_dir)
     assert len(open_files) == 2 and min(open_files) > 3
     assert_same_rows(profiles, run_sql(awkward_dir, sql_definition("user_profile_upsert")))
+
+
+def tasks_per_stage(spark, work: Callable[[], object]) -> list[int]:
+    """The number of tasks in each stage of ``work``, in a session that is set to a single shuffle partition."""
+    context, group = spark.sparkContext, uuid4().hex
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with session_settings(spark, settings):
+            work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [stage.numTasks for stage in map(tracker.getStageInfo, sorted(stages)) if stage and stage.numCompletedTasks]
+
+
+def test_segment_alerts_read_reduce_and_count_users_in_bounded_tasks(spark, awkward_dir, tiny_tasks):
+    feed = Dataset(spark, awkward_dir).feed()
+    stages = tasks_per_stage(spark, lambda: segment_anomaly_alerts(feed).collect())
+    assert 2 * min(stages[:4]) >= tiny_tasks
+
+
+@pytest.mark.parametrize(("name", "scans"), [("segment_anomaly_alerts", 1), ("segment_trend", 2), ("audience_cube", 2)])
+def test_checkpointed_users_come_from_one_distributed_pass(spark, awkward_dir, monkeypatch, name, scans):
+    # A checkpoint would hide the plan that computed it.
+    monkeypatch.setattr(sizing, "checkpointed", lambda rows: rows)
+    plan = plan_of(all_queries()[name](spark, awkward_dir))
+    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop|SinglePartition", plan)
+    assert plan.count("ReadSchema") == scans
