@@ -9,8 +9,9 @@ from pyspark.sql import DataFrameWriter
 
 from appvitals import sizing
 from appvitals.plans.anomalies import segment_anomaly_alerts
+from appvitals.plans.trends import segment_trend
 from appvitals.queries.catalog import all_queries
-from appvitals.queries.dataset import Dataset
+from appvitals.queries.dataset import RUN_TIME, Dataset
 from appvitals.queries.definitions import sql_definition
 from appvitals.session import session_settings
 from appvitals.sources.loads import split_into_loads
@@ -146,3 +147,9 @@ def test_checkpointed_users_come_from_one_distributed_pass(spark, awkward_dir, m
     plan = plan_of(all_queries()[name](spark, awkward_dir))
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop|SinglePartition", plan)
     assert plan.count("ReadSchema") == scans
+
+
+def test_the_segment_trend_reads_reduces_and_counts_users_in_bounded_tasks(spark, awkward_dir, tiny_tasks):
+    events = Dataset(spark, awkward_dir).user_history(RUN_TIME)
+    stages = tasks_per_stage(spark, lambda: segment_trend(events).collect())
+    assert 2 * min(stages[:4]) >= tiny_tasks
