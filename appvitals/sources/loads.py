@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from appvitals.functions.times import time_literal
 from appvitals.session import session_settings
+from appvitals.sizing import TASK_BYTES
 from appvitals.storage import list_folder
 from appvitals.workspace import scratch_folder
 
@@ -19,9 +20,11 @@ def split_into_loads(log: DataFrame, boundaries: Sequence[datetime]) -> list[str
     """
     root, rows = scratch_folder(log.sparkSession, "loads"), log.drop("event_date")
     number = sum(((F.col("loaded_at") >= time_literal(start)).cast("int") for start in boundaries), F.lit(0))
+    # A row group is buffered whole by its writer and read by a single task, however small the splits are.
+    writer = rows.withColumn("load", number).write.option("parquet.block.size", TASK_BYTES)
     # With a file open for every load, a task passes its rows straight through instead of sorting them by load first.
     with session_settings(log.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(len(boundaries) + 2)}):
-        rows.withColumn("load", number).write.mode("append").partitionBy("load").parquet(root)
+        writer.mode("append").partitionBy("load").parquet(root)
     folders = [f"{root}/load={load}" for load in range(len(boundaries) + 1)]
     for folder in folders:
         if not list_folder(log.sparkSession, folder):

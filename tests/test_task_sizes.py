@@ -2,18 +2,22 @@
 
 import re
 from collections.abc import Callable
+from urllib.parse import urlparse
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from appvitals import sizing
+from appvitals.jobs.users import upsert_first_seen, upsert_user_profiles
 from appvitals.plans.anomalies import segment_anomaly_alerts
 from appvitals.plans.trends import segment_trend
 from appvitals.queries.catalog import all_queries
 from appvitals.queries.dataset import RUN_TIME, Dataset
 from appvitals.queries.definitions import sql_definition
 from appvitals.session import session_settings
+from appvitals.sinks.snapshots import SnapshotTable
 from appvitals.sources.loads import split_into_loads
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.datasets import at, feed_frame, feed_row
@@ -153,3 +157,30 @@ def test_the_segment_trend_reads_reduces_and_counts_users_in_bounded_tasks(spark
     events = Dataset(spark, awkward_dir).user_history(RUN_TIME)
     stages = tasks_per_stage(spark, lambda: segment_trend(events).collect())
     assert 2 * min(stages[:4]) >= tiny_tasks
+
+
+@pytest.mark.parametrize("job", [upsert_first_seen, upsert_user_profiles])
+def test_a_large_load_is_merged_in_bounded_tasks(spark, awkward_dir, tiny_tasks, tmp_path, job):
+    logs = Dataset(spark, awkward_dir).log_locations
+    *_, reading, reducing, merging = tasks_per_stage(spark, lambda: job(spark, **logs, table=str(tmp_path), load=1))
+    assert 2 * reading >= tiny_tasks and min(reducing, merging) > 1
+
+
+def test_a_small_load_is_merged_into_a_large_table_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    users = spark.range(20_000, numPartitions=1).selectExpr("xxhash64(id) AS user_id")
+    table = SnapshotTable(spark, str(tmp_path), users.schema)
+    table.write(1, users)
+    (file,) = table.read().inputFiles()
+    monkeypatch.setattr(sizing, "TASK_BYTES", sizing.file_size(spark, file) // 24)
+    load = spark.range(1).toDF("user_id")
+    assert tasks_per_stage(spark, lambda: table.merge(2, load, lambda rows: rows.distinct()))[-1] >= 12
+    assert table.read().count() == 20_001
+
+
+def test_a_load_is_stored_in_row_groups_that_fit_a_task(spark):
+    ids = [f"xxhash64(id, {column}) AS id_{column}" for column in range(3)]
+    log = spark.range(sizing.TASK_BYTES // 8, numPartitions=1).selectExpr(*ids)
+    (file,) = spark.read.parquet(*split_into_loads(log, [])).inputFiles()
+    stored = pq.read_metadata(urlparse(file).path)
+    sizes = [stored.row_group(group).total_byte_size for group in range(stored.num_row_groups)]
+    assert max(sizes) <= 2 * sizing.TASK_BYTES < sum(sizes)
