@@ -8,9 +8,11 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from appvitals import sizing
 from appvitals.jobs.users import upsert_first_seen, upsert_user_profiles
+from appvitals.operators.segments import users_per_cell
 from appvitals.plans.anomalies import segment_anomaly_alerts
 from appvitals.plans.trends import segment_trend
 from appvitals.queries.catalog import all_queries
@@ -159,6 +161,38 @@ def test_the_segment_trend_reads_reduces_and_counts_users_in_bounded_tasks(spark
     assert 2 * min(stages[:4]) >= tiny_tasks
 
 
+def counting_tasks_of(result) -> int:
+    return int(re.search(r"user_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_of(result))[1])
+
+
+def test_a_small_file_of_many_users_is_counted_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 400)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    users = 100 * tasks
+    alike = ["DATE '2024-03-01' AS event_date", "1 AS gender", "25 AS age", "'iOS' AS os", "'ads' AS source"]
+    spark.range(2 * users).selectExpr(f"id % {users} AS user_id", *alike).write.parquet(log := str(tmp_path / "log"))
+    trend = segment_trend(spark.read.parquet(log))
+    assert counting_tasks_of(trend) == tasks
+    assert rows_of(trend, "dimension_value", "dau") == [(value, users) for value in ("1", "25", "ads", "iOS")]
+
+
+@pytest.mark.parametrize(("periods", "cells"), [(1, 2), (3, 2), (1, 5)])
+def test_users_without_files_get_tasks_by_their_rows_and_cells(spark, monkeypatch, periods, cells):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    cores = spark.sparkContext.defaultParallelism
+    users = 100 * cores
+    profiles = spark.range(periods * users).selectExpr(f"id DIV {users} AS period", f"id % {users} AS user_id")
+    counts = users_per_cell(profiles, "period", [F.struct(F.lit(cell).alias("cell")) for cell in range(cells)])
+    assert counting_tasks_of(counts) == periods * cells * cores
+    assert rows_of(counts) == [(period, cell, users) for period in range(periods) for cell in range(cells)]
+
+
+def test_a_log_without_users_has_no_segment_trend(spark, empty_dir):
+    stored = Dataset(spark, empty_dir).user_history(RUN_TIME)
+    for events in (stored, stored.limit(0), feed_frame(spark, [])):
+        assert rows_of(segment_trend(events)) == []
+
+
 @pytest.mark.parametrize("job", [upsert_first_seen, upsert_user_profiles])
 def test_a_large_load_is_merged_in_bounded_tasks(spark, awkward_dir, tiny_tasks, tmp_path, job):
     logs = Dataset(spark, awkward_dir).log_locations
